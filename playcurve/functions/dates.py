@@ -7,13 +7,17 @@ and the DataFrame jobs share one definition.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from playcurve.functions.text import WHITE_SPACE, matches
 
 # English month names, as comma-separated lists for find_in_set.
-MONTH_NAMES = "january,february,march,april,may,june,july,august,september,october,november,december"
+MONTH_NAMES = (
+    "january,february,march,april,may,june,july,august,september,october,november,december"
+)
 MONTH_ABBREVIATIONS = ",".join(name[:3] for name in MONTH_NAMES.split(","))
 
 # The forms of release date that the store uses: Jan 5, 2020 / March 2020 / Q3 2021 / 2020.
@@ -28,6 +32,11 @@ CURRENT_MONTH_LABEL = "Last 30 Days"
 YEAR = r"(?!0000)\d{4}"
 
 
+def _position_sql(word: str, names: str) -> str:
+    """SQL for the place of an ASCII word among the names, in any case; 0 if it is none of them."""
+    return f"find_in_set(translate({word}, '{ascii_uppercase}', '{ascii_lowercase}'), '{names}')"
+
+
 def release_date_sql(text: str) -> str:
     """SQL for the first day of the period that a release text names, or null if it names none.
 
@@ -36,10 +45,10 @@ def release_date_sql(text: str) -> str:
     """
     return f"""try_cast(concat(nullif(right({text}, 4), '0000'), '-', CASE
         WHEN {text} RLIKE r'{RELEASE_DAY}' THEN concat(
-            find_in_set(lower(left({text}, 3)), '{MONTH_ABBREVIATIONS}'),
+            {_position_sql(f"left({text}, 3)", MONTH_ABBREVIATIONS)},
             '-', regexp_extract({text}, '[0-9]+', 0))
         WHEN {text} RLIKE r'{RELEASE_MONTH}' THEN
-            string(find_in_set(lower(regexp_extract({text}, '[A-Za-z]+', 0)), '{MONTH_NAMES}'))
+            string({_position_sql(f"regexp_extract({text}, '[A-Za-z]+', 0)", MONTH_NAMES)})
         WHEN {text} RLIKE r'{RELEASE_QUARTER}' THEN string(3 * int(substr({text}, 2, 1)) - 2)
         WHEN {text} RLIKE r'{RELEASE_YEAR}' THEN '1'
     END) AS date)"""
@@ -65,17 +74,22 @@ def is_month_key(text: Column | str) -> Column:
     return matches(text, rf"{YEAR}-(?:0[1-9]|1[0-2])")
 
 
-def month_label(label: Column, fetched_at: Column) -> Column:
-    """Turn a player page's row label into ``YYYY-MM``; null if it cannot be read.
+def month_label_sql(label: str, fetched_at: str) -> str:
+    """SQL that turns a player page's row label into ``YYYY-MM``; null if it cannot be read.
 
     The unfinished month is the UTC month of the fetch, so a later re-parse gives the same rows.
     """
-    fetch_day = F.date_from_unix_date(F.floor(F.unix_seconds(fetched_at) / 86400).cast("int"))
-    name = F.regexp_extract(label, rf"\A([A-Za-z]++){WHITE_SPACE}++{YEAR}\z", 1)
-    number = F.nullif(F.find_in_set(F.lower(name), F.lit(MONTH_NAMES)), F.lit(0))
-    named = F.concat(F.substring(label, -4, 4), F.lit("-"), F.lpad(number.cast("string"), 2, "0"))
-    is_current = matches(label, f"(?i){CURRENT_MONTH_LABEL}")
-    return F.when(is_current, F.substring(fetch_day.cast("string"), 1, 7)).otherwise(named)
+    name = rf"regexp_extract({label}, r'\A([A-Za-z]++){WHITE_SPACE}++{YEAR}\z')"
+    numbers = ", ".join(f"'-{number:02d}'" for number in range(1, 13))
+    fetch_day = f"date_from_unix_date(int(floor(unix_seconds({fetched_at}) / 86400)))"
+    return rf"""coalesce(
+        concat(right({label}, 4), array(NULL, {numbers})[{_position_sql(name, MONTH_NAMES)}]),
+        if({label} RLIKE r'\A(?i){CURRENT_MONTH_LABEL}\z', left(string({fetch_day}), 7), NULL))"""
+
+
+def month_label(label: str, fetched_at: str = "fetched_at") -> Column:
+    """The month that the named column of row labels stands for; see ``month_label_sql``."""
+    return F.expr(month_label_sql(label, fetched_at))
 
 
 def month_number_sql(day: str) -> str:

@@ -3,57 +3,60 @@
 from __future__ import annotations
 
 import html
-import json
-from html.entities import html5
+from html.entities import html5, name2codepoint
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from playcurve.functions.text import let_sql, sql_literal
+
+# The standard's entity names, the common ones first, since a lookup reads from the front.
+_NAMES = {
+    name: html5[name]
+    for name in sorted(html5, key=lambda name: (name.rstrip(";") not in name2codepoint, len(name)))
+}
 
 # Old names such as &nbsp also count without a semicolon; the longest one that fits wins.
 _BARE_NAMES = "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True))
 
 # HTML reads code 0 as the replacement character, and codes 128 to 159 as Windows-1252.
-_REMAPPED_CODES = {code: html.unescape(f"&#{code};") for code in (0, *range(128, 160))}
-
-
-def _constant_map(entries: dict) -> Column:
-    """A map that Spark folds into one literal, without an expression per entry."""
-    return F.from_json(F.lit(json.dumps(entries, ensure_ascii=False)), "map<string, string>")
-
-
-def _numbered(part: Column) -> Column:
-    hexadecimal = F.regexp_extract(part, r"\A&#[xX]0*([0-9a-fA-F]{1,6})(?![0-9a-fA-F])", 1)
-    decimal = F.regexp_extract(part, r"\A&#([0-9]++)", 1)
-    code = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
-    is_character = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    character = F.coalesce(
-        F.try_element_at(_constant_map(_REMAPPED_CODES), code.cast("string")),
-        F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")),
-        F.lit("\N{REPLACEMENT CHARACTER}"),
-    )
-    return F.concat(character, F.regexp_replace(part, r"\A&#([0-9]++|[xX][0-9a-fA-F]++);?", ""))
-
-
-def _named(part: Column) -> Column:
-    def decode(name: Column) -> Column:
-        character = F.try_element_at(_constant_map(html5), name)
-        return F.concat(character, F.substr(part, F.length(name) + 2))
-
-    readings = F.array(
-        F.regexp_extract(part, r"\A&([A-Za-z0-9]++;)", 1),
-        F.regexp_extract(part, rf"\A&({_BARE_NAMES})", 1),
-    )
-    return F.get(F.array_compact(F.transform(readings, decode)), 0)
-
-
-def decode_entities(text: Column) -> Column:
-    """Replace each entity once; an ampersand that starts no known entity stays as it is."""
-
-    def decode(part: Column) -> Column:
-        return (
-            F.when(~part.startswith("&"), part)
-            .when(part.rlike(r"\A&#(?:[0-9]|[xX][0-9a-fA-F])"), _numbered(part))
-            .otherwise(F.coalesce(_named(part), part))
-        )
-
-    return F.array_join(F.transform(F.split(text, "(?=&)"), decode), "")
+_REMAPPED_CODES = {str(code): html.unescape(f"&#{code};") for code in (0, *range(128, 160))}
+
+
+def _lookup_sql(entries: dict[str, str], key: str) -> str:
+    """SQL for an entry's value or null, from one text, which is far lighter in a plan than a map.
+
+    No value has more than two characters, and none of them is a space.
+    """
+    table = sql_literal("".join(f" {name}={value}" for name, value in entries.items()))
+    found_at = f"nullif(instr(entries, concat(' ', {key}, '=')), 0)"
+    value = f"substring_index(substr(entries, at + length({key}) + 2, 2), ' ', 1)"
+    return let_sql("entries", table, let_sql("at", found_at, value))
+
+
+def _numbered_sql(part: str) -> str:
+    code = rf"""coalesce(
+        try_cast(regexp_extract({part}, r'\A&#([0-9]+)') AS int),
+        try_cast(conv(regexp_extract({part}, r'\A&#[xX]0*(\p{{XDigit}}{{1,7}})'), 16, 10) AS int)
+    )"""
+    character = f"""coalesce(
+        {_lookup_sql(_REMAPPED_CODES, "string(code)")},
+        CASE WHEN code <= {0x10FFFF} AND code NOT BETWEEN {0xD800} AND {0xDFFF}
+            THEN decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32') END,
+        '\N{REPLACEMENT CHARACTER}')"""
+    rest = rf"regexp_replace({part}, r'\A&#([0-9]+|[xX]\p{{XDigit}}+);?', '')"
+    return f"concat({let_sql('code', code, character)}, {rest})"
+
+
+def _named_sql(part: str) -> str:
+    readings = rf"""array(
+        regexp_extract({part}, r'\A&([A-Za-z0-9]++;)'),
+        regexp_extract({part}, r'\A&({_BARE_NAMES})'))"""
+    decoded = f"concat({_lookup_sql(_NAMES, 'entity')}, substr({part}, length(entity) + 2))"
+    return f"get(array_compact(transform({readings}, entity -> {decoded})), 0)"
+
+
+def decode_entities_sql(text: str) -> str:
+    """SQL that replaces each entity once; an ampersand that starts no known entity stays."""
+    return rf"""array_join(transform(split({text}, '(?=&)'), part -> CASE
+        WHEN NOT startswith(part, '&') THEN part
+        WHEN part RLIKE r'\A&#([0-9]|[xX]\p{{XDigit}})' THEN {_numbered_sql("part")}
+        ELSE coalesce({_named_sql("part")}, part)
+    END), '')"""

@@ -2,43 +2,48 @@
 
 Every pattern walks the text token by token from a known position, so a tag inside a comment, a
 script or a quoted attribute is never taken for a real one. The repetitions are possessive: a
-scan neither backtracks nor recurses, however long the page is.
+scan neither backtracks nor recurses, however long the page is. The functions return SQL text, so
+that they can be nested in array lambdas.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from playcurve.functions.html_entities import decode_entities
-from playcurve.functions.text import WHITE_SPACE, matches, strip
+from playcurve.functions.html_entities import decode_entities_sql
+from playcurve.functions.text import OUTER_WHITE_SPACE, let_sql, sql_literal
 
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_TAG_END = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
+_TAG_END = rf"[^>=]*+(?:=\s*+{_VALUE}[^>=]*+)*+>?+"
 _MARKUP = "|".join(
     [
         *(rf"<{tag}{_NAME_END}{_TAG_END}.*?(?:</{tag}\s*+>|\z)" for tag in ("script", "style")),
-        rf"</?[a-z]{_TAG_END}",
+        rf"</?+[a-z]{_TAG_END}",
         r"<!--.*?(?:-->|\z)",
-        r"<[!?][^>]*+>",
+        r"<[!?][^>]*+>?+",
     ]
 )
-_FLAGS = "(?is)"
-_PLAIN_TEXT = rf"(?!{WHITE_SPACE})[^<&]*+(?<!{WHITE_SPACE})"
+_PLAIN_TEXT = r"\A(?! )[ -%'-;=-~]*+(?<! )\z"
+
+
+def _pattern(regex: str) -> str:
+    return sql_literal(f"(?is){regex}")
 
 
 def _until(stop: str) -> str:
     """Whole tokens up to the first tag that matches ``stop``, or up to the end of the text."""
-    return rf"(?:[^<]++|(?!{stop})(?:{_MARKUP}|<))*+"
+    return rf"[^<]*+(?:(?!{stop})(?:{_MARKUP}|<)[^<]*+)*+"
+
+
+def _past_next(tag: str, unless: str) -> str:
+    """Everything through the next start of ``tag``, unless one of the other tags comes first."""
+    return rf"{_until(rf'<(?:{tag}|{unless}){_NAME_END}')}<{tag}{_NAME_END}{_TAG_END}"
 
 
-def _next_element(tag: str, ends_at: str, within: str = "") -> str:
-    """Skip to the next ``tag`` before the end of ``within``, and capture its content."""
-    skipped = _until(rf"<(?:{tag}|/{within}){_NAME_END}" if within else rf"<{tag}{_NAME_END}")
-    return rf"{skipped}<{tag}{_TAG_END}({_until(rf'</?(?:{ends_at}){_NAME_END}')})"
+def _content(ends_at: str) -> str:
+    """Capture everything up to the next start or end of one of the tags."""
+    return f"({_until(rf'</?+(?:{ends_at}){_NAME_END}')})"
 
 
 def _table_of_class(css_class: str) -> str:
@@ -50,26 +55,26 @@ def _table_of_class(css_class: str) -> str:
     return rf"<table{_NAME_END}(?:{other_attribute})*+{class_is}(?:{listed})"
 
 
-def table_rows(page: Column | str, css_class: str) -> Column:
-    """The inner HTML of each row in the first ``tbody`` of the first table of that class.
+def table_rows_sql(page: str, css_class: str) -> str:
+    """SQL for the inner HTML of each row in the first ``tbody`` of the first table of that class.
 
-    Null if the page has no such table, or the table no ``tbody``.
+    It is null if the page has no such table, or the table no ``tbody``. The page is read once:
+    the first match runs to the start of the body, and each further match adds a row.
     """
-    table = _table_of_class(css_class)
-    body = _next_element("tbody", ends_at="tbody|tfoot|table", within="table")
-    first_body = rf"{_FLAGS}\A{_until(table)}<table{_TAG_END}{body}"
-    each_row = F.lit(rf"{_FLAGS}\G{_next_element('tr', ends_at='tr')}")
-    bodies = F.regexp_extract_all(page, F.lit(first_body))
-    return F.get(F.transform(bodies, lambda found: F.regexp_extract_all(found, each_row)), 0)
+    to_body = rf"{_until(_table_of_class(css_class))}{_past_next('tbody', unless='/table')}"
+    row = _past_next("tr", unless="/?+(?:tbody|tfoot|table)") + _content("t(?:r|body|foot|able)")
+    found = f"regexp_extract_all({page}, {_pattern(rf'\G(?:\A{to_body}|(?!\A){row})')})"
+    return let_sql("found", found, "if(size(found) > 0, slice(found, 2, size(found)), NULL)")
 
 
-def row_cells(row: Column | str) -> Column:
-    """The inner HTML of each ``td`` in a row; a ``th`` is no cell."""
-    return F.regexp_extract_all(row, F.lit(rf"{_FLAGS}\G{_next_element('td', ends_at='td|th')}"))
+def row_cells_sql(row: str) -> str:
+    """SQL for the inner HTML of each ``td`` in a row; a ``th`` is no cell."""
+    cell = _past_next("td", unless="/tr") + _content("t[dh]")
+    return f"regexp_extract_all({row}, {_pattern(rf'\G{cell}')})"
 
 
-def cell_text(cell: Column) -> Column:
-    """The pieces of text between a cell's tags, each decoded and stripped, joined without gaps."""
-    pieces = F.split(cell, f"{_FLAGS}{_MARKUP}")
-    joined = F.array_join(F.transform(pieces, lambda piece: strip(decode_entities(piece))), "")
-    return F.when(matches(cell, _PLAIN_TEXT), cell).otherwise(joined)
+def cell_text_sql(cell: str) -> str:
+    """SQL that decodes and strips each piece of text between a cell's tags, and joins them."""
+    piece = f"regexp_replace({decode_entities_sql('piece')}, {sql_literal(OUTER_WHITE_SPACE)}, '')"
+    joined = f"array_join(transform(split({cell}, {_pattern(_MARKUP)}), piece -> {piece}), '')"
+    return f"if({cell} RLIKE {sql_literal(_PLAIN_TEXT)}, {cell}, {joined})"

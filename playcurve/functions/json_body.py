@@ -2,39 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from playcurve.functions.text import let_sql
 
 _END_MARK = "__end_of_body__"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unparsed')"""
 
 
-def _only_value(body: Column | str, sql_type: str) -> Column:
+def _only_value_sql(body: str, sql_type: str) -> str:
     """Parse the body as the first of two list items, the second being an end mark.
 
     On its own, ``from_json`` ignores whatever follows the first value and salvages fields from
     a body that was cut off. It reaches the mark in second place only if the body is one value.
     """
-    framed = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{_END_MARK}":"."}}]}}'))
-    parsed = F.from_json(framed, f"items array<{sql_type}>, unparsed string", _STRICT)
+    framed = f"""concat('{{"items":[', {body}, ',{{"{_END_MARK}":"."}}]}}')"""
+    parsed = f"from_json({framed}, 'items array<{sql_type}>, unparsed string', {_STRICT})"
+    is_whole = f"frame.unparsed IS NULL AND get(frame.items, 1)['{_END_MARK}'] IS NOT NULL"
+    return let_sql("frame", parsed, f"if({is_whole}, get(frame.items, 0), NULL)")
 
-    def unframe(frame: Column) -> Column:
-        items = frame["items"]
-        is_whole = frame["unparsed"].isNull() & F.get(items, 1)[_END_MARK].isNotNull()
-        return F.when(is_whole, F.get(items, 0))
 
-    return F.get(F.transform(F.array(parsed), unframe), 0)
+def json_object_sql(body: str, fields: str) -> str:
+    """SQL for the declared ``fields`` (``name: type, ...``) of a well-formed object, else null."""
+    return _only_value_sql(body, f"struct<{fields}, {_END_MARK}: string>")
 
 
-def json_object(body: Column | str, fields: str) -> Column:
-    """The declared ``fields`` (``name: type, ...``) of a well-formed object, otherwise null."""
-    return _only_value(body, f"struct<{fields}, {_END_MARK}: string>")
-
-
-def json_members(body: Column | str) -> Column:
-    """A map from each key of a well-formed object to its value as text, otherwise null."""
-    return _only_value(body, "map<string, string>")
+def json_members_sql(body: str) -> str:
+    """SQL for a map from each key of a well-formed object to its value as text, else null."""
+    return _only_value_sql(body, "map<string, string>")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space plus the four separator controls, which is what Python's str.strip removes.
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+OUTER_WHITE_SPACE = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 NAME_SEPARATOR = ";"
 
 
@@ -20,6 +21,11 @@ def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def let_sql(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, however often ``body`` uses it as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches; unlike with ``$``, a final line break spoils the match."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
@@ -27,7 +33,7 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space of any kind; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    return F.regexp_replace(text, OUTER_WHITE_SPACE, "")
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -33,7 +33,7 @@ GENRE_FLAGS = (
 def with_genre_slots(apps: DataFrame, core: Core) -> DataFrame:
     """Add the ``genre_slots`` that ``GENRE_FLAGS`` reads: genre ids folded into a fixed range."""
     slots = F.expr(f"collect_set(int(pmod(genre_id, {GENRE_SLOTS}))) AS genre_slots")
-    return apps.join(core.tags(GENRE).groupBy("appid").agg(slots), "appid", "left")
+    return apps.join(core.tags(GENRE, distinct=False).groupBy("appid").agg(slots), "appid", "left")
 
 
 def one_hot(index: str, size: int, value: str = "1") -> str:

@@ -61,7 +61,7 @@ def inputs(core: Core) -> DataFrame:
 
 
 def backtest_split(rows: DataFrame, test_months: int = 12) -> tuple[DataFrame, DataFrame]:
-    """The measured ``inputs`` before the latest ``test_months`` calendar months, and those in them."""
+    """The measured ``inputs`` before the latest ``test_months`` months, and those within them."""
     number = F.expr(month_number_sql("month"))
     first_test_month = rows.agg(F.max(number) - test_months).first()[0]
     examples = rows.dropna(subset="actual_players")

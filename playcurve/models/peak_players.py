@@ -27,7 +27,7 @@ def inputs(core: Core) -> DataFrame:
 
 
 def examples(core: Core, first_test_release: str = FIRST_TEST_RELEASE) -> DataFrame:
-    """The ``inputs`` of released, reviewed games, with the ``actual`` log peak and the ``split``."""
+    """The ``inputs`` of released, reviewed games, with the ``actual`` log peak and a ``split``."""
     peaks = core.months.groupBy("appid").agg(F.max("peak_players").alias("peak"))
     split = F.when(F.col("release_date") < first_test_release, "train").otherwise("test")
     return (
@@ -47,7 +47,7 @@ def fit(train: DataFrame) -> LinearRegressionModel | None:
 
 
 def score(model: LinearRegressionModel | None, games: DataFrame) -> DataFrame:
-    """Add the ``predicted`` log of one plus the peak to rows of ``inputs``; null without a model."""
+    """Add the ``predicted`` log of one plus the peak to ``inputs``; null without a model."""
     if model is None:
         return games.withColumn("predicted", F.lit(None).cast("double"))
     return model.transform(with_features(games, _NUMBERS, [GENRE_FLAGS])).drop("features")

@@ -57,8 +57,8 @@ def cluster_summary(clustered: DataFrame) -> DataFrame:
 def refine(shapes: DataFrame, centres: Centres, clusters: int) -> DataFrame:
     """Add each shape's ``cluster`` and its ``distance`` to the cluster's mean, from given centres.
 
-    MLlib may stop early, leave a cluster empty or find too few centres among repeated shapes.
-    This goes on until every cluster is used and nearly every shape is nearest to its own mean.
+    MLlib may stop early or leave a cluster empty. This goes on until every cluster is used and
+    nearly every shape is nearest to its own mean.
     """
     for _ in range(MAX_REFINEMENTS):
         clustered = shapes.withColumn("cluster", F.expr(_nearest(centres)))
@@ -78,9 +78,14 @@ def refine(shapes: DataFrame, centres: Centres, clusters: int) -> DataFrame:
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Cluster the shapes, which are read several times and should be cheap to read."""
-    centres = []
-    if not shapes.isEmpty():
-        vectors = shapes.select(array_to_vector("shape").alias("features"))
-        centres = KMeans(k=clusters, seed=seed, maxIter=100).fit(vectors).clusterCenters()
+    """Cluster the shapes, which are read several times and should be cheap to read.
+
+    MLlib fails if its seeding finds fewer centres than clusters. So it runs only on enough
+    distinct shapes, and with as many seeding steps as clusters.
+    """
+    centres = [row.shape for row in shapes.select("shape").distinct().take(clusters + 1)]
+    if len(centres) > clusters:
+        kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed)
+        vectors = shapes.withColumn("features", array_to_vector("shape"))
+        centres = kmeans.fit(vectors).clusterCenters()
     return refine(shapes, centres, clusters)

@@ -1,4 +1,4 @@
-"""A logistic regression of whether a game keeps its audience, judged by its first three months."""
+"""A logistic regression of whether a game keeps its audience, from its first three months."""
 
 from __future__ import annotations
 
@@ -45,7 +45,8 @@ def examples(core: Core, first_test_release: str = FIRST_TEST_RELEASE) -> DataFr
     """The ``inputs`` of games that have reached month 12, with ``retained`` and the ``split``."""
     split = F.when(F.col("release_date") < first_test_release, "train").otherwise("test")
     retained = F.col("month_12") >= F.col("month_1") * RETAINED_SHARE
-    return inputs(core).dropna(subset="month_12").withColumns({"split": split, "retained": retained})
+    games = inputs(core).dropna(subset="month_12")
+    return games.withColumns({"split": split, "retained": retained})
 
 
 def fit(train: DataFrame) -> LogisticRegressionModel | None:

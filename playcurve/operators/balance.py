@@ -7,23 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Salts are hashed to partitions, so it takes several per partition to load all of them evenly.
+SALTS_PER_PARTITION = 16
 
-def salted_join(
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return plan.stats().sizeInBytes() <= limit
+
+
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, splitting hot keys over all tasks.
+    """Join ``rows`` to a ``lookup`` that has one row per key, so that no hot key fills one task.
 
-    ``salt_by`` names a column that varies within a key. Lookup rows are copied only for the
-    salts that occur, so a rare key costs one copy and a hot key one per shuffle partition. The
-    salt is a hash, not a random number, which keeps retried tasks consistent. ``rows`` is read
-    twice, once for its keys alone. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    A lookup that is small enough gets broadcast by Spark. Otherwise the keys are salted with a
+    hash of ``salt_by``, a column that varies within a key; a hash, unlike a random number, keeps
+    retried tasks consistent. Lookup rows are copied only for the salts that occur, so a rare key
+    costs one copy and a hot key a few per shuffle partition. That takes a second, narrow pass
+    over ``rows``. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({salt_by}), {salts})"))
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def key_set(rows: DataFrame, keys: Sequence[str], needed_by: DataFrame) -> DataFrame:
+    """The distinct keys of ``rows``, or at least those of them that occur in ``needed_by``.
+
+    This lets a small batch be checked against a large table by scanning it, without a shuffle.
+    """
+    rows = rows.select(*keys)
+    if not fits_broadcast(rows) and fits_broadcast(needed_by):
+        rows = rows.join(needed_by.select(*keys), list(keys), "semi")
+    return rows.distinct()
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Use every core for costly parsing of a scan that has fewer splits than there are cores.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.functions.json_body import json_object
+from playcurve.functions.json_body import json_object_sql
 from playcurve.operators.dedup import keep_last
 from playcurve.operators.payloads import ANSWERED
 
@@ -17,7 +17,7 @@ _PAGE = """response: struct<
 
 def parse_pages(payloads: DataFrame) -> DataFrame:
     """Catalogue payloads with their parsed ``page``, or with the ``reason`` why there is none."""
-    page = F.when(F.expr(ANSWERED), json_object("body", _PAGE))
+    page = F.expr(f"if({ANSWERED}, {json_object_sql('body', _PAGE)}, NULL)")
     reason = f"""CASE
         WHEN http_status IS NULL THEN 'no_response'
         WHEN NOT {ANSWERED} THEN 'http_error'
@@ -45,7 +45,7 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 def app_entries(pages: DataFrame) -> DataFrame:
     """One row per page entry that has an id, 0 included. A missing name is the empty string."""
     return (
-        pages.selectExpr("run_month", "fetch_seq", "posexplode(page.response.apps) (entry_pos, app)")
+        pages.selectExpr("*", "posexplode(page.response.apps) AS (entry_pos, app)")
         .where("app.appid IS NOT NULL")
         .selectExpr("run_month", "fetch_seq", "entry_pos", "app.appid", "nvl(app.name, '') name")
     )

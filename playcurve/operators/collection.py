@@ -6,13 +6,13 @@ so every step either aggregates by app before it shuffles or joins with a salt.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcurve.operators import payloads
-from playcurve.operators.balance import salted_join
+from playcurve.operators.balance import fits_broadcast, key_set, lookup_join
 from playcurve.operators.dedup import keep_first
 from playcurve.operators.stacking import union_all
 from playcurve.schemas import (
@@ -27,6 +27,7 @@ from playcurve.schemas import (
 )
 
 TASK = list(PROCESSED_IDS.key)
+ARRIVAL_ORDER = ("fetch_seq", "row_pos")
 
 
 def pending_ids(game_list: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -51,22 +52,25 @@ def pending_ids(game_list: DataFrame, ledger: DataFrame) -> DataFrame:
 def listed_tasks(landed: DataFrame, game_list: DataFrame) -> DataFrame:
     """Each source, run and listed app that has payloads, with their number."""
     tasks = landed.groupBy(*TASK).agg(F.count("*").alias("payloads"))
-    return tasks.join(game_list.select("appid").distinct(), "appid")
+    return tasks.join(key_set(game_list, ["appid"], needed_by=tasks), "appid", "semi")
 
 
-def unfinished_payloads(landed: DataFrame, game_list: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The payloads of listed apps that the ledger lacks. No other body needs to be parsed."""
-    tasks = listed_tasks(landed, game_list).join(ledger.select(*TASK).distinct(), TASK, "anti")
-    return salted_join(landed, tasks.select(*TASK), TASK, "fetch_seq", "semi")
+def open_tasks(landed: DataFrame, game_list: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``listed_tasks`` that the ledger lacks. No other task's payloads need to be parsed."""
+    tasks = listed_tasks(landed, game_list).select(*TASK)
+    if not fits_broadcast(ledger):
+        runs = landed.agg(F.collect_set("run_month")).scalar()
+        ledger = ledger.where(F.array_contains(runs, F.col("run_month")))
+    return tasks.join(key_set(ledger, TASK, needed_by=tasks), TASK, "anti")
 
 
-def first_answers(judged: DataFrame) -> DataFrame:
+def first_answers(assessed: DataFrame) -> DataFrame:
     """Keep all failed payloads and, per source, run and app, the first that did not fail.
 
     Only the failed ones keep their body, and each of them is a group of its own.
     """
     failed = F.col("outcome") == "failed"
-    slim = judged.withColumns(
+    slim = assessed.withColumns(
         {"failure": F.when(failed, F.col("fetch_seq")), "body": F.when(failed, F.col("body"))}
     )
     return keep_first(slim, [*TASK, "failure"], "fetch_seq").drop("failure")
@@ -80,7 +84,7 @@ def finishing(answers: DataFrame) -> DataFrame:
 def failed_attempts(answers: DataFrame) -> DataFrame:
     """The failed payloads among ``first_answers`` that came before their app was finished."""
     finishes = finishing(answers).selectExpr(*TASK, "fetch_seq AS finished_by")
-    failed = salted_join(answers.where("outcome = 'failed'"), finishes, TASK, "fetch_seq", "left")
+    failed = lookup_join(answers.where("outcome = 'failed'"), finishes, TASK, "fetch_seq", "left")
     return failed.where("finished_by IS NULL OR fetch_seq < finished_by").drop("finished_by")
 
 
@@ -109,6 +113,34 @@ def new_staging_rows(
     return rows
 
 
+def load_sequence(answers: DataFrame, first: int) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function that adds a ``load_seq`` to ``new_staging_rows``, and the next unused value.
+
+    The values rise from ``first`` in arrival order, with gaps. As a rule they are computed from
+    ``fetch_seq`` and the position, without a shuffle. Where the fetch numbers are so sparse that
+    this would use up a noticeable part of the 64-bit range, the rows are sorted instead.
+    """
+    sizes = ", ".join(f"size(details.data.{kind.plural})" for kind in TAG_KINDS)
+    low, high, stride = answers.selectExpr(
+        "nvl(min(fetch_seq), 0)",
+        "nvl(max(fetch_seq), 0)",
+        f"greatest(max(greatest(array_max(players.row_pos) + 1, {sizes})), 1)",
+    ).first()
+    needed = (high - low + 1) * stride
+    if needed <= (2**63 - first) // 256:
+        computed = F.expr(f"(fetch_seq - {low}) * {stride} + row_pos + {first}")
+        return lambda rows: rows.withColumn("load_seq", computed), first + needed
+
+    ranges = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartitionByRange(ranges, *ARRIVAL_ORDER)
+        ordered = ordered.sortWithinPartitions(*ARRIVAL_ORDER)
+        return ordered.withColumn("load_seq", F.monotonically_increasing_id() + first)
+
+    return by_sorting, first + ranges * 2**33
+
+
 def merge_dimensions(known: DataFrame, tags: DataFrame) -> DataFrame:
     """Extend ``known`` entries by the ids in ``tags``, each with the first description it had.
 

@@ -89,14 +89,14 @@ class Core:
         """One row per tag id, with its description."""
         return self._read(kind.dimension)
 
-    def tag_pairs(self, kind: TagKind) -> DataFrame:
-        """Distinct pairs of app and tag id, possibly with unknown apps and tags."""
+    def tag_pairs(self, kind: TagKind, distinct: bool = True) -> DataFrame:
+        """Pairs of app and tag id, possibly unknown ones, and repeated unless ``distinct``."""
         return self._read(kind.links)
 
-    def tags(self, kind: TagKind) -> DataFrame:
+    def tags(self, kind: TagKind, distinct: bool = True) -> DataFrame:
         """``tag_pairs`` of known tags, with the description in a column named after the kind."""
         described = self.dimension(kind).withColumnRenamed("description", kind.name)
-        pairs = self.tag_pairs(kind).join(described, kind.id_column)
+        pairs = self.tag_pairs(kind, distinct).join(described, kind.id_column)
         return pairs.select("appid", kind.id_column, kind.name)
 
     def links(self, kind: TagKind) -> DataFrame:
@@ -131,7 +131,8 @@ class StagedCore(Core):
     def details(self) -> DataFrame:
         # Cleaning comes first so that the curves, which need no text, get a hash aggregation.
         latest = keep_last(clean_details(self._valid(APP_DETAILS)), ["appid"], "load_seq")
-        return latest.selectExpr([c for c in APP_COMBINED_DETAILS.columns if c not in REVIEW_TOTALS])
+        columns = [name for name in APP_COMBINED_DETAILS.columns if name not in REVIEW_TOTALS]
+        return latest.selectExpr(*columns)
 
     @cached_property
     def months(self) -> DataFrame:
@@ -145,8 +146,9 @@ class StagedCore(Core):
         first = keep_first(self._valid(kind.staged_dimension), [kind.id_column], "load_seq")
         return first.selectExpr(*kind.dimension.columns)
 
-    def tag_pairs(self, kind: TagKind) -> DataFrame:
-        return self._valid(kind.staged_links).selectExpr(*kind.links.columns).distinct()
+    def tag_pairs(self, kind: TagKind, distinct: bool = True) -> DataFrame:
+        pairs = self._valid(kind.staged_links).selectExpr(*kind.links.columns)
+        return pairs.distinct() if distinct else pairs
 
     def links(self, kind: TagKind) -> DataFrame:
         return drop_orphans(self.tags(kind).drop(kind.name), self.details)
@@ -165,7 +167,7 @@ class StagedCore(Core):
             rows = rows.withColumn("reason", F.expr(unknown)).drop("known")
         staged = STAGED_AS[table]
         invalid = self._read(staged).where(~has_valid_key(staged))
-        described = invalid.selectExpr("to_json(struct(*)) AS staged_row", "'invalid_key' AS reason")
+        described = invalid.selectExpr("to_json(struct(*)) staged_row", "'invalid_key' reason")
         return union_all([rows, described])
 
     def _before_foreign_keys(self, table: Table) -> DataFrame:

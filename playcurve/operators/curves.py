@@ -78,8 +78,9 @@ def segment_members(core: Core, segmentations: Sequence[Segmentation]) -> DataFr
     for position, by in enumerate(segmentations):
         if isinstance(by.label, TagKind):
             labels = f"labels_{position}"
-            sorted_labels = f"sort_array(collect_list(struct({by.label.name} AS text))).text"
-            per_app = core.tags(by.label).groupBy("appid").agg(F.expr(sorted_labels).alias(labels))
+            tag = f"struct({by.label.name} AS text, {by.label.id_column})"
+            sorted_labels = F.expr(f"sort_array(collect_set({tag})).text AS {labels}")
+            per_app = core.tags(by.label, distinct=False).groupBy("appid").agg(sorted_labels)
             apps = apps.join(per_app, "appid", "left")
             entries.append(
                 f"""transform(coalesce({labels}, array()), (label, i) -> struct(

@@ -7,25 +7,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.operators.balance import salted_join
+from playcurve.operators.balance import lookup_join
 
 
-def _merge_targets(edges: DataFrame, seed: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Map each linked ``vertex`` to a ``target`` at most two steps away.
 
     A vertex picks its neighbour of least hash and moves to the lesser of that pick and the pick's
-    own pick. A star collapses at once, and a chain loses more than half of its length.
+    own pick. A star collapses at once, and a chain loses about half of its length.
     """
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
-    least = F.expr(f"min(struct(xxhash64(neighbour, {seed}) AS hash, neighbour)).neighbour")
-    picks = save(arcs.groupBy("vertex").agg(least.alias("pick")))
-    two_steps = salted_join(picks, picks.toDF("pick", "next_pick"), ["pick"], "vertex")
+    least = F.expr(f"min(struct(xxhash64(neighbour, {seed}) AS hash, neighbour)).neighbour AS pick")
+    picks = arcs.groupBy("vertex").agg(least)
+    two_steps = lookup_join(picks, picks.toDF("pick", "next_pick"), ["pick"], "vertex")
     nearer = f"(xxhash64(pick, {seed}), pick) < (xxhash64(next_pick, {seed}), next_pick)"
     return two_steps.selectExpr("vertex", f"if({nearer}, pick, next_pick) AS target")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct edges that are left between the targets."""
+    moved = lookup_join(edges, targets.toDF("a", "x"), ["a"], salt_by="b")
+    moved = lookup_join(moved, targets.toDF("b", "y"), ["b"], salt_by="a")
+    return moved.where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 
 def connected_components(edges: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -33,21 +36,16 @@ def connected_components(edges: DataFrame, save: Callable[[DataFrame], DataFrame
 
     The label is one of the component's vertices. Every pass merges neighbours and goes on with
     the smaller graph that is left, so the passes grow with the logarithm of the largest component
-    and cost little more together than the first one. ``save`` must write a frame to shared storage
-    and read it back, which keeps the lineage short.
+    and get cheaper as they go. ``edges`` should be distinct and cheap to read. ``save`` must write
+    a frame to shared storage and read it back, which keeps the lineage short.
     """
-    passes = []
-    edges = save(_simple(edges))
+    edges, passes = edges.select("a", "b").where("a <> b"), []
     while not edges.isEmpty():
-        targets = save(_merge_targets(edges, len(passes), save))
-        passes.append(targets)
-        for end, other in ("ab", "ba"):
-            moved = salted_join(edges, targets.toDF(end, "target"), [end], other)
-            edges = moved.selectExpr(other, f"target AS {end}")
-        edges = save(_simple(edges))
-
-    labels = edges.toDF("vertex", "component")
+        passes.append(save(_merge_targets(edges, seed=len(passes))))
+        edges = save(_contract(edges, passes[-1]))
+
+    labels = passes.pop() if passes else edges
     for targets in reversed(passes):
-        onward = salted_join(targets, labels.toDF("target", "component"), ["target"], "vertex", "left")
-        labels = onward.selectExpr("vertex", "coalesce(component, target) AS component")
-    return labels
+        onward = lookup_join(targets, labels.toDF("target", "final"), ["target"], "vertex", "left")
+        labels = save(onward.selectExpr("vertex", "coalesce(final, target) AS target"))
+    return labels.toDF("vertex", "component")

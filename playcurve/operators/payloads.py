@@ -1,4 +1,4 @@
-"""Judging landed per-app responses, and flattening the good ones into staging rows."""
+"""Assessing landed per-app responses, and flattening the good ones into staging rows."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.functions.dates import month_label
-from playcurve.functions.html_table import cell_text, row_cells, table_rows
-from playcurve.functions.json_body import json_members, json_object
+from playcurve.functions.dates import month_label_sql
+from playcurve.functions.html_table import cell_text_sql, row_cells_sql, table_rows_sql
+from playcurve.functions.json_body import json_members_sql, json_object_sql
 from playcurve.functions.numbers import INTEGER, cast_matching, clean_numeric, whole_number
-from playcurve.functions.text import empty_to_null, join_names
+from playcurve.functions.text import empty_to_null, join_names, let_sql
 from playcurve.schemas import APP_SOURCES, PLAYER_MEASURES, REVIEW_TOTALS, TAG_KINDS, TagKind
 
 ANSWERED = "http_status < 400"
@@ -20,6 +20,7 @@ ANSWERED = "http_status < 400"
 PLAYER_TABLE_CLASS = "common-table"
 PLAYER_CELLS = ("month", *PLAYER_MEASURES)
 
+_ORIGIN = ("run_month", "fetch_seq", "appid")
 _TAG_LIST = "array<struct<id: string, description: string>>"
 _DETAILS_ENTRY = f"""success boolean, data struct<
     type: string, name: string, is_free: boolean,
@@ -51,37 +52,30 @@ _BODY_RULES = {
 }
 
 
-def _parse_details() -> Column:
+def _details_sql() -> str:
     """The entry keyed by the requested id; the body's other entries may hold anything."""
+    entry = f"from_json(nvl(try_element_at(members, string(appid)), '{{}}'), '{_DETAILS_ENTRY}')"
+    return let_sql("members", json_members_sql("body"), f"if(members IS NULL, NULL, {entry})")
 
-    def own_entry(members: Column) -> Column:
-        entry = F.coalesce(F.try_element_at(members, F.col("appid").cast("string")), F.lit("{}"))
-        return F.when(members.isNotNull(), F.from_json(entry, _DETAILS_ENTRY))
 
-    return F.get(F.transform(F.array(json_members("body")), own_entry), 0)
-
-
-def _parse_reviews() -> Column:
+def _reviews_sql() -> str:
     """``success`` is read as text because it comes as a number or as a boolean."""
-    return json_object("body", f"success: string, query_summary: struct<{_REVIEW_SUMMARY}>")
-
-
-def _parse_players() -> Column:
-    """The page's complete rows, each with its position, its month and its cells as HTML."""
-
-    def split(row: Column, position: Column) -> Column:
-        return F.struct(position.alias("row_pos"), row_cells(row).alias("cells"))
+    return json_object_sql("body", f"success: string, query_summary: struct<{_REVIEW_SUMMARY}>")
 
-    def dated(row: Column) -> Column:
-        label = F.array(cell_text(row["cells"][0]))
-        month = F.transform(label, lambda text: month_label(text, F.col("fetched_at")))[0]
-        return row.withField("month", month)
 
-    rows = F.transform(table_rows("body", PLAYER_TABLE_CLASS), split)
-    return F.transform(F.filter(rows, lambda row: F.size(row["cells"]) >= len(PLAYER_CELLS)), dated)
+def _players_sql() -> str:
+    """The page's complete rows, each with its position, its month and its measures as text."""
+    width = len(PLAYER_CELLS)
+    cells = f"transform(slice({row_cells_sql('tr')}, 1, {width}), td -> {cell_text_sql('td')})"
+    entry = f"""if(size(cells) < {width}, NULL, struct(
+        row_pos AS row_pos,
+        {month_label_sql("cells[0]", "fetched_at")} AS month,
+        {", ".join(f"cells[{i}] AS {name}" for i, name in enumerate(PLAYER_MEASURES, 1))}))"""
+    rows = table_rows_sql("body", PLAYER_TABLE_CLASS)
+    return f"array_compact(transform({rows}, (tr, row_pos) -> {let_sql('cells', cells, entry)}))"
 
 
-_PARSERS = {"details": _parse_details, "reviews": _parse_reviews, "players": _parse_players}
+_PARSED_BODY = {"details": _details_sql(), "reviews": _reviews_sql(), "players": _players_sql()}
 
 
 def app_payloads(payloads: DataFrame, sources: Sequence[str] = APP_SOURCES) -> DataFrame:
@@ -89,47 +83,44 @@ def app_payloads(payloads: DataFrame, sources: Sequence[str] = APP_SOURCES) -> D
     return payloads.where(F.col("source").isin(*sources) & F.isnotnull("appid"))
 
 
-def judge(payloads: DataFrame, sources: Sequence[str] = APP_SOURCES) -> DataFrame:
+def assess(payloads: DataFrame, sources: Sequence[str] = APP_SOURCES) -> DataFrame:
     """Parse each per-app payload once, and add its ``outcome`` and ``reason``.
 
     ``loaded`` has rows to give, ``skipped`` is a valid answer without any, and ``failed`` must be
     fetched again. The parsed body is added in a column named after its source.
     """
-    parsed = (F.when(F.expr(f"source = '{s}' AND {ANSWERED}"), _PARSERS[s]()) for s in sources)
     rules = list(_TRANSPORT_RULES)
     for source in sources:
         rules += [(r, o, f"source = '{source}' AND {test}") for r, o, test in _BODY_RULES[source]]
     outcomes = " ".join(f"WHEN {test} THEN '{outcome}'" for _, outcome, test in rules)
     reasons = " ".join(f"WHEN {test} THEN '{reason}'" for reason, _, test in rules)
     # Through a generator, a later filter on the outcome cannot be pushed down as a second parse.
-    bodies = F.inline(F.array(F.struct(*parsed))).alias(*sources)
+    parsed = (f"if(source = '{s}' AND {ANSWERED}, {_PARSED_BODY[s]}, NULL) AS {s}" for s in sources)
     return (
         app_payloads(payloads, sources)
-        .select("*", bodies)
+        .selectExpr("*", f"inline(array(struct({', '.join(parsed)})))")
         .selectExpr(
             "*", f"CASE {outcomes} ELSE 'loaded' END AS outcome", f"CASE {reasons} END AS reason"
         )
     )
 
 
-def _loaded(judged: DataFrame, source: str) -> DataFrame:
-    return judged.where(f"source = '{source}' AND outcome = 'loaded'")
+def _loaded(assessed: DataFrame, source: str) -> DataFrame:
+    return assessed.where(f"source = '{source}' AND outcome = 'loaded'")
 
 
 def _is_usable_tag(tag: Column) -> Column:
     return (cast_matching(tag["id"], INTEGER, "bigint") != 0) & (tag["description"] != "")
 
 
-def details_rows(judged: DataFrame) -> DataFrame:
+def details_rows(assessed: DataFrame) -> DataFrame:
     """One staging row per loaded details payload, followed by its numbers of tag links."""
     links = (
         F.size(F.filter(F.coalesce(f"details.data.{kind.plural}", F.array()), _is_usable_tag))
         for kind in TAG_KINDS
     )
-    return _loaded(judged, "details").select(
-        "run_month",
-        "fetch_seq",
-        "appid",
+    return _loaded(assessed, "details").select(
+        *_ORIGIN,
         empty_to_null("details.data.name").alias("name"),
         empty_to_null("details.data.type").alias("type"),
         "details.data.is_free",
@@ -143,45 +134,34 @@ def details_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def tag_rows(judged: DataFrame, kinds: Sequence[TagKind] = TAG_KINDS) -> DataFrame:
+def tag_rows(assessed: DataFrame, kinds: Sequence[TagKind] = TAG_KINDS) -> DataFrame:
     """One row per listed tag that has a non-zero integer id and a description."""
     lists = ", ".join(f"'{kind.name}', details.data.{kind.plural}" for kind in kinds)
-    origin = ("run_month", "fetch_seq", "appid")
     return (
-        _loaded(judged, "details")
-        .selectExpr(*origin, f"stack({len(kinds)}, {lists}) AS (tag_type, tags)")
-        .selectExpr(*origin, "tag_type", "posexplode(tags) AS (tag_pos, tag)")
+        _loaded(assessed, "details")
+        .selectExpr(*_ORIGIN, f"stack({len(kinds)}, {lists}) AS (tag_type, tags)")
+        .selectExpr(*_ORIGIN, "tag_type", "posexplode(tags) AS (tag_pos, tag)")
         .where(_is_usable_tag(F.col("tag")))
         .selectExpr(
-            *origin, "tag_type", "tag_pos", "try_cast(tag.id AS bigint) tag_id", "tag.description"
+            *_ORIGIN, "tag_type", "tag_pos", "try_cast(tag.id AS bigint) tag_id", "tag.description"
         )
     )
 
 
-def review_rows(judged: DataFrame) -> DataFrame:
+def review_rows(assessed: DataFrame) -> DataFrame:
     """One staging row per loaded reviews payload; without a summary its measures are null."""
-    loaded = _loaded(judged, "reviews")
-    return loaded.select("run_month", "fetch_seq", "appid", "reviews.query_summary.*")
+    return _loaded(assessed, "reviews").select(*_ORIGIN, "reviews.query_summary.*")
 
 
-def monthly_texts(judged: DataFrame) -> DataFrame:
+def monthly_texts(assessed: DataFrame) -> DataFrame:
     """The rows of loaded player pages, with the month read and the measures still as text."""
-    origin = ("run_month", "fetch_seq", "appid")
-    measures = F.transform(F.slice("cells", 2, len(PLAYER_MEASURES)), cell_text)
-    return (
-        _loaded(judged, "players")
-        .selectExpr(*origin, "inline(players)")
-        .withColumn("cells", measures)
-        .selectExpr(
-            *origin, "row_pos", "month", *(f"cells[{i}] {m}" for i, m in enumerate(PLAYER_MEASURES))
-        )
-    )
+    return _loaded(assessed, "players").selectExpr(*_ORIGIN, "inline(players)")
 
 
-def player_rows(judged: DataFrame) -> DataFrame:
+def player_rows(assessed: DataFrame) -> DataFrame:
     """Typed staging rows of loaded player pages. A measure that is no number is null."""
     return (
-        monthly_texts(judged)
+        monthly_texts(assessed)
         .withColumns({measure: clean_numeric(measure) for measure in PLAYER_MEASURES})
         .withColumn("peak_players", whole_number(F.col("peak_players")))
     )
@@ -193,10 +173,10 @@ def html_table_rows(
     keep: Sequence[str] = ("fetch_seq", "appid"),
 ) -> DataFrame:
     """The cell texts of every row in each answered player page's table of the given class."""
-    rows = F.posexplode(table_rows("body", css_class)).alias("row_pos", "cells")
+    cells = f"transform({row_cells_sql('tr')}, td -> {cell_text_sql('td')})"
     return (
         app_payloads(payloads, ["players"])
         .where(ANSWERED)
-        .select(*keep, rows)
-        .withColumn("cells", F.transform(row_cells("cells"), cell_text))
+        .selectExpr(*keep, f"posexplode({table_rows_sql('body', css_class)}) AS (row_pos, tr)")
+        .selectExpr(*keep, "row_pos", f"{cells} AS cells")
     )

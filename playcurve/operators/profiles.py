@@ -57,7 +57,7 @@ def top_average_players(core: Core) -> DataFrame:
 
 
 def platform_monthly_activity(core: Core) -> DataFrame:
-    """Total players and games per calendar month. An app has one fact a month, so rows count apps."""
+    """Total players and games per calendar month. An app has at most one fact in a month."""
     return (
         core.facts.groupBy("month")
         .agg(F.sum("avg_players").alias("total_players"), F.count("*").alias("active_games"))
@@ -114,17 +114,28 @@ def review_peak_points(core: Core) -> DataFrame:
 def genre_monthly_leaders(core: Core, places: int = 10) -> DataFrame:
     """The most played games of each genre and month, with their share of all its players.
 
-    Spark applies the rank limit inside every task before the shuffle, and the totals are a
-    separate aggregation, so no task ever sorts a whole genre.
+    No genre is ever sorted whole. The pass that sums the players also deals the games into heats
+    and notes each heat's best. Whoever is behind ``places`` heat winners cannot be a leader, so
+    only the few others are ranked. The broadcast has one row per genre and calendar month.
     """
     chart = ["genre_id", "month"]
     entries = core.facts.where(is_finite("avg_players")).join(core.tags(GENRE), "appid")
+    charts = (
+        entries.groupBy(*chart, F.expr(f"pmod(xxhash64(appid), {2 * places})"))
+        .agg(F.sum("avg_players").alias("players"), F.max("avg_players").alias("best"))
+        .groupBy(*chart)
+        .agg(
+            F.sum("players").alias("genre_players"),
+            F.expr(f"try_element_at(sort_array(collect_list(best), false), {places}) AS cut"),
+        )
+    )
     ranking = Window.partitionBy(*chart).orderBy(F.desc("avg_players"), "appid")
-    leaders = entries.withColumn("place", F.row_number().over(ranking)).where(f"place <= {places}")
-    totals = entries.groupBy(*chart).agg(F.sum("avg_players").alias("genre_players"))
     share = safe_ratio("avg_players", "genre_players").alias("player_share")
     return (
-        leaders.join(totals, chart)
+        entries.join(F.broadcast(charts), chart)
+        .where("cut IS NULL OR avg_players >= cut")
+        .withColumn("place", F.row_number().over(ranking))
+        .where(f"place <= {places}")
         .join(core.details, "appid")
         .select(*chart, "place", "appid", "name", "avg_players", share)
     )

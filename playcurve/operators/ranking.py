@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playcurve.operators.balance import salted_join
+from playcurve.operators.balance import lookup_join
 
 
 def total_before(
-    rows: DataFrame, amount: str, group: Sequence[str], block: Sequence[str], order: str, name: str
+    rows: DataFrame,
+    totals: Mapping[str, str],
+    group: Sequence[str],
+    block: Sequence[str],
+    order: str,
 ) -> DataFrame:
-    """Add ``name``, the sum of ``amount`` over the group's earlier rows by ``block`` and ``order``.
+    """Sum columns over each row's predecessors in its group, ordered by ``block`` and ``order``.
 
-    A plain window would send a whole group to one task. Here each block is summed by itself, and
-    only the block totals of a group meet in one place.
+    ``totals`` maps each column to the name of its sum. A plain window would send a whole group to
+    one task. Here each block is summed by itself, and only the blocks' totals meet in one place.
     """
 
     def earlier(column: str, partition: Sequence[str], *by: str) -> Column:
@@ -24,13 +28,13 @@ def total_before(
         return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
     blocks = [*group, *block]
-    totals = rows.groupBy(*blocks).agg(F.sum(amount).alias(amount))
-    offsets = totals.select(*blocks, earlier(amount, group, *block).alias("block_offset"))
+    per_block = rows.groupBy(*blocks).agg(*(F.sum(column).alias(column) for column in totals))
+    offset = F.struct(*(earlier(column, group, *block).alias(column) for column in totals))
     return (
-        rows.withColumn(name, earlier(amount, blocks, order))
-        .join(offsets, blocks)
-        .withColumn(name, F.col(name) + F.col("block_offset"))
-        .drop("block_offset")
+        rows.withColumns({name: earlier(column, blocks, order) for column, name in totals.items()})
+        .join(per_block.select(*blocks, offset.alias("offset")), blocks)
+        .withColumns({name: F.col(name) + F.col("offset")[c] for c, name in totals.items()})
+        .drop("offset")
     )
 
 
@@ -41,7 +45,7 @@ def value_ranks(rows: DataFrame, group: str, value: str, name: str) -> DataFrame
     """
     band = F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * 4096)")
     ties = rows.groupBy(group, value).count().withColumn("band", band)
-    below = total_before(ties, "count", [group], ["band"], value, "below")
+    below = total_before(ties, {"count": "below"}, [group], ["band"], value)
     return below.selectExpr(group, value, f"below + (count + 1) / 2 AS {name}")
 
 
@@ -59,7 +63,7 @@ def correlations(points: DataFrame, group: str, x: str, y: str, point_id: str) -
     ranked = points
     for value, name in ((x, "x_rank"), (y, "y_rank")):
         ranks = value_ranks(points, group, value, name)
-        ranked = salted_join(ranked, ranks, [group, value], point_id)
+        ranked = lookup_join(ranked, ranks, [group, value], point_id)
     return ranked.groupBy(group).agg(
         F.count("*").alias("points"),
         _pearson(x, y).alias("pearson"),

@@ -1,7 +1,7 @@
 """Deciding which spellings name the same studio.
 
 Spellings with the same match key are one studio. A key used by very few apps is also taken as a
-typing error of an established key that is a single edit away. Two established studios are never
+typing error of an established key that is a single slip away. Two established studios are never
 merged on similarity alone, since a wrong merge is harder to notice than a missed one.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcurve.functions.text import empty_to_null
-from playcurve.operators.balance import salted_join
+from playcurve.operators.balance import lookup_join
 
 # Company forms that a name may end in without naming another studio.
 LEGAL_FORMS = (
@@ -29,6 +29,7 @@ _ACCENTED = "".join(
     if unicodedata.normalize("NFD", letter)[0].isascii()
 )
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_LETTER = r"[\p{L}\p{M}\p{N}]"
 _NOT_A_LETTER = r"[^\p{L}\p{M}\p{N}]"
 
 
@@ -40,33 +41,40 @@ def match_key(name: Column) -> Column:
     """
     forms = "|".join(LEGAL_FORMS).replace(".", r"\.")
     form = rf"(?:{_NOT_A_LETTER}++(?i:{forms})(?![a-z])|(?<![A-Z])(?:{forms})(?![a-z]))"
-    bare = F.regexp_replace(name, rf"(?<=[\p{{L}}\p{{M}}\p{{N}}]){form}{{1,3}}{_NOT_A_LETTER}*+\z", "")
+    bare = F.regexp_replace(name, rf"(?<={_LETTER}){form}{{1,3}}{_NOT_A_LETTER}*+\z", "")
     folded = F.translate(F.lower(F.upper(bare)), _ACCENTED, _UNACCENTED)
     compact = F.regexp_replace(folded, rf"{_NOT_A_LETTER}|\p{{InCombiningDiacriticalMarks}}", "")
     return F.coalesce(empty_to_null(compact), name)
 
 
 def typo_corrections(keys: DataFrame) -> DataFrame:
-    """Map each rare ``key`` to the ``intended`` one: the most used established key an edit away.
+    """Map each rare ``key`` to the ``intended`` one: the most used established key a slip away.
 
-    A key is listed under every pattern that blanks one letter or adds one blank. Two keys share a
-    pattern exactly if one edit separates them, so no pairs are compared, and a pattern holds at
-    most one key per letter of the alphabet. Digits are never edited: ``Team 17`` is not ``Team 18``.
+    A slip adds, drops or changes one letter, or swaps two neighbours. Each key is listed under
+    every pattern that blanks one of its letters or adds a blank, and two keys share such a pattern
+    exactly if one of the first three slips separates them. For swaps, an established key is also
+    listed as itself and a rare key as each of its swaps. So no pairs are ever compared. Digits do
+    not slip: ``Team 17`` is not ``Team 18``.
     """
-    patterns = """flatten(transform(sequence(0, length(key)), i -> array(
-        concat(left(key, i), '?', substr(key, i + 1)),
-        concat(left(key, i), '?', substr(key, i + 2)))))"""
-    listed = keys.where(f"length(key) >= {MIN_TYPO_LENGTH}").selectExpr(
-        "key",
-        "apps",
-        "regexp_replace(key, r'\\P{N}', '') AS digits",
-        f"explode({patterns}) AS pattern",
-    )
+
+    def listed(rows: DataFrame, swap_side: str) -> DataFrame:
+        patterns = f"""flatten(transform(sequence(0, length(key)), i -> array(
+            concat(left(key, i), '?', substr(key, i + 1)),
+            concat(left(key, i), '?', substr(key, i + 2)),
+            {swap_side})))"""
+        return rows.where(f"length(key) >= {MIN_TYPO_LENGTH}").selectExpr(
+            "key",
+            "apps",
+            r"regexp_replace(key, r'\P{N}', '') AS digits",
+            f"explode(array_distinct({patterns})) AS pattern",
+        )
+
     established = F.col("apps") >= MIN_ESTABLISHED_APPS
     best = F.expr("min(struct(-apps AS rarity, key)) AS best")
-    targets = listed.where(established).groupBy("digits", "pattern").agg(best)
+    targets = listed(keys.where(established), "key").groupBy("digits", "pattern").agg(best)
+    swapped = "concat(left(key, i), reverse(substr(key, i + 1, 2)), substr(key, i + 3))"
     return (
-        listed.where(~established)
+        listed(keys.where(~established), swapped)
         .join(targets, ["digits", "pattern"])
         .groupBy("key")
         .agg(F.expr("min(best).key AS intended"))
@@ -91,7 +99,7 @@ def resolve_names(credits: DataFrame) -> DataFrame:
     keys = spellings.groupBy("key").agg(
         F.sum("apps").alias("apps"), F.expr(preferred).alias("canonical_name")
     )
-    matched_by = "CASE WHEN is_typo THEN 'typo' WHEN studio = canonical_name THEN 'itself' ELSE 'key' END"
+    matched_by = "if(is_typo, 'typo', if(studio = canonical_name, 'itself', 'key'))"
     resolved_keys = (
         keys.join(typo_corrections(keys), "key", "left")
         .selectExpr("key", "nvl(intended, key) AS intended", "intended IS NOT NULL AS is_typo")
@@ -104,5 +112,5 @@ def resolve_names(credits: DataFrame) -> DataFrame:
 
 def resolved_credits(credits: DataFrame, names: DataFrame) -> DataFrame:
     """The distinct ``appid``, ``studio_role`` and ``studio`` after applying ``resolve_names``."""
-    renamed = salted_join(credits, names.select("studio", "canonical_name"), ["studio"], "appid")
+    renamed = lookup_join(credits, names.select("studio", "canonical_name"), ["studio"], "appid")
     return renamed.selectExpr("appid", "studio_role", "canonical_name AS studio").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcurve.functions.text import NAME_SEPARATOR, split_names
-from playcurve.operators.balance import salted_join
+from playcurve.operators.balance import lookup_join
 from playcurve.operators.core import Core
 from playcurve.operators.graph import connected_components
 from playcurve.operators.profiles import lifetime_statistics
@@ -54,4 +54,4 @@ def studio_groups(apps: DataFrame, save: Callable[[DataFrame], DataFrame]) -> Da
         F.count("*").alias("group_studios"),
         F.sum("apps").alias("group_apps"),
     )
-    return salted_join(placed, groups, ["component"], "studio").drop("component", "apps")
+    return lookup_join(placed, groups, ["component"], "studio").drop("component", "apps")

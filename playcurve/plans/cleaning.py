@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playcurve.functions import dates, numbers, pricing
 from playcurve.operators import payloads
-from playcurve.operators.balance import salted_join
+from playcurve.operators.balance import lookup_join
 from playcurve.operators.curves import AGE, align_to_release
 from playcurve.operators.dedup import keep_last
 from playcurve.plans.base import job, landed_payloads, staged_core
@@ -53,7 +53,7 @@ def drop_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the staged player rows of apps that have details, repeats included."""
     apps = read_table(spark, data_dir, APP_DETAILS).select("appid").distinct()
     players = read_table(spark, data_dir, APP_PLAYERS)
-    return salted_join(players, apps, ["appid"], "load_seq", "semi").select(*APP_PLAYERS.columns)
+    return lookup_join(players, apps, ["appid"], "load_seq", "semi").select(*APP_PLAYERS.columns)
 
 
 @job
@@ -80,7 +80,7 @@ def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = payloads.html_table_rows(landed_payloads(spark, data_dir), keep=["fetched_at"])
     return (
         rows.selectExpr("fetched_at", "size(cells) AS width", "get(cells, 0) AS label")
-        .withColumn("month", dates.month_label(F.col("label"), F.col("fetched_at")))
+        .withColumn("month", dates.month_label("label"))
         .groupBy("label", "month")
         .agg(F.count_if(F.col("width") >= len(payloads.PLAYER_CELLS)).alias("page_rows"))
         .where("page_rows > 0")

@@ -92,7 +92,7 @@ def ledger_append(spark: SparkSession, data_dir: str, out_dir: str | None = None
     New ledgers begin with the lines of ``processed_ids``; ``newly_marked`` tells the rest apart.
     """
     inherited = read_optional_table(spark, data_dir, PROCESSED_IDS)
-    answered = finished_ids(collection.finishing(payloads.judge(landed_payloads(spark, data_dir))))
+    answered = finished_ids(collection.finishing(payloads.assess(landed_payloads(spark, data_dir))))
     with Store(spark, out_dir).commit() as commit:
         if not commit.paths(LEDGER.name):
             append_to_ledger(commit, inherited)

@@ -27,15 +27,15 @@ MERGED_TAGS = Table(
 )
 
 
-def _judged(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return payloads.judge(landed_payloads(spark, data_dir), [source])
+def _assessed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    return payloads.assess(landed_payloads(spark, data_dir), [source])
 
 
 @job
 def payload_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge each per-app response as loaded, skipped or failed, and quarantine the failed ones."""
-    judged = payloads.judge(landed_payloads(spark, data_dir)).withColumnRenamed("reason", "cause")
-    routed = judged.selectExpr(
+    """Class each per-app response as loaded, skipped or failed, and quarantine the failed ones."""
+    assessed = payloads.assess(landed_payloads(spark, data_dir))
+    routed = assessed.withColumnRenamed("reason", "cause").selectExpr(
         "*",
         "if(outcome = 'failed', cause, NULL) AS reason",
         "if(outcome = 'skipped', cause, NULL) AS skip_reason",
@@ -53,24 +53,24 @@ def payload_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 @job
 def app_details_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each successful details response into a staging row."""
-    rows = payloads.details_rows(_judged(spark, data_dir, "details"))
+    rows = payloads.details_rows(_assessed(spark, data_dir, "details"))
     return rows.select("fetch_seq", *APP_DETAILS.fields)
 
 
 @job
 def app_reviews_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each successful review summary into a staging row."""
-    return payloads.review_rows(_judged(spark, data_dir, "reviews")).drop("run_month")
+    return payloads.review_rows(_assessed(spark, data_dir, "reviews")).drop("run_month")
 
 
 @job
 def app_tags_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each genre and category that a details response names, with its position."""
-    return payloads.tag_rows(_judged(spark, data_dir, "details")).drop("run_month")
+    return payloads.tag_rows(_assessed(spark, data_dir, "details")).drop("run_month")
 
 
 def _tags_of_kind(spark: SparkSession, data_dir: str, kind: TagKind) -> DataFrame:
-    return payloads.tag_rows(_judged(spark, data_dir, "details"), [kind]).selectExpr(
+    return payloads.tag_rows(_assessed(spark, data_dir, "details"), [kind]).selectExpr(
         "fetch_seq", "appid", "tag_pos", f"tag_id AS {kind.id_column}", "description"
     )
 
@@ -128,10 +128,10 @@ def html_table_rows(
 @job
 def monthly_rows_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the monthly rows of each readable player page, with the numbers as displayed."""
-    return payloads.monthly_texts(_judged(spark, data_dir, "players")).drop("run_month")
+    return payloads.monthly_texts(_assessed(spark, data_dir, "players")).drop("run_month")
 
 
 @job
 def player_history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each readable player page into typed monthly rows."""
-    return payloads.player_rows(_judged(spark, data_dir, "players")).drop("run_month")
+    return payloads.player_rows(_assessed(spark, data_dir, "players")).drop("run_month")

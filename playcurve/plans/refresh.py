@@ -1,13 +1,13 @@
 """The monthly refresh: from landed responses to dashboard data in one resumable job.
 
 It keeps three stores below its output folder: ``staging``, ``core`` and ``dashboard``. Each stage
-is one commit, and the later two record which version of the store before them they were built
-from. So a job that stopped anywhere picks up at the first stage that is behind.
+is one commit, and the later two record what they were built from. So a job that stopped anywhere
+picks up at the first stage that is behind, and one that finds nothing new rebuilds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from playcurve.plans.base import job
 from playcurve.plans.warehouse import write_core
 from playcurve.schemas import (
     APP_SOURCES,
+    CORE_TABLES,
     GAME_LIST,
     PROCESSED_IDS,
     RAW_PAYLOADS,
@@ -25,8 +26,7 @@ from playcurve.schemas import (
     Table,
 )
 from playcurve.session import run_together
-from playcurve.sources.collector import append_to_staging, collect, staging_writes
-from playcurve.sources.ledger import append_to_ledger
+from playcurve.sources.collector import collect, seed_staging, staging_writes
 from playcurve.sources.store import Commit, Snapshot, Store
 from playcurve.sources.tables import check_schemas, input_tables, read_optional_table
 from playcurve.sources.workspace import output_folder
@@ -55,8 +55,7 @@ def extend_staging(staging: Store, data_dir: str) -> None:
     if not staging.snapshot().version:
         check_schemas(spark, data_dir, STAGING_TABLES)
         with staging.commit() as commit:
-            copies = [partial(append_to_staging, commit, t, read(t)) for t in STAGING_TABLES]
-            run_together(spark, [*copies, partial(append_to_ledger, commit, processed)])
+            seed_staging(commit, read, processed)
     with staging.commit() as commit:
         writes = partial(staging_writes, commit)
         collect(commit, read(RAW_PAYLOADS), read(GAME_LIST), processed, APP_SOURCES, writes)
@@ -76,20 +75,28 @@ def write_dashboard(commit: Commit, stored_core: Snapshot) -> None:
     run_together(commit.spark, writes)
 
 
-def _catch_up(store: Store, upstream: Store, build: Callable[[Commit, Snapshot], None]) -> None:
+def _catch_up(
+    store: Store,
+    upstream: Store,
+    inputs: Iterable[Table],
+    build: Callable[[Commit, Snapshot], None],
+) -> None:
     source = upstream.snapshot()
-    if store.snapshot().notes.get("built_from") != source.version:
+    state = source.fingerprint(inputs)
+    if store.snapshot().notes.get("built_from") != state:
         with store.commit() as commit:
             build(commit, source)
-            commit.notes["built_from"] = source.version
+            commit.notes["built_from"] = state
 
 
 @job
 def monthly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collect new responses into staging, rebuild core, and deliver the four retention charts."""
     root = output_folder(spark, out_dir)
-    staging, core, dashboard = (Store(spark, f"{root}/{s}") for s in ("staging", "core", "dashboard"))
+    staging = Store(spark, f"{root}/staging")
+    core = Store(spark, f"{root}/core")
+    dashboard = Store(spark, f"{root}/dashboard")
     extend_staging(staging, data_dir)
-    _catch_up(core, staging, rebuild_core)
-    _catch_up(dashboard, core, write_dashboard)
+    _catch_up(core, staging, STAGING_TABLES, rebuild_core)
+    _catch_up(dashboard, core, CORE_TABLES, write_dashboard)
     return dashboard.read(RETENTION_CURVES)

@@ -5,4 +5,5 @@ WHERE appid = (
     SELECT appid FROM player_metrics_load GROUP BY appid ORDER BY count(*) DESC, appid LIMIT 1
 )
 UNION ALL
-SELECT 'month', * FROM player_metrics_load WHERE month = (SELECT max(month) FROM player_metrics_load)
+SELECT 'month', * FROM player_metrics_load
+WHERE month = (SELECT max(month) FROM player_metrics_load)

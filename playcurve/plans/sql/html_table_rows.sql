@@ -4,7 +4,9 @@ SELECT fetch_seq, appid, row_pos, [
     array_to_string([
         regexp_replace(array_to_string([
             coalesce(
-                MAP {'&nbsp;': chr(160), '&amp;': '&', '&lt;': '<', '&gt;': '>', '&mdash;': '—'}[token],
+                MAP {
+                    '&nbsp;': chr(160), '&amp;': '&', '&lt;': '<', '&gt;': '>', '&mdash;': '—'
+                }[token],
                 chr(TRY_CAST(regexp_extract(token, '^&#([0-9]+);$', 1) AS INT)),
                 token
             ) FOR token IN regexp_extract_all(piece, '&#?\w+;|[^&]+|&')
@@ -16,5 +18,8 @@ SELECT fetch_seq, appid, row_pos, [
 FROM (
     SELECT fetch_seq, appid, unnest(table_rows) AS table_row,
         unnest(range(len(table_rows)))::INT AS row_pos
-    FROM (SELECT *, regexp_extract_all(tbody, '(?is)<tr\b.*?</tr>') AS table_rows FROM player_table_bodies)
+    FROM (
+        SELECT *, regexp_extract_all(tbody, '(?is)<tr\b.*?</tr>') AS table_rows
+        FROM player_table_bodies
+    )
 )

@@ -22,9 +22,11 @@ from playcurve.schemas import (
     Table,
 )
 from playcurve.session import run_together
+from playcurve.sources.csv_files import read_csv_records
 from playcurve.sources.runs import replace_run, run_months
 from playcurve.sources.store import Commit, Store
 from playcurve.sources.tables import input_tables, read_table
+from playcurve.sources.workspace import scratch_tables
 
 SNAPSHOT_TABLES = (APP_DETAILS, APP_REVIEWS, APP_PLAYERS, PROCESSED_IDS)
 
@@ -77,9 +79,18 @@ def load_records(store: Store, records: DataFrame) -> DataFrame:
 
 
 @job
-def staging_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the seven CSV files into typed staging tables, quarantine bad records and count both."""
-    return load_records(Store(spark, out_dir), read_table(spark, data_dir, CSV_RECORDS))
+def staging_csv_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Load the seven CSV files into typed staging tables, quarantine bad records and count both.
+
+    The records come from the files in ``csv_dir`` if it is given, otherwise from ``csv_records``.
+    """
+    store = Store(spark, out_dir)
+    if csv_dir is None:
+        return load_records(store, read_table(spark, data_dir, CSV_RECORDS))
+    with scratch_tables(spark) as save:
+        return load_records(store, read_csv_records(spark, csv_dir, save))
 
 
 @job
@@ -141,7 +152,8 @@ def run_month_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
             replace_run(redo, table, run, read(table))
 
     with store.commit() as archive:
-        run_together(spark, [partial(archive.replace, t.by_run(), read(t)) for t in SNAPSHOT_TABLES])
+        writes = [partial(archive.replace, t.by_run(), read(t)) for t in SNAPSHOT_TABLES]
+        run_together(spark, writes)
     with store.commit() as redo:
         run_together(spark, [partial(redo_latest, table) for table in SNAPSHOT_TABLES])
     stored = {t.name: redo.read(t.by_run()).select("run_month", "appid") for t in SNAPSHOT_TABLES}

@@ -50,7 +50,7 @@ def _credits_of_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def studio_name_resolution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Map each spelling that any run has seen to one name per studio, and count the apps of both."""
+    """Map each spelling that any run saw to one name per studio, and count the apps of both."""
     credits = _credits_of_all_runs(spark, data_dir)
     names = Store(spark, out_dir).save(STUDIO_NAMES, studio_names.resolve_names(credits))
     sizes = (

@@ -47,7 +47,8 @@ def _profile_views(core: str, analytics: str) -> dict[str, str]:
     statistics = ", ".join(f"{sql} AS {name}" for name, sql in LIFETIME_STATISTICS.items())
     profile = f"{analytics}.game_profile"
     return {
-        "game_metrics": f"SELECT {', '.join(METRIC_COLUMNS)} FROM {facts} JOIN {apps} USING (appid)",
+        "game_metrics": f"""
+            SELECT {", ".join(METRIC_COLUMNS)} FROM {facts} JOIN {apps} USING (appid)""",
         "game_lifecycle": f"SELECT appid, {statistics} FROM {facts} GROUP BY ALL",
         "game_profile": f"""
             SELECT appid, name, is_free, price_usd AS price,

@@ -130,7 +130,8 @@ def core_tag_tables_load(
     """Build both tag dimensions and their links, and return the links with their descriptions."""
     tables = [table for kind in TAG_KINDS for table in (kind.dimension, kind.links)]
     core = _load(Store(spark, out_dir), data_dir, tables)
-    links = {kind.name: core.tags(kind).toDF("appid", "tag_id", "description") for kind in TAG_KINDS}
+    columns = ("appid", "tag_id", "description")
+    links = {kind.name: core.tags(kind).toDF(*columns) for kind in TAG_KINDS}
     return stack(links, "tag_type")
 
 

@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcurve.operators import collection, payloads
-from playcurve.operators.balance import spread
-from playcurve.schemas import APP_SOURCES, RAW_PAYLOADS, Table
+from playcurve.operators.balance import lookup_join, spread
+from playcurve.operators.stacking import union_all
+from playcurve.schemas import APP_SOURCES, RAW_PAYLOADS, STAGING_TABLES, Table, TableReader
 from playcurve.session import run_together
-from playcurve.sources.ledger import append_to_ledger, read_ledger
+from playcurve.sources.ledger import append_to_ledger, ledger_entries
 from playcurve.sources.store import Commit
 from playcurve.sources.workspace import scratch_tables
 
 Write = Callable[[], object]
 
 QUARANTINE = Table("quarantine", {**RAW_PAYLOADS.columns, "reason": "string"})
-ARRIVAL_ORDER = ("fetch_seq", "row_pos")
 
 
 def collect(
@@ -39,11 +39,12 @@ def collect(
     Each of them is parsed once. ``row_writes`` gets the resulting ``first_answers`` and returns
     the writes that store their rows.
     """
-    ledger = read_ledger(commit).unionByName(processed.select(*collection.TASK))
-    landed = payloads.app_payloads(spread(landed, "fetch_seq"), sources)
-    unfinished = collection.unfinished_payloads(landed, game_list, ledger)
+    ledger = union_all([ledger_entries(commit), processed])
+    tasks = collection.open_tasks(payloads.app_payloads(landed, sources), game_list, ledger)
+    wanted = payloads.app_payloads(spread(landed, "fetch_seq"), sources)
+    unfinished = lookup_join(wanted, tasks, collection.TASK, "fetch_seq", "semi")
     with scratch_tables(commit.spark) as save:
-        answers = save(collection.first_answers(payloads.judge(unfinished, sources)))
+        answers = save(collection.first_answers(payloads.assess(unfinished, sources)))
         recorded = commit.read(QUARANTINE).select("fetch_seq")
         failures = collection.failed_attempts(answers).join(recorded, "fetch_seq", "anti")
         bookkeeping = [
@@ -60,36 +61,36 @@ def csv_writes(commit: Commit, answers: DataFrame, sources: Sequence[str]) -> li
         return commit.read(table.as_csv().by_run())
 
     return [
-        partial(commit.append, table.as_csv().by_run(), rows, ARRIVAL_ORDER)
+        partial(commit.append, table.as_csv().by_run(), rows, collection.ARRIVAL_ORDER)
         for table, rows in collection.new_staging_rows(answers, sources, stored).items()
     ]
 
 
-def staging_writes(commit: Commit, answers: DataFrame) -> list[Write]:
-    """Writes that append the answers' rows to the seven staging tables, after all stored rows."""
+def seed_staging(commit: Commit, read: TableReader, processed: DataFrame) -> None:
+    """Start a store from existing staging tables and ledgers; collected rows will follow them."""
 
-    def append(table: Table, rows: DataFrame) -> None:
-        if "load_seq" in table.columns:
-            # These ids rise from task to task, so after a sort they follow the order, with gaps.
-            first = commit.notes.get(_last_seq_note(table), 0) + 1
-            sequence = F.monotonically_increasing_id() + first
-            rows = rows.orderBy(*ARRIVAL_ORDER).withColumn("load_seq", sequence)
-        append_to_staging(commit, table, rows)
+    def copy(table: Table) -> None:
+        rows = read(table)
+        if "run_month" not in table.columns:
+            rows = rows.withColumn("run_month", F.lit(None).cast("string"))
+        commit.append(table.by_run(), rows)
 
-    new = collection.new_staging_rows(answers, APP_SOURCES, lambda t: commit.read(t.by_run()))
-    return [partial(append, table, rows) for table, rows in new.items()]
+    def note_sequence() -> None:
+        ordered = (read(t).select("load_seq") for t in STAGING_TABLES if "load_seq" in t.columns)
+        greatest = union_all(ordered).agg(F.max("load_seq")).first()[0]
+        commit.notes["next_load_seq"] = max(greatest or 0, 0) + 1
 
+    copies = [partial(copy, table) for table in STAGING_TABLES]
+    copy_ledgers = partial(append_to_ledger, commit, processed)
+    run_together(commit.spark, [*copies, copy_ledgers, note_sequence])
 
-def append_to_staging(commit: Commit, table: Table, rows: DataFrame) -> None:
-    """Append rows by run, and note the greatest ``load_seq`` so that no later append must search."""
-    if "run_month" not in rows.columns:
-        rows = rows.withColumn("run_month", F.lit(None).cast("string"))
-    commit.append(table.by_run(), rows)
-    if "load_seq" in table.columns:
-        greatest = commit.written(table.by_run()).agg(F.max("load_seq")).first()[0]
-        note = _last_seq_note(table)
-        commit.notes[note] = max(commit.notes.get(note, 0), greatest or 0)
 
-
-def _last_seq_note(table: Table) -> str:
-    return f"last_load_seq.{table.name}"
+def staging_writes(commit: Commit, answers: DataFrame) -> list[Write]:
+    """Writes that append the answers' rows to the seven staging tables, after all stored rows."""
+    first = commit.notes.get("next_load_seq", 1)
+    with_load_seq, commit.notes["next_load_seq"] = collection.load_sequence(answers, first)
+    new = collection.new_staging_rows(answers, APP_SOURCES, lambda t: commit.read(t.by_run()))
+    return [
+        partial(commit.append, t.by_run(), with_load_seq(rows) if "load_seq" in t.columns else rows)
+        for t, rows in new.items()
+    ]

@@ -33,10 +33,15 @@ def finished_ids(entries: DataFrame) -> DataFrame:
     return entries.select(*PROCESSED_IDS.key).dropna(subset="appid").distinct()
 
 
-def read_ledger(snapshot: Snapshot, **partition: str) -> DataFrame:
-    """The finished ids of all ledgers, or of one source or run. A missing ledger is empty."""
+def ledger_entries(snapshot: Snapshot, **partition: str) -> DataFrame:
+    """One row per line of all ledgers, or of one source or run. A missing ledger is empty."""
     lines = snapshot.read(LEDGER, **partition)
-    return finished_ids(lines.withColumn("appid", ledger_id(F.col("line"))))
+    return lines.select("source", "run_month", ledger_id(F.col("line")).alias("appid"))
+
+
+def read_ledger(snapshot: Snapshot, **partition: str) -> DataFrame:
+    """The set of finished ids among the ``ledger_entries``."""
+    return finished_ids(ledger_entries(snapshot, **partition))
 
 
 def append_to_ledger(commit: Commit, entries: DataFrame) -> None:

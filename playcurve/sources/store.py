@@ -8,9 +8,10 @@ overwritten or removed, so a reader keeps a consistent view while the next commi
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from posixpath import dirname
 
@@ -71,6 +72,11 @@ class Snapshot:
         """Read a table, or one partition without listing the others. Unwritten means empty."""
         return self._load(table, self.paths(table.name, **partition))
 
+    def fingerprint(self, tables: Iterable[Table]) -> str:
+        """A value that changes whenever rows are written to, or taken from, one of the tables."""
+        folders = [self._folders.get(table.name, []) for table in tables]
+        return hashlib.sha256(json.dumps(folders).encode()).hexdigest()
+
     def _load(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, table)

@@ -19,7 +19,9 @@ from playcurve.streaming.micro_batches import store_writer
 _RUN = ("source", "run_month")
 _COUNTS = ("taken", "loaded", "skipped", "staged_rows")
 
-BATCH_COUNTS = Table("batch_counts", dict.fromkeys(_RUN, "string") | dict.fromkeys(_COUNTS, "bigint"))
+BATCH_COUNTS = Table(
+    "batch_counts", dict.fromkeys(_RUN, "string") | dict.fromkeys(_COUNTS, "bigint")
+)
 
 
 def _sum_by_run(rows: DataFrame, counts: tuple[str, ...]) -> DataFrame:

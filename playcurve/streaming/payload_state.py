@@ -63,7 +63,7 @@ def fetch_health_writer(landed: DataFrame, store: Store) -> DataStreamWriter:
 
 def fetch_attempts_writer(landed: DataFrame, store: Store) -> DataStreamWriter:
     """Track every app that has had a failed fetch, and whether a good one has cleared it."""
-    attempts = payloads.judge(landed).groupBy(*TASK).agg(
+    attempts = payloads.assess(landed).groupBy(*TASK).agg(
         F.count("*").alias("attempts"),
         F.expr("min(if(outcome = 'failed', fetched_at, NULL)) AS first_failed_at"),
         F.expr("max(if(outcome = 'failed', fetched_at, NULL)) AS last_failed_at"),
@@ -85,8 +85,8 @@ def current_apps_writer(landed: DataFrame, store: Store) -> DataStreamWriter:
     Both sides share one state row per app, so reviews wait there for their details however long
     it takes, without the ever-growing buffers of a stream-to-stream join.
     """
-    details = payloads.details_rows(payloads.judge(landed, ["details"]))
-    reviews = payloads.review_rows(payloads.judge(landed, ["reviews"]))
+    details = payloads.details_rows(payloads.assess(landed, ["details"]))
+    reviews = payloads.review_rows(payloads.assess(landed, ["reviews"]))
     sides = {
         "details": (details, [name for name in APP_DETAILS.fields if name != "appid"]),
         "reviews": (reviews, list(REVIEW_TOTALS)),

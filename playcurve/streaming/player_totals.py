@@ -42,7 +42,7 @@ _IS_INFINITE = "abs(magnitude) = double('inf')"
 
 
 def _signed_changes(commit: Commit, player_rows: DataFrame) -> DataFrame:
-    """Store the rows that beat their stored fact; return them with sign 1 and the beaten with -1."""
+    """Store the rows that beat their stored fact; return them with sign 1, the beaten with -1."""
     key = list(PLAYER_METRICS.key)
     arrived = latest_months(player_rows)
     stored = COUNTED_FACTS.read(commit, keys=arrived).selectExpr(
