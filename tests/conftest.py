@@ -7,16 +7,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playcurve.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.samples import FIVE_APPS, odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny queries, whose cost lies in compiling and describing them.
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
@@ -28,3 +36,13 @@ def spark(tmp_path_factory) -> SparkSession:
 def data_root() -> Path:
     """The folder that holds the generated tables at three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def five_apps(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("five_apps"), **FIVE_APPS)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +27,7 @@ from playcurve.schemas import (
     STAGING_TABLES,
     Table,
 )
+from playcurve.sources.files import Folder
 
 INPUT_TABLES = (RAW_PAYLOADS, GAME_LIST, PROCESSED_IDS, CSV_RECORDS, *STAGING_TABLES)
 FETCHED_AT = datetime(2025, 5, 20, 12, tzinfo=UTC)
@@ -49,13 +53,14 @@ def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(filled, schema)
 
 
-def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
-    """Write all input tables, newest row first; those not named are empty."""
+def write_tables(folder: Path, **rows: Iterable[Mapping] | None) -> str:
+    """Write the input tables, newest row first. One not named is empty; one set to None, absent."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
-        content = arrow_table(table, rows.pop(table.name, []))
-        backwards = pa.array(range(len(content) - 1, -1, -1), pa.int64())
-        pq.write_table(content.take(backwards), folder / f"{table.name}.parquet")
+        if (given := rows.pop(table.name, [])) is not None:
+            content = arrow_table(table, given)
+            backwards = pa.array(reversed(range(len(content))), pa.int64())
+            pq.write_table(content.take(backwards), folder / f"{table.name}.parquet")
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)
 
@@ -78,6 +83,32 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def evaluate(
+    spark: SparkSession, column: Column, values: Iterable, sql_type: str = "string"
+) -> dict:
+    """What a column over ``x`` gives for each of the values."""
+    return dict(tuples(frame(spark, f"x {sql_type}", zip(values)).select("x", column.alias("y"))))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
+def csv_rows(folders: Iterable[str], header: str) -> list[list[str]]:
+    """The records of the folders' files in name order, as Python's own CSV reader sees them."""
+    rows = []
+    for path in (path for folder in folders for path in sorted(local_path(folder).glob("*.csv"))):
+        with open(path, newline="", encoding="utf-8") as file:
+            first, *records = csv.reader(file)
+        assert ",".join(first) == header
+        rows += records
+    return rows
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
@@ -124,3 +155,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at_commit(version: int, store: str = "", published: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, a store publishes the given version."""
+    create_text = Folder.create_text
+
+    def stopping(folder: Folder, name: str, text: str) -> None:
+        is_fatal = folder.path.endswith(store) and int(Path(name).stem) == version
+        if published or not is_fatal:
+            create_text(folder, name, text)
+        if is_fatal:
+            raise RuntimeError("stopped by the test")
+
+    stopped = pytest.raises(Exception, match="stopped by the test")
+    with pytest.MonkeyPatch.context() as patch, stopped:
+        patch.setattr(Folder, "create_text", stopping)
+        yield
