@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 SALTS_PER_PARTITION = 16
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return plan.stats().sizeInBytes() <= limit
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(rows)
 
 
 def lookup_join(
@@ -37,15 +40,18 @@ def lookup_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def key_set(rows: DataFrame, keys: Sequence[str], needed_by: DataFrame) -> DataFrame:
-    """The distinct keys of ``rows``, or at least those of them that occur in ``needed_by``.
+def narrowed(rows: DataFrame, id_column: str, needed_by: DataFrame) -> DataFrame:
+    """At least those ``rows`` whose 64-bit id occurs in ``needed_by``.
 
-    This lets a small batch be checked against a large table by scanning it, without a shuffle.
+    If there are few enough of these ids to broadcast, the other rows are dropped during the scan.
+    So a batch can be checked against a much larger stored table without shuffling that table.
     """
-    rows = rows.select(*keys)
-    if not fits_broadcast(rows) and fits_broadcast(needed_by):
-        rows = rows.join(needed_by.select(*keys), list(keys), "semi")
-    return rows.distinct()
+    if _broadcast_limit(rows) < 0 or fits_broadcast(rows):
+        return rows
+    ids = needed_by.select(id_column).distinct()
+    if 8 * ids.count() > _broadcast_limit(rows):
+        return rows
+    return rows.join(F.broadcast(ids), id_column, "semi").select(*rows.columns)
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:

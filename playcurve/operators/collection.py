@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcurve.operators import payloads
-from playcurve.operators.balance import fits_broadcast, key_set, lookup_join
+from playcurve.operators.balance import fits_broadcast, lookup_join, narrowed
 from playcurve.operators.dedup import keep_first
 from playcurve.operators.stacking import union_all
 from playcurve.schemas import (
@@ -40,28 +40,28 @@ def pending_ids(game_list: DataFrame, ledger: DataFrame) -> DataFrame:
     runs = ledger.select("run_month").distinct()
     everything = runs.withColumn("source", F.explode(F.lit([*APP_SOURCES]))).agg(work).scalar()
     finished = payloads.app_payloads(ledger).groupBy("appid").agg(work.alias("finished"))
-    listed = game_list.dropna(subset="appid").groupBy("appid").count()
+    listed = game_list.dropna(subset="appid").groupBy("appid").agg(F.expr("count(*) times_listed"))
     pending = F.array_except(everything, F.coalesce("finished", F.array()))
-    return (
-        listed.join(finished, "appid", "left")
-        .withColumn("pending", pending)
-        .selectExpr("inline(pending)", "appid", "count AS times_listed")
-    )
+    return listed.join(finished, "appid", "left").select(F.inline(pending), "appid", "times_listed")
+
+
+def landed_tasks(landed: DataFrame) -> DataFrame:
+    """Each source, run and app that has payloads, with their number."""
+    return landed.groupBy(*TASK).agg(F.count("*").alias("payloads"))
 
 
-def listed_tasks(landed: DataFrame, game_list: DataFrame) -> DataFrame:
-    """Each source, run and listed app that has payloads, with their number."""
-    tasks = landed.groupBy(*TASK).agg(F.count("*").alias("payloads"))
-    return tasks.join(key_set(game_list, ["appid"], needed_by=tasks), "appid", "semi")
+def listed_tasks(tasks: DataFrame, game_list: DataFrame) -> DataFrame:
+    """The tasks whose app is on the list."""
+    listed = narrowed(game_list.select("appid"), "appid", needed_by=tasks)
+    return tasks.join(listed.distinct(), "appid", "semi")
 
 
-def open_tasks(landed: DataFrame, game_list: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ``listed_tasks`` that the ledger lacks. No other task's payloads need to be parsed."""
-    tasks = listed_tasks(landed, game_list).select(*TASK)
+def open_tasks(tasks: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The tasks that the ledger lacks. Of a large ledger, only the tasks' own runs are read."""
     if not fits_broadcast(ledger):
-        runs = landed.agg(F.collect_set("run_month")).scalar()
-        ledger = ledger.where(F.array_contains(runs, F.col("run_month")))
-    return tasks.join(key_set(ledger, TASK, needed_by=tasks), TASK, "anti")
+        runs = tasks.agg(F.collect_set("run_month")).first()[0]
+        ledger = narrowed(ledger.where(F.col("run_month").isin(runs)), "appid", needed_by=tasks)
+    return tasks.select(*TASK).join(ledger.select(*TASK).distinct(), TASK, "anti")
 
 
 def first_answers(assessed: DataFrame) -> DataFrame:

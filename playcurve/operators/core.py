@@ -153,13 +153,16 @@ class StagedCore(Core):
     def links(self, kind: TagKind) -> DataFrame:
         return drop_orphans(self.tags(kind).drop(kind.name), self.details)
 
-    def screened(self, table: Table) -> DataFrame:
+    def screened(self, table: Table, buckets: int = 0) -> DataFrame:
         """The rows of a core table together with those it refuses, in the form of ``rejects_of``.
 
         ``reason`` is null for a core row, ``invalid_key`` for a staged row that cannot have one,
         and ``unknown_<column>`` for the winning row of a key whose app or tag does not exist.
+        With ``buckets``, the shuffle by app that the join needs leaves one bucket in each task.
         """
         rows = self._before_foreign_keys(table).withColumn("reason", F.lit(None).cast("string"))
+        if buckets:
+            rows = rows.repartition(buckets, table.key[0])
         for key in (key for key in FOREIGN_KEYS if key.child is table):
             parents = self._valid(STAGED_AS[key.parent]).select(key.column).distinct()
             rows = rows.join(parents.withColumn("known", F.lit(True)), key.column, "left")

@@ -14,17 +14,13 @@ from playcurve.schemas import Table
 _PRINTED_AS_FLOATS = ("peak_players",)
 
 
-def file_name(table: Table) -> str:
-    return f"{table.name}.csv"
-
-
 def screen_records(records: DataFrame, table: Table) -> DataFrame:
     """The records of one table's file with their typed fields and, if rejected, a ``reason``.
 
     Blank records are dropped, and so are headers, which every restart of a collector may repeat.
     """
     content = records.where(
-        (F.col("file_name") == file_name(table))
+        (F.col("file_name") == table.as_csv().name)
         & ~F.col("record_text").isin("", ",".join(table.fields))
     )
     values, unfit = {}, []
@@ -49,7 +45,7 @@ def screen_records(records: DataFrame, table: Table) -> DataFrame:
 def scan_ids(records: DataFrame, tables: Iterable[Table]) -> DataFrame:
     """The ``id`` that leads each record of the tables' files. Other records are skipped."""
     return (
-        records.where(F.col("file_name").isin(*map(file_name, tables)))
+        records.where(F.col("file_name").isin([table.as_csv().name for table in tables]))
         .select("record_seq", "file_name", leading_id("record_text").alias("id"))
         .where("id IS NOT NULL")
     )

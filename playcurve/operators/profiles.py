@@ -52,7 +52,7 @@ def top_average_players(core: Core) -> DataFrame:
         per_app.join(core.details, "appid")
         .groupBy("name")
         .agg(safe_ratio(F.sum("players"), F.sum("months")).alias("avg"))
-        .orderBy(F.desc_nulls_first("avg"))
+        .orderBy(F.desc_nulls_first("avg"), "name")
     )
 
 

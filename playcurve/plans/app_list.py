@@ -18,6 +18,13 @@ APP_LIST = GAME_LIST.as_csv()
 RUN_APP_LISTS = APP_LIST.by_run()
 
 
+def work_list(spark: SparkSession, data_dir: str, list_dir: str | None = None) -> DataFrame:
+    """The apps to collect: those that a job here wrote to ``list_dir``, else ``game_list``."""
+    if list_dir:
+        return read_table(spark, list_dir, APP_LIST)
+    return read_table(spark, data_dir, GAME_LIST)
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.parse_pages(read_table(spark, data_dir, RAW_PAYLOADS))
 

@@ -12,8 +12,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from playcurve.operators.balance import spread
-from playcurve.operators.core import StagedCore
-from playcurve.schemas import RAW_PAYLOADS
+from playcurve.operators.core import Core, StagedCore
+from playcurve.schemas import PLAYER_METRICS, RAW_PAYLOADS
+from playcurve.sources.store import Store
 from playcurve.sources.tables import input_tables, read_table
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
@@ -32,6 +33,12 @@ def staged_core(spark: SparkSession, data_dir: str) -> StagedCore:
     return StagedCore(input_tables(spark, data_dir))
 
 
+def open_core(spark: SparkSession, data_dir: str) -> Core:
+    """The core that a build stored in ``data_dir``, otherwise the ``staged_core``."""
+    stored = Store(spark, data_dir).snapshot()
+    return Core(stored.read) if stored.holds(PLAYER_METRICS) else staged_core(spark, data_dir)
+
+
 def landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses, in enough partitions to parse them on all cores."""
     return spread(read_table(spark, data_dir, RAW_PAYLOADS), "fetch_seq")

@@ -10,7 +10,7 @@ from playcurve.operators import payloads
 from playcurve.operators.balance import lookup_join
 from playcurve.operators.curves import AGE, align_to_release
 from playcurve.operators.dedup import keep_last
-from playcurve.plans.base import job, landed_payloads, staged_core
+from playcurve.plans.base import job, landed_payloads, open_core
 from playcurve.plans.extraction import app_details_extract, monthly_rows_extract
 from playcurve.schemas import APP_DETAILS, APP_PLAYERS, PLAYER_MEASURES
 from playcurve.sources.tables import read_table
@@ -97,14 +97,14 @@ def cents_to_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def months_since_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the age that each calendar month of a released game's history is counted as."""
-    core = staged_core(spark, data_dir)
+    core = open_core(spark, data_dir)
     return align_to_release(core.months, core.details).select("appid", "month", "release_date", AGE)
 
 
 @job
 def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every app, tracked or not, its share of positive reviews; null without reviews."""
-    totals = staged_core(spark, data_dir).apps.select("appid", "total_positive", "total_reviews")
+    totals = open_core(spark, data_dir).apps.select("appid", "total_positive", "total_reviews")
     return totals.withColumn("review_ratio", numbers.safe_ratio("total_positive", "total_reviews"))
 
 
@@ -113,12 +113,12 @@ def price_bucket(
     spark: SparkSession, data_dir: str, unknown_label: str = pricing.TOP_TIER
 ) -> DataFrame:
     """Give every app its price tier; ``unknown_label`` is that of paid apps without a price."""
-    apps = staged_core(spark, data_dir).details.select("appid", "is_free", "price_usd")
+    apps = open_core(spark, data_dir).details.select("appid", "is_free", "price_usd")
     return apps.withColumn("price_bucket", pricing.price_bucket(unknown_label=unknown_label))
 
 
 @job
 def pricing_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every app as free or paid."""
-    apps = staged_core(spark, data_dir).details.select("appid", "is_free")
+    apps = open_core(spark, data_dir).details.select("appid", "is_free")
     return apps.withColumn("model", pricing.pricing_model())

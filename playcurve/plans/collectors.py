@@ -1,11 +1,11 @@
 """The resumable per-app collectors and their ledgers.
 
 Running a collector again with the same ``out_dir`` handles only the apps that are still open.
+``list_dir`` may name the output of a catalogue job, to work through instead of ``game_list``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playcurve.operators import collection, payloads
 from playcurve.operators.collection import TASK
+from playcurve.plans.app_list import work_list
 from playcurve.plans.base import job, landed_payloads
 from playcurve.schemas import (
     APP_DETAILS,
@@ -23,10 +24,10 @@ from playcurve.schemas import (
     RAW_PAYLOADS,
     Table,
 )
-from playcurve.sources.collector import Write, collect, csv_writes
+from playcurve.sources.collector import Harvest, Write, collect, csv_writes
 from playcurve.sources.ledger import LEDGER, append_to_ledger, finished_ids, read_ledger
 from playcurve.sources.store import Store
-from playcurve.sources.tables import input_tables, read_optional_table, read_table
+from playcurve.sources.tables import read_optional_table, read_table
 
 # The CSV files have no room for a row's origin, so each collector also keeps its rows with it.
 _ORIGIN = {"run_month": "string", "appid": "bigint", "fetch_seq": "bigint"}
@@ -34,42 +35,49 @@ _LINK_COUNTS = {"genre_links": "bigint", "category_links": "bigint"}
 COLLECTED_DETAILS = Table("collected_details", _ORIGIN | APP_DETAILS.fields | _LINK_COUNTS)
 COLLECTED_REVIEWS = Table("collected_reviews", _ORIGIN | APP_REVIEWS.fields)
 COLLECTED_PLAYERS = Table("collected_players", _ORIGIN | {"row_pos": "int"} | APP_PLAYERS.fields)
+_COLLECTED = {
+    "details": (COLLECTED_DETAILS, payloads.details_rows),
+    "reviews": (COLLECTED_REVIEWS, payloads.review_rows),
+    "players": (COLLECTED_PLAYERS, payloads.player_rows),
+}
 
 
-def _collect_to_csv(
-    store: Store, data_dir: str, source: str, table: Table, rows: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    read = input_tables(store.spark, data_dir)
-    processed = read_optional_table(store.spark, data_dir, PROCESSED_IDS)
+def _collect_to_csv(source: str, data_dir: str, store: Store, list_dir: str | None) -> DataFrame:
+    spark, (table, rows) = store.spark, _COLLECTED[source]
+    landed = read_table(spark, data_dir, RAW_PAYLOADS)
+    processed = read_optional_table(spark, data_dir, PROCESSED_IDS)
     with store.commit() as commit:
 
-        def writes(answers: DataFrame) -> list[Write]:
-            with_origin = partial(commit.append, table, rows(answers))
-            return [*csv_writes(commit, answers, [source]), with_origin]
+        def writes(harvest: Harvest) -> list[Write]:
+            with_origin = partial(commit.append, table, rows(harvest.answers))
+            return [*csv_writes(commit, harvest.answers, [source]), with_origin]
 
-        collect(commit, read(RAW_PAYLOADS), read(GAME_LIST), processed, [source], writes)
+        collect(commit, landed, work_list(spark, data_dir, list_dir), processed, [source], writes)
     return commit.read(table)
 
 
 @job
-def details_collect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def details_collect(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, list_dir: str | None = None
+) -> DataFrame:
     """Collect each run's details, tag links and tag dimensions as CSV; return the details."""
-    store = Store(spark, out_dir)
-    return _collect_to_csv(store, data_dir, "details", COLLECTED_DETAILS, payloads.details_rows)
+    return _collect_to_csv("details", data_dir, Store(spark, out_dir), list_dir)
 
 
 @job
-def reviews_collect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reviews_collect(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, list_dir: str | None = None
+) -> DataFrame:
     """Collect each run's review totals as CSV, and return them."""
-    store = Store(spark, out_dir)
-    return _collect_to_csv(store, data_dir, "reviews", COLLECTED_REVIEWS, payloads.review_rows)
+    return _collect_to_csv("reviews", data_dir, Store(spark, out_dir), list_dir)
 
 
 @job
-def players_collect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def players_collect(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, list_dir: str | None = None
+) -> DataFrame:
     """Collect each run's monthly player rows as CSV, and return them."""
-    store = Store(spark, out_dir)
-    return _collect_to_csv(store, data_dir, "players", COLLECTED_PLAYERS, payloads.player_rows)
+    return _collect_to_csv("players", data_dir, Store(spark, out_dir), list_dir)
 
 
 @job
@@ -94,7 +102,7 @@ def ledger_append(spark: SparkSession, data_dir: str, out_dir: str | None = None
     inherited = read_optional_table(spark, data_dir, PROCESSED_IDS)
     answered = finished_ids(collection.finishing(payloads.assess(landed_payloads(spark, data_dir))))
     with Store(spark, out_dir).commit() as commit:
-        if not commit.paths(LEDGER.name):
+        if not commit.holds(LEDGER):
             append_to_ledger(commit, inherited)
         append_to_ledger(commit, answered.join(read_ledger(commit), TASK, "anti"))
     old = finished_ids(inherited).withColumn("newly_marked", F.lit(False))

@@ -103,7 +103,7 @@ def dimension_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
     with Store(spark, out_dir).commit() as commit:
 
         def known(kind: TagKind) -> DataFrame:
-            is_stored = commit.paths(kind.dimension.name)
+            is_stored = commit.holds(kind.dimension)
             entries = commit.read(kind.dimension) if is_stored else staged.dimension(kind)
             return entries.withColumnRenamed(kind.id_column, "tag_id")
 

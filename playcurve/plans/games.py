@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playcurve.operators import approximate, profiles, ranking
 from playcurve.operators.curves import ALL_GAMES
-from playcurve.plans.base import job, staged_core
+from playcurve.plans.base import job, open_core
 from playcurve.schemas import CATEGORY, GENRE
 from playcurve.sources.workspace import materialize
 
@@ -15,68 +15,68 @@ from playcurve.sources.workspace import materialize
 @job
 def game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the monthly facts with each game's name, price and review score."""
-    return profiles.game_metrics(staged_core(spark, data_dir))
+    return profiles.game_metrics(open_core(spark, data_dir))
 
 
 @job
 def top_average_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all game names by mean monthly players, names without any figure first."""
-    return profiles.top_average_players(staged_core(spark, data_dir))
+    return profiles.top_average_players(open_core(spark, data_dir))
 
 
 @job
 def platform_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the players and the active games of each calendar month, in month order."""
-    return profiles.platform_monthly_activity(staged_core(spark, data_dir))
+    return profiles.platform_monthly_activity(open_core(spark, data_dir))
 
 
 @job
 def game_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each game's whole history: its span, mean, peak and volatility."""
-    return profiles.game_lifecycle(staged_core(spark, data_dir))
+    return profiles.game_lifecycle(open_core(spark, data_dir))
 
 
 @job
 def game_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each tracked game by price, review ratio and lifetime players."""
-    return profiles.game_profile(staged_core(spark, data_dir))
+    return profiles.game_profile(open_core(spark, data_dir))
 
 
 @job
 def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each game's profile for each of its genres, for slicing by genre."""
-    return profiles.tag_profile(staged_core(spark, data_dir), GENRE)
+    return profiles.tag_profile(open_core(spark, data_dir), GENRE)
 
 
 @job
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each game's profile for each of its store categories, for slicing by feature."""
-    return profiles.tag_profile(staged_core(spark, data_dir), CATEGORY)
+    return profiles.tag_profile(open_core(spark, data_dir), CATEGORY)
 
 
 @job
 def pricing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the price tier and the players per dollar to each game's profile."""
-    return profiles.pricing_profile(staged_core(spark, data_dir))
+    return profiles.pricing_profile(open_core(spark, data_dir))
 
 
 @job
 def scatter_review_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the points of the chart of review ratio against lifetime peak players."""
-    return profiles.review_peak_points(staged_core(spark, data_dir)).drop("price_bucket")
+    return profiles.review_peak_points(open_core(spark, data_dir)).drop("price_bucket")
 
 
 @job
 def scatter_sample(spark: SparkSession, data_dir: str, games_per_tier: int = 200) -> DataFrame:
     """Draw a repeatable, weighted sample of the review scatter from each price tier."""
-    points = materialize(profiles.review_peak_points(staged_core(spark, data_dir)))
+    points = materialize(profiles.review_peak_points(open_core(spark, data_dir)))
     return approximate.stratified_sample(points, "price_bucket", "appid", games_per_tier)
 
 
 @job
 def review_peak_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate review ratio and peak players, by value and by rank, overall and per price tier."""
-    games = materialize(profiles.review_peak_points(staged_core(spark, data_dir)).drop("name"))
+    games = materialize(profiles.review_peak_points(open_core(spark, data_dir)).drop("name"))
     points = games.withColumn("series", F.explode(F.array("price_bucket", F.lit(ALL_GAMES))))
     correlations = ranking.correlations(points, "series", *profiles.SCATTER_AXES, point_id="appid")
     return correlations.withColumnRenamed("points", "games")
@@ -85,10 +85,10 @@ def review_peak_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def genre_monthly_leaders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Chart the most played games of each genre and month, with their share of its players."""
-    return profiles.genre_monthly_leaders(staged_core(spark, data_dir), places)
+    return profiles.genre_monthly_leaders(open_core(spark, data_dir), places)
 
 
 @job
 def approx_active_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct active games by genre and year, with all subtotals."""
-    return approximate.active_games(approximate.activity_sketches(staged_core(spark, data_dir)))
+    return approximate.active_games(approximate.activity_sketches(open_core(spark, data_dir)))

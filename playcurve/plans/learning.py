@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playcurve.models import forecast, peak_players, shapes, year_one
 from playcurve.models.features import save_model
 from playcurve.operators.curves import lifecycle
-from playcurve.plans.base import job, staged_core
+from playcurve.plans.base import job, open_core
 from playcurve.schemas import Table
 from playcurve.sources.store import Store
 from playcurve.sources.workspace import materialize
@@ -20,7 +20,7 @@ SHAPE_CLUSTERS = Table(
 @job
 def peak_players_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn peak players from reviews, pricing and genres on older games, and score all games."""
-    games = materialize(peak_players.examples(staged_core(spark, data_dir)))
+    games = materialize(peak_players.examples(open_core(spark, data_dir)))
     model = peak_players.fit(games.where("split = 'train'"))
     save_model(Store(spark, out_dir), model)
     return peak_players.score(model, games).select("appid", "split", "actual", "predicted")
@@ -31,7 +31,7 @@ def year_one_retention_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn on older games whether a quarter of the launch audience stays a year; score all."""
-    games = materialize(year_one.examples(staged_core(spark, data_dir)))
+    games = materialize(year_one.examples(open_core(spark, data_dir)))
     model = year_one.fit(games.where("split = 'train'"))
     save_model(Store(spark, out_dir), model)
     return year_one.score(model, games).select("appid", "split", "retained", "probability")
@@ -42,7 +42,7 @@ def next_month_players_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_months: int = 12
 ) -> DataFrame:
     """Learn to forecast players a month ahead, and backtest that on the latest months."""
-    months = materialize(forecast.inputs(staged_core(spark, data_dir)))
+    months = materialize(forecast.inputs(open_core(spark, data_dir)))
     train, test = forecast.backtest_split(months, test_months)
     model = forecast.fit(train)
     save_model(Store(spark, out_dir), model)
@@ -56,7 +56,7 @@ def lifecycle_shape_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 4
 ) -> DataFrame:
     """Cluster games by the shape of their first year, and store each cluster's mean and size."""
-    first_years = materialize(shapes.first_year_shapes(lifecycle(staged_core(spark, data_dir))))
+    first_years = materialize(shapes.first_year_shapes(lifecycle(open_core(spark, data_dir))))
     clustered = shapes.cluster_shapes(first_years, clusters)
     Store(spark, out_dir).save(SHAPE_CLUSTERS, shapes.cluster_summary(clustered))
     return clustered.select("appid", "cluster", "distance")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playcurve.functions.dates import register_release_date_function
 from playcurve.plans.base import job
 from playcurve.plans.views import analytics_views
-from playcurve.plans.warehouse import write_core
+from playcurve.plans.warehouse import bucketed, write_core
 from playcurve.schemas import CORE_TABLES, STAGING_TABLES
 from playcurve.session import run_together
 from playcurve.sources.sql_catalog import create_namespace, publish_tables, publish_views
@@ -21,22 +21,29 @@ from playcurve.sources.workspace import output_folder
 
 @job
 def publish_layers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    prefix: str = "",
+    buckets: int = 0,
 ) -> DataFrame:
     """Publish the staging and core tables and the analytics views, and count each by its name.
 
     ``prefix`` is put before the three namespaces, so that several warehouses can share a catalog.
+    Core is stored in ``buckets`` by app, by default one per shuffle partition, so that no view has
+    to shuffle the facts to join or group them by app.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     check_schemas(spark, data_dir, STAGING_TABLES)
     root, read = output_folder(spark, out_dir), input_tables(spark, data_dir)
     staging, core = Store(spark, f"{root}/staging"), Store(spark, f"{root}/core")
     with staging.commit() as copy, core.commit() as build:
         copies = [partial(copy.replace, table, read(table)) for table in STAGING_TABLES]
-        run_together(spark, [partial(write_core, build, read), *copies])
+        run_together(spark, [partial(write_core, build, read, buckets), *copies])
 
     views = analytics_views(f"{prefix}core", f"{prefix}analytics")
     publish_tables(staging, f"{prefix}staging", STAGING_TABLES)
-    publish_tables(core, f"{prefix}core", CORE_TABLES)
+    publish_tables(core, f"{prefix}core", [bucketed(table, buckets) for table in CORE_TABLES])
     create_namespace(spark, f"{prefix}analytics", f"{root}/analytics")
     publish_views(spark, f"{prefix}analytics", views)
     register_release_date_function(spark, f"{prefix}core.format_release_date", temporary=False)

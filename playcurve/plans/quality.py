@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playcurve.operators import history, integrity
 from playcurve.operators.core import StagedCore, has_valid_key
-from playcurve.plans.base import job, staged_core
+from playcurve.plans.base import job, open_core
 from playcurve.schemas import (
     APP_DETAILS,
     APP_PLAYERS,
@@ -92,10 +92,10 @@ def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def gain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find facts whose gain contradicts the month before, a sign of revised or mixed history."""
-    return history.gain_mismatches(staged_core(spark, data_dir).facts)
+    return history.gain_mismatches(open_core(spark, data_dir).facts)
 
 
 @job
 def player_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months missing inside each game's history, which the curves silently leave out."""
-    return history.gaps(staged_core(spark, data_dir).facts)
+    return history.gaps(open_core(spark, data_dir).facts)

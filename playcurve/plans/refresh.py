@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcurve.operators import curves, profiles
 from playcurve.operators.core import Core
+from playcurve.plans.app_list import work_list
 from playcurve.plans.base import job
 from playcurve.plans.warehouse import write_core
 from playcurve.schemas import (
     APP_SOURCES,
     CORE_TABLES,
-    GAME_LIST,
     PROCESSED_IDS,
     RAW_PAYLOADS,
     STAGING_TABLES,
     Table,
 )
 from playcurve.session import run_together
-from playcurve.sources.collector import collect, seed_staging, staging_writes
+from playcurve.sources.collector import Harvest, Write, collect, seed_staging, staging_writes
 from playcurve.sources.store import Commit, Snapshot, Store
 from playcurve.sources.tables import check_schemas, input_tables, read_optional_table
 from playcurve.sources.workspace import output_folder
@@ -48,7 +48,7 @@ REVIEW_SCATTER = Table(
 )
 
 
-def extend_staging(staging: Store, data_dir: str) -> None:
+def extend_staging(staging: Store, data_dir: str, game_list: DataFrame) -> None:
     """Copy the given staging tables and ledgers on first use, then collect what is still open."""
     spark, read = staging.spark, input_tables(staging.spark, data_dir)
     processed = read_optional_table(spark, data_dir, PROCESSED_IDS)
@@ -57,8 +57,11 @@ def extend_staging(staging: Store, data_dir: str) -> None:
         with staging.commit() as commit:
             seed_staging(commit, read, processed)
     with staging.commit() as commit:
-        writes = partial(staging_writes, commit)
-        collect(commit, read(RAW_PAYLOADS), read(GAME_LIST), processed, APP_SOURCES, writes)
+
+        def writes(harvest: Harvest) -> list[Write]:
+            return staging_writes(commit, harvest.answers)
+
+        collect(commit, read(RAW_PAYLOADS), game_list, processed, APP_SOURCES, writes)
 
 
 def rebuild_core(commit: Commit, staging: Snapshot) -> None:
@@ -90,13 +93,18 @@ def _catch_up(
 
 
 @job
-def monthly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collect new responses into staging, rebuild core, and deliver the four retention charts."""
+def monthly_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, list_dir: str | None = None
+) -> DataFrame:
+    """Collect new responses into staging, rebuild core, and deliver the four retention charts.
+
+    ``list_dir`` may name the output of a catalogue job, to work through instead of ``game_list``.
+    """
     root = output_folder(spark, out_dir)
     staging = Store(spark, f"{root}/staging")
     core = Store(spark, f"{root}/core")
     dashboard = Store(spark, f"{root}/dashboard")
-    extend_staging(staging, data_dir)
+    extend_staging(staging, data_dir, work_list(spark, data_dir, list_dir))
     _catch_up(core, staging, STAGING_TABLES, rebuild_core)
     _catch_up(dashboard, core, CORE_TABLES, write_dashboard)
     return dashboard.read(RETENTION_CURVES)

@@ -20,36 +20,36 @@ from playcurve.operators.curves import (
     THREE_YEARS,
     Segmentation,
 )
-from playcurve.plans.base import job, staged_core
+from playcurve.plans.base import job, open_core
 
 
 def _curve(spark: SparkSession, data_dir: str, by: Segmentation, series: str) -> DataFrame:
-    points = curves.cohort_curves(staged_core(spark, data_dir), [by])
+    points = curves.cohort_curves(open_core(spark, data_dir), [by])
     return points.drop("segment_type").withColumnRenamed("segment", series)
 
 
 @job
 def lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every monthly fact on the axis of whole months since its game's release."""
-    return curves.lifecycle(staged_core(spark, data_dir))
+    return curves.lifecycle(open_core(spark, data_dir))
 
 
 @job
 def lifecycle_with_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the release-aligned facts once per genre of their game."""
-    return curves.lifecycle(staged_core(spark, data_dir), BY_GENRE)
+    return curves.lifecycle(open_core(spark, data_dir), BY_GENRE)
 
 
 @job
 def lifecycle_with_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the release-aligned facts with their game's price tier."""
-    return curves.lifecycle(staged_core(spark, data_dir), BY_PRICE)
+    return curves.lifecycle(open_core(spark, data_dir), BY_PRICE)
 
 
 @job
 def lifecycle_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the release-aligned facts as free or paid."""
-    return curves.lifecycle(staged_core(spark, data_dir), BY_MODEL)
+    return curves.lifecycle(open_core(spark, data_dir), BY_MODEL)
 
 
 @job
@@ -75,7 +75,7 @@ def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the overall curve from the release month on, in order, where over 25 games back it."""
     more_than_usual = replace(OVERALL, min_games=OVERALL.min_games + 1)
     from_release = (0, THREE_YEARS[1])
-    points = curves.cohort_curves(staged_core(spark, data_dir), [more_than_usual], from_release)
+    points = curves.cohort_curves(open_core(spark, data_dir), [more_than_usual], from_release)
     return points.drop("segment_type", "segment").orderBy(AGE)
 
 
@@ -106,19 +106,19 @@ def model_lifecycle_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def lifecycle_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the genre curves beside the curve of all games."""
-    return curves.chart(staged_core(spark, data_dir), BY_GENRE)
+    return curves.chart(open_core(spark, data_dir), BY_GENRE)
 
 
 @job
 def lifecycle_price_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the price tier curves beside the curve of all games."""
-    return curves.chart(staged_core(spark, data_dir), BY_PRICE)
+    return curves.chart(open_core(spark, data_dir), BY_PRICE)
 
 
 @job
 def lifecycle_model_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the free and paid curves beside the curve of all games."""
-    return curves.chart(staged_core(spark, data_dir), BY_MODEL)
+    return curves.chart(open_core(spark, data_dir), BY_MODEL)
 
 
 @job
@@ -132,7 +132,7 @@ def cohort_curve(
 ) -> DataFrame:
     """Draw curves for any segmentations and months; by default by category and by release year."""
     segmentations = [replace(by, min_games=min_games) for by in segmentations]
-    core = staged_core(spark, data_dir)
+    core = open_core(spark, data_dir)
     return curves.cohort_curves(core, segmentations, (first_month, last_month))
 
 

@@ -22,7 +22,7 @@ from playcurve.schemas import (
     Table,
 )
 from playcurve.session import run_together
-from playcurve.sources.csv_files import read_csv_records
+from playcurve.sources.csv_files import find_csv_files, read_csv_records
 from playcurve.sources.runs import replace_run, run_months
 from playcurve.sources.store import Commit, Store
 from playcurve.sources.tables import input_tables, read_table
@@ -79,18 +79,16 @@ def load_records(store: Store, records: DataFrame) -> DataFrame:
 
 
 @job
-def staging_csv_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
-) -> DataFrame:
+def staging_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the seven CSV files into typed staging tables, quarantine bad records and count both.
 
-    The records come from the files in ``csv_dir`` if it is given, otherwise from ``csv_records``.
+    ``data_dir`` holds the files themselves, a collector's output, or the table ``csv_records``.
     """
-    store = Store(spark, out_dir)
-    if csv_dir is None:
+    store, files = Store(spark, out_dir), find_csv_files(Store(spark, data_dir), STAGING_TABLES)
+    if not files:
         return load_records(store, read_table(spark, data_dir, CSV_RECORDS))
     with scratch_tables(spark) as save:
-        return load_records(store, read_csv_records(spark, csv_dir, save))
+        return load_records(store, read_csv_records(spark, files, save))
 
 
 @job

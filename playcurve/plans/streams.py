@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playcurve.operators.curves import AGE, BY_GENRE
-from playcurve.plans.base import job, staged_core
+from playcurve.plans.base import job, open_core
 from playcurve.schemas import APP_PLAYERS, GAME_LIST, PROCESSED_IDS, RAW_PAYLOADS
 from playcurve.sources.store import Store
 from playcurve.sources.tables import read_optional_table, read_table
@@ -62,7 +62,7 @@ def stream_app_combined_details(
 
 
 def _player_totals(store: Store, data_dir: str, totals: RunningTotals) -> DataFrame:
-    writer = partial(totals.writer, core=staged_core(store.spark, data_dir))
+    writer = partial(totals.writer, core=open_core(store.spark, data_dir))
     return totals.read(replay(store, data_dir, APP_PLAYERS, writer))
 
 

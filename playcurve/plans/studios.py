@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcurve.operators import studio_names, studios
-from playcurve.plans.base import job, staged_core
+from playcurve.plans.base import job, open_core
 from playcurve.schemas import APP_DETAILS, Table
 from playcurve.sources.store import Store
 from playcurve.sources.tables import read_table
@@ -30,7 +30,7 @@ STUDIO_NAMES = Table(
 @job
 def studio_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up games, reviews and players for each developer and publisher, as spelt."""
-    apps = studios.app_performance(staged_core(spark, data_dir))
+    apps = studios.app_performance(open_core(spark, data_dir))
     return studios.portfolios(studios.studio_credits(apps))
 
 
@@ -38,7 +38,7 @@ def studio_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 def studio_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group the developers and publishers that a chain of shared games connects."""
     with scratch_tables(spark) as save:
-        groups = studios.studio_groups(staged_core(spark, data_dir).details, save)
+        groups = studios.studio_groups(open_core(spark, data_dir).details, save)
         return Store(spark, out_dir).save(STUDIO_GROUPS, groups)
 
 
@@ -66,7 +66,7 @@ def resolved_studio_portfolio(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Sum up games, reviews and players per studio, with all its spellings counted together."""
-    core = staged_core(spark, data_dir)
+    core = open_core(spark, data_dir)
     names = studio_names.resolve_names(_credits_of_all_runs(spark, data_dir))
     names = Store(spark, out_dir).save(STUDIO_NAMES, names)
     credits = studio_names.resolved_credits(studios.studio_credits(core.details), names)

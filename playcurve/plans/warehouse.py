@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ from playcurve.schemas import (
 from playcurve.session import run_together
 from playcurve.sources import layout
 from playcurve.sources.runs import replace_run, run_months
-from playcurve.sources.store import Commit, Store
-from playcurve.sources.tables import check_schemas, empty_table, input_tables, read_table
+from playcurve.sources.store import Commit, Store, empty_table
+from playcurve.sources.tables import check_schemas, input_tables, read_table
 from playcurve.sources.upsert import UpsertTable
 
 MERGED_MONTHS = UpsertTable(
@@ -53,18 +54,26 @@ APP_VERSIONS = Table(
 )
 
 
-def write_tables(commit: Commit, core: StagedCore, tables: Iterable[Table]) -> None:
+def bucketed(table: Table, buckets: int) -> Table:
+    """A core table in that many buckets by app, unless it is a dimension."""
+    return replace(table, buckets=buckets) if "appid" in table.key else table
+
+
+def write_tables(
+    commit: Commit, core: StagedCore, tables: Iterable[Table], buckets: int = 0
+) -> None:
     """Write core tables, each in one pass together with the rows that it refuses."""
 
     def write(table: Table) -> None:
-        commit.replace_screened(table, rejects_of(table), core.screened(table))
+        stored = bucketed(table, buckets)
+        commit.replace_screened(stored, rejects_of(table), core.screened(table, stored.buckets))
 
     run_together(commit.spark, [partial(write, table) for table in tables])
 
 
-def write_core(commit: Commit, staging: TableReader) -> None:
+def write_core(commit: Commit, staging: TableReader, buckets: int = 0) -> None:
     """Write all six core tables, and raise before they are published if any key is broken."""
-    write_tables(commit, StagedCore(staging), CORE_TABLES)
+    write_tables(commit, StagedCore(staging), CORE_TABLES, buckets)
     integrity.verify_core(commit.read)
 
 
@@ -148,7 +157,8 @@ def merge_run(store: Store, run_month: str, player_rows: DataFrame) -> None:
             raise ValueError(f"cannot merge run {run_month} after run {latest}")
         if run_month > latest:
             commit.notes.update(latest_run=run_month, version_before_run=commit.version - 1)
-        stored = MERGED_MONTHS.read(store.snapshot(commit.notes["version_before_run"]))
+        before_run = store.snapshot(commit.notes["version_before_run"])
+        stored = MERGED_MONTHS.read(before_run, needed_by=rows)
         revised = history.revise_months(stored, latest_months(rows))
         invalid = rows.where(~has_valid_key(APP_PLAYERS))
         writes = [

@@ -13,6 +13,7 @@ class Table:
     """A table's name, its columns with their SQL types, and how it is stored.
 
     In staging, ``key`` is the key that the rows are meant to have; nothing enforces it there.
+    A table with ``buckets`` is hashed into that many by the first column of its key.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    buckets: int = 0
 
     @property
     def ddl(self) -> str:
@@ -37,7 +39,7 @@ class Table:
 
     def as_csv(self) -> Table:
         """The table's fields as the collectors' CSV files hold them."""
-        return replace(self, columns=self.fields, partition_by=(), format="csv")
+        return Table(f"{self.name}.csv", self.fields, self.key, format="csv")
 
 
 TableReader = Callable[[Table], DataFrame]

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcurve.operators import collection, payloads
-from playcurve.operators.balance import lookup_join, spread
+from playcurve.operators.balance import fits_broadcast, lookup_join, narrowed, spread
 from playcurve.operators.stacking import union_all
 from playcurve.schemas import APP_SOURCES, RAW_PAYLOADS, STAGING_TABLES, Table, TableReader
 from playcurve.session import run_together
@@ -26,32 +27,47 @@ Write = Callable[[], object]
 QUARANTINE = Table("quarantine", {**RAW_PAYLOADS.columns, "reason": "string"})
 
 
+class Harvest(NamedTuple):
+    """The ``listed_tasks`` of a batch, and the ``first_answers`` to those that were open."""
+
+    tasks: DataFrame
+    answers: DataFrame
+
+
 def collect(
     commit: Commit,
     landed: DataFrame,
     game_list: DataFrame,
     processed: DataFrame,
     sources: Sequence[str],
-    row_writes: Callable[[DataFrame], Iterable[Write]],
+    row_writes: Callable[[Harvest], Iterable[Write]],
 ) -> None:
     """Work through the payloads of listed apps that neither ``processed`` nor the ledger has.
 
-    Each of them is parsed once. ``row_writes`` gets the resulting ``first_answers`` and returns
-    the writes that store their rows.
+    What is open is decided on the key columns alone, and only those bodies are parsed, each once.
+    ``row_writes`` returns the writes that store the resulting rows.
     """
-    ledger = union_all([ledger_entries(commit), processed])
-    tasks = collection.open_tasks(payloads.app_payloads(landed, sources), game_list, ledger)
-    wanted = payloads.app_payloads(spread(landed, "fetch_seq"), sources)
-    unfinished = lookup_join(wanted, tasks, collection.TASK, "fetch_seq", "semi")
     with scratch_tables(commit.spark) as save:
-        answers = save(collection.first_answers(payloads.assess(unfinished, sources)))
-        recorded = commit.read(QUARANTINE).select("fetch_seq")
-        failures = collection.failed_attempts(answers).join(recorded, "fetch_seq", "anti")
+
+        def measured(rows: DataFrame) -> DataFrame:
+            # Until they are written, the planner thinks the keys nearly as large as the bodies.
+            return rows if fits_broadcast(rows) else save(rows)
+
+        tasks = measured(collection.landed_tasks(payloads.app_payloads(landed, sources)))
+        tasks = collection.listed_tasks(tasks, game_list)
+        ledger = union_all([ledger_entries(commit), processed])
+        to_do = measured(collection.open_tasks(tasks, ledger))
+        bodies = payloads.app_payloads(spread(landed, "fetch_seq"), sources)
+        bodies = lookup_join(bodies, to_do, collection.TASK, "fetch_seq", "semi")
+        answers = save(collection.first_answers(payloads.assess(bodies, sources)))
+
+        failures = collection.failed_attempts(answers)
+        recorded = narrowed(commit.read(QUARANTINE).select("fetch_seq"), "fetch_seq", answers)
         bookkeeping = [
-            partial(commit.append, QUARANTINE, failures),
+            partial(commit.append, QUARANTINE, failures.join(recorded, "fetch_seq", "anti")),
             partial(append_to_ledger, commit, collection.finishing(answers)),
         ]
-        run_together(commit.spark, [*bookkeeping, *row_writes(answers)])
+        run_together(commit.spark, [*bookkeeping, *row_writes(Harvest(tasks, answers))])
 
 
 def csv_writes(commit: Commit, answers: DataFrame, sources: Sequence[str]) -> list[Write]:

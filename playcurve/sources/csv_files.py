@@ -7,23 +7,34 @@ number of quotes precedes it in its file.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcurve.operators.balance import lookup_join
 from playcurve.operators.ranking import total_before
+from playcurve.operators.stacking import stack
+from playcurve.schemas import Table
+from playcurve.sources.store import Store
 
 # A quote that stays open for longer is taken for damage, and its lines are assessed one by one.
 MAX_LINES_PER_RECORD = 10_000
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def find_csv_files(source: Store, tables: Iterable[Table]) -> dict[str, list[str]]:
+    """The paths of each table's CSV: its folders in a collector's store, or one plain file."""
+    snapshot, names = source.snapshot(), [table.as_csv().name for table in tables]
+    if snapshot.version:
+        return {name: paths for name in names if (paths := snapshot.paths(name))}
+    return {name: [source.root / name] for name in names if source.root.exists(name)}
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each line with its file, the byte at which its split starts, and a number that rises."""
-    return spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split",
+    return spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
         "monotonically_increasing_id() AS line",
         "value AS text",
         "1 AS lines",
@@ -32,14 +43,16 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_records(
-    spark: SparkSession, folder: str, save: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, files: Mapping[str, list[str]], save: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The records of a folder's ``*.csv`` files; ``record_seq`` is the line where each begins.
+    """The records of ``find_csv_files``; ``record_seq`` is the line where each begins.
 
-    ``save`` must write a frame to shared storage and read it back.
+    The lines of a table's files are counted through in the order of their paths. ``save`` must
+    write a frame to shared storage and read it back.
     """
+    lines = stack({name: _numbered_lines(spark, files[name]) for name in files}, "file_name")
     totals = {"lines": "lines_before", "toggles": "toggles_before"}
-    lines = total_before(_numbered_lines(spark, folder), totals, ["file_name"], ["split"], "line")
+    lines = total_before(lines, totals, ["file_name"], ["file_path", "file_block_start"], "line")
     lines = save(
         lines.selectExpr(
             "file_name",

@@ -15,22 +15,27 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_literal(location)}")
 
 
-def publish_tables(store: Store, namespace: str, tables: Iterable[Table]) -> None:
-    """Point an external table at the current folder of each stored, unpartitioned table.
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Drop an external table's name. Dropping a managed table would delete its data as well."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+
 
-    A table that exists is only given the new location, so it stays queryable throughout and no
-    data is removed.
-    """
+def publish_tables(store: Store, namespace: str, tables: Iterable[Table]) -> None:
+    """Point an external table at the current folder of each stored, unpartitioned table."""
     spark, snapshot = store.spark, store.snapshot()
     create_namespace(spark, namespace, store.root.path)
     for table in tables:
         name = f"{namespace}.{table.name}"
-        (folder,) = snapshot.paths(table.name) or [store.root.make_folder("_empty")]
-        location = f"LOCATION {sql_literal(folder)}"
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET {location}")
-        else:
-            spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet {location}")
+        (folder,) = snapshot.paths(table.name) or [store.root.make_folder(f"{table.name}/empty")]
+        layout = f"CLUSTERED BY ({table.key[0]}) INTO {table.buckets} BUCKETS"
+        _unregister(spark, name)
+        spark.sql(
+            f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout if table.buckets else ''}"
+            f" LOCATION {sql_literal(folder)}"
+        )
 
 
 def publish_views(spark: SparkSession, namespace: str, views: Mapping[str, str]) -> None:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from playcurve.functions.csv_fields import format_field
 from playcurve.schemas import Table
 from playcurve.sources.files import Folder
-from playcurve.sources.tables import empty_table
 from playcurve.sources.workspace import output_folder
 
 # Spark's CSV defaults would trim text, escape quotes with backslashes and end a record at every
@@ -47,6 +46,12 @@ _WRITE_OPTIONS = {
 }
 
 
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """No rows, with the table's columns. The optimizer removes joins and unions with it."""
+    nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 class Snapshot:
     """The tables of a store as one commit left them. Version 0 is the empty store.
 
@@ -62,6 +67,10 @@ class Snapshot:
         self.notes: dict = listing.get("notes", {})
         self._folders: dict[str, list[str]] = listing.get("folders", {})
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has been written, even if without rows."""
+        return table.name in self._folders
+
     def paths(self, name: str, **partition: object) -> list[str]:
         """The folders of a table, oldest first, optionally only those of one partition."""
         wanted = {f"{column}={value}" for column, value in partition.items()}
@@ -70,23 +79,19 @@ class Snapshot:
 
     def read(self, table: Table, **partition: object) -> DataFrame:
         """Read a table, or one partition without listing the others. Unwritten means empty."""
-        return self._load(table, self.paths(table.name, **partition))
+        paths = self.paths(table.name, **partition)
+        if not paths:
+            return empty_table(self.spark, table)
+        top_folder = self._folders[table.name][0].partition("/")[0]
+        options = {"basePath": self._root / top_folder, **_READ_OPTIONS.get(table.format, {})}
+        rows = self.spark.read.load(paths, table.format, f"{table.ddl}, `commit` string", **options)
+        return rows.selectExpr(*table.columns)
 
     def fingerprint(self, tables: Iterable[Table]) -> str:
         """A value that changes whenever rows are written to, or taken from, one of the tables."""
         folders = [self._folders.get(table.name, []) for table in tables]
         return hashlib.sha256(json.dumps(folders).encode()).hexdigest()
 
-    def _load(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, table)
-        options = _READ_OPTIONS.get(table.format, {})
-        if not table.partition_by:
-            return self.spark.read.load(paths, table.format, table.ddl, **options)
-        reader = self.spark.read.option("basePath", self._root / table.name)
-        rows = reader.load(paths, table.format, f"{table.ddl}, `commit` string", **options)
-        return rows.selectExpr(*table.columns)
-
 
 class Commit(Snapshot):
     """The next version of a store while it is written. Its reads see its own writes.
@@ -118,7 +123,15 @@ class Commit(Snapshot):
         routed = rows.withColumn("rejected", F.isnotnull("reason")).selectExpr(
             *table.columns, *(f"if(rejected, {c}, NULL) AS {c}" for c in evidence), "rejected"
         )
-        routed.write.partitionBy("rejected").parquet(self._root / folder)
+        writer = routed.write.partitionBy("rejected")
+        if table.buckets:
+            # Spark writes buckets only through a catalog entry; an external one owns no data.
+            entry = f"playcurve_{uuid.uuid4().hex}"
+            writer.bucketBy(table.buckets, table.key[0]).sortBy(*table.key)
+            writer.saveAsTable(entry, "parquet", path=self._root / folder)
+            self.spark.sql(f"DROP TABLE {entry}")
+        else:
+            writer.parquet(self._root / folder)
         self._folders[table.name] = self._root.glob(f"{folder}/rejected=false")
         self._folders[rejects.name] = self._root.glob(f"{folder}/rejected=true")
 
@@ -186,6 +199,15 @@ class Store:
             commit.replace(table, rows)
         return commit.read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The replaced or never committed folders, which may go while nobody reads or writes."""
+        snapshot = self.snapshot()
+        in_use = {path for name in snapshot._folders for path in snapshot.paths(name)}
+        in_use |= {dirname(path) for path in in_use}
+        patterns = (f"{'*/' * depth}commit=*" for depth in (1, 2, 3))
+        written = (self.root / folder for pattern in patterns for folder in self.root.glob(pattern))
+        return [path for path in written if path not in in_use]
+
     def _latest(self) -> int:
         listings = self.root.glob("_commits/*.json")
         return int(listings[-1].removeprefix("_commits/").removesuffix(".json")) if listings else 0

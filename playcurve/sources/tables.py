@@ -1,4 +1,8 @@
-"""Input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
+"""Input tables.
+
+A ``data_dir`` holds each table as ``<name>.parquet``, a file or a folder of files. It may also be
+the store that another job wrote, which is how one job's output becomes the next one's input.
+"""
 
 from __future__ import annotations
 
@@ -10,50 +14,53 @@ from pyspark.sql import DataFrame, SparkSession
 from playcurve.schemas import Table, TableReader
 from playcurve.session import run_together
 from playcurve.sources.files import Folder
+from playcurve.sources.store import Store
 
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column or stores it with another type."""
 
 
-def _file_name(table: Table) -> str:
+def parquet_name(table: Table) -> str:
     return f"{table.name}.parquet"
 
 
+def _read(source: Store, table: Table, required: bool = True) -> DataFrame:
+    if source.root.exists(parquet_name(table)):
+        return source.spark.read.schema(table.ddl).parquet(source.root / parquet_name(table))
+    snapshot = source.snapshot()
+    if required and not snapshot.holds(table):
+        raise FileNotFoundError(f"{source.root.path} has no table {table.name}")
+    return snapshot.read(table)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{_file_name(table)}")
+    return _read(Store(spark, data_dir), table)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table that counts as empty until somebody has written it."""
-    if Folder(spark, data_dir).exists(_file_name(table)):
-        return read_table(spark, data_dir, table)
-    return empty_table(spark, table)
+    return _read(Store(spark, data_dir), table, required=False)
 
 
 def input_tables(spark: SparkSession, data_dir: str) -> TableReader:
     """A reader that opens each input table when it is first asked for."""
-    return cache(partial(read_table, spark, data_dir))
-
-
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """No rows, with the table's columns. The optimizer removes joins and unions with it."""
-    nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items())
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    return cache(partial(_read, Store(spark, data_dir)))
 
 
 def check_schemas(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:
-    """Compare stored and declared columns, since a missing column would read as all nulls."""
+    """Compare Parquet inputs with their declarations, since a missing column would read as null."""
+    folder = Folder(spark, data_dir)
 
     def mismatches(table: Table) -> list[str]:
-        stored = dict(spark.read.parquet(f"{data_dir}/{_file_name(table)}").dtypes)
+        stored = dict(spark.read.parquet(folder / parquet_name(table)).dtypes)
         return [
             f"{table.name}.{name} should be {sql_type} but is {stored.get(name, 'missing')}"
             for name, sql_type in table.columns.items()
             if stored.get(name) != sql_type
         ]
 
-    per_table = run_together(spark, (partial(mismatches, table) for table in tables))
-    if problems := [problem for found in per_table for problem in found]:
+    checks = [partial(mismatches, table) for table in tables if folder.exists(parquet_name(table))]
+    if problems := [problem for found in run_together(spark, checks) for problem in found]:
         raise SchemaMismatch("; ".join(problems))

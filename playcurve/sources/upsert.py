@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playcurve.operators.balance import narrowed
 from playcurve.operators.dedup import keep_last
 from playcurve.schemas import Table
 from playcurve.sources.store import Commit, Snapshot
@@ -23,14 +24,13 @@ class UpsertTable:
         self.max_layers = max_layers
         self._layers = replace(table, columns={**table.columns, "layer": "int"})
 
-    def read(self, snapshot: Snapshot, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
-        key = list(self.table.key)
+    def read(self, snapshot: Snapshot, needed_by: DataFrame | None = None) -> DataFrame:
+        """The current rows, or at least those of the apps that occur in ``needed_by``."""
         rows = snapshot.read(self._layers)
-        if keys is not None:
-            rows = rows.join(keys.select(*key), key, "semi")
+        if needed_by is not None:
+            rows = narrowed(rows, "appid", needed_by)
         if len(snapshot.paths(self.table.name)) > 1:
-            rows = keep_last(rows, key, "layer")
+            rows = keep_last(rows, self.table.key, "layer")
         return rows.selectExpr(*self.table.columns)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playcurve.operators.collection import listed_tasks
-from playcurve.operators.payloads import app_payloads
 from playcurve.operators.stacking import union_all
 from playcurve.schemas import APP_SOURCES, Table
-from playcurve.sources.collector import QUARANTINE, collect, staging_writes
+from playcurve.sources.collector import QUARANTINE, Harvest, Write, collect, staging_writes
 from playcurve.sources.store import Commit, Snapshot, Store
 from playcurve.streaming.micro_batches import store_writer
 
@@ -33,8 +31,9 @@ def ingest_batch(
 ) -> None:
     """Collect one batch into staging, and record how its payloads fared."""
 
-    def writes(answers: DataFrame) -> list:
-        taken = listed_tasks(app_payloads(landed), game_list).selectExpr(*_RUN, "payloads taken")
+    def writes(harvest: Harvest) -> list[Write]:
+        tasks, answers = harvest
+        taken = tasks.selectExpr(*_RUN, "payloads AS taken")
         outcomes = answers.selectExpr(
             *_RUN,
             "int(outcome = 'loaded') AS loaded",

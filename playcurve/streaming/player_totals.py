@@ -35,8 +35,8 @@ COUNTED_FACTS = UpsertTable(
     )
 )
 
-# Sums are kept apart by order of magnitude. Taking back a huge or infinite value then empties its
-# own sum instead of wiping out the digits of the ordinary values that were added beside it.
+# Sums are kept apart by order of magnitude, of which doubles have about 530. Taking back a huge or
+# infinite value then empties its own sum instead of wiping out the digits of the ordinary values.
 _MAGNITUDE = "signum(avg_players) * nvl(pow(256, floor(log(256, abs(avg_players)))), 0)"
 _IS_INFINITE = "abs(magnitude) = double('inf')"
 
@@ -45,7 +45,7 @@ def _signed_changes(commit: Commit, player_rows: DataFrame) -> DataFrame:
     """Store the rows that beat their stored fact; return them with sign 1, the beaten with -1."""
     key = list(PLAYER_METRICS.key)
     arrived = latest_months(player_rows)
-    stored = COUNTED_FACTS.read(commit, keys=arrived).selectExpr(
+    stored = COUNTED_FACTS.read(commit, needed_by=player_rows).selectExpr(
         *key, "load_seq AS replaced_seq", "avg_players AS replaced_players"
     )
     newer = arrived.join(stored, key, "left").where("(load_seq <= replaced_seq) IS NOT TRUE")
@@ -70,9 +70,11 @@ class RunningTotals:
     place: Callable[[DataFrame, DataFrame], DataFrame]
 
     @property
-    def sums(self) -> Table:
-        sums = {"magnitude": "double", "entries": "bigint", "games": "bigint", "players": "double"}
-        return Table("running_sums", {**self.group, **sums})
+    def totals(self) -> Table:
+        """The stored result, with the ``sums`` per magnitude that the next batch goes on from."""
+        measures = {"total_players": "double", "avg_players": "double", "games": "bigint"}
+        sums = "array<struct<magnitude: double, entries: bigint, games: bigint, players: double>>"
+        return Table("totals", {**self.group, **measures, "sums": sums})
 
     def writer(self, player_rows: DataFrame, store: Store, core: Core) -> DataStreamWriter:
         """Keep the totals in ``store`` current with a stream of staged player rows.
@@ -80,7 +82,7 @@ class RunningTotals:
         The apps are stored on the first start. A value is thus always taken back from the groups
         it was added to, and no batch has to derive the apps again.
         """
-        if not store.snapshot().paths(self.apps.name):
+        if not store.snapshot().holds(self.apps):
             store.save(self.apps, self.select_apps(core))
         needed = player_rows.select("load_seq", "appid", "month", "avg_players")
         return store_writer(needed, store, self.apply)
@@ -95,25 +97,25 @@ class RunningTotals:
             "if(counts, sign, 0) AS games",
             f"if({_IS_INFINITE}, 0, sign * avg_players) AS players",
         )
-        sums = (
-            steps.unionByName(commit.read(self.sums))
+        total = f"sum(if({_IS_INFINITE}, magnitude, players))"
+        totals = (
+            steps.unionByName(commit.read(self.totals).selectExpr(*self.group, "inline(sums)"))
             .groupBy(*self.group, "magnitude")
             .agg(*(F.sum(name).alias(name) for name in ("entries", "games", "players")))
-        )
-        commit.replace(self.sums, sums.where("entries > 0"))
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """Per group: ``total_players``, ``avg_players`` and ``games`` as of the last batch."""
-        total = f"sum(if({_IS_INFINITE}, magnitude, players))"
-        return (
-            snapshot.read(self.sums)
+            .where("entries > 0")
             .groupBy(*self.group)
             .agg(
                 F.expr(f"{total} AS total_players"),
                 F.expr(f"{total} / sum(if(magnitude IS NULL, NULL, entries)) AS avg_players"),
-                F.sum("games").alias("games"),
+                F.expr("sum(games) AS games"),
+                F.expr("collect_list((magnitude, entries, games, players)) AS sums"),
             )
         )
+        commit.replace(self.totals, totals)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """Per group: ``total_players``, ``avg_players`` and ``games`` as of the last batch."""
+        return snapshot.read(self.totals).drop("sums")
 
 
 MONTHLY_TOTALS = RunningTotals(

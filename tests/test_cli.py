@@ -1,7 +1,8 @@
 import pytest
 
 from playcurve.cli import all_jobs, build_parser, main
-from tests.support import assert_same_rows
+from tests.samples import catalog, details, players
+from tests.support import assert_same_rows, write_tables
 
 
 def test_help_lists_every_job():
@@ -23,3 +24,26 @@ def test_without_a_result_folder_the_rows_are_shown(spark, five_apps, capsys):
 def test_an_unknown_job_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["no_such_job", "anywhere"])
+
+
+def test_each_job_reads_the_output_of_the_one_before(spark, tmp_path):
+    landed = [
+        catalog({"appid": 1, "name": "Listed"}),
+        details(1, name='Two\n"lines"', release_date={"date": "2020"}),
+        details(2, name="Not in the catalogue"),
+        players(1, ("March 2020", 1, 0, 0, 1), ("April 2020", 4, 0, 0, 1)),
+        players(1, ("March 2020", 2, 0, 0, 1)) | {"run_month": "2025-06"},
+    ]
+    data = write_tables(tmp_path / "data", raw_payloads=landed)
+    apps, files, staging, core, result = (str(tmp_path / name) for name in "abcde")
+
+    main(["catalog_collect", data, "--out-dir", apps])
+    main(["details_collect", data, "--list-dir", apps, "--out-dir", files])
+    main(["players_collect", data, "--list-dir", apps, "--out-dir", files])
+    main(["staging_csv_load", files, "--out-dir", staging])
+    main(["build_core", staging, "--out-dir", core])
+    main(["top_average_players", core, "--result", result])
+
+    assert_same_rows(spark.read.parquet(result), [('Two\n"lines"', 3.0)])
+    with pytest.raises(FileNotFoundError, match="no table raw_payloads"):
+        main(["catalog_pages", core])

@@ -46,7 +46,7 @@ def test_the_first_answer_finishes_an_app(spark, tmp_path, attempts):
     stored = Store(spark, out_dir).snapshot()
 
     def file(name, run_month, header):
-        return sorted(csv_rows(stored.paths(name, run_month=run_month), header))
+        return sorted(csv_rows(stored.paths(f"{name}.csv", run_month=run_month), header))
 
     assert file("genres", "2025-05", "genre_id,description") == [["7", "Old"], ["8", "Other"]]
     assert file("genres", "2025-06", "genre_id,description") == [["7", "June"]]
@@ -68,7 +68,7 @@ def test_a_collector_that_stops_after_writing_neither_marks_nor_repeats(spark, t
     rows = collectors.players_collect(spark, data_dir, out_dir)
 
     assert_same_rows(rows.select("row_pos", "avg_players"), [(0, 1.5), (1, 3.0)])
-    folders = Store(spark, out_dir).snapshot().paths("app_players")
+    folders = Store(spark, out_dir).snapshot().paths("app_players.csv")
     assert csv_rows(folders, ",".join(APP_PLAYERS.fields)) == [
         ["1", "2020-05", "1.5", "", "inf", "2"],
         ["1", "2020-05", "3.0", "0.0", "0.0", "4"],

@@ -57,7 +57,7 @@ def test_appended_text_reads_back_in_spark_and_in_python(spark, tmp_path):
 
     expected = [(n, name or None) for n, name in enumerate(ODD_TEXTS)]
     assert_same_rows(rows.select("appid", "name"), [*expected, (None, None)])
-    folders = Store(spark, out_dir).snapshot().paths("app_details")
+    folders = Store(spark, out_dir).snapshot().paths("app_details.csv")
     first_run = csv_rows(folders[:1], ",".join(APP_DETAILS.fields))
     assert len(folders) == 3
     as_written = [[str(n), name or "", "", "True"] for n, name in expected[::2]]
@@ -79,7 +79,7 @@ def test_real_files_load_in_order_even_when_records_straddle_splits(spark, tmp_p
     out_dir = str(tmp_path / "out")
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "257"}):
-        counts = staging.staging_csv_load(spark, "", out_dir, csv_dir=str(tmp_path))
+        counts = staging.staging_csv_load(spark, str(tmp_path), out_dir)
 
     assert_same_rows(
         counts.where("loaded_rows > 0").select("table_name", "loaded_rows", "rejected_rows"),

@@ -115,8 +115,8 @@ def test_each_run_gets_a_sorted_list_that_a_rerun_replaces(spark, tmp_path):
 
     stored = Store(spark, out_dir).snapshot()
     assert_same_rows(rerun.drop("run_month"), [(0, "Zero"), (20, 'B, "2"'), (100, "")])
-    may_list = csv_rows(stored.paths("game_list", run_month="2025-05"), "appid,name")
+    may_list = csv_rows(stored.paths("game_list.csv", run_month="2025-05"), "appid,name")
     assert may_list == [["0", "Zero"], ["20", 'B, "2"'], ["100", ""]]
-    june_list = csv_rows(stored.paths("game_list", run_month="2025-06"), "appid,name")
+    june_list = csv_rows(stored.paths("game_list.csv", run_month="2025-06"), "appid,name")
     assert [int(appid) for appid, _ in june_list] == list(range(1000))
     assert_same_rows(stored.read(QUARANTINE).select("fetch_seq", "reason"), [(3, "http_error")])

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playcurve.operators.balance import key_set, lookup_join, spread
+from playcurve.operators.balance import lookup_join, narrowed, spread
 from playcurve.plans import extraction, games, retention
 from tests.support import assert_same_rows, physical_plan, settings
 
@@ -57,10 +57,11 @@ def test_a_key_with_half_of_the_rows_is_spread_over_all_tasks(large):
         assert tasks.agg(F.max("count")).first()[0] < 1.5 * 40_000 / 8
 
 
-def test_a_small_batch_narrows_a_large_table_before_it_is_shuffled(spark):
-    table = spark.range(2_000_000).selectExpr("id % 1000 AS key")
-    batch = spark.range(998, 1002).selectExpr("id AS key")
-    assert_same_rows(key_set(table, ["key"], needed_by=batch), [(998,), (999,)])
+def test_only_a_batch_small_enough_to_broadcast_narrows_a_large_table(spark):
+    table = spark.range(1000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "80"}):
+        assert_same_rows(narrowed(table, "id", spark.range(998, 1008)), [(998,), (999,)])
+        assert narrowed(table, "id", spark.range(11)) is table
 
 
 def test_only_a_scan_with_too_few_splits_is_spread(spark):

@@ -9,9 +9,9 @@ from playcurve.sources.ledger import LEDGER, append_to_ledger, read_ledger
 from playcurve.sources.runs import replace_run
 from playcurve.sources.store import Store
 from playcurve.sources.upsert import UpsertTable
-from tests.support import assert_same_rows, frame, local_path, table_frame
+from tests.support import assert_same_rows, frame, local_path, settings, table_frame
 
-LEFT = Table("left", {"id": "int", "value": "string"}, key=("id",))
+LEFT = Table("left", {"appid": "int", "value": "string"}, key=("appid",))
 RIGHT = Table("right", LEFT.columns)
 
 
@@ -26,7 +26,7 @@ def rows(spark):
 
 
 def test_an_unwritten_table_is_empty_and_typed(store):
-    assert store.read(LEFT).dtypes == [("id", "int"), ("value", "string")]
+    assert store.read(LEFT).dtypes == [("appid", "int"), ("value", "string")]
     assert store.read(LEFT).isEmpty()
 
 
@@ -88,7 +88,8 @@ def test_upserts_write_only_their_rows_until_the_layers_are_folded(store, rows):
         expected |= batch
         assert_same_rows(table.read(store.snapshot()), expected.items())
         assert commit.written(LEFT).count() == rows_written
-    assert_same_rows(table.read(store.snapshot(), keys=rows((4, None))), [(4, "f")])
+    with settings(store.spark, {"spark.sql.autoBroadcastJoinThreshold": "8"}):
+        assert_same_rows(table.read(store.snapshot(), needed_by=rows((4, None))), [(4, "f")])
 
 
 def test_ledgers_are_text_files_that_only_grow(spark, store):
@@ -134,3 +135,13 @@ def test_only_a_local_session_may_lack_the_shared_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             workspace.shared_folder(session(master))
+
+
+def test_only_folders_that_no_table_lists_are_reported_as_unused(store, rows):
+    replaced = store.save(LEFT, rows((1, "old"))).inputFiles()[0]
+    rejects = Table("left_rejects", {**LEFT.columns, "reason": "string"})
+    with store.commit() as commit:
+        screened = rows((1, None), (2, "bad")).selectExpr("*", "value AS reason")
+        commit.replace_screened(LEFT, rejects, screened)
+        commit.append(RIGHT.by_run(), rows((1, "x")).selectExpr("*", "'2025-01' AS run_month"))
+    assert list(map(local_path, store.unused_folders())) == [local_path(replaced).parent]

@@ -16,6 +16,7 @@ from playcurve.plans.views import analytics_views
 from playcurve.schemas import APP_PLAYERS, GENRE, PLAYER_METRICS
 from playcurve.session import run_together
 from playcurve.sources import layout
+from playcurve.sources.sql_catalog import publish_tables
 from playcurve.sources.store import Store
 from playcurve.sources.tables import SchemaMismatch
 from tests.samples import FIVE_APPS
@@ -23,6 +24,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    physical_plan,
+    settings,
     stop_at_commit,
     table_frame,
     write_tables,
@@ -52,8 +55,8 @@ def test_a_broken_key_leaves_the_last_build_in_place(spark, five_apps, tmp_path,
     warehouse.build_core(spark, five_apps, str(tmp_path))
     screened = StagedCore.screened
 
-    def careless(core, table):
-        rows = screened(core, table)
+    def careless(core, table, buckets):
+        rows = screened(core, table, buckets)
         return rows.union(rows).replace("unknown_appid", None) if table is PLAYER_METRICS else rows
 
     monkeypatch.setattr(StagedCore, "screened", careless)
@@ -162,6 +165,9 @@ def test_published_views_equal_the_jobs_and_follow_core(spark, data_root, five_a
 
     assert len(views) == 21
     run_together(spark, [partial(check, name) for name in views])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for name in ("game_metrics", "pricing_profile", "lifecycle_with_price"):
+            assert "Exchange" not in physical_plan(spark.table(f"shop_analytics.{name}"))
     converted = spark.sql("SELECT shop_core.format_release_date('Q2 2020')")
     assert_same_rows(converted, [(date(2020, 4, 1),)])
 
@@ -171,3 +177,11 @@ def test_published_views_equal_the_jobs_and_follow_core(spark, data_root, five_a
     assert_same_rows(spark.table("shop_core.player_metrics"), stored.facts)
     spark.sql("INSERT INTO shop_core.player_metrics VALUES (50, DATE '2020-05-01', 1, 1, 1, 1)")
     assert_same_rows(spark.table("shop_analytics.lifecycle").where("appid = 50"), [(50, 2, 1.0)])
+
+
+def test_publishing_never_drops_a_table_that_owns_its_data(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE someone_elses")
+    spark.range(3).write.saveAsTable("someone_elses.genres")
+    with pytest.raises(FileExistsError, match="not an external table"):
+        publish_tables(Store(spark, str(tmp_path)), "someone_elses", [GENRE.dimension])
+    assert spark.table("someone_elses.genres").count() == 3
