@@ -15,6 +15,7 @@ from playcurve.functions.dates import month_number_sql, months_since_release_sql
 from playcurve.functions.numbers import is_finite
 from playcurve.models.features import IS_FREE, LOG_PRICE, one_hot, with_features
 from playcurve.operators.core import Core
+from playcurve.operators.dedup import keep_last
 
 _LAGS = (1, 2, 3, 6)
 _MAX_LOG_PLAYERS = 700
@@ -68,6 +69,11 @@ def backtest_split(rows: DataFrame, test_months: int = 12) -> tuple[DataFrame, D
     return examples.where(number < first_test_month), examples.where(number >= first_test_month)
 
 
+def upcoming(rows: DataFrame) -> DataFrame:
+    """Each game's ``inputs`` for the month after its latest one, unless the calendar ends there."""
+    return keep_last(rows, ["appid"], "month").where("year(month) <= 9999")
+
+
 def fit(train: DataFrame) -> LinearRegressionModel | None:
     """Fit in one pass over measured ``inputs``; None if there are none."""
     if train.isEmpty():

@@ -15,10 +15,14 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate; for a plain scan, the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(rows)
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def lookup_join(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,23 @@ def app_entries(pages: DataFrame) -> DataFrame:
 def latest_names(entries: DataFrame, *keys: str) -> DataFrame:
     """One row per key with the name of its last entry, since pages overlap and apps get renamed."""
     return keep_last(entries, keys, "fetch_seq", "entry_pos").select(*keys, "name")
+
+
+def list_changes(lists: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """How each run's list differs from that of the run before: ``added``, ``renamed``, ``removed``.
+
+    ``runs`` names the runs in order. Each entry is counted in its own run and, as the earlier
+    state, in the next one, so a single aggregation compares all neighbouring lists.
+    """
+    order = F.lit(list(runs)).cast("array<string>")
+    following = lists.withColumn("next_run", F.get(order, F.array_position(order, lists.run_month)))
+    sides = "stack(2, run_month, NULL, name, next_run, name, NULL) (run_month, old_name, new_name)"
+    change = "if(old_name IS NULL, 'added', if(new_name IS NULL, 'removed', 'renamed')) AS change"
+    return (
+        following.selectExpr("appid", sides)
+        .where(F.col("run_month").isin(list(runs[1:])))
+        .groupBy("run_month", "appid")
+        .agg(F.max("old_name").alias("old_name"), F.max("new_name").alias("new_name"))
+        .where("old_name IS DISTINCT FROM new_name")
+        .selectExpr("run_month", "appid", change, "old_name", "new_name")
+    )

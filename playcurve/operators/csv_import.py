@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,30 +14,36 @@ from playcurve.schemas import Table
 _PRINTED_AS_FLOATS = ("peak_players",)
 
 
-def screen_records(records: DataFrame, table: Table) -> DataFrame:
-    """The records of one table's file with their typed fields and, if rejected, a ``reason``.
+def _by_file(values: Mapping[Table, object]) -> str:
+    """SQL for the value that belongs to the table of a record's file; null for other files."""
+    cases = (f"WHEN '{table.as_csv().name}' THEN {value!r}" for table, value in values.items())
+    return f"CASE file_name {' '.join(cases)} END"
 
-    Blank records are dropped, and so are headers, which every restart of a collector may repeat.
+
+def screen_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The records of the tables' files, each with its ``table_name`` and that table's fields.
+
+    A record that cannot be loaded has a ``reason``. Blank records are dropped, and so are headers,
+    which every restart of a collector may repeat.
     """
-    content = records.where(
-        (F.col("file_name") == table.as_csv().name)
-        & ~F.col("record_text").isin("", ",".join(table.fields))
-    )
+    types = {name: sql_type for table in tables for name, sql_type in table.fields.items()}
     values, unfit = {}, []
-    for position, (name, sql_type) in enumerate(table.fields.items()):
-        field = F.expr(f"get(fields, {position})")
-        if name in _PRINTED_AS_FLOATS:
-            field = F.regexp_replace(field, r"\.0\z", "")
-        values[name] = parse_field(field, sql_type)
-        unfit.append(f"WHEN {name} IS NULL AND get(fields, {position}) <> '' THEN 'unfit_{name}'")
+    for name, sql_type in types.items():
+        positions = {t: list(t.fields).index(name) for t in tables if name in t.fields}
+        field = f"get(fields, {_by_file(positions)})"
+        text = rf"regexp_replace({field}, r'\.0\z', '')" if name in _PRINTED_AS_FLOATS else field
+        values[name] = parse_field(F.expr(text), sql_type)
+        unfit.append(f"WHEN {name} IS NULL AND {field} <> '' THEN 'unfit_{name}'")
     reason = f"""CASE
         WHEN fields IS NULL THEN 'broken_quoting'
-        WHEN size(fields) <> {len(values)} THEN 'wrong_field_count'
+        WHEN size(fields) <> {_by_file({t: len(t.fields) for t in tables})} THEN 'wrong_field_count'
         {" ".join(unfit)} END"""
     return (
-        content.withColumn("fields", split_record(F.col("record_text")))
+        records.where(F.col("file_name").isin([table.as_csv().name for table in tables]))
+        .where(f"record_text NOT IN ('', {_by_file({t: ','.join(t.fields) for t in tables})})")
+        .withColumn("fields", split_record(F.col("record_text")))
         .withColumns(values)
-        .withColumn("reason", F.expr(reason))
+        .selectExpr("*", f"{_by_file({t: t.name for t in tables})} table_name", f"{reason} reason")
         .drop("fields")
     )
 

@@ -5,11 +5,11 @@ The windows run after deduplication, so the calendar bounds the size of each app
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcurve.functions.dates import month_number_sql
-from playcurve.functions.numbers import is_finite
+from playcurve.functions.numbers import is_finite, safe_ratio
 from playcurve.operators.dedup import keep_last
 from playcurve.schemas import PLAYER_MEASURES, PLAYER_METRICS
 
@@ -67,6 +67,33 @@ def app_versions(details: DataFrame) -> DataFrame:
     )
 
 
+def review_momentum(reviews: DataFrame) -> DataFrame:
+    """The reviews that an app gained between two runs that saw its totals, and their mood.
+
+    ``new_ratio`` is null unless the totals grew in a way that new reviews alone can explain.
+    """
+    observations = keep_last(reviews.dropna(subset="appid"), ["appid", "run_month"], "load_seq")
+    by_run = Window.partitionBy("appid").orderBy("run_month")
+
+    def gained(total: str) -> Column:
+        return F.col(total).cast("bigint") - F.lag(total).over(by_run)
+
+    explained = F.expr("new_positive BETWEEN 0 AND new_reviews")
+    return (
+        observations.dropna(subset=["total_positive", "total_reviews"])
+        .select(
+            "appid",
+            "run_month",
+            F.lag("run_month").over(by_run).alias("previous_run"),
+            safe_ratio("total_positive", "total_reviews").alias("review_ratio"),
+            gained("total_reviews").alias("new_reviews"),
+            gained("total_positive").alias("new_positive"),
+        )
+        .dropna(subset="previous_run")
+        .withColumn("new_ratio", F.when(explained, safe_ratio("new_positive", "new_reviews")))
+    )
+
+
 def revise_months(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The new state of each app and month that one run delivered, given its ``stored`` state."""
     measures = f"struct({', '.join(PLAYER_MEASURES)})"

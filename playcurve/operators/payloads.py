@@ -113,25 +113,29 @@ def _is_usable_tag(tag: Column) -> Column:
     return (cast_matching(tag["id"], INTEGER, "bigint") != 0) & (tag["description"] != "")
 
 
-def details_rows(assessed: DataFrame) -> DataFrame:
-    """One staging row per loaded details payload, followed by its numbers of tag links."""
-    links = (
-        F.size(F.filter(F.coalesce(f"details.data.{kind.plural}", F.array()), _is_usable_tag))
-        for kind in TAG_KINDS
-    )
-    return _loaded(assessed, "details").select(
-        *_ORIGIN,
+def details_fields() -> list[Column]:
+    """The staging fields, apart from the id, of an assessed details payload."""
+    return [
         empty_to_null("details.data.name").alias("name"),
         empty_to_null("details.data.type").alias("type"),
-        "details.data.is_free",
-        "details.data.release_date.coming_soon",
+        F.col("details.data.is_free").alias("is_free"),
+        F.col("details.data.release_date.coming_soon").alias("coming_soon"),
         empty_to_null("details.data.release_date.date").alias("release_date"),
         F.col("details.data.price_overview.initial").alias("price"),
         F.col("details.data.recommendations.total").alias("recommendations"),
         join_names("details.data.developers").alias("developers"),
         join_names("details.data.publishers").alias("publishers"),
-        *(n.cast("bigint").alias(f"{kind.name}_links") for kind, n in zip(TAG_KINDS, links)),
-    )
+    ]
+
+
+def details_rows(assessed: DataFrame) -> DataFrame:
+    """One staging row per loaded details payload, followed by its numbers of tag links."""
+
+    def links(kind: TagKind) -> Column:
+        usable = F.filter(f"details.data.{kind.plural}", _is_usable_tag)
+        return F.coalesce(F.array_size(usable), F.lit(0)).cast("bigint").alias(f"{kind.name}_links")
+
+    return _loaded(assessed, "details").select(*_ORIGIN, *details_fields(), *map(links, TAG_KINDS))
 
 
 def tag_rows(assessed: DataFrame, kinds: Sequence[TagKind] = TAG_KINDS) -> DataFrame:

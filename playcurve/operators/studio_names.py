@@ -81,18 +81,19 @@ def typo_corrections(keys: DataFrame) -> DataFrame:
     )
 
 
-def resolve_names(credits: DataFrame) -> DataFrame:
-    """Map each ``studio`` spelling in the credits to its ``canonical_name``.
+def count_spellings(credits: DataFrame) -> DataFrame:
+    """Each ``studio`` spelling, with its number of ``apps`` and its match ``key``."""
+    counted = credits.groupBy("studio").agg(F.count_distinct("appid").alias("apps"))
+    return counted.withColumn("key", match_key(F.col("studio")))
+
+
+def resolve_names(spellings: DataFrame) -> DataFrame:
+    """Map each of ``count_spellings``, which are read several times, to its ``canonical_name``.
 
     That is the spelling on most apps among those with the studio's key. A tie goes to mixed case,
     then to a name with spaces, then to the shorter. ``matched_by`` is ``itself``, ``key`` or
     ``typo``.
     """
-    spellings = (
-        credits.groupBy("studio")
-        .agg(F.count_distinct("appid").alias("apps"))
-        .withColumn("key", match_key(F.col("studio")))
-    )
     preferred = """min(struct(
         -apps, studio IN (upper(studio), lower(studio)), NOT contains(trim(studio), ' '),
         length(studio), studio)).studio"""

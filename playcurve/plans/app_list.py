@@ -5,17 +5,20 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playcurve.operators import catalog
 from playcurve.plans.base import job
 from playcurve.schemas import GAME_LIST, RAW_PAYLOADS, Table
 from playcurve.session import run_together
-from playcurve.sources.collector import QUARANTINE
+from playcurve.sources.runs import run_months
 from playcurve.sources.store import Commit, Store
 from playcurve.sources.tables import read_table
+from playcurve.sources.workspace import materialize, scratch_tables
 
 APP_LIST = GAME_LIST.as_csv()
 RUN_APP_LISTS = APP_LIST.by_run()
+UNUSABLE_PAGES = Table("unusable_pages", {**RAW_PAYLOADS.columns, "reason": "string"})
 
 
 def work_list(spark: SparkSession, data_dir: str, list_dir: str | None = None) -> DataFrame:
@@ -63,12 +66,21 @@ def catalog_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def catalog_collect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's app list as CSV sorted by id, and quarantine the unusable pages."""
-    pages = _pages(spark, data_dir)
-    lists = catalog.latest_names(catalog.app_entries(pages), "run_month", "appid")
-    with Store(spark, out_dir).commit() as commit:
+    with Store(spark, out_dir).commit() as commit, scratch_tables(spark) as save:
+        unusable_body = F.expr("if(reason IS NULL, NULL, body)")
+        pages = save(_pages(spark, data_dir).withColumn("body", unusable_body))
+        lists = catalog.latest_names(catalog.app_entries(pages), "run_month", "appid")
         writes = [
             partial(_write_sorted, commit, RUN_APP_LISTS, lists),
-            partial(commit.replace, QUARANTINE, pages.where("reason IS NOT NULL")),
+            partial(commit.replace, UNUSABLE_PAGES, pages.where("reason IS NOT NULL")),
         ]
         run_together(spark, writes)
     return commit.written(RUN_APP_LISTS).select("run_month", "appid", "name").fillna({"name": ""})
+
+
+@job
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the apps that each run's list adds, renames or lacks, compared with the run before."""
+    entries = catalog_app_rows(spark, data_dir)
+    lists = materialize(catalog.latest_names(entries, "run_month", "appid"))
+    return catalog.list_changes(lists, run_months(lists))

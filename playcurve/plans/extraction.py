@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from playcurve.operators import payloads
 from playcurve.operators.collection import merge_dimensions
 from playcurve.operators.core import StagedCore
-from playcurve.operators.stacking import stack
+from playcurve.operators.stacking import stack, union_all
 from playcurve.plans.base import job, landed_payloads
-from playcurve.schemas import APP_DETAILS, CATEGORY, GENRE, TAG_KINDS, Table, TagKind
+from playcurve.schemas import APP_DETAILS, CATEGORY, GENRE, RAW_PAYLOADS, TAG_KINDS, Table, TagKind
 from playcurve.session import run_together
-from playcurve.sources.collector import QUARANTINE
 from playcurve.sources.store import Store
 from playcurve.sources.tables import read_optional_table
 
+_VERDICT = {"outcome": "string", "reason": "string"}
 ACCEPTED_PAYLOADS = Table(
-    "accepted_payloads",
-    {"fetch_seq": "bigint", "source": "string", "appid": "bigint", "skip_reason": "string"},
+    "accepted_payloads", {"fetch_seq": "bigint", "source": "string", "appid": "bigint", **_VERDICT}
 )
+QUARANTINED_PAYLOADS = Table("quarantined_payloads", {**RAW_PAYLOADS.columns, **_VERDICT})
 MERGED_TAGS = Table(
     "merged_tags",
     {"tag_type": "string", "tag_id": "bigint", "description": "string", "is_new": "boolean"},
@@ -35,19 +35,11 @@ def _assessed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 def payload_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Class each per-app response as loaded, skipped or failed, and quarantine the failed ones."""
     assessed = payloads.assess(landed_payloads(spark, data_dir))
-    routed = assessed.withColumnRenamed("reason", "cause").selectExpr(
-        "*",
-        "if(outcome = 'failed', cause, NULL) AS reason",
-        "if(outcome = 'skipped', cause, NULL) AS skip_reason",
-    )
+    tables = (QUARANTINED_PAYLOADS, ACCEPTED_PAYLOADS)
+    route = f"if(outcome = 'failed', '{QUARANTINED_PAYLOADS.name}', '{ACCEPTED_PAYLOADS.name}')"
     with Store(spark, out_dir).commit() as commit:
-        commit.replace_screened(ACCEPTED_PAYLOADS, QUARANTINE, routed)
-    payload = ("fetch_seq", "source", "appid")
-    accepted = commit.read(ACCEPTED_PAYLOADS).selectExpr(
-        *payload, "if(skip_reason IS NULL, 'loaded', 'skipped') AS outcome", "skip_reason AS reason"
-    )
-    failed = commit.read(QUARANTINE).selectExpr(*payload, "'failed' AS outcome", "reason")
-    return accepted.unionByName(failed)
+        commit.replace_routed(tables, assessed, route, "outcomes")
+    return union_all(commit.read(table).select(*ACCEPTED_PAYLOADS.columns) for table in tables)
 
 
 @job

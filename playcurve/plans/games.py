@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcurve.operators import approximate, profiles, ranking
+from playcurve.operators import approximate, history, profiles, ranking
 from playcurve.operators.curves import ALL_GAMES
 from playcurve.plans.base import job, open_core
-from playcurve.schemas import CATEGORY, GENRE
+from playcurve.schemas import APP_REVIEWS, CATEGORY, GENRE
+from playcurve.sources.tables import read_table
 from playcurve.sources.workspace import materialize
 
 
@@ -92,3 +93,9 @@ def genre_monthly_leaders(spark: SparkSession, data_dir: str, places: int = 10)
 def approx_active_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct active games by genre and year, with all subtotals."""
     return approximate.active_games(approximate.activity_sketches(open_core(spark, data_dir)))
+
+
+@job
+def review_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each app's new reviews from run to run, with their ratio beside the lifetime one."""
+    return history.review_momentum(read_table(spark, data_dir, APP_REVIEWS))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from playcurve.models import forecast, peak_players, shapes, year_one
-from playcurve.models.features import save_model
+from playcurve.models.features import load_model, save_model
 from playcurve.operators.curves import lifecycle
 from playcurve.plans.base import job, open_core
 from playcurve.schemas import Table
@@ -51,6 +52,24 @@ def next_month_players_forecast(
     )
 
 
+@job
+def next_month_players_outlook(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Forecast each game's players for the month after its latest measured one.
+
+    The model saved in ``out_dir`` is used; without one, a model is fitted on all months and saved.
+    """
+    months = materialize(forecast.inputs(open_core(spark, data_dir)))
+    store = Store(spark, out_dir)
+    model = load_model(store, LinearRegressionModel)
+    if model is None:
+        model = forecast.fit(months.dropna(subset="actual_players"))
+        save_model(store, model)
+    columns = ("appid", "month", "previous_players", "predicted_players")
+    return forecast.score(model, forecast.upcoming(months)).select(*columns)
+
+
 @job
 def lifecycle_shape_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 4

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcurve.operators import csv_import
-from playcurve.operators.stacking import stack, tally
+from playcurve.operators.stacking import stack, tally, union_all
 from playcurve.plans.base import job
 from playcurve.schemas import (
     APP_DETAILS,
@@ -24,11 +25,14 @@ from playcurve.schemas import (
 from playcurve.session import run_together
 from playcurve.sources.csv_files import find_csv_files, read_csv_records
 from playcurve.sources.runs import replace_run, run_months
-from playcurve.sources.store import Commit, Store
+from playcurve.sources.store import Snapshot, Store
 from playcurve.sources.tables import input_tables, read_table
 from playcurve.sources.workspace import scratch_tables
 
 SNAPSHOT_TABLES = (APP_DETAILS, APP_REVIEWS, APP_PLAYERS, PROCESSED_IDS)
+REJECTED_RECORDS = Table(
+    "rejected_records", {**CSV_RECORDS.columns, "table_name": "string", "reason": "string"}
+)
 
 
 def imported(table: Table) -> Table:
@@ -36,36 +40,31 @@ def imported(table: Table) -> Table:
     return Table(table.name, {"load_seq": "bigint", **table.fields}, table.key)
 
 
-def rejected_records(table: Table) -> Table:
-    """The quarantine for the records of a table's file that cannot be loaded."""
-    return Table(f"{table.name}_rejects", {**CSV_RECORDS.columns, "reason": "string"})
-
-
-def _import_file(commit: Commit, records: DataFrame, table: Table) -> None:
-    screened = csv_import.screen_records(records, table).withColumn("load_seq", F.col("record_seq"))
-    commit.replace_screened(imported(table), rejected_records(table), screened)
+def _import_files(store: Store, records: DataFrame, tables: Sequence[Table]) -> Snapshot:
+    """Replace the tables and the quarantine in one pass over the records."""
+    rows = csv_import.screen_records(records, tables).withColumn("load_seq", F.col("record_seq"))
+    route = f"if(reason IS NULL, table_name, '{REJECTED_RECORDS.name}')"
+    with store.commit() as commit:
+        commit.replace_routed([*map(imported, tables), REJECTED_RECORDS], rows, route, "imported")
+    return commit
 
 
 def _import_one(store: Store, data_dir: str, table: Table) -> DataFrame:
-    with store.commit() as commit:
-        _import_file(commit, read_table(store.spark, data_dir, CSV_RECORDS), table)
-    return commit.read(imported(table)).withColumnRenamed("load_seq", "record_seq")
+    stored = _import_files(store, read_table(store.spark, data_dir, CSV_RECORDS), [table])
+    return stored.read(imported(table)).withColumnRenamed("load_seq", "record_seq")
 
 
 def load_records(store: Store, records: DataFrame) -> DataFrame:
     """Replace the seven staging tables in a store by what the CSV records hold, and count them."""
-
-    def load(table: Table) -> DataFrame:
-        _import_file(commit, records, table)
+    stored = _import_files(store, records, STAGING_TABLES)
+    fates = [stored.read(REJECTED_RECORDS).selectExpr("table_name", "'rejected' AS fate")]
+    for table in STAGING_TABLES:
         nulls = " + ".join(f"int({name} IS NULL)" for name in table.fields)
-        loaded = commit.read(imported(table)).selectExpr(f"{table.key[0]} id", f"{nulls} nulls")
-        return stack({"loaded": loaded, "rejected": commit.read(rejected_records(table))}, "fate")
-
-    with store.commit() as commit:
-        fates = run_together(store.spark, [partial(load, table) for table in STAGING_TABLES])
-    names = [table.name for table in STAGING_TABLES]
+        labels = (f"'{table.name}' AS table_name", "'loaded' AS fate")
+        rows = stored.read(imported(table))
+        fates.append(rows.selectExpr(*labels, f"{table.key[0]} AS id", f"{nulls} AS nulls"))
     per_id = (
-        stack(dict(zip(names, fates)))
+        union_all(fates)
         .groupBy("table_name", "fate", "id")
         .agg(F.count("*").alias("n"), F.sum("nulls").alias("nulls"))
     )
@@ -75,7 +74,7 @@ def load_records(store: Store, records: DataFrame) -> DataFrame:
         "distinct_ids": "id IS NOT NULL",
         "null_fields": "nulls",
     }
-    return tally(per_id, names, counts)
+    return tally(per_id, [table.name for table in STAGING_TABLES], counts)
 
 
 @job

@@ -46,13 +46,19 @@ def _credits_of_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return studios.studio_credits(read_table(spark, data_dir, APP_DETAILS).dropna(subset="appid"))
 
 
+def _store_names(store: Store, credits: DataFrame) -> DataFrame:
+    with scratch_tables(store.spark) as save:
+        spellings = save(studio_names.count_spellings(credits))
+        return store.save(STUDIO_NAMES, studio_names.resolve_names(spellings))
+
+
 @job
 def studio_name_resolution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Map each spelling that any run saw to one name per studio, and count the apps of both."""
     credits = _credits_of_all_runs(spark, data_dir)
-    names = Store(spark, out_dir).save(STUDIO_NAMES, studio_names.resolve_names(credits))
+    names = _store_names(Store(spark, out_dir), credits)
     sizes = (
         studio_names.resolved_credits(credits, names)
         .groupBy(F.col("studio").alias("canonical_name"))
@@ -67,7 +73,6 @@ def resolved_studio_portfolio(
 ) -> DataFrame:
     """Sum up games, reviews and players per studio, with all its spellings counted together."""
     core = open_core(spark, data_dir)
-    names = studio_names.resolve_names(_credits_of_all_runs(spark, data_dir))
-    names = Store(spark, out_dir).save(STUDIO_NAMES, names)
+    names = _store_names(Store(spark, out_dir), _credits_of_all_runs(spark, data_dir))
     credits = studio_names.resolved_credits(studios.studio_credits(core.details), names)
     return studios.portfolios(credits.join(studios.app_performance(core), "appid"))

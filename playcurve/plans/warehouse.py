@@ -202,7 +202,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     It works on the core in ``out_dir``, which is first built from staging if there is none.
     """
     store, read = Store(spark, out_dir), input_tables(spark, data_dir)
-    if not store.snapshot().version:
+    if not all(map(store.snapshot().holds, CORE_TABLES)):
         with store.commit() as commit:
             write_core(commit, read)
     before = store.snapshot()
@@ -221,8 +221,14 @@ def deletion_log(kind: TagKind) -> Table:
 
 @job
 def restrict_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write both tag dimensions without their unused tags, and show what kept each of the rest."""
-    core = staged_core(spark, data_dir)
+    """Write both tag dimensions without their unused tags, and show what kept each of the rest.
+
+    It works on the core in ``out_dir`` if there is one, otherwise on what staging gives.
+    """
+    store = Store(spark, out_dir)
+    stored = store.snapshot()
+    is_built = all(stored.holds(kind.links) for kind in TAG_KINDS)
+    core = Core(stored.read) if is_built else staged_core(spark, data_dir)
 
     def prune(kind: TagKind) -> DataFrame:
         log = deletion_log(kind)
@@ -232,7 +238,7 @@ def restrict_delete(spark: SparkSession, data_dir: str, out_dir: str | None = No
         commit.replace(kind.dimension, integrity.restrict_delete(usage, one_by_one, kind))
         return usage.withColumnRenamed(kind.id_column, "tag_id")
 
-    with Store(spark, out_dir).commit() as commit:
+    with store.commit() as commit:
         usages = run_together(spark, [partial(prune, kind) for kind in TAG_KINDS])
     return stack({kind.name: usage for kind, usage in zip(TAG_KINDS, usages)}, "tag_type")
 

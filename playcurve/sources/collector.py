@@ -50,7 +50,7 @@ def collect(
     with scratch_tables(commit.spark) as save:
 
         def measured(rows: DataFrame) -> DataFrame:
-            # Until they are written, the planner thinks the keys nearly as large as the bodies.
+            # The planner's estimate for unwritten keys still includes most of the bodies' size.
             return rows if fits_broadcast(rows) else save(rows)
 
         tasks = measured(collection.landed_tasks(payloads.app_payloads(landed, sources)))

@@ -14,8 +14,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._fs.makeQualified(self._new_path(path)).toString()
+        location = self._new_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

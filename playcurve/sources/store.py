@@ -116,24 +116,36 @@ class Commit(Snapshot):
         earlier = self._folders.get(table.name, []) if table.partition_by else []
         self._folders[table.name] = [f for f in earlier if dirname(f) not in replaced] + written
 
-    def replace_screened(self, table: Table, rejects: Table, rows: DataFrame) -> None:
-        """Replace a table and its rejects in one pass: a row with a ``reason`` is a reject."""
-        folder = f"{table.name}/commit={self._id}"
-        evidence = [name for name in rejects.columns if name not in table.columns]
-        routed = rows.withColumn("rejected", F.isnotnull("reason")).selectExpr(
-            *table.columns, *(f"if(rejected, {c}, NULL) AS {c}" for c in evidence), "rejected"
-        )
-        writer = routed.write.partitionBy("rejected")
-        if table.buckets:
+    def replace_routed(
+        self, tables: Sequence[Table], rows: DataFrame, route: str, name: str
+    ) -> None:
+        """Replace several tables in one pass; the SQL ``route`` gives each row's table name.
+
+        They are stored below the folder ``name``, in buckets if the first of them has any.
+        """
+        first, folder = tables[0], f"{name}/commit={self._id}"
+        owners: dict[str, list[str]] = {}
+        for table in tables:
+            for column in table.columns:
+                owners.setdefault(column, []).append(f"'{table.name}'")
+        kept = (f"if(target IN ({', '.join(names)}), {c}, NULL) {c}" for c, names in owners.items())
+        routed = rows.selectExpr("*", f"{route} AS target").selectExpr(*kept, "target")
+        writer = routed.write.partitionBy("target")
+        if first.buckets:
             # Spark writes buckets only through a catalog entry; an external one owns no data.
             entry = f"playcurve_{uuid.uuid4().hex}"
-            writer.bucketBy(table.buckets, table.key[0]).sortBy(*table.key)
+            writer.bucketBy(first.buckets, first.key[0]).sortBy(*first.key)
             writer.saveAsTable(entry, "parquet", path=self._root / folder)
             self.spark.sql(f"DROP TABLE {entry}")
         else:
             writer.parquet(self._root / folder)
-        self._folders[table.name] = self._root.glob(f"{folder}/rejected=false")
-        self._folders[rejects.name] = self._root.glob(f"{folder}/rejected=true")
+        for table in tables:
+            self._folders[table.name] = self._root.glob(f"{folder}/target={table.name}")
+
+    def replace_screened(self, table: Table, rejects: Table, rows: DataFrame) -> None:
+        """Replace a table and its rejects in one pass: a row with a ``reason`` is a reject."""
+        route = f"if(reason IS NULL, '{table.name}', '{rejects.name}')"
+        self.replace_routed([table, rejects], rows, route, table.name)
 
     def clear(self, table: Table, **partition: object) -> None:
         """Leave a table, or one of its partitions, out of this version."""

@@ -7,15 +7,14 @@ count; the state holds one row per row of the stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playcurve.operators import payloads
 from playcurve.operators.collection import TASK
 from playcurve.operators.core import clean_details
-from playcurve.operators.stacking import union_all
-from playcurve.schemas import APP_COMBINED_DETAILS, APP_DETAILS, REVIEW_TOTALS, Table
+from playcurve.schemas import APP_COMBINED_DETAILS, Table
 from playcurve.sources.store import Snapshot, Store
 from playcurve.sources.upsert import UpsertTable
 from playcurve.streaming.micro_batches import store_writer
@@ -85,16 +84,16 @@ def current_apps_writer(landed: DataFrame, store: Store) -> DataStreamWriter:
     Both sides share one state row per app, so reviews wait there for their details however long
     it takes, without the ever-growing buffers of a stream-to-stream join.
     """
-    details = payloads.details_rows(payloads.assess(landed, ["details"]))
-    reviews = payloads.review_rows(payloads.assess(landed, ["reviews"]))
-    sides = {
-        "details": (details, [name for name in APP_DETAILS.fields if name != "appid"]),
-        "reviews": (reviews, list(REVIEW_TOTALS)),
-    }
-    updates = union_all(
-        rows.select("appid", F.col("fetch_seq").alias(f"{side}_seq"), F.struct(*names).alias(side))
-        for side, (rows, names) in sides.items()
+
+    def newest(source: str, content: Column) -> Column:
+        order = F.expr(f"if(source = '{source}', fetch_seq, NULL)")
+        return F.max_by(content, order).alias(source)
+
+    loaded = payloads.assess(landed, ["details", "reviews"]).where("outcome = 'loaded'")
+    latest = (
+        loaded.withColumn("details", F.struct(*payloads.details_fields()))
+        .groupBy("appid")
+        .agg(newest("details", F.col("details")), newest("reviews", F.col("reviews.query_summary")))
     )
-    latest = updates.groupBy("appid").agg(*(F.max_by(s, f"{s}_seq").alias(s) for s in sides))
     apps = latest.where("details IS NOT NULL").select("appid", "details.*", "reviews.*")
     return store_writer(clean_details(apps), store, CURRENT_APPS.upsert)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from playcurve.operators.balance import narrowed
 from playcurve.operators.core import Core, drop_orphans, latest_months
 from playcurve.operators.curves import AGE, BY_GENRE, THREE_YEARS, segment_members, segment_rows
 from playcurve.schemas import PLAYER_METRICS, Table
@@ -89,8 +90,9 @@ class RunningTotals:
 
     def apply(self, commit: Commit, player_rows: DataFrame) -> None:
         """Bring the stored facts and sums up to date with one batch of rows."""
-        changes = self.place(_signed_changes(commit, player_rows), commit.read(self.apps))
-        steps = changes.withColumn("magnitude", F.expr(_MAGNITUDE)).selectExpr(
+        changes = _signed_changes(commit, player_rows)
+        placed = self.place(changes, narrowed(commit.read(self.apps), "appid", needed_by=changes))
+        steps = placed.withColumn("magnitude", F.expr(_MAGNITUDE)).selectExpr(
             *self.group,
             "magnitude",
             "sign AS entries",

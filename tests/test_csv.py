@@ -34,8 +34,11 @@ def test_player_records_are_typed_or_quarantined_with_their_text(spark, tmp_path
 
     expected = [(1, 1, "2020-01", 1.5, -math.inf, 100.0, 12), (2, None, "junk", *[None] * 4)]
     assert_same_rows(rows, expected)
-    rejected = Store(spark, str(tmp_path / "out")).read(staging.rejected_records(APP_PLAYERS))
-    assert_same_rows(rejected.drop("record_seq"), [("app_players.csv", *b) for b in bad.items()])
+    rejected = Store(spark, str(tmp_path / "out")).read(staging.REJECTED_RECORDS)
+    assert_same_rows(
+        rejected.select("file_name", "record_text", "reason"),
+        [("app_players.csv", text, reason) for text, reason in bad.items()],
+    )
 
 
 def test_ids_are_read_whatever_follows_them(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 
-from playcurve.models import forecast, peak_players, shapes, year_one
+from playcurve.models import peak_players, shapes, year_one
 from playcurve.models.features import load_model
 from playcurve.plans import learning, retention
 from playcurve.plans.base import staged_core
@@ -84,10 +85,23 @@ def test_the_forecast_beats_predicting_no_change(spark, data_root, tmp_path):
     no_change = rmse(logs.actual_players - logs.previous_players)
     assert rmse(logs.actual_players - logs.predicted_players) <= 0.95 * no_change
 
-    model = load_model(Store(spark, str(tmp_path)), LinearRegressionModel)
-    unseen = forecast.inputs(staged_core(spark, data_dir)).where("actual_players IS NULL")
-    ahead = forecast.score(model, unseen).select("predicted_players").toPandas().predicted_players
-    assert len(ahead) and np.isfinite(ahead).all() and (ahead >= 0).all()
+    young = games({1: {-2: 1.0, 0: 1000.0}, 2: {-1: 5.0}, 3: {0: None}})
+    young_dir = write_tables(tmp_path / "young", **young)
+    outlook = learning.next_month_players_outlook(spark, young_dir, str(tmp_path))
+    assert_same_rows(
+        outlook.selectExpr("appid", "month", "predicted_players NOT IN (0, previous_players)"),
+        [(1, date(2020, 2, 1), True), (2, date(2020, 1, 1), True)],
+    )
+
+
+def test_the_outlook_continues_a_pattern_that_all_games_share(spark, tmp_path):
+    def players(app, age):
+        return 1000.0 * app * 0.8**age - 1
+
+    histories = {app: {age: players(app, age) for age in range(20)} for app in range(1, 6)}
+    outlook = learning.next_month_players_outlook(spark, write_tables(tmp_path, **games(histories)))
+    predicted = dict(tuples(outlook.select("appid", "predicted_players")))
+    assert predicted == pytest.approx({app: players(app, 20) for app in histories}, rel=0.01)
 
 
 def test_the_forecast_cannot_see_the_month_it_predicts(spark, tmp_path):
@@ -119,6 +133,7 @@ def test_models_without_anything_to_learn_from_say_so(spark, tmp_path):
         learning.peak_players_model,
         learning.year_one_retention_model,
         learning.next_month_players_forecast,
+        learning.next_month_players_outlook,
         learning.lifecycle_shape_clusters,
         retention.adjusted_lifecycle_curve,
     ],

@@ -2,7 +2,6 @@
 
 from playcurve.plans import app_list, extraction
 from playcurve.schemas import GENRE
-from playcurve.sources.collector import QUARANTINE
 from playcurve.sources.store import Store
 from tests.samples import catalog, details, failing, players, reviews, tag
 from tests.support import assert_same_rows, csv_rows, write_tables
@@ -34,8 +33,9 @@ def test_each_payload_is_assessed_alone_and_failures_keep_their_body(spark, tmp_
 
     numbered = [(seq, *case) for seq, case in enumerate(cases, 1)]
     assert_same_rows(outcomes.drop("source", "appid"), [(n, o, r) for n, _, o, r in numbered])
+    quarantined = Store(spark, out_dir).read(extraction.QUARANTINED_PAYLOADS)
     assert_same_rows(
-        Store(spark, out_dir).read(QUARANTINE).select("fetch_seq", "body", "reason"),
+        quarantined.select("fetch_seq", "body", "reason"),
         [(n, payload["body"], r) for n, payload, o, r in numbered if o == "failed"],
     )
 
@@ -119,4 +119,5 @@ def test_each_run_gets_a_sorted_list_that_a_rerun_replaces(spark, tmp_path):
     assert may_list == [["0", "Zero"], ["20", 'B, "2"'], ["100", ""]]
     june_list = csv_rows(stored.paths("game_list.csv", run_month="2025-06"), "appid,name")
     assert [int(appid) for appid, _ in june_list] == list(range(1000))
-    assert_same_rows(stored.read(QUARANTINE).select("fetch_seq", "reason"), [(3, "http_error")])
+    unusable = stored.read(app_list.UNUSABLE_PAGES)
+    assert_same_rows(unusable.select("fetch_seq", "reason"), [(3, "http_error")])
