@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playcurve.functions.numbers import DECIMAL, INTEGER, cast_matching
-from playcurve.functions.text import WHITE_SPACE, empty_to_null, matches
+from playcurve.functions.numbers import DECIMAL, INTEGER
+from playcurve.functions.text import WHITE_SPACE
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _VALUE_FORMS = {
@@ -21,26 +21,25 @@ _VALUE_FORMS = {
 }
 
 
-def _unquote(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-
-
-def split_record(record: Column) -> Column:
-    """The unquoted fields of a record, or null if its quoting is broken.
+def split_record_sql(record: str) -> str:
+    """SQL for the unquoted fields of a record, or null if its quoting is broken.
 
     ``from_csv`` is of no use here, because it quietly repairs broken quoting.
     """
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        matches(record, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(fields, _unquote)
-    )
+    return rf"""CASE
+        WHEN NOT contains({record}, '"') THEN split({record}, ',')
+        WHEN {record} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN transform(
+            regexp_extract_all(concat({record}, ','), r'({_FIELD}),'),
+            field -> replace(regexp_replace(field, r'\A"|"\z', ''), '""', '"'))
+    END"""
 
 
-def parse_field(field: Column, sql_type: str) -> Column:
-    """A field's value; null if the field is empty or unfit for the type."""
+def parse_field_sql(field: str, sql_type: str) -> str:
+    """SQL for a field's value; null if the field is empty or unfit for the type."""
     if sql_type == "string":
-        return empty_to_null(field)
-    return cast_matching(field, _VALUE_FORMS[sql_type], sql_type)
+        return f"nullif({field}, '')"
+    fits = rf"{field} RLIKE r'\A(?:{_VALUE_FORMS[sql_type]})\z'"
+    return f"if({fits}, try_cast({field} AS {sql_type}), NULL)"
 
 
 def format_field(value: Column, sql_type: str) -> Column:

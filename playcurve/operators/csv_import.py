@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.functions.csv_fields import leading_id, parse_field, split_record
+from playcurve.functions.csv_fields import leading_id, parse_field_sql, split_record_sql
+from playcurve.functions.text import let_sql, sql_literal
 from playcurve.schemas import Table
 
 # Integer columns that their writer prints as 12.0 whenever the same page has a missing value.
 _PRINTED_AS_FLOATS = ("peak_players",)
 
 
-def _by_file(values: Mapping[Table, object]) -> str:
-    """SQL for the value that belongs to the table of a record's file; null for other files."""
-    cases = (f"WHEN '{table.as_csv().name}' THEN {value!r}" for table, value in values.items())
-    return f"CASE file_name {' '.join(cases)} END"
+def _screened_sql(table: Table, all_columns: Mapping[str, str]) -> str:
+    """SQL for the ``table_name``, the ``typed`` row and the ``reason`` of a record's ``fields``."""
+    values = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in all_columns.items()}
+    unfit = []
+    for position, (name, sql_type) in enumerate(table.fields.items()):
+        field = f"get(fields, {position})"
+        text = rf"regexp_replace({field}, r'\.0\z', '')" if name in _PRINTED_AS_FLOATS else field
+        values[name] = parse_field_sql(text, sql_type)
+        unfit.append(f"WHEN typed.{name} IS NULL AND {field} <> '' THEN 'unfit_{name}'")
+    reason = f"""CASE
+        WHEN fields IS NULL THEN 'broken_quoting'
+        WHEN size(fields) <> {len(table.fields)} THEN 'wrong_field_count'
+        {" ".join(unfit)} END"""
+    typed = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    screened = f"struct('{table.name}' AS table_name, typed AS typed, {reason} AS reason)"
+    return let_sql("typed", f"struct({typed})", screened)
 
 
 def screen_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -26,25 +39,19 @@ def screen_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     A record that cannot be loaded has a ``reason``. Blank records are dropped, and so are headers,
     which every restart of a collector may repeat.
     """
-    types = {name: sql_type for table in tables for name, sql_type in table.fields.items()}
-    values, unfit = {}, []
-    for name, sql_type in types.items():
-        positions = {t: list(t.fields).index(name) for t in tables if name in t.fields}
-        field = f"get(fields, {_by_file(positions)})"
-        text = rf"regexp_replace({field}, r'\.0\z', '')" if name in _PRINTED_AS_FLOATS else field
-        values[name] = parse_field(F.expr(text), sql_type)
-        unfit.append(f"WHEN {name} IS NULL AND {field} <> '' THEN 'unfit_{name}'")
-    reason = f"""CASE
-        WHEN fields IS NULL THEN 'broken_quoting'
-        WHEN size(fields) <> {_by_file({t: len(t.fields) for t in tables})} THEN 'wrong_field_count'
-        {" ".join(unfit)} END"""
+
+    def by_file(sql_of: Callable[[Table], str]) -> str:
+        cases = (f"WHEN '{table.as_csv().name}' THEN {sql_of(table)}" for table in tables)
+        return f"CASE file_name {' '.join(cases)} END"
+
+    all_columns = {name: sql_type for table in tables for name, sql_type in table.fields.items()}
+    header = by_file(lambda table: sql_literal(",".join(table.fields)))
+    screened = by_file(lambda table: _screened_sql(table, all_columns))
     return (
         records.where(F.col("file_name").isin([table.as_csv().name for table in tables]))
-        .where(f"record_text NOT IN ('', {_by_file({t: ','.join(t.fields) for t in tables})})")
-        .withColumn("fields", split_record(F.col("record_text")))
-        .withColumns(values)
-        .selectExpr("*", f"{_by_file({t: t.name for t in tables})} table_name", f"{reason} reason")
-        .drop("fields")
+        .where(f"record_text NOT IN ('', {header})")
+        .withColumn("record", F.expr(let_sql("fields", split_record_sql("record_text"), screened)))
+        .select(*records.columns, "record.table_name", "record.typed.*", "record.reason")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playcurve.functions.dates import month_number_sql
 from playcurve.functions.numbers import is_finite, safe_ratio
+from playcurve.functions.text import sql_literal
 from playcurve.operators.dedup import keep_last
 from playcurve.schemas import PLAYER_MEASURES, PLAYER_METRICS
 
@@ -94,14 +95,14 @@ def review_momentum(reviews: DataFrame) -> DataFrame:
     )
 
 
-def revise_months(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def revise_months(stored: DataFrame, delivered: DataFrame, run_month: str) -> DataFrame:
     """The new state of each app and month that one run delivered, given its ``stored`` state."""
     measures = f"struct({', '.join(PLAYER_MEASURES)})"
     key = list(PLAYER_METRICS.key)
     before = stored.selectExpr(*key, "first_run", "revisions", f"{measures} AS stored")
     return delivered.join(before, key, "left").selectExpr(
         *PLAYER_METRICS.columns,
-        "coalesce(first_run, run_month) AS first_run",
-        "run_month AS last_run",
+        f"coalesce(first_run, {sql_literal(run_month)}) AS first_run",
+        f"{sql_literal(run_month)} AS last_run",
         f"coalesce(revisions + int(stored IS DISTINCT FROM {measures}), 0) AS revisions",
     )

@@ -158,8 +158,8 @@ def merge_run(store: Store, run_month: str, player_rows: DataFrame) -> None:
         if run_month > latest:
             commit.notes.update(latest_run=run_month, version_before_run=commit.version - 1)
         before_run = store.snapshot(commit.notes["version_before_run"])
-        stored = MERGED_MONTHS.read(before_run, needed_by=rows)
-        revised = history.revise_months(stored, latest_months(rows))
+        stored = MERGED_MONTHS.read_apps(before_run, needed_by=rows)
+        revised = history.revise_months(stored, latest_months(rows), run_month)
         invalid = rows.where(~has_valid_key(APP_PLAYERS))
         writes = [
             partial(MERGED_MONTHS.upsert, commit, revised),

@@ -79,7 +79,10 @@ class Snapshot:
 
     def read(self, table: Table, **partition: object) -> DataFrame:
         """Read a table, or one partition without listing the others. Unwritten means empty."""
-        paths = self.paths(table.name, **partition)
+        return self.read_paths(table, self.paths(table.name, **partition))
+
+    def read_paths(self, table: Table, paths: list[str]) -> DataFrame:
+        """Read some of a table's ``paths``."""
         if not paths:
             return empty_table(self.spark, table)
         top_folder = self._folders[table.name][0].partition("/")[0]

@@ -16,7 +16,8 @@ from playcurve.sources.store import Commit, Snapshot
 class UpsertTable:
     """Each upsert appends its rows as a layer, and readers take a key from its newest layer.
 
-    Once there are ``max_layers``, they are folded into one, which bounds the rows per key.
+    Once there are ``max_layers``, they are folded into one, which bounds the rows per key. Keys
+    must not be null.
     """
 
     def __init__(self, table: Table, max_layers: int = 8):
@@ -24,11 +25,25 @@ class UpsertTable:
         self.max_layers = max_layers
         self._layers = replace(table, columns={**table.columns, "layer": "int"})
 
-    def read(self, snapshot: Snapshot, needed_by: DataFrame | None = None) -> DataFrame:
-        """The current rows, or at least those of the apps that occur in ``needed_by``."""
-        rows = snapshot.read(self._layers)
-        if needed_by is not None:
-            rows = narrowed(rows, "appid", needed_by)
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows.
+
+        Only the keys of the later layers are joined to the earlier ones. So the newest layer's
+        rows are never shuffled, and neither is a large first layer after small changes.
+        """
+        paths = snapshot.paths(self.table.name)
+        rows = snapshot.read_paths(self._layers, paths[-1:])
+        if len(paths) > 1:
+            earlier = snapshot.read_paths(self._layers, paths[:-1]).alias("earlier")
+            later = snapshot.read_paths(self._layers, paths[1:]).alias("later")
+            same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in self.table.key)
+            replaced = F.expr(f"{same_key} AND later.layer > earlier.layer")
+            rows = rows.union(earlier.join(later, replaced, "anti"))
+        return rows.drop("layer")
+
+    def read_apps(self, snapshot: Snapshot, needed_by: DataFrame) -> DataFrame:
+        """The current rows of at least those apps that occur in ``needed_by``."""
+        rows = narrowed(snapshot.read(self._layers), "appid", needed_by)
         if len(snapshot.paths(self.table.name)) > 1:
             rows = keep_last(rows, self.table.key, "layer")
         return rows.selectExpr(*self.table.columns)

@@ -46,7 +46,7 @@ def _signed_changes(commit: Commit, player_rows: DataFrame) -> DataFrame:
     """Store the rows that beat their stored fact; return them with sign 1, the beaten with -1."""
     key = list(PLAYER_METRICS.key)
     arrived = latest_months(player_rows)
-    stored = COUNTED_FACTS.read(commit, needed_by=player_rows).selectExpr(
+    stored = COUNTED_FACTS.read_apps(commit, needed_by=player_rows).selectExpr(
         *key, "load_seq AS replaced_seq", "avg_players AS replaced_players"
     )
     newer = arrived.join(stored, key, "left").where("(load_seq <= replaced_seq) IS NOT TRUE")

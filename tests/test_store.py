@@ -89,7 +89,7 @@ def test_upserts_write_only_their_rows_until_the_layers_are_folded(store, rows):
         assert_same_rows(table.read(store.snapshot()), expected.items())
         assert commit.written(LEFT).count() == rows_written
     with settings(store.spark, {"spark.sql.autoBroadcastJoinThreshold": "8"}):
-        assert_same_rows(table.read(store.snapshot(), needed_by=rows((4, None))), [(4, "f")])
+        assert_same_rows(table.read_apps(store.snapshot(), rows((4, None))), [(4, "f")])
 
 
 def test_ledgers_are_text_files_that_only_grow(spark, store):
