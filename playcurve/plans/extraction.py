@@ -16,11 +16,11 @@ from playcurve.session import run_together
 from playcurve.sources.store import Store
 from playcurve.sources.tables import read_optional_table
 
-_VERDICT = {"outcome": "string", "reason": "string"}
+_OUTCOME = {"outcome": "string", "reason": "string"}
 ACCEPTED_PAYLOADS = Table(
-    "accepted_payloads", {"fetch_seq": "bigint", "source": "string", "appid": "bigint", **_VERDICT}
+    "accepted_payloads", {"fetch_seq": "bigint", "source": "string", "appid": "bigint", **_OUTCOME}
 )
-QUARANTINED_PAYLOADS = Table("quarantined_payloads", {**RAW_PAYLOADS.columns, **_VERDICT})
+QUARANTINED_PAYLOADS = Table("quarantined_payloads", {**RAW_PAYLOADS.columns, **_OUTCOME})
 MERGED_TAGS = Table(
     "merged_tags",
     {"tag_type": "string", "tag_id": "bigint", "description": "string", "is_new": "boolean"},

@@ -15,71 +15,73 @@ from playcurve.schemas import APP_PLAYERS, GAME_LIST, PROCESSED_IDS, RAW_PAYLOAD
 from playcurve.sources.store import Store
 from playcurve.sources.tables import read_optional_table, read_table
 from playcurve.streaming import ingest, payload_state
-from playcurve.streaming.micro_batches import replay
+from playcurve.streaming.micro_batches import DEFAULT_BATCHES, replay
 from playcurve.streaming.player_totals import GENRE_TOTALS, MONTHLY_TOTALS, RunningTotals
 
 
 @job
-def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Stream responses into staging, once per app and run, and count what became of them."""
     writer = partial(
         ingest.ingest_writer,
         game_list=read_table(spark, data_dir, GAME_LIST),
         processed=read_optional_table(spark, data_dir, PROCESSED_IDS),
     )
-    staged = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, in_order=True)
+    staged = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches, in_order=True)
     return ingest.ingest_report(staged)
 
 
 @job
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep hourly counts of requests, timeouts, throttling and errors per source."""
     writer = payload_state.fetch_health_writer
-    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer)
+    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
     return payload_state.FETCH_HEALTH.read(stored)
 
 
 @job
 def stream_retry_backlog(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the list of apps whose fetches have all failed, for the next attempt to retry."""
     writer = payload_state.fetch_attempts_writer
-    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer)
+    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
     return payload_state.retry_backlog(stored, read_optional_table(spark, data_dir, PROCESSED_IDS))
 
 
 @job
 def stream_app_combined_details(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the core app table current from details and reviews that arrive independently."""
     writer = payload_state.current_apps_writer
-    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer)
+    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
     return payload_state.CURRENT_APPS.read(stored)
 
 
-def _player_totals(store: Store, data_dir: str, totals: RunningTotals) -> DataFrame:
+def _player_totals(store: Store, data_dir: str, totals: RunningTotals, batches: int) -> DataFrame:
     writer = partial(totals.writer, core=open_core(store.spark, data_dir))
-    return totals.read(replay(store, data_dir, APP_PLAYERS, writer))
+    return totals.read(replay(store, data_dir, APP_PLAYERS, writer, batches))
 
 
 @job
 def stream_platform_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the monthly platform totals current while player rows arrive and get revised."""
-    totals = _player_totals(Store(spark, out_dir), data_dir, MONTHLY_TOTALS)
+    totals = _player_totals(Store(spark, out_dir), data_dir, MONTHLY_TOTALS, batches)
     return totals.selectExpr("month", "total_players", "games AS active_games")
 
 
 @job
 def stream_lifecycle_curve(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the genre curves current while player rows arrive and get revised."""
-    totals = _player_totals(Store(spark, out_dir), data_dir, GENRE_TOTALS)
+    totals = _player_totals(Store(spark, out_dir), data_dir, GENRE_TOTALS, batches)
     points = totals.where(f"games >= {BY_GENRE.min_games}")
     return points.selectExpr("segment AS genre", AGE, "avg_players", "games AS games_sampled")

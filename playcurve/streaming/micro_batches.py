@@ -5,16 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playcurve.operators.balance import spread
 from playcurve.schemas import Table
+from playcurve.sources.files import Folder
 from playcurve.sources.store import Commit, Snapshot, Store
-from playcurve.sources.tables import read_table
+from playcurve.sources.tables import parquet_name, read_table
 
-DEFAULT_DELIVERIES = 3
+DEFAULT_BATCHES = 3
 
 
 def landed_files(
@@ -48,11 +49,22 @@ def store_writer(
     return writer.outputMode("update").foreachBatch(apply_once)
 
 
-def _delivery(rows: DataFrame, sequence: str, deliveries: int, in_order: bool) -> Column:
-    if not in_order:
-        return F.pmod(F.xxhash64(sequence), F.lit(deliveries))
-    bounds = rows.approxQuantile(sequence, [i / deliveries for i in range(1, deliveries)], 0.01)
-    return sum(((F.col(sequence) > bound).cast("int") for bound in bounds), F.lit(0))
+def _catch_up(writer: DataStreamWriter) -> None:
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _split(rows: DataFrame, store: Store, batches: int, in_order: bool) -> None:
+    """Copy the rows, unchanged, into one waiting folder per batch, all of them or none."""
+    sequence, draft = rows.columns[0], f"replay-{uuid.uuid4().hex}"
+    if in_order:
+        shares = [i / batches for i in range(1, batches)]
+        bounds = F.lit(rows.approxQuantile(sequence, shares, 0.1 / batches)).cast("array<double>")
+        batch = F.size(F.filter(bounds, lambda bound: bound < F.col(sequence)))
+    else:
+        batch = F.pmod(F.xxhash64(sequence), F.lit(batches))
+    numbered = spread(rows, sequence).withColumn("batch", F.format_string("%06d", batch))
+    numbered.write.partitionBy("batch").parquet(store.root / f"{draft}/waiting")
+    store.root.rename(draft, "replay")
 
 
 def replay(
@@ -60,28 +72,30 @@ def replay(
     data_dir: str,
     table: Table,
     writer: Callable[[DataFrame, Store], DataStreamWriter],
+    batches: int = DEFAULT_BATCHES,
     in_order: bool = False,
-    deliveries: int = DEFAULT_DELIVERIES,
 ) -> Snapshot:
-    """Backfill a streaming job from an archived table, in several batches of similar size.
+    """Backfill a streaming job from an archived table, in about that many batches.
 
-    The rows are copied once, unchanged, into deliveries, which then move into the job's landing
-    folder one at a time. With ``in_order``, the deliveries follow the table's first column, its
-    arrival order. After a stop, calling this again goes on with the deliveries that are left.
+    A table of enough files is streamed where it lies. Otherwise, or if the batches must come
+    ``in_order`` of the table's first column, it is first split into folders, which move into the
+    job's landing folder one at a time. After a stop, calling this again goes on with the rest.
     """
-    root, sequence = store.root, next(iter(table.columns))
+    spark, root = store.spark, store.root
     if not root.exists("replay"):
-        rows, draft = read_table(store.spark, data_dir, table), f"replay-{uuid.uuid4().hex}"
-        number = F.format_string("%06d", _delivery(rows, sequence, deliveries, in_order))
-        numbered = spread(rows, sequence).withColumn("delivery", number)
-        numbered.write.partitionBy("delivery").parquet(root / f"{draft}/waiting")
-        root.rename(draft, "replay")
-
-    stream = landed_files(store.spark, root.make_folder("replay/landed"), table)
-    catch_up = writer(stream, store).trigger(availableNow=True)
+        rows, archive = read_table(spark, data_dir, table), Folder(spark, data_dir)
+        in_place = not in_order and archive.exists(parquet_name(table))
+        if in_place and (files := len(rows.inputFiles())) >= batches:
+            reader = spark.readStream.option("maxFilesPerTrigger", files // batches)
+            stream = reader.schema(table.ddl).parquet(archive / parquet_name(table))
+            _catch_up(writer(stream, store))
+            return store.snapshot()
+        _split(rows, store, batches, in_order)
+
+    landed = writer(landed_files(spark, root.make_folder("replay/landed"), table), store)
     if root.glob("replay/landed/*"):
-        catch_up.start().awaitTermination()
-    for delivery in root.glob("replay/waiting/delivery=*"):
-        root.rename(delivery, delivery.replace("waiting/delivery=", "landed/"))
-        catch_up.start().awaitTermination()
+        _catch_up(landed)
+    for waiting in root.glob("replay/waiting/batch=*"):
+        root.rename(waiting, waiting.replace("waiting/batch=", "landed/"))
+        _catch_up(landed)
     return store.snapshot()

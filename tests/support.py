@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playcurve.plans import sql
@@ -76,11 +76,14 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     )
 
 
+def _columns(rows: DataFrame | pa.Table) -> list[pa.ChunkedArray]:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    return [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table]
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with timestamps as naive UTC."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table]
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*(column.to_pylist() for column in _columns(rows))))
 
 
 def evaluate(
@@ -140,7 +143,8 @@ def sql_result(name: str, data_dir: str | Path) -> pa.Table:
 
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
     expected = sql_result(name, data_dir)
-    assert actual.columns == expected.column_names
+    types = [from_arrow_type(column.type).simpleString() for column in _columns(expected)]
+    assert actual.dtypes == list(zip(expected.column_names, types))
     assert_same_rows(actual, tuples(expected))
 
 

@@ -1,4 +1,4 @@
-"""The table reader is checked by hand and against Python's own HTML tokenizer."""
+"""The table reader on made-up pages, checked by hand and against Python's HTML tokenizer."""
 
 import html
 from html.entities import html5

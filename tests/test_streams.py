@@ -14,7 +14,7 @@ from playcurve.sources.store import Store
 from playcurve.streaming import ingest, payload_state
 from playcurve.streaming.micro_batches import landed_files
 from playcurve.streaming.player_totals import MONTHLY_TOTALS
-from tests.samples import details, failing, reviews, tag
+from tests.samples import details, failing, odd_tables, reviews, tag
 from tests.support import (
     FETCHED_AT,
     arrow_table,
@@ -134,10 +134,23 @@ def test_a_batch_that_is_cut_short_is_ingested_exactly_once(spark, feed, publish
     assert stored.read(GENRE.staged_links.by_run()).count() == 3
 
 
-def test_a_stopped_backfill_goes_on_with_the_deliveries_that_are_left(spark, odd_dir, tmp_path):
+def test_a_stopped_backfill_goes_on_with_the_batches_that_are_left(spark, odd_dir, tmp_path):
     with stop_at_commit(2):
         streams.stream_fetch_health(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         health = streams.stream_fetch_health(spark, odd_dir, str(tmp_path))
         assert_matches_sql(health, "stream_fetch_health", odd_dir)
     assert Store(spark, str(tmp_path)).snapshot().version == 3
+
+
+def test_an_archive_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **odd_tables() | {"app_players": None})
+    rows = spark.read.parquet(f"{odd_dir}/app_players.parquet").repartition(5)
+    rows.write.partitionBy("run_month").parquet(f"{data_dir}/app_players.parquet")
+
+    # Ten batches are enough for the stored layers to be folded along the way.
+    curves = streams.stream_lifecycle_curve(spark, data_dir, str(tmp_path / "out"), batches=10)
+
+    assert_matches_sql(curves, "genre_lifecycle_curve", odd_dir)
+    assert len(Store(spark, str(tmp_path / "out")).snapshot().paths("counted_facts")) == 2
+    assert not (tmp_path / "out" / "replay").exists()
