@@ -25,6 +25,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prefer this side of a join for broadcasting, but only if its size allows.
+
+    Where both sides are small, the planner may otherwise pick the one with far more rows, and
+    leave the whole join to the single task that reads the other.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:

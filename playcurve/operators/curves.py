@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playcurve.functions.dates import months_since_release
 from playcurve.functions.pricing import price_bucket_sql, pricing_model_sql
+from playcurve.operators.balance import broadcast_if_small
 from playcurve.operators.core import Core
 from playcurve.schemas import CATEGORY, GENRE, TagKind
 
@@ -52,7 +53,7 @@ def within(months: tuple[int, int]) -> Column:
 
 def align_to_release(months: DataFrame, apps: DataFrame) -> DataFrame:
     """Join monthly rows to the apps that have a release date, and add each row's age."""
-    released = apps.where("release_date IS NOT NULL")
+    released = broadcast_if_small(apps.where("release_date IS NOT NULL"))
     return months.join(released, "appid").withColumn(AGE, months_since_release())
 
 

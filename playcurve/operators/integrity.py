@@ -133,9 +133,8 @@ def dictionary_violations(read: TableReader) -> DataFrame:
 
 def cascade_delete(read: TableReader, appids: DataFrame) -> dict[Table, DataFrame]:
     """The four core tables that hold apps, without the given apps, their facts and their links."""
-    deleted = appids.select("appid").distinct()
     holding_apps = (table for table in CORE_TABLES if "appid" in table.key)
-    return {table: read(table).join(deleted, "appid", "anti") for table in holding_apps}
+    return {table: read(table).join(appids, "appid", "anti") for table in holding_apps}
 
 
 def tag_usage(dimension: DataFrame, links: DataFrame, kind: TagKind) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playcurve.functions.numbers import is_finite, safe_ratio
 from playcurve.functions.pricing import price_bucket
+from playcurve.operators.balance import broadcast_if_small
 from playcurve.operators.core import Core, drop_orphans
 from playcurve.schemas import GENRE, TagKind
 
@@ -40,7 +41,7 @@ SCATTER_AXES = ("review_ratio", "lifetime_peak_players")
 
 def game_metrics(core: Core) -> DataFrame:
     """Monthly facts with the app's name, price and review score."""
-    return core.months.join(core.apps, "appid").select(*METRIC_COLUMNS)
+    return core.months.join(broadcast_if_small(core.apps), "appid").select(*METRIC_COLUMNS)
 
 
 def top_average_players(core: Core) -> DataFrame:

@@ -48,36 +48,35 @@ def match_key(name: Column) -> Column:
 
 
 def typo_corrections(keys: DataFrame) -> DataFrame:
-    """Map each rare ``key`` to the ``intended`` one: the most used established key a slip away.
+    """Map the ``id`` of each rare key to that of the most used established key a slip away.
 
     A slip adds, drops or changes one letter, or swaps two neighbours. Each key is listed under
     every pattern that blanks one of its letters or adds a blank, and two keys share such a pattern
     exactly if one of the first three slips separates them. For swaps, an established key is also
-    listed as itself and a rare key as each of its swaps. So no pairs are ever compared. Digits do
-    not slip: ``Team 17`` is not ``Team 18``.
+    listed as itself and a rare key as each of its swaps. So no pairs are ever compared, and only
+    digests are shuffled, however long a name is. The planner cannot see how many patterns a key
+    has, so it is kept from broadcasting them. Digits do not slip: ``Team 17`` is not ``Team 18``.
     """
 
     def listed(rows: DataFrame, swap_side: str) -> DataFrame:
-        patterns = f"""flatten(transform(sequence(0, length(key)), i -> array(
-            concat(left(key, i), '?', substr(key, i + 1)),
-            concat(left(key, i), '?', substr(key, i + 2)),
-            {swap_side})))"""
-        return rows.where(f"length(key) >= {MIN_TYPO_LENGTH}").selectExpr(
-            "key",
-            "apps",
-            r"regexp_replace(key, r'\P{N}', '') AS digits",
-            f"explode(array_distinct({patterns})) AS pattern",
+        blanked = [f"concat(left(key, i), '?', substr(key, i + {skip}))" for skip in (1, 2)]
+        digests = (f"unhex(md5(concat(digits, ' ', {text})))" for text in (*blanked, swap_side))
+        return (
+            rows.where(f"length(key) >= {MIN_TYPO_LENGTH}")
+            .selectExpr("*", r"regexp_replace(key, r'\P{N}', '') AS digits")
+            .selectExpr("*", "explode(sequence(0, length(key))) AS i")
+            .selectExpr("id", "apps", f"explode(array({', '.join(digests)})) AS pattern")
         )
 
     established = F.col("apps") >= MIN_ESTABLISHED_APPS
-    best = F.expr("min(struct(-apps AS rarity, key)) AS best")
-    targets = listed(keys.where(established), "key").groupBy("digits", "pattern").agg(best)
+    best = F.expr("max(struct(apps, id)) AS best")
+    targets = listed(keys.where(established), "key").groupBy("pattern").agg(best)
     swapped = "concat(left(key, i), reverse(substr(key, i + 1, 2)), substr(key, i + 3))"
     return (
         listed(keys.where(~established), swapped)
-        .join(targets, ["digits", "pattern"])
-        .groupBy("key")
-        .agg(F.expr("min(best).key AS intended"))
+        .join(targets.hint("merge"), "pattern")
+        .groupBy("id")
+        .agg(F.expr("max(best).id AS intended"))
     )
 
 
@@ -97,16 +96,17 @@ def resolve_names(spellings: DataFrame) -> DataFrame:
     preferred = """min(struct(
         -apps, studio IN (upper(studio), lower(studio)), NOT contains(trim(studio), ' '),
         length(studio), studio)).studio"""
-    keys = spellings.groupBy("key").agg(
+    spellings = spellings.withColumn("id", F.expr("unhex(md5(key))"))
+    keys = spellings.groupBy("id", "key").agg(
         F.sum("apps").alias("apps"), F.expr(preferred).alias("canonical_name")
     )
     matched_by = "if(is_typo, 'typo', if(studio = canonical_name, 'itself', 'key'))"
     resolved_keys = (
-        keys.join(typo_corrections(keys), "key", "left")
-        .selectExpr("key", "nvl(intended, key) AS intended", "intended IS NOT NULL AS is_typo")
-        .join(keys.selectExpr("key AS intended", "canonical_name"), "intended")
+        keys.join(typo_corrections(keys), "id", "left")
+        .selectExpr("id", "nvl(intended, id) AS intended", "intended IS NOT NULL AS is_typo")
+        .join(keys.selectExpr("id AS intended", "canonical_name"), "intended")
     )
-    return spellings.join(resolved_keys, "key").selectExpr(
+    return spellings.join(resolved_keys, "id").selectExpr(
         "studio", "canonical_name", f"{matched_by} AS matched_by", "apps AS spelling_apps"
     )
 

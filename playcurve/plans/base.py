@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcurve.operators.balance import spread
 from playcurve.operators.core import Core, StagedCore
-from playcurve.schemas import PLAYER_METRICS, RAW_PAYLOADS
+from playcurve.schemas import CORE_TABLES, RAW_PAYLOADS
 from playcurve.sources.store import Store
 from playcurve.sources.tables import input_tables, read_table
 
@@ -36,7 +36,8 @@ def staged_core(spark: SparkSession, data_dir: str) -> StagedCore:
 def open_core(spark: SparkSession, data_dir: str) -> Core:
     """The core that a build stored in ``data_dir``, otherwise the ``staged_core``."""
     stored = Store(spark, data_dir).snapshot()
-    return Core(stored.read) if stored.holds(PLAYER_METRICS) else staged_core(spark, data_dir)
+    is_built = all(map(stored.holds, CORE_TABLES))
+    return Core(stored.read) if is_built else staged_core(spark, data_dir)
 
 
 def landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

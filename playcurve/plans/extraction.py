@@ -14,7 +14,7 @@ from playcurve.plans.base import job, landed_payloads
 from playcurve.schemas import APP_DETAILS, CATEGORY, GENRE, RAW_PAYLOADS, TAG_KINDS, Table, TagKind
 from playcurve.session import run_together
 from playcurve.sources.store import Store
-from playcurve.sources.tables import read_optional_table
+from playcurve.sources.tables import input_tables
 
 _OUTCOME = {"outcome": "string", "reason": "string"}
 ACCEPTED_PAYLOADS = Table(
@@ -91,7 +91,7 @@ def dimension_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     The dimensions are those of an earlier merge into ``out_dir``, otherwise those of staging.
     """
-    staged = StagedCore(partial(read_optional_table, spark, data_dir))
+    staged = StagedCore(input_tables(spark, data_dir, required=False))
     with Store(spark, out_dir).commit() as commit:
 
         def known(kind: TagKind) -> DataFrame:

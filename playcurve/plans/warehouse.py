@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playcurve.operators import history, integrity
 from playcurve.operators.core import Core, StagedCore, has_valid_key, latest_months, rejects_of
 from playcurve.operators.stacking import stack, tally
-from playcurve.plans.base import job, staged_core
+from playcurve.plans.base import job, open_core, staged_core
 from playcurve.schemas import (
     APP_COMBINED_DETAILS,
     APP_DETAILS,
@@ -30,9 +30,10 @@ from playcurve.schemas import (
 from playcurve.session import run_together
 from playcurve.sources import layout
 from playcurve.sources.runs import replace_run, run_months
-from playcurve.sources.store import Commit, Store, empty_table
+from playcurve.sources.store import PINNED_VERSION, Commit, Store, empty_table
 from playcurve.sources.tables import check_schemas, input_tables, read_table
 from playcurve.sources.upsert import UpsertTable
+from playcurve.sources.workspace import scratch_tables
 
 MERGED_MONTHS = UpsertTable(
     Table(
@@ -156,8 +157,8 @@ def merge_run(store: Store, run_month: str, player_rows: DataFrame) -> None:
         if run_month < latest:
             raise ValueError(f"cannot merge run {run_month} after run {latest}")
         if run_month > latest:
-            commit.notes.update(latest_run=run_month, version_before_run=commit.version - 1)
-        before_run = store.snapshot(commit.notes["version_before_run"])
+            commit.notes.update({"latest_run": run_month, PINNED_VERSION: commit.version - 1})
+        before_run = store.snapshot(commit.notes[PINNED_VERSION])
         stored = MERGED_MONTHS.read_apps(before_run, needed_by=rows)
         revised = history.revise_months(stored, latest_months(rows), run_month)
         invalid = rows.where(~has_valid_key(APP_PLAYERS))
@@ -189,8 +190,8 @@ def app_change_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def delete_apps(store: Store, appids: DataFrame) -> None:
     """Delete apps, with their facts and links, from a stored core: from all tables or none."""
-    with store.commit() as commit:
-        remaining = integrity.cascade_delete(commit.read, appids)
+    with store.commit() as commit, scratch_tables(store.spark) as save:
+        remaining = integrity.cascade_delete(commit.read, save(appids.select("appid").distinct()))
         run_together(store.spark, [partial(commit.replace, *item) for item in remaining.items()])
         integrity.verify_core(commit.read, primary_keys=False)
 
@@ -252,7 +253,7 @@ def clustered_layout(
 ) -> DataFrame:
     """Store facts and links for cheap lookups; look up the longest history and the latest month."""
     with Store(spark, out_dir).commit() as commit:
-        layout.write_layout(commit, staged_core(spark, data_dir), shards)
+        layout.write_layout(commit, open_core(spark, data_dir), shards)
     facts = commit.read(layout.BY_APP[PLAYER_METRICS])
     histories = facts.groupBy("appid").agg(F.count("*").alias("n"), F.max("month").alias("month"))
     appid, month = histories.selectExpr("min(struct(-n, appid)).appid", "max(month)").first()

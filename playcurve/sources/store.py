@@ -23,6 +23,9 @@ from playcurve.schemas import Table
 from playcurve.sources.files import Folder
 from playcurve.sources.workspace import output_folder
 
+# The note in which a job names an earlier version that it may still have to read.
+PINNED_VERSION = "pinned_version"
+
 # Spark's CSV defaults would trim text, escape quotes with backslashes and end a record at every
 # line break. These options give the collectors' dialect instead.
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -216,8 +219,9 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The replaced or never committed folders, which may go while nobody reads or writes."""
-        snapshot = self.snapshot()
-        in_use = {path for name in snapshot._folders for path in snapshot.paths(name)}
+        latest = self.snapshot()
+        needed = (latest, self.snapshot(latest.notes.get(PINNED_VERSION, 0)))
+        in_use = {path for state in needed for name in state._folders for path in state.paths(name)}
         in_use |= {dirname(path) for path in in_use}
         patterns = (f"{'*/' * depth}commit=*" for depth in (1, 2, 3))
         written = (self.root / folder for pattern in patterns for folder in self.root.glob(pattern))

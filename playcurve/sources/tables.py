@@ -25,28 +25,30 @@ def parquet_name(table: Table) -> str:
     return f"{table.name}.parquet"
 
 
-def _read(source: Store, table: Table, required: bool = True) -> DataFrame:
-    if source.root.exists(parquet_name(table)):
-        return source.spark.read.schema(table.ddl).parquet(source.root / parquet_name(table))
-    snapshot = source.snapshot()
-    if required and not snapshot.holds(table):
-        raise FileNotFoundError(f"{source.root.path} has no table {table.name}")
-    return snapshot.read(table)
+def input_tables(spark: SparkSession, data_dir: str, required: bool = True) -> TableReader:
+    """A reader that opens each table when it is first asked for; of a store, one snapshot."""
+    source = Store(spark, data_dir)
+    snapshot = cache(source.snapshot)
+
+    @cache
+    def read(table: Table) -> DataFrame:
+        if source.root.exists(parquet_name(table)):
+            return spark.read.schema(table.ddl).parquet(source.root / parquet_name(table))
+        if required and not snapshot().holds(table):
+            raise FileNotFoundError(f"{source.root.path} has no table {table.name}")
+        return snapshot().read(table)
+
+    return read
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read one input table with its declared schema."""
-    return _read(Store(spark, data_dir), table)
+    return input_tables(spark, data_dir)(table)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table that counts as empty until somebody has written it."""
-    return _read(Store(spark, data_dir), table, required=False)
-
-
-def input_tables(spark: SparkSession, data_dir: str) -> TableReader:
-    """A reader that opens each input table when it is first asked for."""
-    return cache(partial(_read, Store(spark, data_dir)))
+    return input_tables(spark, data_dir, required=False)(table)
 
 
 def check_schemas(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:

@@ -64,6 +64,12 @@ def test_only_a_batch_small_enough_to_broadcast_narrows_a_large_table(spark):
         assert narrowed(table, "id", spark.range(11)) is table
 
 
+def test_the_apps_are_broadcast_only_while_they_are_small(spark, five_apps):
+    assert "BroadcastHashJoin" in physical_plan(retention.lifecycle(spark, five_apps))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        assert "Broadcast" not in physical_plan(retention.lifecycle(spark, five_apps))
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

@@ -7,7 +7,7 @@ from playcurve.schemas import APP_REVIEWS, PROCESSED_IDS, Table
 from playcurve.sources import workspace
 from playcurve.sources.ledger import LEDGER, append_to_ledger, read_ledger
 from playcurve.sources.runs import replace_run
-from playcurve.sources.store import Store
+from playcurve.sources.store import PINNED_VERSION, Store
 from playcurve.sources.upsert import UpsertTable
 from tests.support import assert_same_rows, frame, local_path, settings, table_frame
 
@@ -145,3 +145,7 @@ def test_only_folders_that_no_table_lists_are_reported_as_unused(store, rows):
         commit.replace_screened(LEFT, rejects, screened)
         commit.append(RIGHT.by_run(), rows((1, "x")).selectExpr("*", "'2025-01' AS run_month"))
     assert list(map(local_path, store.unused_folders())) == [local_path(replaced).parent]
+
+    with store.commit() as commit:
+        commit.notes[PINNED_VERSION] = 1
+    assert store.unused_folders() == []

@@ -73,6 +73,8 @@ def test_typos_join_an_established_studio_but_lookalikes_stay_apart(spark, tmp_p
         "TINY OAK": (1, "Tiny Oak", "key"),
         "TinyOak": (1, "Tiny Oak", "key"),
         "Tiny Oak": (1, "Tiny Oak", "itself"),
+        "Long " * 1000 + "End": (3, "Long " * 1000 + "End", "itself"),
+        "Long " * 1000 + "Emd": (1, "Long " * 1000 + "End", "typo"),
     }
     names = [name for name, (apps, _, _) in spellings.items() for _ in range(apps)]
     apps = [{"appid": n, "developers": name} for n, name in enumerate(names)]

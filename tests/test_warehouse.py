@@ -100,6 +100,14 @@ def test_a_request_with_one_used_tag_deletes_nothing(spark, five_apps):
     assert_same_rows(remaining(("one", 1), ("other", 3), ("other", 42)), [(1,), (2,)])
 
 
+def test_unused_tags_are_pruned_from_a_stored_core(spark, five_apps, tmp_path):
+    warehouse.core_tag_tables_load(spark, five_apps, str(tmp_path / "core"))
+    warehouse.restrict_delete(spark, write_tables(tmp_path / "no rows"), str(tmp_path / "core"))
+    store = Store(spark, str(tmp_path / "core"))
+    assert_same_rows(store.read(GENRE.dimension), [(1, "Action"), (2, "Indie")])
+    assert store.read(GENRE.links).count() == 4
+
+
 def test_runs_are_merged_in_order_and_the_latest_can_be_repeated(spark, tmp_path):
     store = Store(spark, str(tmp_path))
 
