@@ -33,7 +33,7 @@ def _assessed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 @job
 def payload_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Class each per-app response as loaded, skipped or failed, and quarantine the failed ones."""
+    """Classify each per-app response as loaded, skipped or failed; quarantine the failed ones."""
     assessed = payloads.assess(landed_payloads(spark, data_dir))
     tables = (QUARANTINED_PAYLOADS, ACCEPTED_PAYLOADS)
     route = f"if(outcome = 'failed', '{QUARANTINED_PAYLOADS.name}', '{ACCEPTED_PAYLOADS.name}')"
