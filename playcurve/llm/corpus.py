@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcurve.operators.balance import estimated_bytes, spread
+from playcurve.operators.balance import spread
+from playcurve.sources.workspace import scratch_tables
+
+Save = Callable[[DataFrame], DataFrame]
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``conversations`` or ``embeddings``."""
@@ -42,12 +48,23 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def corpus_texts(docs: DataFrame) -> DataFrame:
     """One ``doc_id`` and ``text`` per document, in enough partitions to use every core."""
-    return spread_texts(one_row_per_id(id_and_text(docs)))
+    return spread(one_row_per_id(id_and_text(docs)), "doc_id")
+
 
+@contextmanager
+def steps(spark: SparkSession) -> Iterator[Save]:
+    """Yield a function that ends a step by writing its rows to the shared checkpoint folder.
 
-def spread_texts(texts: DataFrame) -> DataFrame:
-    """Deal a corpus of few files out to all cores. A larger one stays where it is."""
-    return spread(texts, "doc_id")
+    Later steps read that table, so a lost executor costs part of one step at most, and each step's
+    shuffle files can be released as it ends. The tables last until the block does.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with scratch_tables(spark) as save:
+            yield save
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def partition_count(spark: SparkSession, amount: float = 0, per_partition: int = 1) -> int:
@@ -57,11 +74,11 @@ def partition_count(spark: SparkSession, amount: float = 0, per_partition: int =
 
 
 def stored_bytes(rows: DataFrame) -> int:
-    """About how large the rows are on disk; 0 if they come from no files of known size."""
+    """The size of the files that the rows come from, as far as it is known."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size())]
     unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    return min(estimated_bytes(rows), sum(size for size in sizes if size < unknown))
+    return sum(size for size in sizes if size < unknown)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -69,12 +86,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def id_range_starts(docs: DataFrame, count: int) -> list[int]:
+    """At most ``count`` real ids, the least among them, that begin ranges of about equal rows."""
+    shares = ", ".join(f"{place / count}D" for place in range(count))
+    quantiles = F.percentile_approx("doc_id", F.expr(f"array({shares})"), max(10_000, 4 * count))
+    least, others = docs.agg(F.min("doc_id"), quantiles).first()
+    return sorted({least, *others}) if others else []
+
+
 def range_number(value: Column, starts: Sequence[int]) -> Column:
     """The place of the last of the ascending ``starts`` that is at most ``value``; 0 if none."""
     table = F.from_json(F.lit(str(list(starts))), "array<bigint>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length() + 1))])
+    strides = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length() + 1))])
 
-    def advance(place: Column, step: Column) -> Column:
-        return F.when(F.get(table, place + step) <= value, place + step).otherwise(place)
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(table, place + stride) <= value, place + stride).otherwise(place)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    return F.aggregate(strides, F.lit(0), advance)
