@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playcurve.llm.chat import masked_text, parse_turns
+from playcurve.llm.class_lm import fit_class_model
 from playcurve.llm.corpus import read_corpus_table
 from playcurve.llm.mixing import mix_sources
+from playcurve.llm.near_dedup import NearDuplicates
+from playcurve.llm.neighbours import build_index
 from playcurve.llm.packing import pack_documents
+from playcurve.llm.quality import THRESHOLD, fit_quality_model
 from playcurve.llm.suffix_dedup import find_repeats
 from playcurve.llm.token_files import read_token_files, write_token_files
 from playcurve.sources.workspace import output_folder
@@ -15,6 +20,10 @@ from playcurve.sources.workspace import output_folder
 # Dealt out over and over to the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Which fold, of how many, the models never learn from.
+_HELD_OUT_TEXTS = (0, 10)
+_HELD_OUT_LABELS = (2, 4)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
@@ -24,6 +33,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learnt from; a quarter are held out to measure accuracy."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_in_fold(*_HELD_OUT_LABELS))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by their weights, and report how many words of each document are taken."""
     return mix_sources(_documents(spark, data_dir), SOURCE_WEIGHTS).taken()
@@ -53,3 +67,45 @@ def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_token_files(spark, out_dir).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def class_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a class-based language model on nine tenths of the documents, and score them all."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(*_HELD_OUT_TEXTS)
+    scores = fit_class_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from three quarters of the labels, and score every document."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    model = fit_quality_model(docs, training_labels(spark, data_dir))
+    held_out = _in_fold(*_HELD_OUT_LABELS).alias("held_out")
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out, "score", predicted)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the least id among its exact and near copies."""
+    return NearDuplicates().classes(_documents(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50) -> DataFrame:
+    """Search all embeddings for the five nearest to each whose id ``query_every`` divides."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k=5)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Count and hash the turns and the masked text that formatted conversations read back as."""
+    turns = parse_turns(F.col("formatted")).alias("turns")
+    loss = masked_text(F.col("formatted"), F.col("loss_mask")).alias("loss")
+    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return conversations.select("conv_id", "formatted", turns, loss).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
