@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -80,6 +80,12 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def rows_of_both(first: Mapping | pa.RecordBatch, second: Mapping) -> list[pa.RecordBatch]:
+    """Two kinds of rows as one output; each kind is null in the columns of the other."""
+    tables = [pa.table(first), pa.table(second)]
+    return pa.concat_tables(tables, promote_options="default").to_batches()
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

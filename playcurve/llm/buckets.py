@@ -8,11 +8,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playcurve.llm.arrays import binary_array, joined_bytes, lists_by_key, runs, text_batches
+from playcurve.llm.arrays import (
+    binary_array,
+    joined_bytes,
+    lists_by_key,
+    runs,
+    scramble,
+    text_batches,
+)
 
 PACKED = "bucket int, records binary"
 
 _OCCURRENCE = np.dtype([("hash", "<u4"), ("doc_id", "<i8"), ("value", "<i8")])
+_DOCUMENT_VALUE = np.dtype([("doc_id", "<i8"), ("value", "<i8")])
 
 # Gives the hash, the document and a 64-bit value for each thing found in a batch of texts.
 Occurrences = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -53,6 +61,23 @@ def map_buckets(
     return packed.repartitionById(count, "bucket").mapInArrow(unpack, schema)
 
 
+def pack_for_documents(doc_ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Address 64-bit values to their documents, for ``values_by_document`` to deliver."""
+    records = np.empty(len(values), _DOCUMENT_VALUE)
+    records["doc_id"], records["value"] = doc_ids, values
+    return pack(records, scramble(doc_ids.astype(np.uint64)) % buckets)
+
+
+def values_by_document(packed: DataFrame, buckets: int) -> DataFrame:
+    """One row for each ``doc_id`` that has any ``values``."""
+
+    def gather(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        doc_ids, values = lists_by_key(records["doc_id"], records["value"])
+        yield pa.record_batch({"doc_id": doc_ids, "values": values})
+
+    return map_buckets(packed, buckets, _DOCUMENT_VALUE, gather, "doc_id long, values array<long>")
+
+
 def _in_several_documents(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all occurrences of the hashes that documents share, and of one for each."""
     order = np.argsort(hashes)
@@ -63,7 +88,7 @@ def _in_several_documents(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.n
 
 
 def shared_occurrences(texts: DataFrame, find: Occurrences, buckets: int) -> DataFrame:
-    """Rows of a ``doc_id`` and the ``values`` of its occurrences whose hash another document has.
+    """Per ``doc_id``, the ``values`` of its occurrences whose hash another document has.
 
     This is a filter that misses nothing. It may repeat a value, and since only part of a hash is
     shuffled, about one in a thousand unshared occurrences passes as well.
@@ -85,7 +110,8 @@ def shared_occurrences(texts: DataFrame, find: Occurrences, buckets: int) -> Dat
 
     def keep_shared(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         shared = records.take(_in_several_documents(records["hash"], records["doc_id"])[0])
-        yield pa.record_batch([*lists_by_key(shared["doc_id"], shared["value"])], ["doc_id", "values"])
+        yield pack_for_documents(shared["doc_id"], shared["value"], buckets)
 
     packed = texts.mapInArrow(scatter, PACKED)
-    return map_buckets(packed, buckets, _OCCURRENCE, keep_shared, "doc_id long, values array<long>")
+    passed = map_buckets(packed, buckets, _OCCURRENCE, keep_shared, PACKED)
+    return values_by_document(passed, buckets)

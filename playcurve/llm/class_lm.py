@@ -28,6 +28,7 @@ from playcurve.llm.arrays import (
     list_array,
     lists_by_key,
     owners_of,
+    rows_of_both,
     runs,
     scramble,
     split_words,
@@ -234,9 +235,7 @@ def _partial_sums(
         }
         users = batch["doc_id"].to_numpy()[owners[counts == 0]]
         rare, doc_ids = lists_by_key(words.ids[counts == 0], users)
-        uses = {"word": words.vocabulary.take(rare), "doc_ids": doc_ids}
-        both = pa.concat_tables([pa.table(sums), pa.table(uses)], promote_options="default")
-        yield from both.to_batches()
+        yield from rows_of_both(sums, {"word": words.vocabulary.take(rare), "doc_ids": doc_ids})
 
 
 @dataclass(frozen=True)

@@ -182,9 +182,8 @@ class NearDuplicates:
 
         buckets = partition_count(texts.sparkSession, stored_bytes(texts), _INPUT_BYTES_PER_BUCKET)
         shared = shared_occurrences(texts.select("doc_id", "text"), shares, buckets)
-        total = F.expr("sum(aggregate(values, 0L, (total, share) -> total + share)) AS share")
-        enough = F.col("share") >= (threshold - _ROUNDING) * 2**40
-        return shared.groupBy("doc_id").agg(total).where(enough).select("doc_id")
+        total = F.expr("aggregate(values, 0L, (total, share) -> total + share)")
+        return shared.where(total >= (threshold - _ROUNDING) * 2**40).select("doc_id")
 
 
 def _later_rows(rows: DataFrame, key: str, save: Save) -> DataFrame:

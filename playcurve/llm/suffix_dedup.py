@@ -27,13 +27,13 @@ from playcurve.llm.arrays import (
     binary_array,
     joined_bytes,
     list_array,
-    lists_by_key,
     owners_of,
     ranges,
+    rows_of_both,
     runs,
     scramble,
 )
-from playcurve.llm.buckets import shared_occurrences
+from playcurve.llm.buckets import PACKED, pack_for_documents, shared_occurrences, values_by_document
 from playcurve.llm.corpus import (
     id_and_text,
     let,
@@ -51,8 +51,8 @@ _CHUNK_WINDOWS = 1 << 15
 _POSITION_MASK = np.uint64((1 << 20) - 1)
 _NO_WINDOW = np.uint64(2**64 - 1)
 
-# A row has either `spans` to remove, each `start << 32 | end`, or a stretch that is still open.
-_FINDINGS = "doc_id long, spans array<long>, offset long, text binary"
+# A row has either spans to remove, each as `start << 32 | end`, or a stretch that is still open.
+_FINDINGS = f"{PACKED}, doc_id long, offset long, text binary"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -102,30 +102,26 @@ def _anchors(
     return np.concatenate(hashes), doc_ids, places - (offsets[owners] << 32)
 
 
-def _removed_stretches(bucket: Compared) -> Iterator[pa.RecordBatch]:
+def _removed_stretches(bucket: Compared, buckets: int) -> Iterator[pa.RecordBatch]:
     position, before, after = read_places(bucket.places[bucket.repeated])
-    packed_spans = position - before << 32 | position + after
-    doc_ids, spans = lists_by_key(bucket.doc_ids[bucket.repeated], packed_spans)
-    absent = {"offset": pa.nulls(len(spans), pa.int64()), "text": pa.nulls(len(spans), pa.binary())}
-    yield pa.record_batch({"doc_id": doc_ids, "spans": spans, **absent})
+    spans = (position - before) << 32 | (position + after)
+    yield pack_for_documents(bucket.doc_ids[bucket.repeated], spans, buckets)
 
 
-def _removed_and_open_stretches(sorter: SuffixSorter, bucket: Compared) -> Iterator[pa.RecordBatch]:
+def _removed_and_open_stretches(
+    bucket: Compared, buckets: int, sorter: SuffixSorter
+) -> list[pa.RecordBatch]:
     """Of a stretch's first copy, the windows stay open that end within what another one shares."""
-    yield from _removed_stretches(bucket)
     position, before, after = read_places(bucket.places)
     after = np.minimum(after, bucket.common)
     is_open = ~bucket.repeated & (before + after >= sorter.after)
     before, after = before[is_open], after[is_open]
-    text = sorter.stretches(bucket.keys[is_open], before, after)
-    yield pa.record_batch(
-        {
-            "doc_id": bucket.doc_ids[is_open],
-            "spans": pa.nulls(len(before), pa.list_(pa.int64())),
-            "offset": position[is_open] - before,
-            "text": binary_array(text, before + after),
-        }
-    )
+    stretches = {
+        "doc_id": bucket.doc_ids[is_open],
+        "offset": position[is_open] - before,
+        "text": binary_array(sorter.stretches(bucket.keys[is_open], before, after), before + after),
+    }
+    return rows_of_both(*_removed_stretches(bucket, buckets), stretches)
 
 
 def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,26 +150,26 @@ def _repeated_spans(texts: DataFrame, min_length: int) -> DataFrame:
     with steps(spark) as save:
         find = partial(_anchors, length=min_length, anchor_length=anchor_length)
         shared = shared_occurrences(spread(texts, "doc_id"), find, buckets)
-        all_places = F.array_distinct(F.flatten(F.collect_list("values"))).alias("places")
-        anchors = save(shared.groupBy("doc_id").agg(all_places))
+        anchors = save(shared.withColumnRenamed("values", "places"))
 
         sparse = SuffixSorter(before=min_length - anchor_length, after=min_length)
         inputs = (texts.join(anchors, "doc_id"), anchors, texts)
         inputs = (rows.withColumns(from_the_start) for rows in inputs)
-        settle = partial(_removed_and_open_stretches, sparse)
+        settle = partial(_removed_and_open_stretches, buckets=buckets, sorter=sparse)
         insides = save(sparse.compare(*inputs, settle, _FINDINGS))
 
         every_window = F.transform(
             F.sequence("offset", F.col("offset") + F.length("text") - min_length),
             lambda position: F.shiftleft(position, 32) + min_length,
         )
-        stretches = insides.where("text IS NOT NULL").drop("spans")
+        stretches = insides.select("doc_id", "offset", "text").dropna()
         windows = stretches.withColumn("places", every_window)
         dense = SuffixSorter(before=0, after=min_length)
-        edges = dense.compare(windows, windows, stretches, _removed_stretches, _FINDINGS)
+        settle = partial(_removed_stretches, buckets=buckets)
+        edges = dense.compare(windows, windows, stretches, settle, PACKED)
 
-        found = insides.unionByName(edges).where("spans IS NOT NULL").groupBy("doc_id")
-        in_order = found.agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
+        found = values_by_document(insides.select(*edges.columns).dropna().union(edges), buckets)
+        in_order = found.select("doc_id", F.sort_array("values").alias("spans"))
         return materialize(in_order.mapInArrow(_merge_spans, f"doc_id long, spans {_SPANS}"))
 
 
