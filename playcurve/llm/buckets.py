@@ -6,18 +6,16 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
-from playcurve.llm.arrays import (
-    binary_array,
-    joined_bytes,
-    lists_by_key,
-    runs,
-    scramble,
-    text_batches,
-)
+from playcurve.llm.arrays import binary_array, lists_by_key, runs, scramble, text_batches
 
-PACKED = "bucket int, records binary"
+PACKED = "bucket int, records binary, compressed boolean"
+
+# Records are hashes and scraps of text, in which Spark's own codec finds little to save. Rows of
+# this size or more are worth entropy coding.
+_COMPRESS_FROM_BYTES = 512
 
 _OCCURRENCE = np.dtype([("hash", "<u4"), ("doc_id", "<i8"), ("value", "<i8")])
 _DOCUMENT_VALUE = np.dtype([("doc_id", "<i8"), ("value", "<i8")])
@@ -37,8 +35,12 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One ``PACKED`` row for each bucket that gets any of the records."""
     order = _order_by(buckets)
     starts, sizes = runs(buckets[order])
-    numbers = buckets[order[starts]].astype(np.int32)
-    return pa.record_batch({"bucket": numbers, "records": binary_array(records.take(order), sizes)})
+    rows = binary_array(records.take(order), sizes)
+    if compressed := records.nbytes >= _COMPRESS_FROM_BYTES * len(rows):
+        compress = zstandard.ZstdCompressor(level=1).compress
+        rows = pa.array([compress(row.as_buffer()) for row in rows], pa.binary())
+    numbers, flags = buckets[order[starts]].astype(np.int32), np.full(len(rows), compressed)
+    return pa.record_batch({"bucket": numbers, "records": rows, "compressed": flags})
 
 
 def map_buckets(
@@ -51,10 +53,10 @@ def map_buckets(
     """Give each of ``count`` buckets a task, and call ``process(bucket, records)`` in it."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = bytearray()
-        for batch in filter(len, batches):
-            bucket = batch["bucket"][0].as_py()
-            memory += joined_bytes(batch["records"])[0].data
+        memory, decompress = bytearray(), zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for bucket, row, compressed in zip(*batch.to_pydict().values()):
+                memory += decompress(row) if compressed else row
         if memory:
             yield from process(bucket, np.frombuffer(memory, record))
 

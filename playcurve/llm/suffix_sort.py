@@ -16,7 +16,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.llm.arrays import joined_bytes, offsets_of, owners_of, ranges, text_batches
+from playcurve.llm.arrays import (
+    binary_array,
+    joined_bytes,
+    offsets_of,
+    owners_of,
+    ranges,
+    text_batches,
+)
 from playcurve.llm.buckets import PACKED, map_buckets, pack
 from playcurve.llm.corpus import partition_count
 
@@ -166,10 +173,12 @@ class SuffixSorter:
         )
 
         def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pack(found, np.zeros(len(found), int)) for found in self._records(batches))
+            for found in self._records(batches):
+                yield pa.record_batch({"records": binary_array(found, [len(found)])})
 
-        rows = texts.join(F.broadcast(sampled), ["doc_id", "offset"]).mapInArrow(extract, PACKED)
-        sample = np.frombuffer(b"".join(row.records for row in rows.collect()), self._as_bytes)
+        rows = texts.join(F.broadcast(sampled), ["doc_id", "offset"])
+        rows = rows.mapInArrow(extract, "records binary").collect()
+        sample = np.frombuffer(b"".join(row.records for row in rows), self._as_bytes)
         buckets = min(buckets, len(sample))
         splitters = np.sort(sample)[np.arange(1, buckets) * len(sample) // max(buckets, 1)]
         splitters = splitters.view(self._record)
