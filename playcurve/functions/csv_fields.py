@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from playcurve.functions.numbers import DECIMAL, INTEGER
 from playcurve.functions.text import WHITE_SPACE
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
 _VALUE_FORMS = {
     "int": INTEGER,
     "bigint": INTEGER,
@@ -28,8 +29,8 @@ def split_record_sql(record: str) -> str:
     """
     return rf"""CASE
         WHEN NOT contains({record}, '"') THEN split({record}, ',')
-        WHEN {record} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN transform(
-            regexp_extract_all(concat({record}, ','), r'({_FIELD}),'),
+        WHEN {record} RLIKE r'\A{FIELD}(?:,{FIELD})*+\z' THEN transform(
+            regexp_extract_all(concat({record}, ','), r'({FIELD}),'),
             field -> replace(regexp_replace(field, r'\A"|"\z', ''), '""', '"'))
     END"""
 
@@ -55,3 +56,9 @@ def leading_id(record: Column | str) -> Column:
     """The first field as a 64-bit integer, whatever the rest of the record holds; else null."""
     first_field = rf'\A("?){WHITE_SPACE}*+({INTEGER}){WHITE_SPACE}*+\1(?:,|\z)'
     return F.regexp_extract(record, first_field, 2).try_cast("bigint")
+
+
+def field_id(record: Column, position: Column) -> Column:
+    """The field at ``position``, from 0, read like ``leading_id``; stray quotes do no harm."""
+    earlier = F.format_string(rf'\A(?:(?:"{QUOTED_TEXT}")?+[^,]*+(?:,|\z)){{%d}}', position)
+    return leading_id(F.regexp_replace(record, earlier, ""))

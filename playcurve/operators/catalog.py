@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +59,20 @@ def latest_names(entries: DataFrame, *keys: str) -> DataFrame:
     return keep_last(entries, keys, "fetch_seq", "entry_pos").select(*keys, "name")
 
 
-def list_changes(lists: DataFrame, runs: Sequence[str]) -> DataFrame:
+def complete_walks(pages: DataFrame) -> DataFrame:
+    """The runs in which every page was usable and the last one announced no more."""
+    whole = F.expr("bool_and(usable) AND NOT max_by(have_more_results, fetch_seq) AS whole")
+    return page_summaries(pages).groupBy("run_month").agg(whole).where("whole").select("run_month")
+
+
+def list_changes(lists: DataFrame, runs: Sequence[str], complete: Sequence[str]) -> DataFrame:
     """How each run's list differs from that of the run before: ``added``, ``renamed``, ``removed``.
 
     ``runs`` names the runs in order. Each entry is counted in its own run and, as the earlier
     state, in the next one, so a single aggregation compares all neighbouring lists.
+    ``walks_complete`` says whether both runs are among the ``complete`` ones.
     """
+    certain = [run for before, run in pairwise(runs) if before in complete and run in complete]
     order = F.lit(list(runs)).cast("array<string>")
     following = lists.withColumn("next_run", F.get(order, F.array_position(order, lists.run_month)))
     sides = "stack(2, run_month, NULL, name, next_run, name, NULL) (run_month, old_name, new_name)"
@@ -75,4 +84,5 @@ def list_changes(lists: DataFrame, runs: Sequence[str]) -> DataFrame:
         .agg(F.max("old_name").alias("old_name"), F.max("new_name").alias("new_name"))
         .where("old_name IS DISTINCT FROM new_name")
         .selectExpr("run_month", "appid", change, "old_name", "new_name")
+        .withColumn("walks_complete", F.col("run_month").isin(certain))
     )

@@ -114,24 +114,30 @@ def new_staging_rows(
 
 
 def load_sequence(answers: DataFrame, first: int) -> tuple[Callable[[DataFrame], DataFrame], int]:
-    """A function that adds a ``load_seq`` to ``new_staging_rows``, and the next unused value.
+    """The ``sequence_numbers`` for the ``new_staging_rows`` of the answers."""
+    sizes = ", ".join(f"size(details.data.{kind.plural})" for kind in TAG_KINDS)
+    return sequence_numbers(answers, f"greatest(array_max(players.row_pos) + 1, {sizes})", first)
+
 
-    The values rise from ``first`` in arrival order, with gaps. As a rule they are computed from
-    ``fetch_seq`` and the position, without a shuffle. Where the fetch numbers are so sparse that
-    this would use up a noticeable part of the 64-bit range, the rows are sorted instead.
+def sequence_numbers(
+    arrivals: DataFrame, positions: str, first: int
+) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function that adds a ``load_seq`` to the arrivals' rows, and the next unused value.
+
+    The SQL ``positions`` bounds the ``row_pos`` of an arrival's rows. The values rise from ``first``
+    in arrival order, with gaps. As a rule they are computed from ``fetch_seq`` and the position,
+    without a shuffle. Where the fetch numbers are so sparse that this would use up a noticeable
+    part of the 64-bit range, the rows are sorted instead.
     """
-    sizes = ", ".join(f"size(details.data.{kind.plural})" for kind in TAG_KINDS)
-    low, high, stride = answers.selectExpr(
-        "nvl(min(fetch_seq), 0)",
-        "nvl(max(fetch_seq), 0)",
-        f"greatest(max(greatest(array_max(players.row_pos) + 1, {sizes})), 1)",
+    low, high, stride = arrivals.selectExpr(
+        "nvl(min(fetch_seq), 0)", "nvl(max(fetch_seq), 0)", f"greatest(max({positions}), 1)"
     ).first()
     needed = (high - low + 1) * stride
     if needed <= (2**63 - first) // 256:
         computed = F.expr(f"(fetch_seq - {low}) * {stride} + row_pos + {first}")
         return lambda rows: rows.withColumn("load_seq", computed), first + needed
 
-    ranges = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def by_sorting(rows: DataFrame) -> DataFrame:
         ordered = rows.repartitionByRange(ranges, *ARRIVAL_ORDER)

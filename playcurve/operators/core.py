@@ -55,6 +55,32 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str = "appid") -> Dat
     return child.join(parent.select(key), key, "semi").select(*child.columns)
 
 
+def key_changes(table: Table, earlier: DataFrame, appended: DataFrame) -> DataFrame:
+    """Per key of a staging table: its ``rows``, its ``appended_rows``, and what these did to it.
+
+    A valid key ``is_new`` if only appended rows have it, and ``is_changed`` if its winning row now
+    has other values. A tag keeps its first row, so that only the other tables can change.
+    """
+    rows = union_all(
+        part.withColumn("appended", F.lit(part is appended)) for part in (earlier, appended)
+    )
+    values = ", ".join(name for name in table.fields if name not in table.key)
+    winners = (
+        f"max_by(struct({values}), if({side}, load_seq, NULL))"
+        for side in ("NOT appended", "true")
+    )
+    differ = " <> ".join(winners) if "run_month" in table.columns else "false"
+    per_key = rows.groupBy(*table.key).agg(
+        *map(F.expr, ("count(*) rows", "count_if(appended) appended_rows", f"{differ} AS differs"))
+    )
+    return per_key.select(
+        "rows",
+        "appended_rows",
+        (has_valid_key(table) & F.expr("rows = appended_rows")).alias("is_new"),
+        (has_valid_key(table) & F.col("differs")).alias("is_changed"),
+    )
+
+
 class Core:
     """The core tables as the analyses see them, read from wherever a build stored them.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.functions.csv_fields import leading_id, parse_field_sql, split_record_sql
+from playcurve.functions.csv_fields import parse_field_sql, split_record_sql
 from playcurve.functions.text import let_sql, sql_literal
 from playcurve.schemas import Table
 
@@ -53,12 +53,3 @@ def screen_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
         .withColumn("record", F.expr(let_sql("fields", split_record_sql("record_text"), screened)))
         .select(*records.columns, "record.table_name", "record.typed.*", "record.reason")
     )
-
-
-def scan_ids(records: DataFrame, tables: Iterable[Table]) -> DataFrame:
-    """The ``id`` that leads each record of the tables' files. Other records are skipped."""
-    return (
-        records.where(F.col("file_name").isin([table.as_csv().name for table in tables]))
-        .select("record_seq", "file_name", leading_id("record_text").alias("id"))
-        .where("id IS NOT NULL")
-    )

@@ -31,15 +31,17 @@ class IntegrityError(RuntimeError):
 
 
 def _key_counts(read: TableReader, tables: Iterable[Table]) -> DataFrame:
-    """Rows per table and key value, as ``n``. Null is a key value like any other."""
-    keys = {
-        table.name: read(table).selectExpr(
-            *table.key, f"{' OR '.join(f'{c} IS NULL' for c in table.key)} AS has_null"
-        )
-        for table in tables
-    }
-    stacked = stack(keys)
-    return stacked.groupBy(*stacked.columns).agg(F.count("*").alias("n"))
+    """Rows per table and key value, as ``n``. Null is a key value like any other.
+
+    Each table is counted by itself, so that one which is bucketed by app needs no shuffle.
+    """
+
+    def counted(table: Table) -> DataFrame:
+        has_null = F.expr(" OR ".join(f"{column} IS NULL" for column in table.key))
+        return read(table).groupBy(*table.key).agg(has_null.alias("has_null"), F.expr("count(*) n"))
+
+    stacked = stack({table.name: counted(table) for table in tables})
+    return stacked.select(*stacked.drop("has_null", "n").columns, "has_null", "n")
 
 
 def duplicate_keys(read: TableReader, tables: Iterable[Table]) -> DataFrame:

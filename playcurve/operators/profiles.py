@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcurve.functions.numbers import is_finite, safe_ratio
 from playcurve.functions.pricing import price_bucket
-from playcurve.operators.balance import broadcast_if_small
+from playcurve.operators.balance import broadcast_if_small, lookup_join
 from playcurve.operators.core import Core, drop_orphans
-from playcurve.schemas import GENRE, TagKind
+from playcurve.schemas import GENRE, TAG_KINDS, TagKind
 
 METRIC_COLUMNS = (
     "appid",
@@ -112,12 +114,14 @@ def review_peak_points(core: Core) -> DataFrame:
     return points.dropna(subset=SCATTER_AXES)
 
 
-def genre_monthly_leaders(core: Core, places: int = 10) -> DataFrame:
+def genre_monthly_leaders(
+    core: Core, save: Callable[[DataFrame], DataFrame], places: int = 10
+) -> DataFrame:
     """The most played games of each genre and month, with their share of all its players.
 
     No genre is ever sorted whole. The pass that sums the players also deals the games into heats
     and notes each heat's best. Whoever is behind ``places`` heat winners cannot be a leader, so
-    only the few others are ranked. The broadcast has one row per genre and calendar month.
+    only the few others are ranked. ``save`` measures the sums, so that their size decides the join.
     """
     chart = ["genre_id", "month"]
     entries = core.facts.where(is_finite("avg_players")).join(core.tags(GENRE), "appid")
@@ -133,10 +137,22 @@ def genre_monthly_leaders(core: Core, places: int = 10) -> DataFrame:
     ranking = Window.partitionBy(*chart).orderBy(F.desc("avg_players"), "appid")
     share = safe_ratio("avg_players", "genre_players").alias("player_share")
     return (
-        entries.join(F.broadcast(charts), chart)
+        lookup_join(entries, save(charts), chart, "appid")
         .where("cut IS NULL OR avg_players >= cut")
         .withColumn("place", F.row_number().over(ranking))
         .where(f"place <= {places}")
         .join(core.details, "appid")
         .select(*chart, "place", "appid", "name", "avg_players", share)
     )
+
+
+def app_inventory(core: Core, staged_details: DataFrame) -> DataFrame:
+    """Each app with the run that its details are from, its numbers of links, and its history."""
+    runs = staged_details.groupBy("appid").agg(F.expr("max_by(run_month, load_seq) details_run"))
+    apps, links = core.apps.join(runs, "appid"), [f"{kind.name}_links" for kind in TAG_KINDS]
+    for kind, name in zip(TAG_KINDS, links):
+        counts = core.links(kind).groupBy("appid").agg(F.count("*").alias(name))
+        apps = apps.join(counts, "appid", "left")
+    history = ("appid", "months_tracked", "lifetime_avg_players", "last_month")
+    apps = apps.join(lifetime_statistics(core.facts).select(*history), "appid", "left")
+    return apps.fillna(0, [*links, "months_tracked"])

@@ -11,6 +11,7 @@ from playcurve.operators import catalog
 from playcurve.plans.base import job
 from playcurve.schemas import GAME_LIST, RAW_PAYLOADS, Table
 from playcurve.session import run_together
+from playcurve.sources.run_folder import RunFolder
 from playcurve.sources.runs import run_months
 from playcurve.sources.store import Commit, Store
 from playcurve.sources.tables import read_table
@@ -22,9 +23,13 @@ UNUSABLE_PAGES = Table("unusable_pages", {**RAW_PAYLOADS.columns, "reason": "str
 
 
 def work_list(spark: SparkSession, data_dir: str, list_dir: str | None = None) -> DataFrame:
-    """The apps to collect: those that a job here wrote to ``list_dir``, else ``game_list``."""
+    """The apps to collect: those of ``list_dir``, else those of ``game_list``.
+
+    ``list_dir`` is a CSV file with a column ``appid``, a folder that holds ``game_list.csv``, or the
+    output of a job here.
+    """
     if list_dir:
-        return read_table(spark, list_dir, APP_LIST)
+        return RunFolder(spark, list_dir).ids([GAME_LIST], required=True).selectExpr("id AS appid")
     return read_table(spark, data_dir, GAME_LIST)
 
 
@@ -70,6 +75,9 @@ def catalog_collect(spark: SparkSession, data_dir: str, out_dir: str | None = No
         unusable_body = F.expr("if(reason IS NULL, NULL, body)")
         pages = save(_pages(spark, data_dir).withColumn("body", unusable_body))
         lists = catalog.latest_names(catalog.app_entries(pages), "run_month", "appid")
+        if commit.holds(RUN_APP_LISTS):
+            for run in run_months(pages):
+                commit.clear(RUN_APP_LISTS, run_month=run)
         writes = [
             partial(_write_sorted, commit, RUN_APP_LISTS, lists),
             partial(commit.replace, UNUSABLE_PAGES, pages.where("reason IS NOT NULL")),
@@ -80,7 +88,10 @@ def catalog_collect(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 @job
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the apps that each run's list adds, renames or lacks, compared with the run before."""
-    entries = catalog_app_rows(spark, data_dir)
-    lists = materialize(catalog.latest_names(entries, "run_month", "appid"))
-    return catalog.list_changes(lists, run_months(lists))
+    """List the apps that each run's list adds, renames or lacks, compared with the run before.
+
+    Unless ``walks_complete``, an app may seem added or removed only because a page failed.
+    """
+    pages = materialize(_pages(spark, data_dir).drop("body"))
+    lists = materialize(catalog.latest_names(catalog.app_entries(pages), "run_month", "appid"))
+    return catalog.list_changes(lists, run_months(lists), run_months(catalog.complete_walks(pages)))

@@ -1,7 +1,7 @@
 """The resumable per-app collectors and their ledgers.
 
 Running a collector again with the same ``out_dir`` handles only the apps that are still open.
-``list_dir`` may name the output of a catalogue job, to work through instead of ``game_list``.
+``list_dir`` may name an app list in CSV form, to work through instead of ``game_list``.
 """
 
 from __future__ import annotations
@@ -12,22 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcurve.operators import collection, payloads
-from playcurve.operators.collection import TASK
+from playcurve.operators.collection import ARRIVAL_ORDER, TASK
+from playcurve.operators.stacking import stack
 from playcurve.plans.app_list import work_list
 from playcurve.plans.base import job, landed_payloads
 from playcurve.schemas import (
     APP_DETAILS,
     APP_PLAYERS,
     APP_REVIEWS,
+    APP_SOURCES,
     GAME_LIST,
     PROCESSED_IDS,
     RAW_PAYLOADS,
+    STAGING_TABLES,
+    TAG_KINDS,
     Table,
 )
+from playcurve.session import run_together
 from playcurve.sources.collector import Harvest, Write, collect, csv_writes
-from playcurve.sources.ledger import LEDGER, append_to_ledger, finished_ids, read_ledger
+from playcurve.sources.ledger import (
+    LEDGER,
+    append_to_ledger,
+    finished_ids,
+    ledger_entries,
+    read_ledger,
+)
+from playcurve.sources.run_folder import FROM_FOLDER, RunFolder, ledger_file_name
 from playcurve.sources.store import Store
 from playcurve.sources.tables import read_optional_table, read_table
+from playcurve.sources.workspace import scratch_tables
 
 # The CSV files have no room for a row's origin, so each collector also keeps its rows with it.
 _ORIGIN = {"run_month": "string", "appid": "bigint", "fetch_seq": "bigint"}
@@ -45,7 +58,7 @@ _COLLECTED = {
 def _collect_to_csv(source: str, data_dir: str, store: Store, list_dir: str | None) -> DataFrame:
     spark, (table, rows) = store.spark, _COLLECTED[source]
     landed = read_table(spark, data_dir, RAW_PAYLOADS)
-    processed = read_optional_table(spark, data_dir, PROCESSED_IDS)
+    processed = RunFolder(spark, data_dir).ledger()
     with store.commit() as commit:
 
         def writes(harvest: Harvest) -> list[Write]:
@@ -80,6 +93,53 @@ def players_collect(
     return _collect_to_csv("players", data_dir, Store(spark, out_dir), list_dir)
 
 
+@job
+def resume_run_folder(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    list_file: str | None = None,
+    run_month: str = FROM_FOLDER,
+) -> DataFrame:
+    """Finish a stopped run from its plain files, and count per file and id what it has gained.
+
+    ``run_dir`` holds the run's CSV files and ledgers, and ``game_list.csv`` unless ``list_file``
+    names the app list. Each listed app that a source's ledger lacks is finished by its first good
+    payload in ``data_dir``, from whichever run. The plain files stay as they are; new records and
+    marks go, all or none, to the subfolder ``resumed``, which every reader of the run includes.
+    """
+    folder = RunFolder(spark, run_dir or data_dir, run_month, guess_run=True)
+    app_list = RunFolder(spark, list_file) if list_file else folder
+    this_run = {"run_month": F.lit(folder.run_month)}
+    with folder.resumed.commit() as commit, scratch_tables(spark) as save:
+        dimensions = [kind.staged_dimension for kind in TAG_KINDS]
+        reads = [
+            partial(app_list.ids, [GAME_LIST], required=True, save=save),
+            partial(folder.ids, dimensions, required=False, save=save),
+            partial(save, folder.ledger().withColumns(this_run)),
+        ]
+        listed, tags, finished = run_together(spark, reads)
+
+        def known(table: Table) -> DataFrame:
+            own = tags.where(F.col("file_name") == table.as_csv().name)
+            return own.withColumnRenamed("id", table.key[0]).withColumns(this_run)
+
+        def writes(harvest: Harvest) -> list[Write]:
+            new = collection.new_staging_rows(harvest.answers, APP_SOURCES, known)
+            return [partial(commit.append, t.as_csv(), new[t], ARRIVAL_ORDER) for t in new]
+
+        landed = read_table(spark, data_dir, RAW_PAYLOADS).withColumns(this_run)
+        collect(commit, landed, listed.selectExpr("id AS appid"), finished, APP_SOURCES, writes)
+
+    files = [table.as_csv() for table in STAGING_TABLES]
+    gained = {file.name: commit.read(file).select(file.key[0]).toDF("id") for file in files}
+    for source in APP_SOURCES:
+        marks = ledger_entries(commit, source=source)
+        gained[ledger_file_name(source)] = marks.selectExpr("appid AS id")
+    counted = F.count("*").alias("appended_records")
+    return stack(gained, "file_name").groupBy("file_name", "id").agg(counted)
+
+
 @job
 def pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the apps that each source still has to fetch in each run."""
@@ -88,9 +148,14 @@ def pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the apps that earlier attempts finished, once per source and run."""
-    return finished_ids(read_optional_table(spark, data_dir, PROCESSED_IDS))
+def ledger_scan(spark: SparkSession, data_dir: str, run_month: str = FROM_FOLDER) -> DataFrame:
+    """List the apps that earlier attempts finished, once per source and run.
+
+    It reads the ledgers that a job wrote to ``data_dir``, the table ``processed_ids``, and plain
+    files such as ``processed_details.txt``, whose run is found as in ``staging_csv_load``. A missing
+    ledger is empty, and a line that is no integer is an error.
+    """
+    return finished_ids(RunFolder(spark, data_dir, run_month, guess_run=True).ledger())
 
 
 @job

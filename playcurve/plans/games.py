@@ -86,7 +86,7 @@ def review_peak_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def genre_monthly_leaders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Chart the most played games of each genre and month, with their share of its players."""
-    return profiles.genre_monthly_leaders(open_core(spark, data_dir), places)
+    return profiles.genre_monthly_leaders(open_core(spark, data_dir), materialize, places)
 
 
 @job

@@ -8,26 +8,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playcurve.functions.dates import register_release_date_function
-from playcurve.operators.balance import estimated_bytes
 from playcurve.plans.base import job
+from playcurve.plans.refresh import update_core
 from playcurve.plans.views import analytics_views
-from playcurve.plans.warehouse import bucketed, write_core
-from playcurve.schemas import APP_PLAYERS, CORE_TABLES, STAGING_TABLES
+from playcurve.schemas import CORE_TABLES, STAGING_TABLES
 from playcurve.session import run_together
-from playcurve.sources.sql_catalog import create_namespace, publish_tables, publish_views
+from playcurve.sources.sql_catalog import (
+    create_namespace,
+    publish_tables,
+    publish_tables_by_run,
+    publish_views,
+)
+from playcurve.sources.staging_store import take_in_tables
 from playcurve.sources.store import Store
-from playcurve.sources.tables import check_schemas, input_tables
 from playcurve.sources.workspace import output_folder
 
-STAGED_BYTES_PER_BUCKET = 1 << 30
-MAX_BUCKETS = 100_000
-
-
-def _bucket_count(player_rows: DataFrame) -> int:
-    """A scan gets one task per bucket, so there are at least as many as there are cores."""
-    cores = player_rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(estimated_bytes(player_rows) // STAGED_BYTES_PER_BUCKET, cores), MAX_BUCKETS)
-
 
 @job
 def publish_layers(
@@ -39,21 +34,18 @@ def publish_layers(
 ) -> DataFrame:
     """Publish the staging and core tables and the analytics views, and count each by its name.
 
-    ``prefix`` is put before the three namespaces, so that several warehouses can share a catalog.
-    Core is stored in ``buckets`` by app, so that no view has to shuffle the facts to join or group
-    them by app. With 0, their number follows the size of the data.
+    ``out_dir`` may be the warehouse of ``monthly_refresh``, and ``data_dir`` its ``staging``; what
+    is up to date there is published as it lies. ``prefix`` is put before the namespaces, so that
+    several warehouses can share a catalog. ``buckets`` overrides the number of core's buckets.
     """
-    check_schemas(spark, data_dir, STAGING_TABLES)
-    root, read = output_folder(spark, out_dir), input_tables(spark, data_dir)
-    buckets = buckets or _bucket_count(read(APP_PLAYERS))
+    root = output_folder(spark, out_dir)
     staging, core = Store(spark, f"{root}/staging"), Store(spark, f"{root}/core")
-    with staging.commit() as copy, core.commit() as build:
-        copies = [partial(copy.replace, table, read(table)) for table in STAGING_TABLES]
-        run_together(spark, [partial(write_core, build, read, buckets), *copies])
+    take_in_tables(staging, data_dir)
+    update_core(core, staging, buckets)
 
     views = analytics_views(f"{prefix}core", f"{prefix}analytics")
-    publish_tables(staging, f"{prefix}staging", STAGING_TABLES)
-    publish_tables(core, f"{prefix}core", [bucketed(table, buckets) for table in CORE_TABLES])
+    publish_tables_by_run(staging, f"{prefix}staging", STAGING_TABLES)
+    publish_tables(core, f"{prefix}core", CORE_TABLES)
     create_namespace(spark, f"{prefix}analytics", f"{root}/analytics")
     publish_views(spark, f"{prefix}analytics", views)
     register_release_date_function(spark, f"{prefix}core.format_release_date", temporary=False)

@@ -1,6 +1,6 @@
-"""The monthly refresh: from landed responses to dashboard data in one resumable job.
+"""Whole runs: from staged, CSV and landed data to core and dashboard data in one resumable job.
 
-It keeps three stores below its output folder: ``staging``, ``core`` and ``dashboard``. Each stage
+A warehouse is three stores below one folder: ``staging``, ``core`` and ``dashboard``. Each stage
 is one commit, and the later two record what they were built from. So a job that stopped anywhere
 picks up at the first stage that is behind, and one that finds nothing new rebuilds nothing.
 """
@@ -8,7 +8,7 @@ picks up at the first stage that is behind, and one that finds nothing new rebui
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +18,20 @@ from playcurve.plans.app_list import work_list
 from playcurve.plans.base import job
 from playcurve.plans.warehouse import write_core
 from playcurve.schemas import (
+    APP_DETAILS,
     APP_SOURCES,
     CORE_TABLES,
-    PROCESSED_IDS,
+    PLAYER_METRICS,
     RAW_PAYLOADS,
     STAGING_TABLES,
     Table,
 )
 from playcurve.session import run_together
-from playcurve.sources.collector import Harvest, Write, collect, seed_staging, staging_writes
+from playcurve.sources.collector import Harvest, Write, collect, staging_writes
+from playcurve.sources.run_folder import FROM_FOLDER, RunFolder
+from playcurve.sources.staging_store import staged, take_in_csv_run, take_in_tables
 from playcurve.sources.store import Commit, Snapshot, Store
-from playcurve.sources.tables import check_schemas, input_tables, read_optional_table
+from playcurve.sources.tables import read_table
 from playcurve.sources.workspace import output_folder
 
 CHARTS = (curves.OVERALL, curves.BY_GENRE, curves.BY_PRICE, curves.BY_MODEL)
@@ -48,24 +51,17 @@ REVIEW_SCATTER = Table(
 )
 
 
-def extend_staging(staging: Store, data_dir: str, game_list: DataFrame) -> None:
-    """Copy the given staging tables and ledgers on first use, then collect what is still open."""
-    spark, read = staging.spark, input_tables(staging.spark, data_dir)
-    processed = read_optional_table(spark, data_dir, PROCESSED_IDS)
-    if not staging.snapshot().version:
-        check_schemas(spark, data_dir, STAGING_TABLES)
-        with staging.commit() as commit:
-            seed_staging(commit, read, processed)
+def collect_into_staging(staging: Store, payload_dir: str, list_dir: str | None) -> None:
+    """Collect the payloads of listed apps that no ledger has finished."""
+    spark = staging.spark
+    landed, processed = read_table(spark, payload_dir, RAW_PAYLOADS), RunFolder(spark, payload_dir)
+    game_list = work_list(spark, payload_dir, list_dir)
     with staging.commit() as commit:
 
         def writes(harvest: Harvest) -> list[Write]:
             return staging_writes(commit, harvest.answers)
 
-        collect(commit, read(RAW_PAYLOADS), game_list, processed, APP_SOURCES, writes)
-
-
-def rebuild_core(commit: Commit, staging: Snapshot) -> None:
-    write_core(commit, lambda table: staging.read(table.by_run()))
+        collect(commit, landed, game_list, processed.ledger(), APP_SOURCES, writes)
 
 
 def write_dashboard(commit: Commit, stored_core: Snapshot) -> None:
@@ -83,28 +79,68 @@ def _catch_up(
     upstream: Store,
     inputs: Iterable[Table],
     build: Callable[[Commit, Snapshot], None],
+    forced: bool = False,
 ) -> None:
     source = upstream.snapshot()
     state = source.fingerprint(inputs)
-    if store.snapshot().notes.get("built_from") != state:
+    if forced or store.snapshot().notes.get("built_from") != state:
         with store.commit() as commit:
             build(commit, source)
             commit.notes["built_from"] = state
 
 
+def update_core(core: Store, staging: Store, buckets: int = 0) -> None:
+    """Rebuild and verify core if staging has changed since, or if other ``buckets`` are wanted."""
+
+    def build(commit: Commit, source: Snapshot) -> None:
+        write_core(commit, cache(staged(source)), buckets)
+
+    wants_other_buckets = buckets not in (0, core.snapshot().buckets(PLAYER_METRICS))
+    _catch_up(core, staging, STAGING_TABLES, build, wants_other_buckets)
+
+
 @job
 def monthly_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, list_dir: str | None = None
 ) -> DataFrame:
     """Collect new responses into staging, rebuild core, and deliver the four retention charts.
 
-    ``list_dir`` may name the output of a catalogue job, to work through instead of ``game_list``.
+    Staging tables of ``data_dir`` that have changed since the last refresh are taken in again.
+    ``list_dir`` may name an app list in CSV form, to work through instead of ``game_list``.
     """
     root = output_folder(spark, out_dir)
     staging = Store(spark, f"{root}/staging")
     core = Store(spark, f"{root}/core")
     dashboard = Store(spark, f"{root}/dashboard")
-    extend_staging(staging, data_dir, work_list(spark, data_dir, list_dir))
-    _catch_up(core, staging, STAGING_TABLES, rebuild_core)
+    take_in_tables(staging, data_dir)
+    collect_into_staging(staging, data_dir, list_dir)
+    update_core(core, staging)
     _catch_up(dashboard, core, CORE_TABLES, write_dashboard)
     return dashboard.read(RETENTION_CURVES)
+
+
+@job
+def warehouse_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    payload_dir: str | None = None,
+    list_dir: str | None = None,
+    run_month: str = FROM_FOLDER,
+) -> DataFrame:
+    """Build one core from staged runs, a CSV run and landed responses, and sum up each app.
+
+    ``data_dir`` holds the staging tables, and the other two inputs unless ``csv_dir`` or
+    ``payload_dir`` do. Staged rows count as loaded before CSV rows, and those before collected
+    ones, even if they arrive in a later call. ``run_month`` is that of the CSV run. ``out_dir``
+    becomes a warehouse that ``monthly_refresh`` and ``publish_layers`` can go on with.
+    """
+    root, csv_run = output_folder(spark, out_dir), RunFolder(spark, csv_dir or data_dir, run_month)
+    staging, core = Store(spark, f"{root}/staging"), Store(spark, f"{root}/core")
+    take_in_tables(staging, data_dir)
+    take_in_csv_run(staging, csv_run, backfill=True)
+    collect_into_staging(staging, payload_dir or data_dir, list_dir)
+    update_core(core, staging)
+    details = staged(staging.snapshot())(APP_DETAILS)
+    return profiles.app_inventory(Core(core.snapshot().read), details)

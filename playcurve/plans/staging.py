@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcurve.operators import csv_import
+from playcurve.operators.compaction import without_repeats
+from playcurve.operators.core import key_changes
 from playcurve.operators.stacking import stack, tally, union_all
 from playcurve.plans.base import job
 from playcurve.schemas import (
     APP_DETAILS,
     APP_PLAYERS,
     APP_REVIEWS,
-    CSV_RECORDS,
     GAME_LIST,
     PROCESSED_IDS,
     STAGING_TABLES,
@@ -23,40 +24,56 @@ from playcurve.schemas import (
     Table,
 )
 from playcurve.session import run_together
-from playcurve.sources.csv_files import find_csv_files, read_csv_records
-from playcurve.sources.runs import replace_run, run_months
+from playcurve.sources.run_folder import FROM_FOLDER, RunFolder
+from playcurve.sources.runs import pending_runs, replace_run, run_months
+from playcurve.sources.staging_store import (
+    REJECTED_RECORDS,
+    rewrite,
+    staged,
+    take_in_csv_run,
+    take_in_tables,
+)
 from playcurve.sources.store import Snapshot, Store
 from playcurve.sources.tables import input_tables, read_table
 from playcurve.sources.workspace import scratch_tables
 
-SNAPSHOT_TABLES = (APP_DETAILS, APP_REVIEWS, APP_PLAYERS, PROCESSED_IDS)
-REJECTED_RECORDS = Table(
-    "rejected_records", {**CSV_RECORDS.columns, "table_name": "string", "reason": "string"}
-)
+HISTORY_TABLES = (APP_DETAILS, APP_REVIEWS, APP_PLAYERS)
+SNAPSHOT_TABLES = (*HISTORY_TABLES, PROCESSED_IDS)
+DIMENSIONS = [kind.staged_dimension for kind in TAG_KINDS]
 
 
 def imported(table: Table) -> Table:
     """A staging table as loaded from CSV; each record's ``record_seq`` becomes its ``load_seq``."""
-    return Table(table.name, {"load_seq": "bigint", **table.fields}, table.key)
+    return Table(table.name, {"load_seq": "bigint", **table.columns}, table.key)
 
 
-def _import_files(store: Store, records: DataFrame, tables: Sequence[Table]) -> Snapshot:
+def _import_files(store: Store, folder: RunFolder, tables: Sequence[Table]) -> Snapshot:
     """Replace the tables and the quarantine in one pass over the records."""
-    rows = csv_import.screen_records(records, tables).withColumn("load_seq", F.col("record_seq"))
     route = f"if(reason IS NULL, table_name, '{REJECTED_RECORDS.name}')"
-    with store.commit() as commit:
+    with store.commit() as commit, scratch_tables(store.spark) as save:
+        rows = csv_import.screen_records(folder.records(tables, save), tables)
+        rows = rows.withColumn("load_seq", F.col("record_seq"))
         commit.replace_routed([*map(imported, tables), REJECTED_RECORDS], rows, route, "imported")
     return commit
 
 
 def _import_one(store: Store, data_dir: str, table: Table) -> DataFrame:
-    stored = _import_files(store, read_table(store.spark, data_dir, CSV_RECORDS), [table])
-    return stored.read(imported(table)).withColumnRenamed("load_seq", "record_seq")
+    stored = _import_files(store, RunFolder(store.spark, data_dir, guess_run=True), [table])
+    return stored.read(imported(table)).selectExpr("load_seq AS record_seq", *table.fields)
+
 
+@job
+def staging_csv_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_month: str = FROM_FOLDER
+) -> DataFrame:
+    """Load the seven CSV files into typed staging tables, quarantine bad records and count both.
 
-def load_records(store: Store, records: DataFrame) -> DataFrame:
-    """Replace the seven staging tables in a store by what the CSV records hold, and count them."""
-    stored = _import_files(store, records, STAGING_TABLES)
+    ``data_dir`` holds the files themselves, a collector's output, or the table ``csv_records``.
+    Without a ``run_month``, the rows get that in their folder's name, or else the month in which
+    the folder last changed.
+    """
+    folder = RunFolder(spark, data_dir, run_month, guess_run=True)
+    stored = _import_files(Store(spark, out_dir), folder, STAGING_TABLES)
     fates = [stored.read(REJECTED_RECORDS).selectExpr("table_name", "'rejected' AS fate")]
     for table in STAGING_TABLES:
         nulls = " + ".join(f"int({name} IS NULL)" for name in table.fields)
@@ -78,16 +95,71 @@ def load_records(store: Store, records: DataFrame) -> DataFrame:
 
 
 @job
-def staging_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the seven CSV files into typed staging tables, quarantine bad records and count both.
+def csv_run_append(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    run_month: str = FROM_FOLDER,
+) -> DataFrame:
+    """Add one run's CSV files to staging, once, and count the keys that they add and change.
+
+    The staging tables of ``data_dir`` are copied to ``out_dir``, unless that is the same folder.
+    The run is in ``csv_dir``, or else in ``data_dir``. Plain files need a ``run_month`` unless their
+    folder is named after it. Calling this again adds nothing and gives the same counts.
+    """
+    store, folder = Store(spark, out_dir), RunFolder(spark, csv_dir or data_dir, run_month)
+    take_in_tables(store, data_dir)
+    commit, stored = take_in_csv_run(store, folder), store.snapshot()
+
+    def changes(table: Table) -> DataFrame:
+        own = stored.paths(table.name, commit=commit)
+        others = [path for path in stored.paths(table.name) if path not in own]
+        return key_changes(table, *(stored.read_paths(table.by_run(), p) for p in (others, own)))
+
+    rejected = stored.read(REJECTED_RECORDS.by_run(), commit=commit)
+    rows = [
+        stack({table.name: changes(table) for table in STAGING_TABLES}),
+        rejected.selectExpr("table_name", "1 AS rejected_rows"),
+    ]
+    counts = {
+        "rows_before": "rows - appended_rows",
+        "appended_rows": "appended_rows",
+        "rejected_rows": "rejected_rows",
+        "rows_after": "rows",
+        "new_keys": "is_new",
+        "changed_keys": "is_changed",
+    }
+    return tally(union_all(rows), [table.name for table in STAGING_TABLES], counts)
 
-    ``data_dir`` holds the files themselves, a collector's output, or the table ``csv_records``.
+
+@job
+def staging_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove the staged rows that only repeat their key's values, and count them by run.
+
+    The staging tables of ``data_dir`` are copied to ``out_dir``, unless that is the same folder.
+    Core, as of any ``load_seq``, is the same before and after.
     """
-    store, files = Store(spark, out_dir), find_csv_files(Store(spark, data_dir), STAGING_TABLES)
-    if not files:
-        return load_records(store, read_table(spark, data_dir, CSV_RECORDS))
-    with scratch_tables(spark) as save:
-        return load_records(store, read_csv_records(spark, files, save))
+    store = Store(spark, out_dir)
+    take_in_tables(store, data_dir)
+    before = staged(store.snapshot())
+    with store.commit() as commit, scratch_tables(spark) as save:
+
+        def compact(table: Table) -> None:
+            rewrite(commit, table, without_repeats(before(table), table, save))
+
+        run_together(spark, [partial(compact, table) for table in HISTORY_TABLES])
+    states = {
+        state: stack({t.name: read(t).select("run_month", "appid") for t in HISTORY_TABLES})
+        for state, read in {"before": before, "after": staged(commit)}.items()
+    }
+    counts = (
+        "count_if(state = 'before') AS rows_before",
+        "count_if(state = 'before') - count_if(state = 'after') AS rows_removed",
+        "count_if(state = 'after') AS rows_after",
+        "count(DISTINCT if(state = 'after', appid, NULL)) AS apps_after",
+    )
+    return stack(states, "state").groupBy("table_name", "run_month").agg(*map(F.expr, counts))
 
 
 @job
@@ -105,36 +177,37 @@ def players_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def csv_id_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each id occurs in the app list and in the two dimension files."""
-    tables = [GAME_LIST, *(kind.staged_dimension for kind in TAG_KINDS)]
-    ids = csv_import.scan_ids(read_table(spark, data_dir, CSV_RECORDS), tables)
+    ids = RunFolder(spark, data_dir).ids([GAME_LIST, *DIMENSIONS], required=True)
     return ids.groupBy("file_name", "id").agg(F.count("*").alias("occurrences"))
 
 
 @job
 def id_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the collectors' work list from the app list file, repeated ids included."""
-    ids = csv_import.scan_ids(read_table(spark, data_dir, CSV_RECORDS), [GAME_LIST])
+    """Read the collectors' work list from the app list file, repeated ids included.
+
+    ``data_dir`` holds ``game_list.csv``, or is any CSV file with a column ``appid``.
+    """
+    ids = RunFolder(spark, data_dir).ids([GAME_LIST], required=True)
     return ids.selectExpr("record_seq", "id AS appid")
 
 
 @job
 def existing_ids_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tag ids that the dimension files already hold; a missing file holds none."""
-    records = read_table(spark, data_dir, CSV_RECORDS)
-    ids = {kind.name: csv_import.scan_ids(records, [kind.staged_dimension]) for kind in TAG_KINDS}
-    return stack(ids, "tag_type").selectExpr("tag_type", "id AS tag_id").distinct()
+    ids = RunFolder(spark, data_dir).ids(DIMENSIONS, required=False)
+    kinds = {kind.staged_dimension.as_csv().name: kind.name for kind in TAG_KINDS}
+    return ids.replace(kinds).selectExpr("file_name AS tag_type", "id AS tag_id").distinct()
 
 
 @job
 def staging_csv_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each run's staged details to one CSV folder, once, and read the folder back."""
     store, table = Store(spark, out_dir), APP_DETAILS.as_csv()
-    details = read_table(spark, data_dir, APP_DETAILS)
-    appended = store.snapshot().notes.get("appended_runs", [])
-    for run in run_months(details):
-        if run not in appended:
+    is_done = F.col("run_month").isin(store.snapshot().notes.get("appended_runs", []))
+    with pending_runs(read_table(spark, data_dir, APP_DETAILS), is_done) as runs:
+        for run, rows in runs.items():
             with store.commit() as commit:
-                commit.append(table, details.where(F.col("run_month") == run), ["load_seq"])
+                commit.append(table, rows, ["load_seq"])
                 commit.notes.setdefault("appended_runs", []).append(run)
     return store.read(table)
 

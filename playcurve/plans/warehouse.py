@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcurve.operators import history, integrity
+from playcurve.operators.balance import estimated_bytes
 from playcurve.operators.core import Core, StagedCore, has_valid_key, latest_months, rejects_of
 from playcurve.operators.stacking import stack, tally
 from playcurve.plans.base import job, open_core, staged_core
@@ -29,12 +30,16 @@ from playcurve.schemas import (
 )
 from playcurve.session import run_together
 from playcurve.sources import layout
-from playcurve.sources.runs import replace_run, run_months
+from playcurve.sources.runs import pending_runs, replace_run, with_known_run
 from playcurve.sources.store import PINNED_VERSION, Commit, Store, empty_table
 from playcurve.sources.tables import check_schemas, input_tables, read_table
 from playcurve.sources.upsert import UpsertTable
 from playcurve.sources.workspace import scratch_tables
 
+LEAST_STAGED_BYTES_PER_BUCKET = 1 << 20
+STAGED_BYTES_PER_BUCKET = 1 << 30
+MAX_BUCKETS = 100_000
+
 MERGED_MONTHS = UpsertTable(
     Table(
         "merged_player_metrics",
@@ -55,6 +60,14 @@ APP_VERSIONS = Table(
 )
 
 
+def _bucket_count(player_rows: DataFrame) -> int:
+    """A scan gets one task per bucket, so there are as many as there are cores, if that pays."""
+    cores = player_rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(player_rows)
+    for_cores = min(cores, size // LEAST_STAGED_BYTES_PER_BUCKET + 1)
+    return min(max(size // STAGED_BYTES_PER_BUCKET, for_cores), MAX_BUCKETS)
+
+
 def bucketed(table: Table, buckets: int) -> Table:
     """A core table in that many buckets by app, unless it is a dimension."""
     return replace(table, buckets=buckets) if "appid" in table.key else table
@@ -73,7 +86,12 @@ def write_tables(
 
 
 def write_core(commit: Commit, staging: TableReader, buckets: int = 0) -> None:
-    """Write all six core tables, and raise before they are published if any key is broken."""
+    """Write all six core tables, and raise before they are published if any key is broken.
+
+    They are stored in ``buckets`` by app, so that neither the key check nor any reader shuffles the
+    facts to join or group them by app. With 0, their number follows the size of the data.
+    """
+    buckets = buckets or _bucket_count(staging(APP_PLAYERS))
     write_tables(commit, StagedCore(staging), CORE_TABLES, buckets)
     integrity.verify_core(commit.read)
 
@@ -175,24 +193,31 @@ def player_metrics_upsert(
 ) -> DataFrame:
     """Merge each new run into the stored monthly table, counting how often a month was revised."""
     store, players = Store(spark, out_dir), read_table(spark, data_dir, APP_PLAYERS)
-    latest = store.snapshot().notes.get("latest_run", "")
-    for run in run_months(players.where(F.col("run_month") >= latest)):
-        merge_run(store, run, players)
+    is_done = F.col("run_month") < store.snapshot().notes.get("latest_run", "")
+    with pending_runs(players, is_done) as runs:
+        for run, rows in runs.items():
+            merge_run(store, run, rows)
     return MERGED_MONTHS.read(store.snapshot())
 
 
 @job
 def app_change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the versions of each app's name, price and release status, with their validity."""
-    versions = history.app_versions(read_table(spark, data_dir, APP_DETAILS))
+    versions = history.app_versions(with_known_run(read_table(spark, data_dir, APP_DETAILS)))
     return Store(spark, out_dir).save(APP_VERSIONS, versions)
 
 
 def delete_apps(store: Store, appids: DataFrame) -> None:
     """Delete apps, with their facts and links, from a stored core: from all tables or none."""
+
+    def rewrite(table: Table, rows: DataFrame) -> None:
+        if buckets := commit.buckets(table):
+            rows = rows.repartition(buckets, "appid")
+        commit.replace_routed([bucketed(table, buckets)], rows, f"'{table.name}'", table.name)
+
     with store.commit() as commit, scratch_tables(store.spark) as save:
         remaining = integrity.cascade_delete(commit.read, save(appids.select("appid").distinct()))
-        run_together(store.spark, [partial(commit.replace, *item) for item in remaining.items()])
+        run_together(store.spark, [partial(rewrite, *item) for item in remaining.items()])
         integrity.verify_core(commit.read, primary_keys=False)
 
 

@@ -86,6 +86,8 @@ CSV_RECORDS = Table(
     {"record_seq": "bigint", "file_name": "string", "record_text": "string"},
     key=("record_seq",),
 )
+# The run whose files `csv_records` holds, unless a job is told another.
+CSV_RECORDS_RUN = "2025-04"
 
 # Staging: every run appended, without constraints.
 

@@ -1,76 +1,141 @@
-"""Reading the collectors' CSV files as numbered records, in parallel within each file.
+"""Reading CSV files as numbered records, in parallel within each file.
 
 Spark's own reader must give a whole file to one task once a quoted field may hold a line break.
-Here the files are read as lines, and a line belongs to the record before it exactly when an odd
-number of quotes precedes it in its file.
+Here the files are read as lines, and each line is a record unless it begins a well-formed longer
+one: it ends inside a quoted field, the first later line that does not stay inside quotes closes
+the record properly, and the fields are as many as they should be. Otherwise the line stands alone
+and reading goes on with the next, so a broken record costs no other. Records may have any length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playcurve.functions.csv_fields import FIELD, QUOTED_TEXT
+from playcurve.functions.text import matches
 from playcurve.operators.balance import lookup_join
 from playcurve.operators.ranking import total_before
 from playcurve.operators.stacking import stack
-from playcurve.schemas import Table
-from playcurve.sources.store import Store
-
-# A quote that stays open for longer is taken for damage, and its lines are assessed one by one.
-MAX_LINES_PER_RECORD = 10_000
-
-
-def find_csv_files(source: Store, tables: Iterable[Table]) -> dict[str, list[str]]:
-    """The paths of each table's CSV: its folders in a collector's store, or one plain file."""
-    snapshot, names = source.snapshot(), [table.as_csv().name for table in tables]
-    if snapshot.version:
-        return {name: paths for name in names if (paths := snapshot.paths(name))}
-    return {name: [source.root / name] for name in names if source.root.exists(name)}
-
-
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line with its file, the byte at which its split starts, and a number that rises."""
-    return spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS line",
-        "value AS text",
-        "1 AS lines",
-        """(length(value) - length(replace(value, '"'))) % 2 AS toggles""",
-    )
 
+_LINES_PER_WINDOW = 1 << 20
 
-def read_csv_records(
+_OPENS = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
+_STAYS_INSIDE = rf'{QUOTED_TEXT}(?:",{_OPENS})?'
+_CLOSES = rf'{QUOTED_TEXT}"(?:,{FIELD})*+\r?'
+_LINE = ["file_name", "record_seq"]
+
+
+def _numbered_lines(
     spark: SparkSession, files: Mapping[str, list[str]], save: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The records of ``find_csv_files``; ``record_seq`` is the line where each begins.
+    """Count the lines of each name's files through. Only the totals of the splits are shuffled."""
 
-    The lines of a table's files are counted through in the order of their paths. ``save`` must
-    write a frame to shared storage and read it back.
-    """
-    lines = stack({name: _numbered_lines(spark, files[name]) for name in files}, "file_name")
-    totals = {"lines": "lines_before", "toggles": "toggles_before"}
-    lines = total_before(lines, totals, ["file_name"], ["file_path", "file_block_start"], "line")
-    lines = save(
-        lines.selectExpr(
-            "file_name",
-            "lines_before + 1 AS record_seq",
-            "text",
-            "toggles",
-            "if(toggles = 1 OR toggles_before % 2 = 1, toggles_before DIV 2, NULL) AS span",
+    def scan(paths: list[str]) -> DataFrame:
+        return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            "monotonically_increasing_id() AS line",
+            "value AS text",
         )
+
+    split = {"split": F.xxhash64("file_path", "file_block_start")}
+    lines = save(stack({name: scan(paths) for name, paths in files.items()}, "file_name"))
+    in_order = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
+    splits = (
+        lines.groupBy("file_name", "file_path", "file_block_start")
+        .agg(F.min("line").alias("first_line"), F.count("*").alias("lines"))
+        .withColumns({**split, "before": F.sum("lines").over(in_order) - F.col("lines")})
+        .select("split", "first_line", "before")
+    )
+    return lookup_join(lines.withColumns(split), save(splits), ["split"], "line").selectExpr(
+        "file_name",
+        "before + line - first_line + 1 AS record_seq",
+        "file_path",
+        "file_block_start = 0 AND line = first_line AS opens_file",
+        "text",
+    )
+
+
+def _commas_outside_quotes(text: Column) -> Column:
+    return F.regexp_count(F.regexp_replace(text, '"[^"]*+"?', ""), F.lit(","))
+
+
+def _spans(lines: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """The ``first`` and ``last`` line of every stretch of lines that could be one record.
+
+    A line that would not stay inside open quotes is a *stop*. An opening line is one, too, so it
+    can only pair with the stop that is next in number.
+    """
+    text = F.col("text")
+    quoted = lines.where(text.contains('"')).select(
+        "file_name",
+        "file_path",
+        "record_seq",
+        F.expr(f"record_seq DIV {_LINES_PER_WINDOW} AS part"),
+        (~matches(text, _STAYS_INSIDE)).cast("int").alias("stops"),
+        matches(text, _CLOSES).alias("closes"),
+        F.when(matches(text, _OPENS), _commas_outside_quotes(text)).alias("opening_commas"),
+        _commas_outside_quotes(F.concat(F.lit('"'), text)).alias("commas"),
     )
-    pieces = lines.where("span IS NOT NULL")
-    closed = F.expr(f"sum(toggles) = 2 AND count(*) <= {MAX_LINES_PER_RECORD} AS closed")
-    spans = pieces.groupBy("file_name", "span").agg(F.min("record_seq").alias("start"), closed)
-    joined = (
-        lookup_join(pieces, spans, ["file_name", "span"], "record_seq")
-        .groupBy("file_name", F.expr("if(closed, start, record_seq) AS start"))
-        .agg(F.expr(r"array_join(sort_array(collect_list((record_seq, text))).text, '\n') AS text"))
+    totals = {"stops": "stop", "commas": "commas_before"}
+    quoted = total_before(quoted, totals, ["file_path"], ["part"], "record_seq")
+    ends = """stack(2,
+        if(opening_commas IS NOT NULL, stop, NULL), opening_commas - commas - commas_before,
+        if(closes, stop - 1, NULL), commas + commas_before) AS (stop, commas)"""
+    width = F.coalesce(
+        *(F.when(F.col("file_name") == name, width) for name, width in widths.items()), "fields"
     )
-    whole = lines.where("span IS NULL").select("file_name", "record_seq", "text")
-    return whole.union(joined).selectExpr(
-        "record_seq", "file_name", r"regexp_replace(text, r'\r\z', '') AS record_text"
+    return (
+        quoted.selectExpr("file_name", "file_path", "record_seq", ends)
+        .where("stop IS NOT NULL")
+        .groupBy("file_name", "file_path", "stop")
+        .agg(
+            F.min("record_seq").alias("first"),
+            F.max("record_seq").alias("last"),
+            (F.sum("commas") + 1).alias("fields"),
+        )
+        .where((F.col("first") < F.col("last")) & (F.col("fields") == width))
     )
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """A line that closes a record cannot also open one, so of a chain every second span goes."""
+    ranked = spans.selectExpr("*", "1 AS one", f"stop DIV {_LINES_PER_WINDOW} AS part")
+    ranked = total_before(ranked, {"one": "rank"}, ["file_path"], ["part"], "stop")
+    chained = ranked.withColumn("chain", F.col("stop") - F.col("rank"))
+    heads = chained.groupBy("file_path", "chain").agg(F.min("stop").alias("head"))
+    return lookup_join(chained, heads, ["file_path", "chain"], "stop").where("(stop - head) % 2 = 0")
+
+
+def read_csv_records(
+    spark: SparkSession,
+    files: Mapping[str, list[str]],
+    widths: Mapping[str, int],
+    save: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The records of the files under each ``file_name``, with the ``file_path`` that they are in.
+
+    ``record_seq`` is the line where a record begins, counting through a name's files in the order
+    of their paths, and ``opens_file`` marks each file's first. ``widths`` has the number of fields
+    for the names where it is known. ``save`` must write a frame to shared storage and read it back.
+    """
+    records = lines = _numbered_lines(spark, files, save)
+    spans = save(_spans(lines, widths))
+    if names := [name for (name,) in spans.select("file_name").distinct().collect()]:
+        covered = "explode(sequence(first, last)) AS record_seq"
+        members = save(_without_overlaps(spans).selectExpr("file_name", covered, "first"))
+        has_spans = F.col("file_name").isin(names)
+        placed = lookup_join(lines.where(has_spans), members, _LINE, "record_seq", "left")
+        text = F.expr(r"array_join(sort_array(collect_list((record_seq, text))).text, '\n')")
+        joined = (
+            placed.where("first IS NOT NULL")
+            .groupBy("file_name", "first", "file_path")
+            .agg(F.bool_or("opens_file"), text)
+        )
+        single = placed.where("first IS NULL").select(*lines.columns)
+        records = lines.where(~has_spans).union(single).union(joined)
+    record_text = r"regexp_replace(text, r'\r\z', '') AS record_text"
+    return records.selectExpr("record_seq", "file_name", record_text, "file_path", "opens_file")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,24 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self / name))
 
+    def is_file(self, name: str = "") -> bool:
+        """Whether the name, or without one the path itself, is a file rather than a folder."""
+        return self._fs.isFile(self._new_path(self / name))
+
+    def modified(self) -> datetime:
+        millis = self._fs.getFileStatus(self._new_path(self.path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def digest(self, paths: Iterable[str]) -> str:
+        """A value that changes when a file at or below these full paths comes, changes or goes."""
+        files = []
+        for path in paths:
+            listing = self._fs.listFiles(self._new_path(path), True)
+            while listing.hasNext():
+                file = listing.next()
+                files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match a Hadoop glob pattern, in ascending order."""
         found = self._fs.globStatus(self._new_path(self / pattern)) or []

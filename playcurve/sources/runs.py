@@ -2,16 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcurve.schemas import Table
 from playcurve.sources.store import Commit
+from playcurve.sources.workspace import scratch_tables
+
+RUN_MONTH = r"[0-9]{4}-(?:0[1-9]|1[0-2])"
+
+
+def checked_run_month(run_month: str | None) -> str:
+    if not re.fullmatch(RUN_MONTH, run_month or ""):
+        raise ValueError(f"run_month must be YYYY-MM, not {run_month!r}")
+    return run_month
+
+
+def with_known_run(rows: DataFrame) -> DataFrame:
+    """Make reading a null ``run_month`` raise. Tables without that column get it, as null."""
+    if "run_month" not in rows.columns:
+        return rows.withColumn("run_month", F.lit(None).cast("string"))
+    checked = "coalesce(run_month, raise_error('a staged row has no run_month'))"
+    return rows.withColumn("run_month", F.expr(checked))
 
 
 def run_months(rows: DataFrame) -> list[str]:
     """The runs that delivered the rows, oldest first. There are at most twelve a year."""
-    return sorted(row.run_month for row in rows.select("run_month").distinct().collect())
+    return sorted(run for (run,) in with_known_run(rows).select("run_month").distinct().collect())
+
+
+@contextmanager
+def pending_runs(rows: DataFrame, is_done: Column) -> Iterator[dict[str, DataFrame]]:
+    """The rows of each run that is not done, oldest first, for the length of the block.
+
+    They are written once, into a folder per run, so that no step has to scan the other runs.
+    """
+    with scratch_tables(rows.sparkSession) as save:
+        pending = with_known_run(rows.where(~is_done | F.isnull("run_month")))
+        pending = save(pending, partition_by="run_month")
+        yield {run: pending.where(F.col("run_month") == run) for run in run_months(pending)}
 
 
 def replace_run(commit: Commit, table: Table, run_month: str, rows: DataFrame) -> None:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from playcurve.functions.text import sql_literal
 from playcurve.schemas import Table
-from playcurve.sources.store import Store
+from playcurve.session import run_together
+from playcurve.sources.store import Store, create_external_table
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
@@ -30,12 +33,36 @@ def publish_tables(store: Store, namespace: str, tables: Iterable[Table]) -> Non
     for table in tables:
         name = f"{namespace}.{table.name}"
         (folder,) = snapshot.paths(table.name) or [store.root.make_folder(f"{table.name}/empty")]
-        layout = f"CLUSTERED BY ({table.key[0]}) INTO {table.buckets} BUCKETS"
         _unregister(spark, name)
-        spark.sql(
-            f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout if table.buckets else ''}"
-            f" LOCATION {sql_literal(folder)}"
-        )
+        create_external_table(spark, name, replace(table, buckets=snapshot.buckets(table)), folder)
+
+
+def publish_tables_by_run(store: Store, namespace: str, tables: Iterable[Table]) -> None:
+    """Publish tables that are stored by run where they lie, each with its declared columns.
+
+    An external table in ``<namespace>_folders`` has the current folders as its partitions, and the
+    published name is a view of it.
+    """
+    spark, snapshot, levels = store.spark, store.snapshot(), ("run_month", "commit")
+
+    def publish(table: Table) -> None:
+        name, columns = f"{namespace}_folders.{table.name}", dict.fromkeys(levels, "string")
+        _unregister(spark, name)
+        stored = replace(table, columns={**table.columns, **columns}, partition_by=levels)
+        create_external_table(spark, name, stored, store.root.make_folder(table.name))
+        if folders := " ".join(map(_partition_clause, snapshot.paths(table.name))):
+            spark.sql(f"ALTER TABLE {name} ADD {folders}")
+        declared = f"SELECT {', '.join(table.columns)} FROM {name}"
+        publish_views(spark, namespace, {table.name: declared})
+
+    for name in (namespace, f"{namespace}_folders"):
+        create_namespace(spark, name, store.root.path)
+    run_together(spark, [partial(publish, table) for table in tables])
+
+
+def _partition_clause(path: str) -> str:
+    run_month, commit = (sql_literal(level.partition("=")[2]) for level in path.split("/")[-2:])
+    return f"PARTITION (run_month = {run_month}, commit = {commit}) LOCATION {sql_literal(path)}"
 
 
 def publish_views(spark: SparkSession, namespace: str, views: Mapping[str, str]) -> None:

@@ -13,12 +13,14 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcurve.functions.csv_fields import format_field
+from playcurve.functions.text import sql_literal
 from playcurve.schemas import Table
 from playcurve.sources.files import Folder
 from playcurve.sources.workspace import output_folder
@@ -55,6 +57,16 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def create_external_table(spark: SparkSession, name: str, table: Table, location: str) -> None:
+    """Name the Parquet files at a location in the catalog. Dropping the name leaves the files."""
+    layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    if table.buckets:
+        layout += f" CLUSTERED BY ({table.key[0]}) INTO {table.buckets} BUCKETS"
+    spark.sql(
+        f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout} LOCATION {sql_literal(location)}"
+    )
+
+
 class Snapshot:
     """The tables of a store as one commit left them. Version 0 is the empty store.
 
@@ -69,6 +81,7 @@ class Snapshot:
         listing = json.loads(root.read_text(_listing_name(version))) if version else {}
         self.notes: dict = listing.get("notes", {})
         self._folders: dict[str, list[str]] = listing.get("folders", {})
+        self._buckets: dict[str, int] = listing.get("buckets", {})
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written, even if without rows."""
@@ -80,6 +93,11 @@ class Snapshot:
         folders = self._folders.get(name, [])
         return [self._root / folder for folder in folders if wanted <= set(folder.split("/"))]
 
+    def buckets(self, table: Table) -> int:
+        """How many buckets the table is stored in, or 0. Reading it keeps that partitioning."""
+        folders = self._folders.get(table.name, [])
+        return self._buckets.get(folders[0], 0) if len(folders) == 1 and table.key else 0
+
     def read(self, table: Table, **partition: object) -> DataFrame:
         """Read a table, or one partition without listing the others. Unwritten means empty."""
         return self.read_paths(table, self.paths(table.name, **partition))
@@ -88,6 +106,13 @@ class Snapshot:
         """Read some of a table's ``paths``."""
         if not paths:
             return empty_table(self.spark, table)
+        if len(paths) == 1 and (buckets := self.buckets(table)):
+            # Spark knows of buckets only from a catalog entry, which a resolved frame can outlive.
+            entry = f"playcurve_{uuid.uuid4().hex}"
+            create_external_table(self.spark, entry, replace(table, buckets=buckets), paths[0])
+            rows = self.spark.table(entry).selectExpr(*table.columns)
+            self.spark.sql(f"DROP TABLE {entry}")
+            return rows
         top_folder = self._folders[table.name][0].partition("/")[0]
         options = {"basePath": self._root / top_folder, **_READ_OPTIONS.get(table.format, {})}
         rows = self.spark.read.load(paths, table.format, f"{table.ddl}, `commit` string", **options)
@@ -108,15 +133,18 @@ class Commit(Snapshot):
     def __init__(self, spark: SparkSession, root: Folder, previous_version: int):
         super().__init__(spark, root, previous_version)
         self.version += 1
-        self._id = f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
+        self.id = f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
 
     def append(self, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Add rows to a table, sorted by ``order`` within each file."""
+        self._check_layout(table)
         written = self._write(table, rows, order)
         self._folders[table.name] = list(dict.fromkeys(self._folders.get(table.name, []) + written))
 
     def replace(self, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Replace a table, or those of its partitions that ``rows`` has rows for."""
+        if table.partition_by:
+            self._check_layout(table)
         written = self._write(table, rows, order)
         replaced = {dirname(folder) for folder in written}
         earlier = self._folders.get(table.name, []) if table.partition_by else []
@@ -129,7 +157,7 @@ class Commit(Snapshot):
 
         They are stored below the folder ``name``, in buckets if the first of them has any.
         """
-        first, folder = tables[0], f"{name}/commit={self._id}"
+        first, folder = tables[0], f"{name}/commit={self.id}"
         owners: dict[str, list[str]] = {}
         for table in tables:
             for column in table.columns:
@@ -147,6 +175,8 @@ class Commit(Snapshot):
             writer.parquet(self._root / folder)
         for table in tables:
             self._folders[table.name] = self._root.glob(f"{folder}/target={table.name}")
+        if first.buckets:
+            self._buckets[f"{folder}/target={first.name}"] = first.buckets
 
     def replace_screened(self, table: Table, rejects: Table, rows: DataFrame) -> None:
         """Replace a table and its rejects in one pass: a row with a ``reason`` is a reject."""
@@ -155,29 +185,39 @@ class Commit(Snapshot):
 
     def clear(self, table: Table, **partition: object) -> None:
         """Leave a table, or one of its partitions, out of this version."""
-        cleared = set(self.paths(table.name, **partition))
-        folders = self._folders.get(table.name, [])
-        self._folders[table.name] = [f for f in folders if self._root / f not in cleared]
+        self.drop_paths(table, self.paths(table.name, **partition))
+
+    def drop_paths(self, table: Table, paths: Iterable[str]) -> None:
+        """Leave some of a table's ``paths`` out of this version. Their files stay."""
+        dropped, folders = set(paths), self._folders.get(table.name, [])
+        self._folders[table.name] = [f for f in folders if self._root / f not in dropped]
 
     def reserve(self, name: str) -> str:
         """A new path that replaces ``name``, for output with its own writer, such as a model."""
-        self._folders[name] = [f"{name}/commit={self._id}"]
+        self._folders[name] = [f"{name}/commit={self.id}"]
         return self.paths(name)[0]
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this commit has written to a table."""
-        return self.read(table, commit=self._id)
+        return self.read(table, commit=self.id)
+
+    def _check_layout(self, table: Table) -> None:
+        """Refuse new folders that could not be read together with the stored ones."""
+        for folder in self._folders.get(table.name, [])[:1]:
+            levels = [level.partition("=")[0] for level in folder.split("/")]
+            if levels != [table.name, *table.partition_by, "commit"]:
+                raise ValueError(f"{table.name} is stored with another partitioning: {folder}")
 
     def _write(self, table: Table, rows: DataFrame, order: Sequence[str]) -> list[str]:
         levels = [*table.partition_by, "commit"] if table.partition_by else []
         columns = {**table.columns, "commit": "string"} if levels else table.columns
-        rows = rows.withColumn("commit", F.lit(self._id))
+        rows = rows.withColumn("commit", F.lit(self.id))
         if order:
             rows = rows.sortWithinPartitions(*levels, *order)
         if table.format == "csv":
             rows = rows.withColumns({c: format_field(F.col(c), t) for c, t in columns.items()})
         writer = rows.selectExpr(*columns).write.options(**_WRITE_OPTIONS.get(table.format, {}))
-        own_folders = f"{table.name}/{'*/' * len(table.partition_by)}commit={self._id}"
+        own_folders = f"{table.name}/{'*/' * len(table.partition_by)}commit={self.id}"
         if levels:
             writer.save(self._root / table.name, table.format, "append", levels)
         else:
@@ -185,8 +225,10 @@ class Commit(Snapshot):
         return self._root.glob(own_folders)
 
     def _publish(self) -> None:
-        listing = json.dumps({"notes": self.notes, "folders": self._folders}, indent=1)
-        self._root.create_text(_listing_name(self.version), listing)
+        listed = {folder for folders in self._folders.values() for folder in folders}
+        buckets = {folder: count for folder, count in self._buckets.items() if folder in listed}
+        listing = {"notes": self.notes, "folders": self._folders, "buckets": buckets}
+        self._root.create_text(_listing_name(self.version), json.dumps(listing, indent=1))
 
 
 class Store:

@@ -51,18 +51,32 @@ def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> Dat
     return input_tables(spark, data_dir, required=False)(table)
 
 
+def input_state(source: Store, table: Table) -> str:
+    """A value that changes whenever an input table does, found without reading its rows."""
+    if source.root.exists(parquet_name(table)):
+        return source.root.digest([source.root / parquet_name(table)])
+    return source.snapshot().fingerprint([table])
+
+
 def check_schemas(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:
-    """Compare Parquet inputs with their declarations, since a missing column would read as null."""
-    folder = Folder(spark, data_dir)
+    """Compare inputs with their declarations, since a missing column would read as null."""
+    source = Store(spark, data_dir)
+    folder, snapshot = source.root, source.snapshot()
 
     def mismatches(table: Table) -> list[str]:
-        stored = dict(spark.read.parquet(folder / parquet_name(table)).dtypes)
+        if folder.exists(parquet_name(table)):
+            stored = dict(spark.read.parquet(folder / parquet_name(table)).dtypes)
+        elif paths := snapshot.paths(table.name):
+            in_path = {name: "string" for name in table.columns if f"/{name}=" in paths[0]}
+            stored = in_path | dict(spark.read.parquet(paths[0]).dtypes)
+        else:
+            return []
         return [
             f"{table.name}.{name} should be {sql_type} but is {stored.get(name, 'missing')}"
             for name, sql_type in table.columns.items()
             if stored.get(name) != sql_type
         ]
 
-    checks = [partial(mismatches, table) for table in tables if folder.exists(parquet_name(table))]
+    checks = [partial(mismatches, table) for table in tables]
     if problems := [problem for found in run_together(spark, checks) for problem in found]:
         raise SchemaMismatch("; ".join(problems))

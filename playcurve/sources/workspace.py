@@ -29,18 +29,21 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir or f"{shared_folder(spark).rstrip('/')}/playcurve-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, path: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write rows to shared storage and read them back.
 
-    This cuts their lineage, outlives any executor, and tells the planner their true size.
+    This cuts their lineage, outlives any executor, and tells the planner their true size. A
+    filter on the column ``partition_by`` then reads only the files that pass it.
     """
     path = output_folder(rows.sparkSession, path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Yield a ``materialize`` whose tables last only until the block ends."""
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as scratch:
-        yield lambda rows: materialize(rows, f"{scratch}/{uuid.uuid4().hex}")
+        yield lambda rows, **layout: materialize(rows, f"{scratch}/{uuid.uuid4().hex}", **layout)

@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -177,3 +177,17 @@ def stop_at_commit(version: int, store: str = "", published: bool = False) -> It
     with pytest.MonkeyPatch.context() as patch, stopped:
         patch.setattr(Folder, "create_text", stopping)
         yield
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every frame that the block writes."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        start(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        yield plans

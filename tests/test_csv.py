@@ -1,9 +1,13 @@
 """CSV import and export. The damaged records are made up for the tests."""
 
 import csv
+import io
 import math
+import random
 
-from playcurve.plans import staging
+import pytest
+
+from playcurve.plans import staging, warehouse
 from playcurve.schemas import APP_DETAILS, APP_PLAYERS, GENRE
 from playcurve.sources.store import Store
 from tests.samples import ODD_TEXTS
@@ -98,3 +102,77 @@ def test_loading_again_adds_no_rows(spark, tmp_path):
     for _ in range(2):
         counts = staging.staging_csv_load(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(counts.where("table_name = 'genres'"), [("genres", 2, 1, 1, 1)])
+
+
+def loaded_genres(spark, folder, text, split_bytes="128m"):
+    """The descriptions that a file loads, in order, and its rejected records."""
+    (folder / "genres.csv").write_text(f"genre_id,description\n{text}", newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        staging.staging_csv_load(spark, str(folder), str(folder / "out"))
+    store = Store(spark, str(folder / "out"))
+    rows = store.read(GENRE.staged_dimension).orderBy("load_seq").collect()
+    rejected = store.read(staging.REJECTED_RECORDS).orderBy("record_seq").collect()
+    return [row.description for row in rows], [row.record_text for row in rejected]
+
+
+def as_csv(descriptions):
+    text = io.StringIO()
+    csv.writer(text).writerows(enumerate(descriptions))
+    return text.getvalue()
+
+
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
+    names = [f"two\nlines {n}" if n % 100 == 0 else f"name {n}" for n in range(1000)]
+    assert loaded_genres(spark, tmp_path, '1,12" disc\n' + as_csv(names)) == (names, ['1,12" disc'])
+
+
+def test_two_cut_off_records_do_not_swallow_those_between_them(spark, tmp_path):
+    names = [f"name {n}" for n in range(1000)]
+    text = f'1,"cut off\n{as_csv(names)}2,"cut off too\n3,last\n'
+    assert loaded_genres(spark, tmp_path, text) == ([*names, "last"], ['1,"cut off', '2,"cut off too'])
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "3000"])
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path, split_bytes):
+    names = ["before", "\n".join(f"{n},line" for n in range(10_001)), "after"]
+    assert loaded_genres(spark, tmp_path, as_csv(names), split_bytes) == (names, [])
+
+
+def test_every_well_formed_file_reads_back_however_its_lines_could_be_taken(spark, tmp_path):
+    pick = random.Random(1)
+    rows = [["".join(pick.choices('\n\n,"a', k=pick.randint(1, 4))) for _ in "abc"] for _ in range(400)]
+    with open(tmp_path / "app_details.csv", "w", newline="") as file:
+        full = ([n, name, kind, *[""] * 6, publishers] for n, (name, kind, publishers) in enumerate(rows))
+        csv.writer(file, lineterminator="\n").writerows(full)
+    unusual = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unusual):
+        loaded = staging.details_csv_import(spark, str(tmp_path)).orderBy("record_seq")
+    assert tuples(loaded.select("name", "type", "publishers")) == [tuple(row) for row in rows]
+
+
+def test_lines_are_not_joined_into_a_record_of_the_wrong_width(spark, tmp_path):
+    text = '1,"cut off\n2,kept\n3",x\n'
+    assert loaded_genres(spark, tmp_path, text) == (["kept"], ['1,"cut off', '3",x'])
+
+
+def test_loaded_rows_have_their_run_for_the_jobs_that_follow(spark, tmp_path):
+    (folder := tmp_path / "2024-11").mkdir()
+    (folder / "app_players.csv").write_text("1,2020-01,1.5,,,2\n")
+    (folder / "app_details.csv").write_text("1,Name,,,,,,,,\n")
+    for out_dir, given, run in (("a", {}, "2024-11"), ("b", {"run_month": "2025-01"}, "2025-01")):
+        staged = str(tmp_path / out_dir)
+        staging.staging_csv_load(spark, str(folder), staged, **given)
+        assert warehouse.player_metrics_upsert(spark, staged).first().first_run == run
+        assert warehouse.app_change_history(spark, staged).first().valid_from == run
+        assert staging.staging_csv_append(spark, staged).count() == 1
+    with pytest.raises(ValueError, match="YYYY-MM"):
+        staging.staging_csv_load(spark, str(folder), run_month="2025-13")
+
+
+@pytest.mark.parametrize(
+    "job", [warehouse.player_metrics_upsert, warehouse.app_change_history, staging.staging_csv_append]
+)
+def test_a_row_without_a_run_is_an_error(spark, tmp_path, job):
+    rows = [{"appid": 1, "month": "2020-01", "run_month": None}]
+    with pytest.raises(Exception, match="has no run_month"):
+        job(spark, write_tables(tmp_path, app_details=rows, app_players=rows)).collect()
