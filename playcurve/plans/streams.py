@@ -1,5 +1,6 @@
-"""Jobs that backfill each streaming table from the tables in ``data_dir`` and return its state.
+"""Jobs that bring each streaming table up to date with ``data_dir`` and return its state.
 
+Called again with the same ``out_dir``, a job reads only the files that have landed since.
 For a live feed, hand the same writers a stream from ``landed_files`` instead.
 """
 
@@ -15,7 +16,7 @@ from playcurve.schemas import APP_PLAYERS, GAME_LIST, PROCESSED_IDS, RAW_PAYLOAD
 from playcurve.sources.store import Store
 from playcurve.sources.tables import read_optional_table, read_table
 from playcurve.streaming import ingest, payload_state
-from playcurve.streaming.micro_batches import DEFAULT_BATCHES, replay
+from playcurve.streaming.micro_batches import DEFAULT_BATCHES, catch_up
 from playcurve.streaming.player_totals import GENRE_TOTALS, MONTHLY_TOTALS, RunningTotals
 
 
@@ -29,7 +30,7 @@ def incremental_ingest(
         game_list=read_table(spark, data_dir, GAME_LIST),
         processed=read_optional_table(spark, data_dir, PROCESSED_IDS),
     )
-    staged = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches, in_order=True)
+    staged = catch_up(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches, in_order=True)
     return ingest.ingest_report(staged)
 
 
@@ -39,7 +40,7 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Keep hourly counts of requests, timeouts, throttling and errors per source."""
     writer = payload_state.fetch_health_writer
-    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
+    stored = catch_up(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
     return payload_state.FETCH_HEALTH.read(stored)
 
 
@@ -49,7 +50,7 @@ def stream_retry_backlog(
 ) -> DataFrame:
     """Keep the list of apps whose fetches have all failed, for the next attempt to retry."""
     writer = payload_state.fetch_attempts_writer
-    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
+    stored = catch_up(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
     return payload_state.retry_backlog(stored, read_optional_table(spark, data_dir, PROCESSED_IDS))
 
 
@@ -59,13 +60,13 @@ def stream_app_combined_details(
 ) -> DataFrame:
     """Keep the core app table current from details and reviews that arrive independently."""
     writer = payload_state.current_apps_writer
-    stored = replay(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
+    stored = catch_up(Store(spark, out_dir), data_dir, RAW_PAYLOADS, writer, batches)
     return payload_state.CURRENT_APPS.read(stored)
 
 
 def _player_totals(store: Store, data_dir: str, totals: RunningTotals, batches: int) -> DataFrame:
     writer = partial(totals.writer, core=open_core(store.spark, data_dir))
-    return totals.read(replay(store, data_dir, APP_PLAYERS, writer, batches))
+    return totals.read(catch_up(store, data_dir, APP_PLAYERS, writer, batches))
 
 
 @job

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,47 +18,68 @@ from playcurve.sources.store import Commit, Snapshot
 class UpsertTable:
     """Each upsert appends its rows as a layer, and readers take a key from its newest layer.
 
-    Once there are ``max_layers``, they are folded into one, which bounds the rows per key. Keys
-    must not be null.
+    Once there are ``max_layers``, they are folded into one, which bounds the rows per key. With
+    ``shards``, the apps are hashed into that many folders and sorted within them, and a batch reads
+    and folds only those of its own apps. Keys must not be null.
     """
 
-    def __init__(self, table: Table, max_layers: int = 8):
+    def __init__(self, table: Table, max_layers: int = 8, shards: int = 0):
         self.table = table
         self.max_layers = max_layers
-        self._layers = replace(table, columns={**table.columns, "layer": "int"})
+        self._shard = f"int(pmod(xxhash64(appid), {shards})) AS shard" if shards else None
+        levels = {"shard": "int"} if shards else {}
+        columns = {**table.columns, "layer": "int", **levels}
+        self._layers = replace(table, columns=columns, partition_by=tuple(levels))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows.
-
-        Only the keys of the later layers are joined to the earlier ones. So the newest layer's
-        rows are never shuffled, and neither is a large first layer after small changes.
-        """
-        paths = snapshot.paths(self.table.name)
-        rows = snapshot.read_paths(self._layers, paths[-1:])
-        if len(paths) > 1:
-            earlier = snapshot.read_paths(self._layers, paths[:-1]).alias("earlier")
-            later = snapshot.read_paths(self._layers, paths[1:]).alias("later")
-            same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in self.table.key)
-            replaced = F.expr(f"{same_key} AND later.layer > earlier.layer")
-            rows = rows.union(earlier.join(later, replaced, "anti"))
-        return rows.drop("layer")
+        """The current rows."""
+        return self._current(snapshot, self._piles(snapshot))
 
     def read_apps(self, snapshot: Snapshot, needed_by: DataFrame) -> DataFrame:
         """The current rows of at least those apps that occur in ``needed_by``."""
-        rows = narrowed(snapshot.read(self._layers), "appid", needed_by)
-        if len(snapshot.paths(self.table.name)) > 1:
+        piles = self._piles(snapshot, needed_by)
+        rows = narrowed(self._read(snapshot, piles), "appid", needed_by)
+        if any(len(pile) > 1 for pile in piles):
             rows = keep_last(rows, self.table.key, "layer")
         return rows.selectExpr(*self.table.columns)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, one per key and once per commit; return them as stored."""
-        if len(commit.paths(self.table.name)) >= self.max_layers:
-            kept = self.read(commit).join(rows, list(self.table.key), "anti")
-            layers = kept.withColumn("layer", F.lit(0)).unionByName(self._as_layer(commit, rows))
-            commit.replace(self._layers, layers)
-        else:
-            commit.append(self._layers, self._as_layer(commit, rows))
-        return commit.written(self._layers).where(f"layer = {commit.version}").drop("layer")
-
-    def _as_layer(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.table.columns, f"{commit.version} AS layer")
+        layers = rows.selectExpr(*self.table.columns, f"{commit.version} AS layer")
+        if any(len(pile) >= self.max_layers for pile in self._piles(commit)):
+            full = [pile for pile in self._piles(commit, rows) if len(pile) >= self.max_layers]
+            kept = self._current(commit, full).join(rows, list(self.table.key), "anti")
+            layers = kept.withColumn("layer", F.lit(0)).unionByName(layers)
+            commit.drop_paths(self._layers, [path for pile in full for path in pile])
+        if self._shard:
+            layers = layers.selectExpr("*", self._shard).hint("rebalance", "shard")
+        commit.append(self._layers, layers, ["appid"] if self._shard else [])
+        stored = commit.written(self._layers).where(f"layer = {commit.version}")
+        return stored.selectExpr(*self.table.columns)
+
+    def _piles(self, snapshot: Snapshot, needed_by: DataFrame | None = None) -> list[list[str]]:
+        """The layers of each shard, oldest first; of all shards or of those with the given apps."""
+        piles: dict[str, list[str]] = {}
+        for path in snapshot.paths(self.table.name):
+            piles.setdefault(basename(dirname(path)), []).append(path)
+        if piles and self._shard and needed_by is not None:
+            shards = needed_by.selectExpr(self._shard).distinct().collect()
+            return [piles[name] for (shard,) in shards if (name := f"shard={shard}") in piles]
+        return list(piles.values())
+
+    def _read(self, snapshot: Snapshot, piles: Iterable[list[str]]) -> DataFrame:
+        return snapshot.read_paths(self._layers, [path for pile in piles for path in pile])
+
+    def _current(self, snapshot: Snapshot, piles: list[list[str]]) -> DataFrame:
+        """Only the keys of the later layers are joined to the earlier ones.
+
+        So the newest rows are never shuffled, and neither is a large first layer after small changes.
+        """
+        rows = self._read(snapshot, (pile[-1:] for pile in piles))
+        if any(len(pile) > 1 for pile in piles):
+            earlier = self._read(snapshot, (pile[:-1] for pile in piles)).alias("earlier")
+            later = self._read(snapshot, (pile[1:] for pile in piles)).alias("later")
+            same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in self.table.key)
+            replaced = F.expr(f"{same_key} AND later.layer > earlier.layer")
+            rows = rows.union(earlier.join(later, replaced, "anti"))
+        return rows.selectExpr(*self.table.columns)

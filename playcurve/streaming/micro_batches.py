@@ -1,21 +1,20 @@
-"""File streams, a sink that applies each batch exactly once, and replay of archived tables."""
+"""File streams over landing folders and input tables, and a sink that applies each batch once."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playcurve.operators.balance import spread
+from playcurve.operators.balance import estimated_bytes
 from playcurve.schemas import Table
-from playcurve.sources.files import Folder
 from playcurve.sources.store import Commit, Snapshot, Store
 from playcurve.sources.tables import parquet_name, read_table
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 256 << 30
 
 
 def landed_files(
@@ -49,25 +48,34 @@ def store_writer(
     return writer.outputMode("update").foreachBatch(apply_once)
 
 
-def _catch_up(writer: DataStreamWriter) -> None:
-    writer.trigger(availableNow=True).start().awaitTermination()
+def table_stream(spark: SparkSession, data_dir: str, table: Table, max_bytes: int) -> DataFrame:
+    """A stream of an input table's files where they lie, about ``max_bytes`` of them per batch."""
+    source, name = Store(spark, data_dir), parquet_name(table)
+    # Without an age limit, a file that is moved in with an old time stamp still counts as new.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+    if source.root.is_file(name):
+        # A file stream takes a folder or a pattern, but not the name of a file.
+        location = source.root / f"{{{name}}}"
+    elif source.root.exists(name):
+        location = source.root / name
+    else:
+        paths = source.snapshot().paths(table.name)
+        folders = [path.removeprefix(source.root / "") for path in paths] or [name]
+        reader = reader.option("basePath", source.root / folders[0].partition("/")[0])
+        location = source.root / f"{{{','.join(folders)}}}"
+    return reader.schema(table.ddl).parquet(location).select(*table.columns)
 
 
-def _split(rows: DataFrame, store: Store, batches: int, in_order: bool) -> None:
-    """Copy the rows, unchanged, into one waiting folder per batch, all of them or none."""
-    sequence, draft = rows.columns[0], f"replay-{uuid.uuid4().hex}"
-    if in_order:
-        shares = [i / batches for i in range(1, batches)]
-        bounds = F.lit(rows.approxQuantile(sequence, shares, 0.1 / batches)).cast("array<double>")
-        batch = F.size(F.filter(bounds, lambda bound: bound < F.col(sequence)))
-    else:
-        batch = F.pmod(F.xxhash64(sequence), F.lit(batches))
-    numbered = spread(rows, sequence).withColumn("batch", F.format_string("%06d", batch))
-    numbered.write.partitionBy("batch").parquet(store.root / f"{draft}/waiting")
-    store.root.rename(draft, "replay")
+def _lie_in_order(rows: DataFrame, sequence: str) -> bool:
+    """Whether each file's ``sequence`` numbers follow those of all files that are not newer."""
+    by_file = rows.groupBy("_metadata.file_path", "_metadata.file_modification_time")
+    files = by_file.agg(F.min(sequence).alias("first"), F.max(sequence).alias("last"))
+    before = "lag(struct(last, file_modification_time AS time)) OVER (ORDER BY first) AS before"
+    clash = "before.last >= first OR before.time >= file_modification_time"
+    return files.selectExpr("*", before).where(clash).isEmpty()
 
 
-def replay(
+def catch_up(
     store: Store,
     data_dir: str,
     table: Table,
@@ -75,27 +83,16 @@ def replay(
     batches: int = DEFAULT_BATCHES,
     in_order: bool = False,
 ) -> Snapshot:
-    """Backfill a streaming job from an archived table, in about that many batches.
+    """Run a streaming job over those files of an input table that it has not seen yet.
 
-    A table of enough files is streamed where it lies. Otherwise, or if the batches must come
-    ``in_order`` of the table's first column, it is first split into folders, which move into the
-    job's landing folder one at a time. After a stop, calling this again goes on with the rest.
+    Nothing is copied. A batch takes whole files, oldest first: up to the table's size divided by
+    ``batches``, and at most ``MAX_BATCH_BYTES``. If rows must come ``in_order`` of the table's first
+    column and its files do not lie that way, all unseen files form one batch.
     """
-    spark, root = store.spark, store.root
-    if not root.exists("replay"):
-        rows, archive = read_table(spark, data_dir, table), Folder(spark, data_dir)
-        in_place = not in_order and archive.exists(parquet_name(table))
-        if in_place and (files := len(rows.inputFiles())) >= batches:
-            reader = spark.readStream.option("maxFilesPerTrigger", files // batches)
-            stream = reader.schema(table.ddl).parquet(archive / parquet_name(table))
-            _catch_up(writer(stream, store))
-            return store.snapshot()
-        _split(rows, store, batches, in_order)
-
-    landed = writer(landed_files(spark, root.make_folder("replay/landed"), table), store)
-    if root.glob("replay/landed/*"):
-        _catch_up(landed)
-    for waiting in root.glob("replay/waiting/batch=*"):
-        root.rename(waiting, waiting.replace("waiting/batch=", "landed/"))
-        _catch_up(landed)
+    rows = read_table(store.spark, data_dir, table)
+    max_bytes = min(estimated_bytes(rows) // batches + 1, MAX_BATCH_BYTES)
+    if in_order and not _lie_in_order(rows, rows.columns[0]):
+        max_bytes = 2**62
+    stream = table_stream(store.spark, data_dir, table, max_bytes)
+    writer(stream, store).trigger(availableNow=True).start().awaitTermination()
     return store.snapshot()

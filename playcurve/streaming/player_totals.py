@@ -33,7 +33,8 @@ COUNTED_FACTS = UpsertTable(
             "replaced_players": "double",
         },
         key=PLAYER_METRICS.key,
-    )
+    ),
+    shards=16,
 )
 
 # Sums are kept apart by order of magnitude, of which doubles have about 530. Taking back a huge or

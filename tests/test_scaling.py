@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playcurve.operators import integrity
 from playcurve.operators.balance import lookup_join, narrowed, spread
-from playcurve.plans import extraction, games, retention
-from tests.support import assert_same_rows, physical_plan, settings
+from playcurve.plans import extraction, games, retention, staging, warehouse
+from playcurve.schemas import PLAYER_METRICS, Table
+from playcurve.sources.store import Store
+from playcurve.sources.upsert import UpsertTable
+from tests.support import assert_same_rows, physical_plan, settings, write_tables, written_plans
 
 
 @pytest.fixture
@@ -75,3 +79,31 @@ def test_only_a_scan_with_too_few_splits_is_spread(spark):
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide, "id") is wide
     assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+
+
+def test_a_stored_core_is_checked_and_profiled_without_shuffling_its_facts(large, five_apps, tmp_path):
+    for job in (warehouse.build_core, warehouse.cascade_delete):
+        job(large, five_apps, str(tmp_path))
+        assert "Exchange" not in physical_plan(games.game_profile(large, str(tmp_path)))
+        check = integrity.primary_key_report(Store(large, str(tmp_path)).read, [PLAYER_METRICS])
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(check)) == ["table_name"]
+
+
+@pytest.mark.parametrize("job", [warehouse.player_metrics_upsert, staging.staging_csv_append])
+def test_the_input_is_scanned_once_however_many_runs_it_has(spark, tmp_path, job):
+    rows = [{"appid": 1, "month": "2020-01", "run_month": f"2025-{n:02d}"} for n in range(1, 13)]
+    data_dir = write_tables(tmp_path, app_players=rows, app_details=rows)
+    with written_plans() as plans:
+        job(spark, data_dir)
+    assert len(plans) > 12 and sum(plan.count(data_dir) for plan in plans) == 1
+
+
+def test_a_batch_reads_and_folds_only_the_shards_of_its_apps(spark, tmp_path):
+    table = UpsertTable(Table("t", {"appid": "bigint", "n": "int"}, ("appid",)), 2, shards=8)
+    store = Store(spark, str(tmp_path))
+    for n, apps in enumerate([400, 1, 1]):
+        with store.commit() as commit:
+            table.upsert(commit, spark.range(apps).selectExpr("id AS appid", f"{n} AS n"))
+    assert_same_rows(table.read(commit), [(app, 0 if app else 2) for app in range(400)])
+    assert len(table.read_apps(commit, spark.range(1).toDF("appid")).inputFiles()) == 1
+    assert (len(commit.paths("t")), len(commit.paths("t", commit=commit.id))) == (8, 1)

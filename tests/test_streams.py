@@ -1,13 +1,14 @@
 """Streaming tables, fed one small batch at a time and restarted in between."""
 
 import math
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from playcurve.plans import streams
+from playcurve.plans import staging, streams
 from playcurve.plans.base import staged_core
 from playcurve.schemas import APP_PLAYERS, GAME_LIST, GENRE, PROCESSED_IDS, RAW_PAYLOADS
 from playcurve.sources.store import Store
@@ -120,13 +121,13 @@ def test_reviews_wait_for_their_details_and_old_news_changes_nothing(feed):
 def test_a_batch_that_is_cut_short_is_ingested_exactly_once(spark, feed, published):
     listed = table_frame(spark, GAME_LIST, [{"appid": 1}, {"appid": 2}])
     nothing = table_frame(spark, PROCESSED_IDS, [])
-    staging = feed(RAW_PAYLOADS, partial(ingest.ingest_writer, game_list=listed, processed=nothing))
+    ingested = feed(RAW_PAYLOADS, partial(ingest.ingest_writer, game_list=listed, processed=nothing))
     second = [details(1), failing(details(2)), details(2, genres=[tag(7, "Later"), tag(8, "New")])]
 
-    staging.deliver(details(1, genres=[tag(7, "First")]), details(3))
+    ingested.deliver(details(1, genres=[tag(7, "First")]), details(3))
     with stop_at_commit(2, published=published):
-        staging.deliver(*map(numbered, (3, 4, 5), second))
-    stored = staging.deliver()
+        ingested.deliver(*map(numbered, (3, 4, 5), second))
+    stored = ingested.deliver()
 
     assert_same_rows(ingest.ingest_report(stored), [("details", "2025-05", 1, 2, 0, 1, 2)])
     genres = stored.read(GENRE.staged_dimension.by_run()).orderBy("load_seq")
@@ -134,13 +135,66 @@ def test_a_batch_that_is_cut_short_is_ingested_exactly_once(spark, feed, publish
     assert stored.read(GENRE.staged_links.by_run()).count() == 3
 
 
-def test_a_stopped_backfill_goes_on_with_the_batches_that_are_left(spark, odd_dir, tmp_path):
+STREAM_JOBS = {
+    streams.incremental_ingest: RAW_PAYLOADS,
+    streams.stream_fetch_health: RAW_PAYLOADS,
+    streams.stream_retry_backlog: RAW_PAYLOADS,
+    streams.stream_app_combined_details: RAW_PAYLOADS,
+    streams.stream_platform_activity: APP_PLAYERS,
+    streams.stream_lifecycle_curve: APP_PLAYERS,
+}
+
+
+class Archive:
+    """The odd tables, one of which lands as six files of consecutive rows."""
+
+    def __init__(self, folder, odd_dir, table):
+        self.data_dir = write_tables(folder / "data", **odd_tables() | {table.name: None})
+        self.out_dir = str(folder / "out")
+        self._rows = pq.read_table(f"{odd_dir}/{table.name}.parquet").sort_by(next(iter(table.columns)))
+        self._folder = folder / "data" / f"{table.name}.parquet"
+        self._folder.mkdir()
+
+    def land(self, *parts):
+        size = len(self._rows) // 6 + 1
+        for part in parts:
+            file = self._folder / f"{part}.parquet"
+            pq.write_table(self._rows.slice(part * size, size), file)
+            os.utime(file, (0, len(list(self._folder.iterdir()))))
+
+
+@pytest.fixture
+def archive(spark, odd_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield partial(Archive, tmp_path, odd_dir)
+
+
+def test_a_stopped_backfill_goes_on_with_the_batches_that_are_left(spark, archive, odd_dir):
+    files = archive(RAW_PAYLOADS)
+    files.land(*range(6))
     with stop_at_commit(2):
-        streams.stream_fetch_health(spark, odd_dir, str(tmp_path))
+        streams.stream_fetch_health(spark, files.data_dir, files.out_dir, batches=6)
     for _ in range(2):
-        health = streams.stream_fetch_health(spark, odd_dir, str(tmp_path))
+        health = streams.stream_fetch_health(spark, files.data_dir, files.out_dir, batches=6)
         assert_matches_sql(health, "stream_fetch_health", odd_dir)
-    assert Store(spark, str(tmp_path)).snapshot().version == 3
+    assert Store(spark, files.out_dir).snapshot().version == 6
+
+
+@pytest.mark.parametrize("first_files", [1, 5])
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_a_second_call_takes_in_the_files_that_landed_since(spark, archive, odd_dir, job, first_files):
+    files = archive(STREAM_JOBS[job])
+    files.land(*range(first_files))
+    job(spark, files.data_dir, files.out_dir, batches=2)
+    files.land(*range(first_files, 6))
+    assert_matches_sql(job(spark, files.data_dir, files.out_dir, batches=1), job.__name__, odd_dir)
+
+
+def test_files_that_land_out_of_order_are_ingested_as_if_in_order(spark, archive, odd_dir):
+    files = archive(RAW_PAYLOADS)
+    files.land(5, 3, 4, 0, 2, 1)
+    report = streams.incremental_ingest(spark, files.data_dir, files.out_dir, batches=6)
+    assert_matches_sql(report, "incremental_ingest", odd_dir)
 
 
 def test_an_archive_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp_path):
@@ -152,5 +206,18 @@ def test_an_archive_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp
     curves = streams.stream_lifecycle_curve(spark, data_dir, str(tmp_path / "out"), batches=10)
 
     assert_matches_sql(curves, "genre_lifecycle_curve", odd_dir)
-    assert len(Store(spark, str(tmp_path / "out")).snapshot().paths("counted_facts")) == 2
-    assert not (tmp_path / "out" / "replay").exists()
+    stored = Store(spark, str(tmp_path / "out")).snapshot()
+    layers = {len(stored.paths("counted_facts", shard=shard)) for shard in range(16)}
+    assert 2 in layers and max(layers) <= 8
+    kept = {path.name for path in (tmp_path / "out").iterdir()}
+    assert kept == {"_commits", "_progress", "apps", "counted_facts", "totals"}
+
+
+def test_a_stream_follows_the_commits_of_stored_staging(spark, five_apps, tmp_path):
+    staged, out_dir = str(tmp_path / "staging"), str(tmp_path / "out")
+    for run, players in (("2025-06", 1.0), ("2025-07", 2.0)):
+        (tmp_path / run).mkdir()
+        (tmp_path / run / "app_players.csv").write_text(f"50,2021-01,{players},,,\n")
+        staging.csv_run_append(spark, five_apps, staged, str(tmp_path / run))
+        totals = streams.stream_platform_activity(spark, staged, out_dir)
+        assert max(tuples(totals)) == (date(2021, 1, 1), players, 1) and totals.count() == 4
