@@ -1,13 +1,17 @@
 """Deciding which spellings name the same studio.
 
-Spellings with the same match key are one studio. A key used by very few apps is also taken as a
-typing error of an established key that is a single slip away. Two established studios are never
-merged on similarity alone, since a wrong merge is harder to notice than a missed one.
+Spellings with the same match key are one studio. A key used by very few apps may also be a typing
+error of an established key that is a single slip away. But short names are often a slip apart by
+chance, like EA Studios and EQ Studios, so that takes a long distinctive part or an app in common.
+Two established studios are never merged, since a wrong merge is harder to notice than a missed one.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +24,15 @@ LEGAL_FORMS = (
     "Inc Incorporated Ltd Limited LLC LLP Corp Corporation Co GmbH PLC Pty Pte SARL SRL SAS"
     " S.A S.L S.R.L S.R.O B.V K.K Oy AB"
 ).split()
+# Words of the trade, which say nothing about which studio is meant.
+GENERIC_WORDS = (
+    "studios studio games game gaming interactive entertainment software digital media productions"
+    " publishing development technologies technology company group team labs works"
+).split()
 MIN_ESTABLISHED_APPS = 3
-MIN_TYPO_LENGTH = 8
+MIN_DISTINCTIVE_LETTERS = 8
+
+_SEGMENTS = 16
 
 _ACCENTED = "".join(
     letter
@@ -47,37 +58,66 @@ def match_key(name: Column) -> Column:
     return F.coalesce(empty_to_null(compact), name)
 
 
-def typo_corrections(keys: DataFrame) -> DataFrame:
-    """Map the ``id`` of each rare key to that of the most used established key a slip away.
+def _blocks(keys: DataFrame, extra_letters: str) -> DataFrame:
+    """List each key under a digest of what is left of it without each of a fixed number of segments.
 
-    A slip adds, drops or changes one letter, or swaps two neighbours. Each key is listed under
-    every pattern that blanks one of its letters or adds a blank, and two keys share such a pattern
-    exactly if one of the first three slips separates them. For swaps, an established key is also
-    listed as itself and a rare key as each of its swaps. So no pairs are ever compared, and only
-    digests are shuffled, however long a name is. The planner cannot see how many patterns a key
-    has, so it is kept from broadcasting them. Digits do not slip: ``Team 17`` is not ``Team 18``.
+    The segments are those of a key that is ``extra_letters`` shorter, and overlap by one letter. So
+    a slip lies within some segment, and the two keys share that block. Digits do not slip.
     """
-
-    def listed(rows: DataFrame, swap_side: str) -> DataFrame:
-        blanked = [f"concat(left(key, i), '?', substr(key, i + {skip}))" for skip in (1, 2)]
-        digests = (f"unhex(md5(concat(digits, ' ', {text})))" for text in (*blanked, swap_side))
-        return (
-            rows.where(f"length(key) >= {MIN_TYPO_LENGTH}")
-            .selectExpr("*", r"regexp_replace(key, r'\P{N}', '') AS digits")
-            .selectExpr("*", "explode(sequence(0, length(key))) AS i")
-            .selectExpr("id", "apps", f"explode(array({', '.join(digests)})) AS pattern")
-        )
-
-    established = F.col("apps") >= MIN_ESTABLISHED_APPS
-    best = F.expr("max(struct(apps, id)) AS best")
-    targets = listed(keys.where(established), "key").groupBy("pattern").agg(best)
-    swapped = "concat(left(key, i), reverse(substr(key, i + 1, 2)), substr(key, i + 3))"
+    start, stop = f"part * n DIV {_SEGMENTS}", f"(part + 1) * n DIV {_SEGMENTS} + 1"
+    rest = f"left(key, int({start})), right(key, int(n - ({stop})))"
     return (
-        listed(keys.where(~established), swapped)
-        .join(targets.hint("merge"), "pattern")
-        .groupBy("id")
-        .agg(F.expr("max(best).id AS intended"))
+        keys.selectExpr("*", r"xxhash64(regexp_replace(key, r'\P{N}', '')) AS digits")
+        .selectExpr("*", f"explode(transform({extra_letters}, e -> bigint(length(key)) - e)) AS n")
+        .selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 1})) AS part")
+        .selectExpr("id", f"xxhash64(digits, n, {start}, {rest}) AS block")
+        .distinct()
+    )
+
+
+def is_one_slip(a: Column, b: Column) -> Column:
+    """Whether two different texts are one added, dropped or changed letter, or one swap, apart.
+
+    What follows the first difference must be equal. Spark's ``levenshtein`` is of no use here: even
+    with a threshold, its time grows with the square of the length.
+    """
+    differs = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: ~x.eqNullSafe(y))
+
+    def fits(at: Column) -> Column:
+        rests = (F.substr(a, at + x) == F.substr(b, at + y) for x, y in ((0, 1), (1, 0), (1, 1)))
+        return reduce(or_, rests, F.overlay(a, F.reverse(F.substring(a, at, 2)), at) == b)
+
+    return F.exists(F.array(F.array_position(differs, True).cast("int")), fits)
+
+
+def typo_corrections(
+    keys: DataFrame, apps: DataFrame, min_established_apps: int, min_distinctive_letters: int
+) -> DataFrame:
+    """Map the ``id`` of each rare key to that of the most used established key a slip away.
+
+    The established key must have ``min_distinctive_letters`` besides its generic words, or the two
+    must have an ``appid`` in common in ``apps``. Only keys that share a block are compared, and the
+    work for a name is linear in its length.
+    """
+    established = F.col("apps") >= min_established_apps
+    targets = _blocks(keys.where(established), "array(0)").groupBy("block")
+    targets = targets.agg(F.collect_list("id").alias("ids"))
+    slips = (
+        lookup_join(_blocks(keys.where(~established), "array(-1, 0, 1)"), targets, ["block"], "id")
+        .selectExpr("id", "explode(ids) AS intended")
+        .distinct()
+        .join(keys.selectExpr("id", "key AS typed"), "id")
+        .join(keys.withColumnRenamed("id", "intended"), "intended")
+        .where(is_one_slip(F.col("typed"), F.col("key")))
+    )
+    distinctive = F.length(F.regexp_replace("key", "|".join(GENERIC_WORDS), ""))
+    attested = (
+        slips.join(apps.where(~established).select("id", "appid"), "id")
+        .join(apps.selectExpr("id AS intended", "appid"), ["intended", "appid"], "semi")
+        .drop("appid")
     )
+    accepted = slips.where(distinctive >= min_distinctive_letters).unionByName(attested)
+    return accepted.groupBy("id").agg(F.expr("max(struct(apps, intended)).intended AS intended"))
 
 
 def count_spellings(credits: DataFrame) -> DataFrame:
@@ -86,23 +126,32 @@ def count_spellings(credits: DataFrame) -> DataFrame:
     return counted.withColumn("key", match_key(F.col("studio")))
 
 
-def resolve_names(spellings: DataFrame) -> DataFrame:
-    """Map each of ``count_spellings``, which are read several times, to its ``canonical_name``.
+def resolve_names(
+    credits: DataFrame,
+    save: Callable[[DataFrame], DataFrame],
+    min_established_apps: int = MIN_ESTABLISHED_APPS,
+    min_distinctive_letters: int = MIN_DISTINCTIVE_LETTERS,
+) -> DataFrame:
+    """Map each ``studio`` spelling of the credits to its ``canonical_name``.
 
     That is the spelling on most apps among those with the studio's key. A tie goes to mixed case,
     then to a name with spaces, then to the shorter. ``matched_by`` is ``itself``, ``key`` or
-    ``typo``.
+    ``typo``. A key with fewer than ``min_established_apps`` apps may be a typo.
     """
     preferred = """min(struct(
         -apps, studio IN (upper(studio), lower(studio)), NOT contains(trim(studio), ' '),
         length(studio), studio)).studio"""
-    spellings = spellings.withColumn("id", F.expr("unhex(md5(key))"))
+    credits = save(credits.select("studio", "appid").distinct())
+    spellings = save(count_spellings(credits).withColumn("id", F.expr("unhex(md5(key))")))
     keys = spellings.groupBy("id", "key").agg(
         F.sum("apps").alias("apps"), F.expr(preferred).alias("canonical_name")
     )
+    keys = save(keys)
+    apps = lookup_join(credits, spellings.drop("key"), ["studio"], "appid")
+    corrections = typo_corrections(keys, apps, min_established_apps, min_distinctive_letters)
     matched_by = "if(is_typo, 'typo', if(studio = canonical_name, 'itself', 'key'))"
     resolved_keys = (
-        keys.join(typo_corrections(keys), "id", "left")
+        keys.join(corrections, "id", "left")
         .selectExpr("id", "nvl(intended, id) AS intended", "intended IS NOT NULL AS is_typo")
         .join(keys.selectExpr("id AS intended", "canonical_name"), "intended")
     )

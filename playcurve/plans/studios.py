@@ -46,19 +46,27 @@ def _credits_of_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return studios.studio_credits(read_table(spark, data_dir, APP_DETAILS).dropna(subset="appid"))
 
 
-def _store_names(store: Store, credits: DataFrame) -> DataFrame:
+def _store_names(store: Store, credits: DataFrame, *thresholds: int) -> DataFrame:
     with scratch_tables(store.spark) as save:
-        spellings = save(studio_names.count_spellings(credits))
-        return store.save(STUDIO_NAMES, studio_names.resolve_names(spellings))
+        return store.save(STUDIO_NAMES, studio_names.resolve_names(credits, save, *thresholds))
 
 
 @job
 def studio_name_resolution(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_established_apps: int = studio_names.MIN_ESTABLISHED_APPS,
+    min_distinctive_letters: int = studio_names.MIN_DISTINCTIVE_LETTERS,
 ) -> DataFrame:
-    """Map each spelling that any run saw to one name per studio, and count the apps of both."""
-    credits = _credits_of_all_runs(spark, data_dir)
-    names = _store_names(Store(spark, out_dir), credits)
+    """Map each spelling that any run saw to one name per studio, and count the apps of both.
+
+    A name on fewer than ``min_established_apps`` apps counts as a typing error of an established
+    one a slip away, if they share an app or that has ``min_distinctive_letters`` besides words such
+    as Games.
+    """
+    store, credits = Store(spark, out_dir), _credits_of_all_runs(spark, data_dir)
+    names = _store_names(store, credits, min_established_apps, min_distinctive_letters)
     sizes = (
         studio_names.resolved_credits(credits, names)
         .groupBy(F.col("studio").alias("canonical_name"))
@@ -69,10 +77,15 @@ def studio_name_resolution(
 
 @job
 def resolved_studio_portfolio(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_established_apps: int = studio_names.MIN_ESTABLISHED_APPS,
+    min_distinctive_letters: int = studio_names.MIN_DISTINCTIVE_LETTERS,
 ) -> DataFrame:
     """Sum up games, reviews and players per studio, with all its spellings counted together."""
     core = open_core(spark, data_dir)
-    names = _store_names(Store(spark, out_dir), _credits_of_all_runs(spark, data_dir))
+    store, credits = Store(spark, out_dir), _credits_of_all_runs(spark, data_dir)
+    names = _store_names(store, credits, min_established_apps, min_distinctive_letters)
     credits = studio_names.resolved_credits(studios.studio_credits(core.details), names)
     return studios.portfolios(credits.join(studios.app_performance(core), "appid"))

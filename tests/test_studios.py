@@ -1,6 +1,7 @@
 """Studio groups and spellings. All studio names are made up."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -111,3 +112,44 @@ def test_generated_respellings_are_merged_and_nothing_else(spark, data_root):
     resolved = studios.studio_name_resolution(spark, str(data_root / "sf0.01"))
     pairs = {(identity(row.studio), row.canonical_name) for row in resolved.collect()}
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values())) < resolved.count()
+
+
+def canonical_names(spark, folder, established, rare, apps=()):
+    names = [*established * 3, *rare]
+    credited = [{"appid": n, "developers": name} for n, name in enumerate(names)]
+    data_dir = write_tables(folder, app_details=[*credited, *apps])
+    return {row[0]: row[1] for row in tuples(studios.studio_name_resolution(spark, data_dir))}
+
+
+def test_a_short_name_is_a_typo_only_if_it_shares_an_app(spark, tmp_path):
+    established = ["Oak Games", "EA Studios", "Red Interactive", "Bolt Games"]
+    lookalikes = ["EQ Studios", "Rex Interactive", "Colt Games"]
+    respelt = [{"appid": 0, "developers": "Oka Games"}]
+    found = canonical_names(spark, tmp_path, established, lookalikes, respelt)
+    assert found == {name: name for name in established + lookalikes} | {"Oka Games": "Oak Games"}
+
+
+def test_planted_slips_are_all_found_and_nothing_else_is_merged(spark, tmp_path):
+    pick = random.Random(3)
+
+    def name(letters):
+        return "".join(pick.choices("abcdefghijklmnop", k=letters))
+
+    def slipped(text, at):
+        swap = text[:at] + text[at : at + 2][::-1] + text[at + 2 :]
+        edits = (text[:at] + new + text[at + old :] for new, old in (("", 1), ("z", 0), ("z", 1)))
+        return pick.choice([swap, *edits])
+
+    studio_names = [name(letters) for letters in [*range(8, 40), 40_000]]
+    planted = {
+        slipped(text, at): text
+        for text in studio_names
+        for at in [*range(0, len(text), len(text) // 40 + 1), len(text) - 1]
+    }
+    others = [f"{name(9)} Games" for _ in range(300)] + [f"z{text}z" for text in studio_names]
+
+    started = time.monotonic()
+    found = canonical_names(spark, tmp_path, studio_names, [*planted, *others])
+
+    assert found == {text: text for text in studio_names + others} | planted
+    assert time.monotonic() - started < 120
