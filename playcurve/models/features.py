@@ -1,7 +1,7 @@
 """Feature building and model storage shared by the predictive models.
 
-Features are plain SQL over core and have no fitted state, so a saved model and this module are
-all that scoring a new game needs.
+Features are plain SQL over core. The only fitted state, the list of genres, is saved with the
+model, so that and this module are all that scoring a new game needs.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import TypeVar
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +21,24 @@ from playcurve.sources.store import Store
 
 M = TypeVar("M", bound=Model)
 
-GENRE_SLOTS = 128
-
 IS_FREE = "int(is_free IS TRUE)"
 LOG_PRICE = "if(is_free, 0, log1p(greatest(price_usd, 0)))"
 PRICING = (IS_FREE, LOG_PRICE, "int(is_free IS NOT TRUE AND price_usd IS NULL)")
-GENRE_FLAGS = (
-    f"transform(sequence(0, {GENRE_SLOTS - 1}), i -> if(array_contains(genre_slots, i), 1d, 0d))"
-)
 
 
-def with_genre_slots(apps: DataFrame, core: Core) -> DataFrame:
-    """Add the ``genre_slots`` that ``GENRE_FLAGS`` reads: genre ids folded into a fixed range."""
-    slots = F.expr(f"collect_set(int(pmod(genre_id, {GENRE_SLOTS}))) AS genre_slots")
-    return apps.join(core.tags(GENRE, distinct=False).groupBy("appid").agg(slots), "appid", "left")
+def with_genres(apps: DataFrame, core: Core) -> DataFrame:
+    """Add the ids of each app's ``genres`` as text; having none is a genre of its own."""
+    genres = F.expr("collect_set(string(genre_id)) AS genres")
+    apps = apps.join(core.tags(GENRE, distinct=False).groupBy("appid").agg(genres), "appid", "left")
+    return apps.withColumn("genres", F.expr("coalesce(genres, array('none'))"))
+
+
+def fit_with_genres(learner: Estimator, examples: DataFrame) -> PipelineModel:
+    """Fit on the ``features``, followed by a flag for each genre that the examples have."""
+    seen = sorted(genre for (genre,) in examples.select(F.explode("genres")).distinct().collect())
+    flags = CountVectorizerModel.from_vocabulary(seen, "genres", "flags", binary=True)
+    both = VectorAssembler(inputCols=["features", "flags"], outputCol="all_features")
+    return Pipeline(stages=[flags, both, learner.setFeaturesCol("all_features")]).fit(examples)
 
 
 def one_hot(index: str, size: int, value: str = "1") -> str:
@@ -41,10 +46,10 @@ def one_hot(index: str, size: int, value: str = "1") -> str:
     return f"array_insert(array_repeat(0d, {size - 1}), {index} + 1, double({value}))"
 
 
-def with_features(rows: DataFrame, numbers: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+def with_features(rows: DataFrame, numbers: Sequence[str], arrays: Sequence[str] = ()) -> DataFrame:
     """Add the ``features`` vector. An unknown number counts as 0, so it drops no row."""
     known = ", ".join(f"coalesce(double({number}), 0d)" for number in numbers)
-    values = F.expr(f"concat(array({known}), {', '.join(arrays)})")
+    values = F.concat(*map(F.expr, (f"array({known})", *arrays)))
     return rows.withColumn("features", array_to_vector(values))
 
 

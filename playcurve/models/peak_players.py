@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.models.features import GENRE_FLAGS, PRICING, with_features, with_genre_slots
+from playcurve.models.features import PRICING, fit_with_genres, with_features, with_genres
 from playcurve.operators.core import Core
 from playcurve.schemas import REVIEW_TOTALS
 
@@ -23,7 +24,7 @@ _NUMBERS = (
 def inputs(core: Core) -> DataFrame:
     """What the model knows about each app. No player data is among it."""
     apps = core.apps.select("appid", "release_date", "is_free", "price_usd", *REVIEW_TOTALS)
-    return with_genre_slots(apps, core)
+    return with_genres(apps, core)
 
 
 def examples(core: Core, first_test_release: str = FIRST_TEST_RELEASE) -> DataFrame:
@@ -38,16 +39,16 @@ def examples(core: Core, first_test_release: str = FIRST_TEST_RELEASE) -> DataFr
     )
 
 
-def fit(train: DataFrame) -> LinearRegressionModel | None:
+def fit(train: DataFrame) -> PipelineModel | None:
     """Fit in one pass over the examples; None if there are none."""
     if train.isEmpty():
         return None
     ridge = LinearRegression(labelCol="actual", predictionCol="predicted", regParam=0.01)
-    return ridge.fit(with_features(train, _NUMBERS, [GENRE_FLAGS]))
+    return fit_with_genres(ridge, with_features(train, _NUMBERS))
 
 
-def score(model: LinearRegressionModel | None, games: DataFrame) -> DataFrame:
+def score(model: PipelineModel | None, games: DataFrame) -> DataFrame:
     """Add the ``predicted`` log of one plus the peak to ``inputs``; null without a model."""
     if model is None:
         return games.withColumn("predicted", F.lit(None).cast("double"))
-    return model.transform(with_features(games, _NUMBERS, [GENRE_FLAGS])).drop("features")
+    return model.transform(with_features(games, _NUMBERS)).select(*games.columns, "predicted")

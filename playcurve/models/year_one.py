@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcurve.functions.numbers import is_finite
-from playcurve.models.features import GENRE_FLAGS, PRICING, with_features, with_genre_slots
+from playcurve.models.features import PRICING, fit_with_genres, with_features, with_genres
 from playcurve.operators.core import Core
 from playcurve.operators.curves import AGE, align_to_release
 
@@ -38,7 +39,7 @@ def inputs(core: Core) -> DataFrame:
         .agg(*(F.expr(f"max(if({AGE} = {m}, avg_players, NULL)) AS month_{m}") for m in months))
         .where("month_1 > 0 AND month_2 IS NOT NULL AND month_3 IS NOT NULL")
     )
-    return with_genre_slots(games, core)
+    return with_genres(games, core)
 
 
 def examples(core: Core, first_test_release: str = FIRST_TEST_RELEASE) -> DataFrame:
@@ -49,18 +50,18 @@ def examples(core: Core, first_test_release: str = FIRST_TEST_RELEASE) -> DataFr
     return games.withColumns({"split": split, "retained": retained})
 
 
-def fit(train: DataFrame) -> LogisticRegressionModel | None:
+def fit(train: DataFrame) -> PipelineModel | None:
     """Fit on the examples; None unless both outcomes occur among them."""
     if train.select("retained").distinct().count() < 2:
         return None
     labelled = train.withColumn("label", F.col("retained").cast("double"))
     logistic = LogisticRegression(regParam=0.01, tol=1e-4)
-    return logistic.fit(with_features(labelled, _NUMBERS, [GENRE_FLAGS]))
+    return fit_with_genres(logistic, with_features(labelled, _NUMBERS))
 
 
-def score(model: LogisticRegressionModel | None, games: DataFrame) -> DataFrame:
+def score(model: PipelineModel | None, games: DataFrame) -> DataFrame:
     """Add the ``probability`` of being retained to rows of ``inputs``; null without a model."""
     if model is None:
         return games.withColumn("probability", F.lit(None).cast("double"))
-    scored = model.transform(with_features(games, _NUMBERS, [GENRE_FLAGS]))
+    scored = model.transform(with_features(games, _NUMBERS))
     return scored.select(*games.columns, vector_to_array("probability")[1].alias("probability"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcurve.operators import history, integrity
+from playcurve.operators import history, integrity, schema_drift
 from playcurve.operators.core import StagedCore, has_valid_key
-from playcurve.plans.base import job, open_core
+from playcurve.plans.base import job, landed_payloads, open_core
 from playcurve.schemas import (
     APP_DETAILS,
     APP_PLAYERS,
@@ -17,6 +17,7 @@ from playcurve.schemas import (
     TAG_KINDS,
 )
 from playcurve.sources.tables import input_tables, read_table
+from playcurve.sources.workspace import materialize, scratch_tables
 
 _COLLECTED = (APP_DETAILS, APP_REVIEWS, APP_PLAYERS)
 
@@ -99,3 +100,10 @@ def gain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months missing inside each game's history, which the curves silently leave out."""
     return history.gaps(open_core(spark, data_dir).facts)
+
+
+@job
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every JSON field of the responses per run, and flag those that appear or vanish."""
+    with scratch_tables(spark) as save:
+        return materialize(schema_drift.field_profile(landed_payloads(spark, data_dir), save))

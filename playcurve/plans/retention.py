@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcurve.models import age_effects
+from playcurve.models import age_effects, bootstrap
 from playcurve.operators import approximate, curves, trends
 from playcurve.operators.curves import (
     AGE,
@@ -148,6 +148,13 @@ def approx_lifecycle_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return approximate.percentile_bands(lifecycle_with_price(spark, data_dir), BY_PRICE.column)
 
 
+@job
+def retention_confidence(spark: SparkSession, data_dir: str, replicates: int = 1000) -> DataFrame:
+    """Put 95 percent intervals on the share of its launch players that each price tier keeps."""
+    facts = lifecycle_with_price(spark, data_dir)
+    return bootstrap.retention_intervals(facts, BY_PRICE.column, replicates)
+
+
 @job
 def genre_launch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each genre falls after launch and how near it later comes to that level."""

@@ -7,10 +7,9 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml import PipelineModel
 
-from playcurve.models import peak_players, shapes, year_one
+from playcurve.models import bootstrap, peak_players, shapes, year_one
 from playcurve.models.features import load_model
 from playcurve.plans import learning, retention
 from playcurve.plans.base import staged_core
@@ -50,7 +49,7 @@ def test_the_peak_model_beats_the_mean_on_newer_games(spark, data_root, tmp_path
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert rmse(test.actual - test.predicted) <= 0.8 * rmse(test.actual - train.actual.mean())
 
-    model = load_model(Store(spark, str(tmp_path)), LinearRegressionModel)
+    model = load_model(Store(spark, str(tmp_path)), PipelineModel)
     all_apps = peak_players.score(model, peak_players.inputs(staged_core(spark, data_dir)))
     scores = all_apps.select("appid", "predicted").toPandas().set_index("appid").predicted
     assert np.isfinite(scores).all() and np.allclose(scores[rows.index], rows.predicted)
@@ -69,7 +68,7 @@ def test_the_retention_model_ranks_newer_games(spark, data_root, tmp_path):
     area = (test.probability.rank()[test.retained].sum() - kept * (kept + 1) / 2) / (kept * lost)
     assert area >= 0.7
 
-    model = load_model(Store(spark, str(tmp_path)), LogisticRegressionModel)
+    model = load_model(Store(spark, str(tmp_path)), PipelineModel)
     young = games({1: {1: 50.0, 2: 55.0, 3: 60.0}, 2: {1: 50.0, 2: 15.0, 3: 5.0}})
     inputs = year_one.inputs(staged_core(spark, write_tables(tmp_path / "young", **young)))
     chances = dict(tuples(year_one.score(model, inputs).select("appid", "probability")))
@@ -200,3 +199,58 @@ def test_the_adjusted_curve_needs_a_first_month(spark, tmp_path):
     data_dir = write_tables(tmp_path, **games({1: {2: 1.0, 3: 2.0}}))
     curve = retention.adjusted_lifecycle_curve(spark, data_dir)
     assert_same_rows(curve, [(2, 1, None), (3, 1, None)])
+
+
+def test_every_genre_is_a_feature_of_its_own(spark, tmp_path):
+    peaks = {1: 0, 129: 1000, 2**40 + 1: 30}
+    genre_of = dict(enumerate([*peaks] * 10))
+    data_dir = write_tables(
+        tmp_path,
+        app_details=[{"appid": app, "release_date": "2020"} for app in genre_of],
+        app_reviews=[{"appid": app, "total_positive": 1, "total_reviews": 2} for app in genre_of],
+        app_players=[
+            {"appid": app, "month": "2020-01", "peak_players": peaks[genre]}
+            for app, genre in genre_of.items()
+        ],
+        app_genres=[{"appid": app, "genre_id": genre} for app, genre in genre_of.items()],
+        genres=[{"genre_id": genre} for genre in peaks],
+    )
+    rows = learning.peak_players_model(spark, data_dir).toPandas()
+    assert len(rows) == 30 and np.allclose(rows.predicted, rows.actual, atol=0.1)
+
+
+@pytest.mark.parametrize("games_in_panel", [60, 30_000])
+def test_retention_intervals_lie_where_resampling_every_game_puts_them(spark, games_in_panel):
+    chance = np.random.default_rng(games_in_panel)
+    launch = chance.lognormal(2, 1.5, games_in_panel)
+    later = launch * chance.lognormal(-1, 0.8, games_in_panel)
+    rows = [(app, "a", 1, value) for app, value in enumerate(launch)]
+    rows += [(app, "a", 7, value) for app, value in enumerate(later)]
+    rows += [(-1, "a", 1, 0.0), (-1, "a", 7, 5.0), (-2, "a", 7, 5.0), (0, "a", 8, 1.0)]
+    rows += [(-3, "a", 1, 1.0), (-3, "a", 7, math.inf), (-4, "a", 1, 1.0), (-4, "a", 7, -1.0)]
+    columns = "appid long, tier string, months_since_release int, avg_players double"
+
+    (found,) = tuples(bootstrap.retention_intervals(frame(spark, columns, rows), "tier"))
+
+    assert found[:4] == ("a", 7, games_in_panel, pytest.approx(later.sum() / launch.sum()))
+    draws = (chance.integers(games_in_panel, size=games_in_panel) for _ in range(4000))
+    ratios = np.array([later[draw].sum() / launch[draw].sum() for draw in draws])
+    assert 0.005 <= (ratios < found[4]).mean() <= 0.06
+    assert 0.94 <= (ratios < found[5]).mean() <= 0.995
+    assert_same_rows(bootstrap.retention_intervals(frame(spark, columns, rows[::-1]), "tier"), [found])
+
+
+def test_retention_confidence_covers_every_panel_of_ten_games(spark, odd_dir):
+    facts = sql_result("lifecycle_with_price", odd_dir).to_pandas().query("0 <= avg_players < inf")
+    launches = facts.query("months_since_release == 1 and avg_players > 0")
+    panels = facts.query("2 <= months_since_release <= 36").merge(
+        launches[["appid", "avg_players"]], on="appid", suffixes=("", "_launch")
+    )
+    expected = [
+        (tier, int(age), len(panel), float(panel.avg_players.sum() / panel.avg_players_launch.sum()))
+        for (tier, age), panel in panels.groupby(["price_bucket", "months_since_release"])
+        if len(panel) >= 10
+    ]
+    found = retention.retention_confidence(spark, odd_dir).where("ci_low BETWEEN 0 AND ci_high")
+    assert expected
+    assert_same_rows(found.drop("ci_low", "ci_high"), expected)
