@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,7 @@ class QualityModel:
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    examples: int = 0
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with a ``score``: the probability that their whole ``text`` deserves label 1.
@@ -200,6 +202,15 @@ def _example_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.drop_columns("text").append_column("slots", lists)
 
 
+def _fit_in_task(batches: Iterator[pa.RecordBatch], cost: float) -> Iterator[pa.RecordBatch]:
+    table = pa.Table.from_batches(batches)
+    order = np.argsort(table["draw"].to_numpy())
+    examples = [table["slots"][place].values.to_numpy() for place in order]
+    model = _fit(examples, table["label"].to_numpy()[order], cost)
+    tables = np.array([model.ratios, model.weights], np.float32).tobytes()
+    yield pa.record_batch({"tables": [tables], "bias": [model.bias], "examples": [len(examples)]})
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -212,7 +223,7 @@ def fit_quality_model(
 
     The model is fitted on a repeatable random sample of at most ``max_examples`` labelled documents
     that have at most ``max_ngrams`` distinct n-grams between them. So the corpus is scanned, not
-    shuffled, and what the fit holds in memory has a fixed bound.
+    shuffled, and what the fitting task holds in memory has a fixed bound.
 
     Labels that are null or neither 0 nor 1, and labels without a document, are ignored. Of several
     labels for one id the lowest counts, and of several texts the greatest. Without any example,
@@ -235,7 +246,8 @@ def fit_quality_model(
         affordable = draws.to_numpy()[np.cumsum(sizes.to_numpy()) <= max_ngrams]
         if not len(affordable):
             return QualityModel(*np.zeros((2, 1 << SLOT_BITS), np.float32), math.inf)
-        table = examples.where(F.col("draw") <= int(affordable[-1])).toArrow()
-    order = np.argsort(table["draw"].to_numpy())
-    slots = [table["slots"][place].values.to_numpy() for place in order]
-    return _fit(slots, table["label"].to_numpy()[order], cost)
+        bounded = examples.where(F.col("draw") <= int(affordable[-1])).repartition(1)
+        fit = partial(_fit_in_task, cost=cost)
+        (fitted,) = bounded.mapInArrow(fit, "tables binary, bias double, examples long").collect()
+    ratios, weights = np.frombuffer(fitted.tables, np.float32).reshape(2, -1)
+    return QualityModel(ratios, weights, fitted.bias, fitted.examples)

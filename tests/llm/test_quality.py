@@ -70,10 +70,9 @@ def test_odd_rows_and_odd_labels(spark):
 
 
 @pytest.mark.parametrize("bound", [{"max_examples": 20}, {"max_ngrams": 1500}])
-def test_the_sample_is_bounded(spark, bound, monkeypatch):
-    monkeypatch.setattr("playcurve.llm.quality._fit", lambda examples, *_: examples)
-    examples = fit_quality_model(documents(spark, TRAINING), frame(spark, LABEL, LABELS), **bound)
-    assert 10 < len(examples) <= 20
+def test_the_sample_is_bounded(spark, bound):
+    model = fit_quality_model(documents(spark, TRAINING), frame(spark, LABEL, LABELS), **bound)
+    assert 10 < model.examples <= 20
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)]], ids=["none", "one-class"])
