@@ -41,7 +41,8 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     too, all stay, ordered by role and text; nulls come last. Other columns are ignored.
     """
     order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
+    message_id = F.row_number().over(order).alias("message_id")
+    numbered = turns.select("conv_id", message_id, "role", "text")
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
 
 
@@ -89,9 +90,10 @@ def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
             parents = jumps[0].select("conv_id", "ancestor").distinct().toDF(*_MESSAGE)
             leaves = leaves.join(parents, _MESSAGE, "anti")
         order = (F.desc("branch_score"), F.desc("turns"), "message_id")
+        best_first = Window.partitionBy("conv_id").orderBy(*order)
         paths = (
             leaves.withColumn("branch_score", F.col("total") / F.col("turns"))
-            .withColumn("branch", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+            .withColumn("branch", F.row_number().over(best_first))
             .where(F.col("branch") <= branches)
             .selectExpr(*_MESSAGE, "branch", "branch_score", "0L AS height")
         )
@@ -110,9 +112,9 @@ def format_reply_trees(
     """Format the best ``branches`` of each conversation, each as one ``formatted`` text.
 
     Branches rank by ``branch_score``, the mean score of their messages; ties go to the longer one,
-    then to the smaller leaf id. ``loss_mask`` lists the ``start`` and ``length``, in UTF-8 bytes, of
-    each text of ``trained_role``. A tree may be of any size, and the joins grow with the logarithm
-    of its depth; only a single branch, being one value, has to fit into a task.
+    then to the smaller leaf id. ``loss_mask`` lists the ``start`` and ``length``, in UTF-8 bytes,
+    of each text of ``trained_role``. A tree may be of any size, and the joins grow with the
+    logarithm of its depth; only a single branch, being one value, has to fit into a task.
 
     A null role or text is empty and a null score is 0. A message whose parent is null or absent is
     a root. Messages without a ``conv_id`` or ``message_id``, or with no root above them, are left

@@ -282,7 +282,7 @@ class ClassModel:
                 (log_counts - F.sum("n_tokens") * F.log10(all_counts)).alias("base_score"),
                 (log_counts + F.sum("log_classes")).alias("score"),
             )
-            return materialize(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
+            return materialize(scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity"))
 
 
 def fit_class_model(
@@ -312,9 +312,11 @@ def fit_class_model(
         common, counts = _common_words(word_counts, broadcast_words)
         own_units = min(clustered_words, int((counts >= MIN_COUNT_OF_OWN_UNIT).sum()))
         units = Units(spark.sparkContext.broadcast((common, counts)), own_units, ending_groups)
-        assigned, transitions = _cluster(save(_neighbour_counts(texts, units)), units, classes, passes)
+        neighbours = save(_neighbour_counts(texts, units))
+        assigned, transitions = _cluster(neighbours, units, classes, passes)
 
-    totals, words = transitions.sum(axis=1), _sum_by_class(units.distinct_words(word_counts), assigned)
+    totals = transitions.sum(axis=1)
+    words = _sum_by_class(units.distinct_words(word_counts), assigned)
     smoothed = totals + PSEUDO_COUNT * (words + 1)
     prior = smoothed / smoothed.sum()
     next_class = (1 - BACKOFF) * (transitions + prior) / (totals[:, None] + 1) + BACKOFF * prior

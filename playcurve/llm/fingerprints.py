@@ -34,7 +34,7 @@ def _or_empty(text: Column) -> Column:
 
 
 def _fingerprint(sketch: Column, text: Column) -> Column:
-    """The sketch in hex, or, to keep texts with an empty sketch apart, ``~`` and the text's hash."""
+    """The sketch in hex or, to keep texts with an empty one apart, ``~`` and the text's hash."""
     digits = F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
     whole = F.concat(F.lit("~"), F.hex(F.xxhash64(_or_empty(text))))
     return F.when(F.size(sketch) > 0, digits).otherwise(whole)
@@ -54,12 +54,13 @@ class Sketcher:
 
     def sketch(self, text: Column) -> Column:
         """The ascending 63-bit hashes that the text keeps."""
+        within_shingle = range(self.shingle_words)
 
         def hashes(words: Column) -> Column:
             shingles = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
             return F.transform(
                 F.slice(words, 1, shingles),
-                lambda _, at: F.xxhash64(*(F.get(words, at + n) for n in range(self.shingle_words))),
+                lambda _, at: F.xxhash64(*(F.get(words, at + n) for n in within_shingle)),
             )
 
         signed = let(F.regexp_extract_all(_or_empty(text), F.lit(WORD), 0), hashes)
@@ -82,8 +83,10 @@ class Sketcher:
             other, other_sketch = F.col(name), F.col(f"{name}_sketch")
             equal = (_or_empty(text) == _or_empty(other)).cast("double")
             columns.append(_fingerprint(other_sketch, other).alias(f"{name}_fingerprint"))
-            columns.append(F.coalesce(containment(sketch, other_sketch), equal).alias(f"near_{name}"))
-        return docs.select("doc_id", *names).withColumns(sketches).select("doc_id", *names, *columns)
+            near = F.coalesce(containment(sketch, other_sketch), equal)
+            columns.append(near.alias(f"near_{name}"))
+        sketched = docs.select("doc_id", *names).withColumns(sketches)
+        return sketched.select("doc_id", *names, *columns)
 
     def merged(self, docs: DataFrame) -> DataFrame:
         """The sketch of a whole corpus, with a row for each ``hash`` since it has no bound."""
@@ -98,6 +101,7 @@ class Sketcher:
         """
         hashes = F.explode_outer(self.sketch(F.col("text"))).alias("hash")
         own = materialize(corpus_texts(docs).select("doc_id", hashes))
-        found = lookup_join(own, merged.selectExpr("hash", "1 AS found"), ["hash"], "doc_id", "left")
+        known = merged.selectExpr("hash", "1 AS found")
+        found = lookup_join(own, known, ["hash"], "doc_id", "left")
         share = F.try_divide(F.count("found"), F.count("hash"))
         return found.groupBy("doc_id").agg(share.alias("containment"))

@@ -88,7 +88,7 @@ def _source_targets(sizes: DataFrame, weights: Weights, max_epochs: int) -> Data
     sources = (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-        .withColumn("source_id", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+        .withColumn("source_id", F.expr("row_number() OVER (ORDER BY source NULLS LAST) - 1"))
         .withColumns({"weight": _weight(weights), "cap": F.col("source_size") * max_epochs})
     )
     filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source_id")

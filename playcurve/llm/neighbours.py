@@ -2,8 +2,8 @@
 
 The directions of all vectors are projected to a few dimensions and indexed by a kd-tree. Its upper
 levels cut the space into *cells*, which Spark distributes; the lower levels are built in the task
-that searches a cell. A query first searches its own cell. The k-th cosine found there sets a radius,
-and only the other cells within it are searched next.
+that searches a cell. A query first searches its own cell. The k-th cosine found there sets a
+radius, and only the other cells within it are searched next.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ class ProjectionIndex:
         return queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<int>")
 
     def _visit(self, visits: DataFrame, k: int, save: Save) -> DataFrame:
-        """Search each query's ``cell``. A crowded cell is split into shards, its queries in blocks."""
+        """Search each query's ``cell``. A crowded one is cut into shards and blocks of queries."""
         projection = self.projection
 
         def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
@@ -104,7 +104,8 @@ class ProjectionIndex:
                     projection.read(side["vec_id"].chunk(0), side["embedding"].chunk(0), width)
                     for side in sides
                 )
-                cosines, ids = search_shard(projection, asked, sides[0]["floor"].to_numpy(), held, k)
+                floors = sides[0]["floor"].to_numpy()
+                cosines, ids = search_shard(projection, asked, floors, held, k)
                 places = np.nonzero(cosines > -np.inf)
                 found = dict(zip(found, (asked.ids[places[0]], ids[places], cosines[places])))
             return pa.table(found)
@@ -122,7 +123,8 @@ class ProjectionIndex:
 
         plan = save(pieces(self.rows, "shards").join(pieces(visits, "blocks"), "cell"))
         asking = dealt(visits.select("cell", "vec_id", "embedding", "floor"), "block", "shard")
-        meetings = asking.groupBy(*_TASK).cogroup(dealt(self.rows, "shard", "block").groupBy(*_TASK))
+        holding = dealt(self.rows, "shard", "block")
+        meetings = asking.groupBy(*_TASK).cogroup(holding.groupBy(*_TASK))
         return meetings.applyInArrow(search, "query_id long, vec_id long, score double")
 
 

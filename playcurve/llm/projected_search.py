@@ -44,7 +44,7 @@ def box_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.n
 
 
 class KdTree(NamedTuple):
-    """A complete kd-tree. Node n cuts ``axes[n]`` at ``cuts[n]``; its children are 2n+1 and 2n+2."""
+    """A complete kd-tree. Node n cuts ``axes[n]`` at ``cuts[n]`` into nodes 2n+1 and 2n+2."""
 
     axes: np.ndarray
     cuts: np.ndarray
@@ -76,7 +76,8 @@ class KdTree(NamedTuple):
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(nodes)), self.axes[nodes]] = beyond**2
             reached = far_gaps.sum(axis=1) <= squared_radius
-            nodes = np.append(2 * nodes + 1 + (beyond >= 0), (2 * nodes + 1 + (beyond < 0))[reached])
+            near, far = 2 * nodes + 1 + (beyond >= 0), 2 * nodes + 1 + (beyond < 0)
+            nodes = np.append(near, far[reached])
             gaps = np.concatenate((gaps, far_gaps[reached]))
         return nodes - len(self.axes)
 
@@ -158,7 +159,11 @@ def search_shard(
 
 
 def _keep_best(
-    cosines: np.ndarray, ids: np.ndarray, query: np.ndarray, found: np.ndarray, found_ids: np.ndarray
+    cosines: np.ndarray,
+    ids: np.ndarray,
+    query: np.ndarray,
+    found: np.ndarray,
+    found_ids: np.ndarray,
 ) -> None:
     k, changed = cosines.shape[1], np.unique(query)
     query = np.append(query, np.repeat(changed, k))

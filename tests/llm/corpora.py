@@ -28,7 +28,8 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = ["ka", "lo", "mé", "ni", "su", "tä", "ro", "pe", "wi", "zu", "語", "da"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    made_up = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(made_up)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -48,7 +49,7 @@ ODD_ROWS = [
     (8, "a lesser text", "a"),
     (8, "the greater text", "b"),
     (None, prose(9, 30), "a"),
-    (-(2**63), "\x00   😀 one", ""),
+    (-(2**63), "\x00 \xa0 😀 one", ""),
     (2**63 - 1, "word", "é"),
 ]
 

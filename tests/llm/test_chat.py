@@ -19,7 +19,8 @@ def with_extras(rows):
 
 
 def read_back(conversations):
-    turns, loss = parse_turns(F.col("formatted")), masked_text(F.col("formatted"), F.col("loss_mask"))
+    formatted = F.col("formatted")
+    turns, loss = parse_turns(formatted), masked_text(formatted, F.col("loss_mask"))
     rows = conversations.select("conv_id", "branch", turns, loss).collect()
     return {(conv, branch): ([tuple(t) for t in turns], loss) for conv, branch, turns, loss in rows}
 
@@ -36,7 +37,7 @@ def test_the_best_branch_is_formatted_with_its_mask(spark):
     ]
     (row,) = format_reply_trees(frame(spark, MESSAGE, messages)).collect()
     assert row.formatted == "<turn user>2 &lt; 3?</turn>\n<turn assistant>sí</turn>\n"
-    assert (row.branch, row.branch_score, [tuple(span) for span in row.loss_mask]) == (1, 2, [(44, 3)])
+    assert (row.branch, row.branch_score, list(map(tuple, row.loss_mask))) == (1, 2, [(44, 3)])
 
 
 def test_random_forests_against_a_walk_from_each_leaf(spark):

@@ -45,7 +45,8 @@ def write_folder(spark, folder, rows):
 
 
 def test_odd_rows_pass_through_every_stage(spark, tmp_path):
-    good, distinct, cut, mixed, packed = stage_results(spark, write_folder(spark, tmp_path, ODD_ROWS))
+    folder = write_folder(spark, tmp_path, ODD_ROWS)
+    good, distinct, cut, mixed, packed = stage_results(spark, folder)
     assert Counter(good) == Counter(row[:2] for row in ODD_ROWS)
     assert sorted(key for key, _ in distinct) == [-(2**63), 1, 4, 5, 7, 8, 2**63 - 1]
     assert dict(cut) == dict(distinct)

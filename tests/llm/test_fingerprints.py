@@ -9,7 +9,8 @@ from tests.support import frame, physical_plan, tuples
 def test_a_sketch_is_exactly_the_hashes_below_the_threshold(spark):
     text = prose(1, 500) * 2
     shingles = list(zip(*(words_of(text)[at:] for at in range(5))))
-    hashes = frame(spark, ", ".join(f"w{n} string" for n in range(5)), shingles).selectExpr("xxhash64(*)")
+    columns = ", ".join(f"w{n} string" for n in range(5))
+    hashes = frame(spark, columns, shingles).selectExpr("xxhash64(*)")
     halved = {value % 2**64 // 2 for (value,) in tuples(hashes)}
     sketch = Sketcher(scale=4).fingerprints(documents(spark, numbered([text]))).first().sketch
     assert sketch == sorted(value for value in halved if value < 2**61)
@@ -17,9 +18,11 @@ def test_a_sketch_is_exactly_the_hashes_below_the_threshold(spark):
 
 def test_containment_between_very_unequal_texts_and_in_merged_sketches(spark):
     excerpt, other, book = prose(1, 1000), prose(2, 1000), prose(1, 50_000)
-    texts = frame(spark, "mixed string, other string, book string", [(f"{excerpt} {other}", other, book)])
+    row = (f"{excerpt} {other}", other, book)
+    texts = frame(spark, "mixed string, other string, book string", [row])
     mixed, other, book = (Sketcher().sketch(F.col(name)) for name in texts.columns)
-    shares = [containment(mixed, book), containment(book, mixed), containment(mixed, merge(book, other))]
+    both = merge(book, other)
+    shares = [containment(mixed, book), containment(book, mixed), containment(mixed, both)]
     half, little, whole = texts.select(*shares).first()
     assert half == pytest.approx(0.5, abs=0.1) and little == pytest.approx(0.02, abs=0.01)
     assert whole > 0.98

@@ -36,7 +36,8 @@ def check_report(report, rows, weights=None):
     assert sorted(row.doc_id for row in found) == sorted(docs)
     for row in found:
         assert (row.size, row.source) == docs[row.doc_id]
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.501)

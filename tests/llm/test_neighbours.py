@@ -39,13 +39,14 @@ def test_a_ball_reaches_the_leaf_of_each_point_in_it_and_few_others():
     tree, leaves = KdTree.fit(points, 16)
     for centre in points[:30]:
         reached = tree.leaves_within(centre, 0.1)
-        assert set(tree.leaf_of(points[((points - centre) ** 2).sum(axis=1) <= 0.1])) <= set(reached)
+        inside = points[((points - centre) ** 2).sum(axis=1) <= 0.1]
+        assert set(tree.leaf_of(inside)) <= set(reached)
         assert len(reached) < len(leaves) / 5
 
 
 def test_the_stopping_test_spares_most_vectors_of_clustered_data(spark, monkeypatch):
     chance = np.random.default_rng(0)
-    values = np.repeat(chance.normal(size=(100, 40)), 20, axis=0) + chance.normal(0, 0.1, (2000, 40))
+    values = chance.normal(np.repeat(chance.normal(size=(100, 40)), 20, axis=0), 0.1)
     table = frame(spark, VECTOR, enumerate(values.tolist())).toArrow()
     projection = Projection(8, chi_square_quantile(0.98, 8), 0)
     shard = projection.read(*(column.combine_chunks() for column in table.columns))
@@ -64,7 +65,7 @@ def test_the_stopping_test_spares_most_vectors_of_clustered_data(spark, monkeypa
 
 def test_recall_on_generated_embeddings(spark, data_root):
     folder = data_root / "sf0.1"
-    vectors = {key: np.array(v) for key, v in table_rows(folder, "embeddings", "vec_id", "embedding")}
+    vectors = dict(table_rows(folder, "embeddings", "vec_id", "embedding"))
     found = tuples(queries.nearest_neighbours(spark, str(folder)))
     assert recall(found, brute_force(vectors, [key for key in vectors if key % 50 == 0])) >= 0.9
     for query, _, key, score in found:
@@ -85,7 +86,7 @@ def test_recall_across_many_cells_with_a_third_of_the_vectors_equal(spark):
 def test_odd_rows_and_an_empty_table(spark):
     usable = {1: [1, 0, 0], 2: [1, 1, 0], 3: [2, 2, 0], 4: [-1, 0, 0], 5: [0, 3, 4]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [(1, [1.0]), (2, [1.0, 1.0]), (2, [0.0, 1.0]), (3, [2.0, 2.0, 0.0]), (3, [2.0, 2.0, 0.0])]
+    rows = [(1, [1.0]), (2, [1.0, 1.0]), (2, [0.0, 1.0]), *[(3, [2.0, 2.0, 0.0])] * 2]
     rows += [(4, [-1e300, 0.0]), (5, [0.0, 3e-300, 4e-300]), (None, [1.0]), *enumerate(odd, 10)]
     extras = {name: F.lit("extra") for name in ("cell", "floor", "score", "rank", "query_id")}
     vectors = frame(spark, VECTOR, rows).withColumns(extras)

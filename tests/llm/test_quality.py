@@ -31,7 +31,8 @@ def test_coordinate_descent_minimises_the_hinge_loss():
     signs = np.sign(points @ [2, -1, 0] + 0.5 + chance.normal(size=200))
 
     def objective(line):
-        return line @ line / 2 + 0.1 * np.maximum(1 - signs * (points @ line[:3] + line[3]), 0).sum()
+        hinge = np.maximum(1 - signs * (points @ line[:3] + line[3]), 0)
+        return line @ line / 2 + 0.1 * hinge.sum()
 
     found = np.append(*dual_coordinate_descent([(np.arange(3), p) for p in points], signs, 3, 0.1))
     nearby = found + chance.normal(scale=0.1, size=(2000, 4))
@@ -53,7 +54,8 @@ def test_held_out_accuracy_on_generated_documents(spark, data_root):
 
 
 def test_odd_rows_and_odd_labels(spark):
-    labels = frame(spark, LABEL, [*LABELS, *LABELS[:5], (0, 1), (1, None), (3, 7), (None, 0), (99, 0)])
+    odd_labels = [*LABELS[:5], (0, 1), (1, None), (3, 7), (None, 0), (99, 0)]
+    labels = frame(spark, LABEL, LABELS + odd_labels)
     model = fit_quality_model(documents(spark, TRAINING * 2), labels)
     plain = fit_quality_model(documents(spark, TRAINING), frame(spark, LABEL, LABELS))
     assert np.array_equal(model.weights, plain.weights)

@@ -26,7 +26,8 @@ def brute_force(rows, length=50):
             if window in seen:
                 removed[start : start + length] = [True] * length
         seen.update(windows)
-        gone = [list(run) for is_gone, run in groupby(range(len(data)), removed.__getitem__) if is_gone]
+        stretches = groupby(range(len(data)), removed.__getitem__)
+        gone = [list(run) for is_gone, run in stretches if is_gone]
         kept = bytes(byte for byte, is_gone in zip(data, removed) if not is_gone)
         result[doc_id] = ([(run[0], run[-1] + 1) for run in gone], kept)
     return result
@@ -56,7 +57,7 @@ def test_chance_matches_across_many_bucket_borders(spark, length, letters):
 def test_overlapping_excerpts_periodic_texts_and_a_hot_passage(spark):
     chance, book, passage = random.Random(1), prose(1, 400), prose(2, 12)
     excerpts = [
-        "#".join(book[(at := chance.randrange(len(book))) : at + chance.randint(25, 70)] for _ in "abc")
+        "#".join(book[chance.randrange(len(book)) :][: chance.randint(25, 70)] for _ in range(3))
         for _ in range(100)
     ]
     periodic = ["a" * 49, "a" * 50, "a" * 300, "ab" * 100, "b" + "ab" * 25]

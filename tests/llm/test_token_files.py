@@ -26,7 +26,8 @@ from tests.llm.corpora import (
 )
 from tests.support import tuples
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　", "  ", "\n\n", "'s", "'", "<|endoftext|>", *"<a1.é語😀"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "\n\n"]
+FRAGMENTS += ["'s", "'", "<|endoftext|>", *"<a1.é語😀"]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,7 @@ def test_bit_packing_is_dense_and_reversible(bits, values):
 def expected_rows(rows):
     ids = {doc_id: plain_ids(text) for doc_id, text in texts_by_id(rows).items()}
     starts = accumulate(map(len, ids.values()), initial=0)
-    return [(key, at, np.array(own, "<u4").tobytes()) for (key, own), at in zip(ids.items(), starts)]
+    return [(key, at, np.array(ids[key], "<u4").tobytes()) for key, at in zip(ids, starts)]
 
 
 def test_odd_rows_come_back_in_order_and_one_by_one(spark, tmp_path):
