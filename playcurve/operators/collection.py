@@ -124,10 +124,10 @@ def sequence_numbers(
 ) -> tuple[Callable[[DataFrame], DataFrame], int]:
     """A function that adds a ``load_seq`` to the arrivals' rows, and the next unused value.
 
-    The SQL ``positions`` bounds the ``row_pos`` of an arrival's rows. The values rise from ``first``
-    in arrival order, with gaps. As a rule they are computed from ``fetch_seq`` and the position,
-    without a shuffle. Where the fetch numbers are so sparse that this would use up a noticeable
-    part of the 64-bit range, the rows are sorted instead.
+    The SQL ``positions`` bounds the ``row_pos`` of an arrival's rows. The values rise from
+    ``first`` in arrival order, with gaps. As a rule they are computed from ``fetch_seq`` and the
+    position, without a shuffle. Where the fetch numbers are so sparse that this would use up a
+    noticeable part of the 64-bit range, the rows are sorted instead.
     """
     low, high, stride = arrivals.selectExpr(
         "nvl(min(fetch_seq), 0)", "nvl(max(fetch_seq), 0)", f"greatest(max({positions}), 1)"

@@ -22,7 +22,7 @@ _CHILDREN = """if(json_type = 'object',
     transform(map_entries(CAST(value AS map<string, variant>)), member -> (
         concat(path, '.', if(path = '$' AND source = 'details', '*', member.key)) AS path,
         member.value AS value)),
-    transform(CAST(value AS array<variant>), item -> (concat(path, '[]') AS path, item AS value)))"""
+    transform(CAST(value AS array<variant>), item -> (path || '[]' AS path, item AS value)))"""
 
 
 def _one_level_down(containers: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def match_key(name: Column) -> Column:
 
 
 def _blocks(keys: DataFrame, extra_letters: str) -> DataFrame:
-    """List each key under a digest of what is left of it without each of a fixed number of segments.
+    """List each key under digests of what is left without each of a fixed number of segments.
 
     The segments are those of a key that is ``extra_letters`` shorter, and overlap by one letter. So
     a slip lies within some segment, and the two keys share that block. Digits do not slip.

@@ -25,8 +25,8 @@ UNUSABLE_PAGES = Table("unusable_pages", {**RAW_PAYLOADS.columns, "reason": "str
 def work_list(spark: SparkSession, data_dir: str, list_dir: str | None = None) -> DataFrame:
     """The apps to collect: those of ``list_dir``, else those of ``game_list``.
 
-    ``list_dir`` is a CSV file with a column ``appid``, a folder that holds ``game_list.csv``, or the
-    output of a job here.
+    ``list_dir`` is a CSV file with a column ``appid``, a folder that holds ``game_list.csv``, or
+    the output of a job here.
     """
     if list_dir:
         return RunFolder(spark, list_dir).ids([GAME_LIST], required=True).selectExpr("id AS appid")

@@ -152,8 +152,8 @@ def ledger_scan(spark: SparkSession, data_dir: str, run_month: str = FROM_FOLDER
     """List the apps that earlier attempts finished, once per source and run.
 
     It reads the ledgers that a job wrote to ``data_dir``, the table ``processed_ids``, and plain
-    files such as ``processed_details.txt``, whose run is found as in ``staging_csv_load``. A missing
-    ledger is empty, and a line that is no integer is an error.
+    files such as ``processed_details.txt``, whose run is found as in ``staging_csv_load``. A
+    missing ledger is empty, and a line that is no integer is an error.
     """
     return finished_ids(RunFolder(spark, data_dir, run_month, guess_run=True).ledger())
 

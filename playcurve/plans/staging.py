@@ -105,8 +105,8 @@ def csv_run_append(
     """Add one run's CSV files to staging, once, and count the keys that they add and change.
 
     The staging tables of ``data_dir`` are copied to ``out_dir``, unless that is the same folder.
-    The run is in ``csv_dir``, or else in ``data_dir``. Plain files need a ``run_month`` unless their
-    folder is named after it. Calling this again adds nothing and gives the same counts.
+    The run is in ``csv_dir``, or else in ``data_dir``. Plain files need a ``run_month`` unless
+    their folder is named after it. Calling this again adds nothing and gives the same counts.
     """
     store, folder = Store(spark, out_dir), RunFolder(spark, csv_dir or data_dir, run_month)
     take_in_tables(store, data_dir)

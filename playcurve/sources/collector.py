@@ -11,7 +11,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playcurve.operators import collection, payloads
 from playcurve.operators.balance import fits_broadcast, lookup_join, narrowed, spread

@@ -107,7 +107,8 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
     ranked = total_before(ranked, {"one": "rank"}, ["file_path"], ["part"], "stop")
     chained = ranked.withColumn("chain", F.col("stop") - F.col("rank"))
     heads = chained.groupBy("file_path", "chain").agg(F.min("stop").alias("head"))
-    return lookup_join(chained, heads, ["file_path", "chain"], "stop").where("(stop - head) % 2 = 0")
+    headed = lookup_join(chained, heads, ["file_path", "chain"], "stop")
+    return headed.where("(stop - head) % 2 = 0")
 
 
 def read_csv_records(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcurve.schemas import Table, TableReader
 from playcurve.session import run_together
-from playcurve.sources.files import Folder
 from playcurve.sources.store import Store
 
 

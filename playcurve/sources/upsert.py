@@ -73,7 +73,7 @@ class UpsertTable:
     def _current(self, snapshot: Snapshot, piles: list[list[str]]) -> DataFrame:
         """Only the keys of the later layers are joined to the earlier ones.
 
-        So the newest rows are never shuffled, and neither is a large first layer after small changes.
+        So the newest rows are never shuffled, nor is a large first layer after small changes.
         """
         rows = self._read(snapshot, (pile[-1:] for pile in piles))
         if any(len(pile) > 1 for pile in piles):

@@ -86,8 +86,8 @@ def catch_up(
     """Run a streaming job over those files of an input table that it has not seen yet.
 
     Nothing is copied. A batch takes whole files, oldest first: up to the table's size divided by
-    ``batches``, and at most ``MAX_BATCH_BYTES``. If rows must come ``in_order`` of the table's first
-    column and its files do not lie that way, all unseen files form one batch.
+    ``batches``, and at most ``MAX_BATCH_BYTES``. If rows must come ``in_order`` of the table's
+    first column and its files do not lie that way, all unseen files form one batch.
     """
     rows = read_table(store.spark, data_dir, table)
     max_bytes = min(estimated_bytes(rows) // batches + 1, MAX_BATCH_BYTES)

@@ -129,7 +129,8 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
 def test_two_cut_off_records_do_not_swallow_those_between_them(spark, tmp_path):
     names = [f"name {n}" for n in range(1000)]
     text = f'1,"cut off\n{as_csv(names)}2,"cut off too\n3,last\n'
-    assert loaded_genres(spark, tmp_path, text) == ([*names, "last"], ['1,"cut off', '2,"cut off too'])
+    rejected = ['1,"cut off', '2,"cut off too']
+    assert loaded_genres(spark, tmp_path, text) == ([*names, "last"], rejected)
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "3000"])
@@ -140,11 +141,15 @@ def test_a_record_may_have_any_number_of_lines(spark, tmp_path, split_bytes):
 
 def test_every_well_formed_file_reads_back_however_its_lines_could_be_taken(spark, tmp_path):
     pick = random.Random(1)
-    rows = [["".join(pick.choices('\n\n,"a', k=pick.randint(1, 4))) for _ in "abc"] for _ in range(400)]
+    texts = ("".join(pick.choices('\n\n,"a', k=pick.randint(1, 4))) for _ in range(1200))
+    rows = list(zip(texts, texts, texts))
     with open(tmp_path / "app_details.csv", "w", newline="") as file:
-        full = ([n, name, kind, *[""] * 6, publishers] for n, (name, kind, publishers) in enumerate(rows))
+        full = ([n, *row[:2], *[""] * 6, row[2]] for n, row in enumerate(rows))
         csv.writer(file, lineterminator="\n").writerows(full)
-    unusual = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    unusual = {
+        "spark.sql.files.maxPartitionBytes": "999",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, unusual):
         loaded = staging.details_csv_import(spark, str(tmp_path)).orderBy("record_seq")
     assert tuples(loaded.select("name", "type", "publishers")) == [tuple(row) for row in rows]
@@ -170,7 +175,8 @@ def test_loaded_rows_have_their_run_for_the_jobs_that_follow(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [warehouse.player_metrics_upsert, warehouse.app_change_history, staging.staging_csv_append]
+    "job",
+    [warehouse.player_metrics_upsert, warehouse.app_change_history, staging.staging_csv_append],
 )
 def test_a_row_without_a_run_is_an_error(spark, tmp_path, job):
     rows = [{"appid": 1, "month": "2020-01", "run_month": None}]

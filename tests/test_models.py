@@ -237,7 +237,8 @@ def test_retention_intervals_lie_where_resampling_every_game_puts_them(spark, ga
     ratios = np.array([later[draw].sum() / launch[draw].sum() for draw in draws])
     assert 0.005 <= (ratios < found[4]).mean() <= 0.06
     assert 0.94 <= (ratios < found[5]).mean() <= 0.995
-    assert_same_rows(bootstrap.retention_intervals(frame(spark, columns, rows[::-1]), "tier"), [found])
+    backwards = frame(spark, columns, rows[::-1])
+    assert_same_rows(bootstrap.retention_intervals(backwards, "tier"), [found])
 
 
 def test_retention_confidence_covers_every_panel_of_ten_games(spark, odd_dir):
@@ -247,7 +248,7 @@ def test_retention_confidence_covers_every_panel_of_ten_games(spark, odd_dir):
         launches[["appid", "avg_players"]], on="appid", suffixes=("", "_launch")
     )
     expected = [
-        (tier, int(age), len(panel), float(panel.avg_players.sum() / panel.avg_players_launch.sum()))
+        (tier, int(age), len(panel), sum(panel.avg_players) / sum(panel.avg_players_launch))
         for (tier, age), panel in panels.groupby(["price_bucket", "months_since_release"])
         if len(panel) >= 10
     ]

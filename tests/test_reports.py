@@ -23,13 +23,15 @@ def in_one_genre(tables):
 def test_a_spike_is_measured_against_both_neighbours(spark, tmp_path):
     histories = {app: {11: 10.0, 12: 30.0 + app, 13: 20.0} for app in range(10)}
     data_dir = write_tables(tmp_path, **games(histories | {99: {12: 1e6, 13: 1.0}}, price=500))
-    assert_same_rows(retention.anniversary_spikes(spark, data_dir), [("Budget", 12, 10, 34.5, 15.0, 2.3)])
+    spikes = retention.anniversary_spikes(spark, data_dir)
+    assert_same_rows(spikes, [("Budget", 12, 10, 34.5, 15.0, 2.3)])
 
 
 def test_a_genre_falls_to_a_fifth_and_recovers_to_three_fifths(spark, tmp_path):
     history = {1: 100.0, 2: 50.0, 6: 20.0, 7: 10.0, 36: 60.0, 37: 900.0}
     data_dir = write_tables(tmp_path, **in_one_genre(games(dict.fromkeys(range(10), history))))
-    assert_same_rows(retention.genre_launch_recovery(spark, data_dir), [("Action", 100.0, 0.2, 0.6)])
+    recovery = retention.genre_launch_recovery(spark, data_dir)
+    assert_same_rows(recovery, [("Action", 100.0, 0.2, 0.6)])
 
 
 def test_the_ten_leaders_of_twelve_share_all_players(spark, tmp_path):
@@ -153,5 +155,6 @@ def test_the_field_profile_equals_a_walk_of_every_body(spark, data_root, odd_dir
         details(1) | {"run_month": "2025-08", "body": "{}"},
     ]
     given = {"generated": str(data_root / "sf0.001"), "odd": odd_dir}
-    data_dir = given.get(tables) or write_tables(tmp_path, raw_payloads=drifting * (tables != "empty"))
+    own = write_tables(tmp_path, raw_payloads=drifting if tables == "drifting" else [])
+    data_dir = given.get(tables, own)
     assert_same_rows(quality.payload_schema_drift(spark, data_dir), walked_profile(data_dir))

@@ -11,8 +11,9 @@ from tests.support import assert_same_rows, stop_at_commit, write_tables
 
 @pytest.fixture
 def run_dir(tmp_path):
+    listed = ['"Two,\n9,lines",1', '12" disc, 2 ', "x,3", "x,1", "x,4.5", "5"]
     files = {
-        "game_list.csv": '﻿name,appid\r\n"Two,\n9,lines",1\r\n12" disc, 2 \r\nx,3\r\nx,1\r\nx,4.5\r\n5\r\n',
+        "game_list.csv": "\r\n".join(["\N{BOM}name,appid", *listed]),
         "genres.csv": "description,genre_id\nKnown,7\nAgain,7\nJunk,x\n",
         "app_genres.csv": "appid,genre_id\n3,7\n",
         "processed_details.txt": "3\n\n 3 \n",

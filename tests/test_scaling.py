@@ -81,12 +81,13 @@ def test_only_a_scan_with_too_few_splits_is_spread(spark):
     assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
 
 
-def test_a_stored_core_is_checked_and_profiled_without_shuffling_its_facts(large, five_apps, tmp_path):
+def test_a_stored_core_is_checked_and_profiled_without_shuffling_facts(large, five_apps, tmp_path):
     for job in (warehouse.build_core, warehouse.cascade_delete):
         job(large, five_apps, str(tmp_path))
         assert "Exchange" not in physical_plan(games.game_profile(large, str(tmp_path)))
         check = integrity.primary_key_report(Store(large, str(tmp_path)).read, [PLAYER_METRICS])
-        assert re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(check)) == ["table_name"]
+        shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(check))
+        assert shuffled_by == ["table_name"]
 
 
 @pytest.mark.parametrize("job", [warehouse.player_metrics_upsert, staging.staging_csv_append])

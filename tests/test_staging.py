@@ -111,16 +111,18 @@ def test_compaction_keeps_exactly_the_changes_even_across_blocks(spark, block_ro
             kept.append((row["load_seq"],))
         latest[key] = row["gain"]
 
-    once = without_repeats(table_frame(spark, APP_PLAYERS, rows), APP_PLAYERS, materialize, block_rows)
+    staged = table_frame(spark, APP_PLAYERS, rows)
+    once = without_repeats(staged, APP_PLAYERS, materialize, block_rows)
     twice = without_repeats(once, APP_PLAYERS, materialize, block_rows)
-    assert sorted(tuples(once.select("load_seq"))) == sorted(tuples(twice.select("load_seq"))) == kept
+    for compacted in (once, twice):
+        assert sorted(tuples(compacted.select("load_seq"))) == kept
 
 
 def test_a_compaction_is_all_or_nothing_and_leaves_core_as_it_was(spark, data_root, tmp_path):
     data_dir, out_dir = str(data_root / "sf0.001"), str(tmp_path)
     with stop_at_commit(2):
         staging.staging_compaction(spark, data_dir, out_dir)
-    assert not staging.staging_compaction(spark, data_dir, out_dir).where("rows_removed > 0").isEmpty()
+    assert staging.staging_compaction(spark, data_dir, out_dir).where("rows_removed > 0").count()
     assert staging.staging_compaction(spark, data_dir, out_dir).where("rows_removed > 0").isEmpty()
     for job in (warehouse.player_metrics_load, warehouse.app_combined_details):
         assert_same_rows(job(spark, out_dir), job(spark, data_dir))

@@ -121,7 +121,8 @@ def test_reviews_wait_for_their_details_and_old_news_changes_nothing(feed):
 def test_a_batch_that_is_cut_short_is_ingested_exactly_once(spark, feed, published):
     listed = table_frame(spark, GAME_LIST, [{"appid": 1}, {"appid": 2}])
     nothing = table_frame(spark, PROCESSED_IDS, [])
-    ingested = feed(RAW_PAYLOADS, partial(ingest.ingest_writer, game_list=listed, processed=nothing))
+    writer = partial(ingest.ingest_writer, game_list=listed, processed=nothing)
+    ingested = feed(RAW_PAYLOADS, writer)
     second = [details(1), failing(details(2)), details(2, genres=[tag(7, "Later"), tag(8, "New")])]
 
     ingested.deliver(details(1, genres=[tag(7, "First")]), details(3))
@@ -151,7 +152,8 @@ class Archive:
     def __init__(self, folder, odd_dir, table):
         self.data_dir = write_tables(folder / "data", **odd_tables() | {table.name: None})
         self.out_dir = str(folder / "out")
-        self._rows = pq.read_table(f"{odd_dir}/{table.name}.parquet").sort_by(next(iter(table.columns)))
+        rows = pq.read_table(f"{odd_dir}/{table.name}.parquet")
+        self._rows = rows.sort_by(rows.column_names[0])
         self._folder = folder / "data" / f"{table.name}.parquet"
         self._folder.mkdir()
 
@@ -182,7 +184,7 @@ def test_a_stopped_backfill_goes_on_with_the_batches_that_are_left(spark, archiv
 
 @pytest.mark.parametrize("first_files", [1, 5])
 @pytest.mark.parametrize("job", STREAM_JOBS)
-def test_a_second_call_takes_in_the_files_that_landed_since(spark, archive, odd_dir, job, first_files):
+def test_a_second_call_takes_in_the_files_landed_since(spark, archive, odd_dir, job, first_files):
     files = archive(STREAM_JOBS[job])
     files.land(*range(first_files))
     job(spark, files.data_dir, files.out_dir, batches=2)
