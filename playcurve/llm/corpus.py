@@ -17,6 +17,8 @@ Save = Callable[[DataFrame], DataFrame]
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SAMPLED_IDS_PER_RANGE = 64
+_MAX_SAMPLED_IDS = 4_000_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -86,12 +88,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def one_in(stride: int, *key: str) -> Column:
+    """Whether a row belongs to a repeatable sample of about one in ``stride`` rows."""
+    return F.pmod(F.xxhash64(*key), F.lit(max(stride, 1))) == 0
+
+
 def id_range_starts(docs: DataFrame, count: int) -> list[int]:
-    """At most ``count`` real ids, the least among them, that begin ranges of about equal rows."""
-    shares = ", ".join(f"{place / count}D" for place in range(count))
-    quantiles = F.percentile_approx("doc_id", F.expr(f"array({shares})"), max(10_000, 4 * count))
-    least, others = docs.agg(F.min("doc_id"), quantiles).first()
-    return sorted({least, *others}) if others else []
+    """At most ``count`` of the unique ids, the least among them, that begin about equal ranges."""
+    least, rows = docs.agg(F.min("doc_id"), F.count("*")).first()
+    stride = math.ceil(rows / min(_SAMPLED_IDS_PER_RANGE * count, _MAX_SAMPLED_IDS))
+    sample = docs.select("doc_id").where(one_in(stride, "doc_id")).collect()
+    ids = sorted({least, *(row.doc_id for row in sample)})
+    return sorted({ids[place * len(ids) // count] for place in range(count)}) if rows else []
 
 
 def range_number(value: Column, starts: Sequence[int]) -> Column:

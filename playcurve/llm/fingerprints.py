@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.llm.corpus import WORD, corpus_texts, let
-from playcurve.operators.balance import lookup_join, spread
+from playcurve.llm.corpus import WORD, id_and_text, let, one_row_per_id
+from playcurve.operators.balance import lookup_join
 from playcurve.sources.workspace import materialize
 
 
@@ -91,7 +91,7 @@ class Sketcher:
     def merged(self, docs: DataFrame) -> DataFrame:
         """The sketch of a whole corpus, with a row for each ``hash`` since it has no bound."""
         hashes = F.explode_outer(self.sketch(F.col("text"))).alias("hash")
-        return spread(docs.select("text"), "text").select(hashes).dropna().distinct()
+        return docs.select(hashes).dropna().distinct()
 
     def containment_in(self, docs: DataFrame, merged: DataFrame) -> DataFrame:
         """Per ``doc_id``, the ``containment`` of its text in the corpus that was ``merged``.
@@ -100,7 +100,7 @@ class Sketcher:
         that share one the greatest text counts.
         """
         hashes = F.explode_outer(self.sketch(F.col("text"))).alias("hash")
-        own = materialize(corpus_texts(docs).select("doc_id", hashes))
+        own = materialize(one_row_per_id(id_and_text(docs)).select("doc_id", hashes))
         known = merged.selectExpr("hash", "1 AS found")
         found = lookup_join(own, known, ["hash"], "doc_id", "left")
         share = F.try_divide(F.count("found"), F.count("hash"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcurve.llm.corpus import WORD, one_row_per_id, partition_count
-from playcurve.operators.balance import lookup_join, spread
+from playcurve.operators.balance import lookup_join
 from playcurve.operators.ranking import total_before
 from playcurve.sources.workspace import materialize
 
@@ -181,8 +181,7 @@ def mix_sources(
     """
     docs = one_row_per_id(docs)
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
-    texts = spread(docs.select("doc_id", F.col("source").cast("string"), "text"), "doc_id")
-    sizes = materialize(texts.select("doc_id", "source", size))
+    sizes = materialize(docs.select("doc_id", F.col("source").cast("string"), size))
 
     through = F.sum("blocks").over(Window.orderBy("source_id"))
     sources = materialize(

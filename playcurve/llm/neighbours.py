@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcurve.llm.arrays import list_array
-from playcurve.llm.corpus import Save, one_row_per_id, partition_count, steps
+from playcurve.llm.corpus import Save, one_in, one_row_per_id, partition_count, steps
 from playcurve.llm.projected_search import KdTree, Projection, chi_square_quantile, search_shard
 from playcurve.operators.balance import lookup_join
 from playcurve.sources.workspace import materialize
@@ -158,7 +158,7 @@ def build_index(
 
     stride = 2 * vectors.count() // sample_rows + 1
     vectors = _usable(vectors)
-    drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(stride)) == 0)
+    drawn = vectors.where(one_in(stride, "vec_id"))
     sample = drawn.mapInArrow(project, "vec_id long, point array<double>").limit(sample_rows)
     points = pc.list_flatten(sample.toArrow().sort_by("vec_id")["point"]).to_numpy()
     # Cells are aimed at half a task, so that sampling error seldom splits one.

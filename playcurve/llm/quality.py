@@ -27,7 +27,7 @@ from playcurve.llm.arrays import (
     split_words,
     text_batches,
 )
-from playcurve.llm.corpus import id_and_text, one_row_per_id, steps
+from playcurve.llm.corpus import id_and_text, one_in, one_row_per_id, steps
 from playcurve.operators.balance import spread
 
 THRESHOLD = 0.7
@@ -231,15 +231,15 @@ def fit_quality_model(
     """
     texts = one_row_per_id(id_and_text(docs))
     marked = labels.select("doc_id", F.col(label).alias("label")).where("label IN (0, 1)")
-    sample = (
-        marked.groupBy("doc_id")
-        .agg(F.min("label").cast("int").alias("label"))
-        .join(texts.select("doc_id"), "doc_id", "semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_examples)
-    )
+    known = marked.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     with steps(docs.sparkSession) as save:
+        known = save(known.join(texts.select("doc_id"), "doc_id", "semi"))
+        sample = (
+            known.where(one_in(known.count() // (2 * max_examples), "doc_id"))
+            .withColumn("draw", F.xxhash64("doc_id"))
+            .orderBy("draw")
+            .limit(max_examples)
+        )
         chosen = texts.join(F.broadcast(sample), "doc_id").select("draw", "label", "text")
         examples = save(chosen.mapInArrow(_example_slots, "draw long, label int, slots array<int>"))
         draws, sizes = examples.select("draw", F.size("slots")).toArrow().sort_by("draw").columns

@@ -25,7 +25,7 @@ from playcurve.llm.arrays import (
     text_batches,
 )
 from playcurve.llm.buckets import PACKED, map_buckets, pack
-from playcurve.llm.corpus import partition_count
+from playcurve.llm.corpus import one_in, partition_count
 
 SUFFIXES_PER_BUCKET = 500_000
 SAMPLES_PER_BUCKET = 64
@@ -163,10 +163,10 @@ class SuffixSorter:
         """Evenly spaced records of a sample, each made the last of its key and document."""
         total = places.agg(F.sum(F.size("places"))).first()[0] or 0
         buckets = partition_count(places.sparkSession, total, SUFFIXES_PER_BUCKET)
-        stride = max(total // min(SAMPLES_PER_BUCKET * buckets, MAX_SAMPLE // 2), 1)
+        stride = total // min(SAMPLES_PER_BUCKET * buckets, MAX_SAMPLE // 2)
         sampled = (
             places.select("doc_id", "offset", F.explode("places").alias("place"))
-            .where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(stride)) == 0)
+            .where(one_in(stride, "doc_id", "place"))
             .limit(MAX_SAMPLE)
             .groupBy("doc_id", "offset")
             .agg(F.collect_list("place").alias("places"))
