@@ -14,19 +14,21 @@ from playcurve import plans
 from playcurve.plans.base import JOBS
 from playcurve.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> Jobs:
     """Every job of ``playcurve.plans`` by name."""
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         importlib.import_module(module.name)
     return dict(sorted(JOBS.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its text and number parameters."""
     parser = argparse.ArgumentParser(prog="playcurve", description="Game store analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="folder of the input tables, each NAME.parquet")
@@ -43,10 +45,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and store its result or show the first rows of it."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result")
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_dir = jobs[options.pop("job")], options.pop("result")
     rows = job(build_session(options.pop("master")), **options)
     if result_dir:
         rows.write.parquet(result_dir)
