@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcurve.llm.chat import masked_text, parse_turns
+from playcurve.llm.chat import format_reply_trees, masked_text, parse_turns, thread_turns
 from playcurve.llm.class_lm import fit_class_model
 from playcurve.llm.corpus import read_corpus_table
+from playcurve.llm.fingerprints import Sketcher
 from playcurve.llm.mixing import mix_sources
 from playcurve.llm.near_dedup import NearDuplicates
 from playcurve.llm.neighbours import build_index
@@ -96,6 +97,16 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50
     return build_index(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k=5)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, scale: int = 8) -> DataFrame:
+    """Sketch every document by about one in ``scale`` of its shingles."""
+    return Sketcher(scale).fingerprints(_documents(spark, data_dir)).drop("text")
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, with a loss mask over the assistant's texts."""
+    return format_reply_trees(thread_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Count and hash the turns and the masked text that formatted conversations read back as."""
     turns = parse_turns(F.col("formatted")).alias("turns")
