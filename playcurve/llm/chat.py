@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playcurve.llm.corpus import Save, let, steps
+from playcurve.llm.corpus import Save, let, partition_count, steps
 from playcurve.operators.balance import lookup_join
 from playcurve.sources.workspace import materialize
 
@@ -34,6 +34,10 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _by_conversation(rows: DataFrame) -> DataFrame:
+    return rows.repartition(partition_count(rows.sparkSession), "conv_id")
+
+
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Messages for a flat log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -42,17 +46,29 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
     message_id = F.row_number().over(order).alias("message_id")
-    numbered = turns.select("conv_id", message_id, "role", "text")
+    numbered = _by_conversation(turns).select("conv_id", message_id, "role", "text")
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    content = "struct(coalesce(double(score), 0D) score, nvl(role, '') role, nvl(text, '') text"
+def _with_content(messages: DataFrame) -> DataFrame:
+    """The ids of each row, and all else as its ``content``, which has no nulls but the parent."""
+    fields = "nvl(double(score), 0D) score, nvl(role, '') role, nvl(text, '') text, parent_id"
+    return messages.dropna(subset=_MESSAGE).selectExpr(*_MESSAGE, f"struct({fields}) AS content")
+
+
+def _on_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
+    """The role and text for each row of ``paths``.
+
+    This is a grouping rather than a join, since that makes do with any partitioning by part of its
+    key: texts that were shuffled by conversation to be threaded need not move again.
+    """
+    places = paths.selectExpr(*_MESSAGE, "struct(branch, branch_score, height) AS place")
     return (
-        messages.dropna(subset=_MESSAGE)
+        messages.unionByName(_by_conversation(places), allowMissingColumns=True)
         .groupBy(*_MESSAGE)
-        .agg(F.expr(f"max({content}, parent_id)) AS best"))
-        .select(*_MESSAGE, "best.*")
+        .agg(F.max("content").alias("content"), F.collect_list("place").alias("places"))
+        .where("content IS NOT NULL")
+        .select("conv_id", F.inline("places"), "content.role", "content.text")
     )
 
 
@@ -121,14 +137,16 @@ def format_reply_trees(
     out. Of rows that share both ids, the greatest by score, role and text counts. Texts are never
     cut. An empty table gives no rows. Other columns are ignored.
     """
-    messages = _distinct_messages(messages)
+    messages = _with_content(messages)
+    distinct = messages.groupBy(*_MESSAGE).agg(F.max("content").alias("content"))
+    paths = _best_paths(distinct.select(*_MESSAGE, "content.*"), branches)
     header = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(END_OF_ROLE))
     in_order = Window.partitionBy("conv_id", "branch").orderBy(F.desc("height"))
     end = F.sum(F.octet_length("turn")).over(in_order) - len(CLOSE)
     length = F.octet_length("text")
     span = F.struct((end - length).cast("int").alias("start"), length.alias("length"))
     return (
-        messages.join(_best_paths(messages, branches), _MESSAGE)
+        _on_paths(messages, paths)
         .withColumn("text", escape(F.col("text")))
         .withColumn("turn", F.concat(header, "text", F.lit(CLOSE)))
         .withColumn("span", F.when(F.col("role") == trained_role, span))
