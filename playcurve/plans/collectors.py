@@ -116,7 +116,7 @@ def resume_run_folder(
         reads = [
             partial(app_list.ids, [GAME_LIST], required=True, save=save),
             partial(folder.ids, dimensions, required=False, save=save),
-            partial(save, folder.ledger().withColumns(this_run)),
+            partial(save, folder.ledger_lines().withColumns(this_run)),
         ]
         listed, tags, finished = run_together(spark, reads)
 

@@ -125,11 +125,13 @@ class RunFolder:
         return records.select("record_seq", "file_name", found.alias("id")).dropna()
 
     def ledger(self) -> DataFrame:
-        """One row per ledger line, null for a blank one. A missing ledger has none."""
-        parts = [
-            read_optional_table(self.spark, self.root.path, PROCESSED_IDS),
-            *(ledger_entries(store.snapshot()) for store in (self._store, self.resumed)),
-        ]
+        """The rows of ``processed_ids`` and the ``ledger_lines``."""
+        landed = read_optional_table(self.spark, self.root.path, PROCESSED_IDS)
+        return union_all([landed, self.ledger_lines()])
+
+    def ledger_lines(self) -> DataFrame:
+        """One row per line of the text ledgers, null for a blank one. A missing ledger has none."""
+        parts = [ledger_entries(store.snapshot()) for store in (self._store, self.resumed)]
         for source in APP_SOURCES:
             if self.root.exists(name := ledger_file_name(source)):
                 ids = self.spark.read.text(self.root / name).select(ledger_id(F.col("value")))

@@ -26,7 +26,13 @@ from playcurve.sources.ledger import LEDGER, append_to_ledger
 from playcurve.sources.run_folder import RunFolder
 from playcurve.sources.runs import with_known_run
 from playcurve.sources.store import Commit, Snapshot, Store
-from playcurve.sources.tables import check_schemas, input_state, input_tables, read_optional_table
+from playcurve.sources.tables import (
+    check_schemas,
+    input_state,
+    input_tables,
+    parquet_name,
+    read_optional_table,
+)
 from playcurve.sources.workspace import scratch_tables
 
 REJECTED_RECORDS = Table(
@@ -44,18 +50,22 @@ def _drop_part(commit: Commit, name: str, tables: Sequence[Table]) -> None:
     if part := commit.notes["parts"].pop(name, None):
         for table in tables:
             commit.clear(table, commit=part["commit"])
-            if table.name in commit.notes.get("rewritten", []):
+            if table.name in commit.notes.get("rewritten", {}):
                 others = commit.read(table).where(~F.col("load_seq").between(*part["load_seqs"]))
                 commit.clear(table)
                 commit.append(table, others)
 
 
+def _note_rewritten(commit: Commit, tables: Sequence[Table]) -> None:
+    """Note that the rows of the tables' parts no longer lie in folders of their own."""
+    commit.notes.setdefault("rewritten", {}).update({table.name: True for table in tables})
+
+
 def rewrite(commit: Commit, table: Table, rows: DataFrame) -> None:
     """Replace all of a staging table by rows that keep their ``load_seq``."""
     commit.clear(table.by_run())
     commit.append(table.by_run(), with_known_run(rows))
-    if table.name not in (rewritten := commit.notes.setdefault("rewritten", [])):
-        rewritten.append(table.name)
+    _note_rewritten(commit, [table])
 
 
 def _check_bands(commit: Commit, copied: Sequence[DataFrame]) -> None:
@@ -72,6 +82,17 @@ def _check_bands(commit: Commit, copied: Sequence[DataFrame]) -> None:
         raise ValueError(f"load_seq {greatest} would follow collected rows; use a new out_dir")
 
 
+def _adopt(store: Store) -> None:
+    """Make staging that another job wrote ready for appends, storing it by run if it is not yet."""
+    with store.commit() as commit:
+        for table in (*STAGING_TABLES, REJECTED_RECORDS):
+            if not commit.has_layout(table.by_run()):
+                rows = commit.read(table)
+                commit.clear(table)
+                commit.append(table.by_run(), with_known_run(rows))
+        _check_bands(commit, [commit.read(table) for table in STAGING_TABLES])
+
+
 def take_in_tables(store: Store, data_dir: str) -> None:
     """Copy those of the seven staging tables and the ledgers that are new or have changed.
 
@@ -79,10 +100,10 @@ def take_in_tables(store: Store, data_dir: str) -> None:
     """
     spark, notes = store.spark, store.snapshot().notes
     source, read = Store(spark, data_dir), input_tables(spark, data_dir)
-    if source.root.path == store.root.path and all(map(store.snapshot().holds, STAGING_TABLES)):
+    has_files = any(source.root.exists(parquet_name(table)) for table in STAGING_TABLES)
+    if source.root.path == store.root.path and store.snapshot().version and not has_files:
         if "last_copied_seq" not in notes:
-            with store.commit() as commit:
-                _check_bands(commit, [read(table) for table in STAGING_TABLES])
+            _adopt(store)
         return
     states = {table: input_state(source, table) for table in (*STAGING_TABLES, PROCESSED_IDS)}
     known = {name: part["state"] for name, part in notes.get("parts", {}).items()}
@@ -106,6 +127,10 @@ def take_in_tables(store: Store, data_dir: str) -> None:
             band = [-(2**63), commit.notes["last_copied_seq"]]
             for table in changed:
                 parts[table.name] = {"state": states[table], "commit": commit.id, "load_seqs": band}
+            inherited = source.snapshot().notes.get("parts", {})
+            if csv_runs := inherited.keys() - {table.name for table in states}:
+                parts.update({name: inherited[name] for name in csv_runs})
+                _note_rewritten(commit, [table for table in tables if "load_seq" in table.columns])
 
 
 def take_in_csv_run(store: Store, folder: RunFolder, backfill: bool = False) -> str:

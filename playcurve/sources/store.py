@@ -93,6 +93,12 @@ class Snapshot:
         folders = self._folders.get(name, [])
         return [self._root / folder for folder in folders if wanted <= set(folder.split("/"))]
 
+    def has_layout(self, table: Table) -> bool:
+        """Whether the table's folders, if it has any, are partitioned as it declares."""
+        declared = [table.name, *table.partition_by, "commit"]
+        folders = (folder.split("/") for folder in self._folders.get(table.name, [])[:1])
+        return all([level.partition("=")[0] for level in levels] == declared for levels in folders)
+
     def buckets(self, table: Table) -> int:
         """How many buckets the table is stored in, or 0. Reading it keeps that partitioning."""
         folders = self._folders.get(table.name, [])
@@ -203,10 +209,8 @@ class Commit(Snapshot):
 
     def _check_layout(self, table: Table) -> None:
         """Refuse new folders that could not be read together with the stored ones."""
-        for folder in self._folders.get(table.name, [])[:1]:
-            levels = [level.partition("=")[0] for level in folder.split("/")]
-            if levels != [table.name, *table.partition_by, "commit"]:
-                raise ValueError(f"{table.name} is stored with another partitioning: {folder}")
+        if not self.has_layout(table):
+            raise ValueError(f"{table.name} is stored with another partitioning")
 
     def _write(self, table: Table, rows: DataFrame, order: Sequence[str]) -> list[str]:
         levels = [*table.partition_by, "commit"] if table.partition_by else []

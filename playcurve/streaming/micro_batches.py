@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playcurve.operators.balance import estimated_bytes
 from playcurve.schemas import Table
 from playcurve.sources.store import Commit, Snapshot, Store
-from playcurve.sources.tables import parquet_name, read_table
+from playcurve.sources.tables import input_state, parquet_name, read_table
 
 DEFAULT_BATCHES = 3
 MAX_BATCH_BYTES = 256 << 30
@@ -75,6 +76,17 @@ def _lie_in_order(rows: DataFrame, sequence: str) -> bool:
     return files.selectExpr("*", before).where(clash).isEmpty()
 
 
+def _refuse_rewritten_file(store: Store, source: Store, table: Table) -> None:
+    """A stream knows a file by its name, so it would pass over a table's only file if rewritten."""
+    if source.root.is_file(parquet_name(table)):
+        state = input_state(source, table)
+        note = f"_progress/input-{zlib.crc32(source.root.path.encode())}"
+        if not store.root.exists(note):
+            store.root.create_text(note, state)
+        if store.root.read_text(note) != state:
+            raise ValueError(f"{table.name} was rewritten; new rows must land in a folder of files")
+
+
 def catch_up(
     store: Store,
     data_dir: str,
@@ -90,6 +102,7 @@ def catch_up(
     first column and its files do not lie that way, all unseen files form one batch.
     """
     rows = read_table(store.spark, data_dir, table)
+    _refuse_rewritten_file(store, Store(store.spark, data_dir), table)
     max_bytes = min(estimated_bytes(rows) // batches + 1, MAX_BATCH_BYTES)
     if in_order and not _lie_in_order(rows, rows.columns[0]):
         max_bytes = 2**62

@@ -126,3 +126,15 @@ def test_a_compaction_is_all_or_nothing_and_leaves_core_as_it_was(spark, data_ro
     assert staging.staging_compaction(spark, data_dir, out_dir).where("rows_removed > 0").isEmpty()
     for job in (warehouse.player_metrics_load, warehouse.app_combined_details):
         assert_same_rows(job(spark, out_dir), job(spark, data_dir))
+
+
+def test_a_run_is_appended_in_place_to_loaded_staging_and_not_again_to_its_copy(spark, tmp_path):
+    for run in ("2025-01", "2025-02"):
+        (tmp_path / run).mkdir()
+        (tmp_path / run / "app_details.csv").write_text(f"1,{run},,,,,,,,\nbroken\n")
+    loaded, copy, second = (str(tmp_path / name) for name in ("loaded", "copy", "2025-02"))
+    staging.staging_csv_load(spark, str(tmp_path / "2025-01"), loaded)
+    for out_dir in (loaded, copy):
+        staging.csv_run_append(spark, loaded, out_dir, second)
+        rows = Store(spark, out_dir).read(APP_DETAILS).orderBy("load_seq")
+        assert tuples(rows.select("run_month", "name")) == [("2025-01",) * 2, ("2025-02",) * 2]

@@ -223,3 +223,12 @@ def test_a_stream_follows_the_commits_of_stored_staging(spark, five_apps, tmp_pa
         staging.csv_run_append(spark, five_apps, staged, str(tmp_path / run))
         totals = streams.stream_platform_activity(spark, staged, out_dir)
         assert max(tuples(totals)) == (date(2021, 1, 1), players, 1) and totals.count() == 4
+
+
+def test_a_table_whose_only_file_was_rewritten_is_refused(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path, raw_payloads=[reviews(1)]), str(tmp_path / "out")
+    for _ in range(2):
+        assert streams.stream_fetch_health(spark, data_dir, out_dir).first().requests == 1
+    write_tables(tmp_path, raw_payloads=[reviews(1), reviews(2)])
+    with pytest.raises(ValueError, match="was rewritten"):
+        streams.stream_fetch_health(spark, data_dir, out_dir)
