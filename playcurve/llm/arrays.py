@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
@@ -86,6 +88,13 @@ def rows_of_both(first: Mapping | pa.RecordBatch, second: Mapping) -> list[pa.Re
     return pa.concat_tables(tables, promote_options="default").to_batches()
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses its workers, and each would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -94,6 +103,7 @@ def text_batches(
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)[:-1]
         for start, stop in pairwise([*runs(starts // limit)[0], len(batch)]):
             yield batch.slice(start, stop - start)
+    release_memory()
 
 
 class Words(NamedTuple):

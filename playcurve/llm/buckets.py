@@ -9,7 +9,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from playcurve.llm.arrays import binary_array, lists_by_key, runs, scramble, text_batches
+from playcurve.llm.arrays import (
+    binary_array,
+    lists_by_key,
+    release_memory,
+    runs,
+    scramble,
+    text_batches,
+)
 
 PACKED = "bucket int, records binary, compressed boolean"
 
@@ -18,7 +25,7 @@ PACKED = "bucket int, records binary, compressed boolean"
 _COMPRESS_FROM_BYTES = 512
 
 _OCCURRENCE = np.dtype([("hash", "<u4"), ("doc_id", "<i8"), ("value", "<i8")])
-_DOCUMENT_VALUE = np.dtype([("doc_id", "<i8"), ("value", "<i8")])
+DOCUMENT_VALUE = np.dtype([("doc_id", "<i8"), ("value", "<i8")])
 
 # Gives the hash, the document and a 64-bit value for each thing found in a batch of texts.
 Occurrences = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -59,27 +66,19 @@ def map_buckets(
                 memory += decompress(row) if compressed else row
         if memory:
             yield from process(bucket, np.frombuffer(memory, record))
+        del memory
+        release_memory()
 
     return packed.repartitionById(count, "bucket").mapInArrow(unpack, schema)
 
 
 def pack_for_documents(doc_ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Address 64-bit values to their documents, for ``values_by_document`` to deliver."""
-    records = np.empty(len(values), _DOCUMENT_VALUE)
+    """Pack ``DOCUMENT_VALUE`` records so that all of one document meet in one bucket."""
+    records = np.empty(len(values), DOCUMENT_VALUE)
     records["doc_id"], records["value"] = doc_ids, values
     return pack(records, scramble(doc_ids.astype(np.uint64)) % buckets)
 
 
-def values_by_document(packed: DataFrame, buckets: int) -> DataFrame:
-    """One row for each ``doc_id`` that has any ``values``."""
-
-    def gather(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        doc_ids, values = lists_by_key(records["doc_id"], records["value"])
-        yield pa.record_batch({"doc_id": doc_ids, "values": values})
-
-    return map_buckets(packed, buckets, _DOCUMENT_VALUE, gather, "doc_id long, values array<long>")
-
-
 def _in_several_documents(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all occurrences of the hashes that documents share, and of one for each."""
     order = np.argsort(hashes)
@@ -114,6 +113,10 @@ def shared_occurrences(texts: DataFrame, find: Occurrences, buckets: int) -> Dat
         shared = records.take(_in_several_documents(records["hash"], records["doc_id"])[0])
         yield pack_for_documents(shared["doc_id"], shared["value"], buckets)
 
+    def gather(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        doc_ids, values = lists_by_key(records["doc_id"], records["value"])
+        yield pa.record_batch({"doc_id": doc_ids, "values": values})
+
     packed = texts.mapInArrow(scatter, PACKED)
     passed = map_buckets(packed, buckets, _OCCURRENCE, keep_shared, PACKED)
-    return values_by_document(passed, buckets)
+    return map_buckets(passed, buckets, DOCUMENT_VALUE, gather, "doc_id long, values array<long>")

@@ -23,6 +23,7 @@ from playcurve.llm.arrays import (
     list_array,
     ngram_hashes,
     offsets_of,
+    release_memory,
     runs,
     split_words,
     text_batches,
@@ -207,6 +208,7 @@ def _fit_in_task(batches: Iterator[pa.RecordBatch], cost: float) -> Iterator[pa.
     order = np.argsort(table["draw"].to_numpy())
     examples = [table["slots"][place].values.to_numpy() for place in order]
     model = _fit(examples, table["label"].to_numpy()[order], cost)
+    release_memory()
     tables = np.array([model.ratios, model.weights], np.float32).tobytes()
     yield pa.record_batch({"tables": [tables], "bias": [model.bias], "examples": [len(examples)]})
 

@@ -33,7 +33,13 @@ from playcurve.llm.arrays import (
     runs,
     scramble,
 )
-from playcurve.llm.buckets import PACKED, pack_for_documents, shared_occurrences, values_by_document
+from playcurve.llm.buckets import (
+    DOCUMENT_VALUE,
+    PACKED,
+    map_buckets,
+    pack_for_documents,
+    shared_occurrences,
+)
 from playcurve.llm.corpus import (
     id_and_text,
     let,
@@ -124,18 +130,20 @@ def _removed_and_open_stretches(
     return rows_of_both(*_removed_stretches(bucket, buckets), stretches)
 
 
-def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each document's sorted spans where they touch or overlap."""
-    for batch in filter(len, batches):
-        spans = batch["spans"].flatten().to_numpy()
-        rows = owners_of(batch["spans"].value_lengths().to_numpy()) << 32
-        starts, reach = rows | spans >> 32, np.maximum.accumulate(rows | spans & 0xFFFFFFFF)
-        gaps = starts[1:] > reach[:-1]
-        starts, ends = starts[np.append(True, gaps)], reach[np.append(gaps, True)]
-        bounds = [starts.astype(np.int32), ends.astype(np.int32)]
-        merged = pa.StructArray.from_arrays(bounds, ["start", "end"])
-        sizes = np.bincount(starts >> 32, minlength=len(batch))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": list_array(merged, sizes)})
+def _merge_spans(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Join each document's spans where they touch or overlap.
+
+    With starts and ends sorted apart, there is a gap wherever a start follows the end before it.
+    """
+    doc_ids, rows = np.unique(records["doc_id"], return_inverse=True)
+    starts = np.sort(rows << 32 | records["value"] >> 32)
+    ends = np.sort(rows << 32 | records["value"] & 0xFFFFFFFF)
+    gaps = starts[1:] > ends[:-1]
+    starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
+    bounds = [starts.astype(np.int32), ends.astype(np.int32)]
+    merged = pa.StructArray.from_arrays(bounds, ["start", "end"])
+    spans = list_array(merged, np.bincount(starts >> 32))
+    yield pa.record_batch({"doc_id": doc_ids, "spans": spans})
 
 
 def _repeated_spans(texts: DataFrame, min_length: int) -> DataFrame:
@@ -168,9 +176,9 @@ def _repeated_spans(texts: DataFrame, min_length: int) -> DataFrame:
         settle = partial(_removed_stretches, buckets=buckets)
         edges = dense.compare(windows, windows, stretches, settle, PACKED)
 
-        found = values_by_document(insides.select(*edges.columns).dropna().union(edges), buckets)
-        in_order = found.select("doc_id", F.sort_array("values").alias("spans"))
-        return materialize(in_order.mapInArrow(_merge_spans, f"doc_id long, spans {_SPANS}"))
+        found = insides.select(*edges.columns).dropna().union(edges)
+        schema = f"doc_id long, spans {_SPANS}"
+        return materialize(map_buckets(found, buckets, DOCUMENT_VALUE, _merge_spans, schema))
 
 
 def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:
