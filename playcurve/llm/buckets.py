@@ -117,6 +117,7 @@ def shared_occurrences(texts: DataFrame, find: Occurrences, buckets: int) -> Dat
         doc_ids, values = lists_by_key(records["doc_id"], records["value"])
         yield pa.record_batch({"doc_id": doc_ids, "values": values})
 
-    packed = texts.mapInArrow(scatter, PACKED)
+    # A task that is run again must form the same batches, or its records would change buckets.
+    packed = texts.sortWithinPartitions("doc_id").mapInArrow(scatter, PACKED)
     passed = map_buckets(packed, buckets, _OCCURRENCE, keep_shared, PACKED)
     return map_buckets(passed, buckets, DOCUMENT_VALUE, gather, "doc_id long, values array<long>")

@@ -146,7 +146,7 @@ class NearDuplicates:
         crowds = lookup_join(rooted, large, ["pivot"], "doc_id", "semi")
         if crowds.where("root <> pivot").count():
             viable = self._mostly_shared(texts.join(crowds, "doc_id", "semi"))
-            crowds = save(crowds.join(viable, "doc_id").join(loads, "doc_id"))
+            crowds = save(crowds.distinct().join(viable, "doc_id").join(loads, "doc_id"))
             links = links.union(self._roots(_cross_seats(crowds), texts).select("doc_id", "root"))
         return links.where("doc_id <> root")
 
