@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,7 +210,7 @@ def _fit_in_task(batches: Iterator[pa.RecordBatch], cost: float) -> Iterator[pa.
     examples = [table["slots"][place].values.to_numpy() for place in order]
     model = _fit(examples, table["label"].to_numpy()[order], cost)
     release_memory()
-    tables = np.array([model.ratios, model.weights], np.float32).tobytes()
+    tables = zstandard.compress(np.array([model.ratios, model.weights], np.float32).tobytes())
     yield pa.record_batch({"tables": [tables], "bias": [model.bias], "examples": [len(examples)]})
 
 
@@ -251,5 +252,5 @@ def fit_quality_model(
         bounded = examples.where(F.col("draw") <= int(affordable[-1])).repartition(1)
         fit = partial(_fit_in_task, cost=cost)
         (fitted,) = bounded.mapInArrow(fit, "tables binary, bias double, examples long").collect()
-    ratios, weights = np.frombuffer(fitted.tables, np.float32).reshape(2, -1)
+    ratios, weights = np.frombuffer(zstandard.decompress(fitted.tables), np.float32).reshape(2, -1)
     return QualityModel(ratios, weights, fitted.bias, fitted.examples)
