@@ -88,7 +88,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def one_in(stride: int, *key: str) -> Column:
+def one_in(stride: int, *key: Column | str) -> Column:
     """Whether a row belongs to a repeatable sample of about one in ``stride`` rows."""
     return F.pmod(F.xxhash64(*key), F.lit(max(stride, 1))) == 0
 

@@ -32,6 +32,7 @@ from playcurve.llm.arrays import (
     rows_of_both,
     runs,
     scramble,
+    text_batches,
 )
 from playcurve.llm.buckets import (
     DOCUMENT_VALUE,
@@ -108,6 +109,19 @@ def _anchors(
     return np.concatenate(hashes), doc_ids, places - (offsets[owners] << 32)
 
 
+def _only_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Zero the bytes outside all stretches, so that they keep their place but cost no storage."""
+    for batch in text_batches(batches, 1 << 20):
+        data, offsets = joined_bytes(batch["text"])
+        position, before, after = read_places(batch["places"].flatten().to_numpy())
+        position += np.repeat(offsets[:-1], batch["places"].value_lengths())
+        depth = np.zeros(len(data) + 1, np.int32)
+        np.add.at(depth, position - before, np.int32(1))
+        np.add.at(depth, position + after, np.int32(-1))
+        text = binary_array(data * (depth.cumsum(dtype=np.int32)[:-1] > 0), np.diff(offsets))
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", text)
+
+
 def _removed_stretches(bucket: Compared, buckets: int) -> Iterator[pa.RecordBatch]:
     position, before, after = read_places(bucket.places[bucket.repeated])
     spans = (position - before) << 32 | (position + after)
@@ -153,18 +167,17 @@ def _repeated_spans(texts: DataFrame, min_length: int) -> DataFrame:
     spark, anchor_length = texts.sparkSession, max(min_length * 16 // 25, 1)
     buckets = partition_count(spark, stored_bytes(texts), _INPUT_BYTES_PER_BUCKET)
     texts = texts.select("doc_id", F.col("text").cast("binary"))
-    from_the_start = {"offset": F.lit(0).cast("long")}
 
     with steps(spark) as save:
         find = partial(_anchors, length=min_length, anchor_length=anchor_length)
         shared = shared_occurrences(spread(texts, "doc_id"), find, buckets)
-        anchors = save(shared.withColumnRenamed("values", "places"))
+        anchors = save(shared.selectExpr("doc_id", "0L AS offset", "values AS places"))
+        anchored = texts.join(anchors, "doc_id")
+        anchored = save(anchored.mapInArrow(_only_stretches, anchored.schema))
 
         sparse = SuffixSorter(before=min_length - anchor_length, after=min_length)
-        inputs = (texts.join(anchors, "doc_id"), anchors, texts)
-        inputs = (rows.withColumns(from_the_start) for rows in inputs)
         settle = partial(_removed_and_open_stretches, buckets=buckets, sorter=sparse)
-        insides = save(sparse.compare(*inputs, settle, _FINDINGS))
+        insides = save(sparse.compare(anchored, settle, _FINDINGS))
 
         every_window = F.transform(
             F.sequence("offset", F.col("offset") + F.length("text") - min_length),
@@ -174,7 +187,7 @@ def _repeated_spans(texts: DataFrame, min_length: int) -> DataFrame:
         windows = stretches.withColumn("places", every_window)
         dense = SuffixSorter(before=0, after=min_length)
         settle = partial(_removed_stretches, buckets=buckets)
-        edges = dense.compare(windows, windows, stretches, settle, PACKED)
+        edges = dense.compare(windows, settle, PACKED)
 
         found = insides.select(*edges.columns).dropna().union(edges)
         schema = f"doc_id long, spans {_SPANS}"

@@ -7,6 +7,7 @@ place's *stretch*.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -29,8 +30,8 @@ from playcurve.llm.corpus import one_in, partition_count
 
 SUFFIXES_PER_BUCKET = 500_000
 SAMPLES_PER_BUCKET = 64
-# The sample that the splitters come from never exceeds this many suffixes.
-MAX_SAMPLE = 2_000_000
+# The sample that the splitters come from has about this many suffixes at most.
+MAX_SAMPLE = 4_000_000
 _SUFFIXES_PER_BATCH = 1 << 17
 _SIGN = np.uint64(1 << 63)
 
@@ -101,20 +102,14 @@ class SuffixSorter:
         self._as_bytes = np.dtype(f"S{self._record.itemsize}")
 
     def compare(
-        self,
-        rows: DataFrame,
-        places: DataFrame,
-        texts: DataFrame,
-        process: Callable[[Compared], Iterable[pa.RecordBatch]],
-        schema: str,
+        self, rows: DataFrame, process: Callable[[Compared], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:
-        """Range-partition and sort the suffixes of ``rows``, and ``process`` each bucket.
+        """Range-partition and sort the suffixes of stored ``rows``, and ``process`` each bucket.
 
-        ``places`` and ``texts`` are the same rows without ``text`` and without ``places``; the
-        splitters are sampled from them so that no join needs to run twice. A splitter includes a
-        document id, so a stretch that very many documents have is spread over many buckets.
+        A splitter includes a document id, so a stretch that very many documents have is spread over
+        many buckets.
         """
-        splitters = self._splitters(places, texts)
+        splitters = self._splitters(rows)
         shared = rows.sparkSession.sparkContext.broadcast(splitters)
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,26 +154,20 @@ class SuffixSorter:
                 records["doc"], records["place"] = docs[owners], places
                 yield records
 
-    def _splitters(self, places: DataFrame, texts: DataFrame) -> np.ndarray:
+    def _splitters(self, rows: DataFrame) -> np.ndarray:
         """Evenly spaced records of a sample, each made the last of its key and document."""
-        total = places.agg(F.sum(F.size("places"))).first()[0] or 0
-        buckets = partition_count(places.sparkSession, total, SUFFIXES_PER_BUCKET)
-        stride = total // min(SAMPLES_PER_BUCKET * buckets, MAX_SAMPLE // 2)
-        sampled = (
-            places.select("doc_id", "offset", F.explode("places").alias("place"))
-            .where(one_in(stride, "doc_id", "place"))
-            .limit(MAX_SAMPLE)
-            .groupBy("doc_id", "offset")
-            .agg(F.collect_list("place").alias("places"))
-        )
+        total = rows.agg(F.sum(F.size("places"))).first()[0] or 0
+        buckets = partition_count(rows.sparkSession, total, SUFFIXES_PER_BUCKET)
+        stride = math.ceil(total / min(SAMPLES_PER_BUCKET * buckets, MAX_SAMPLE))
+        drawn = F.filter("places", lambda place: one_in(stride, "doc_id", place))
+        sampled = rows.withColumn("places", drawn).where("size(places) > 0")
 
         def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for found in self._records(batches):
                 yield pa.record_batch({"records": binary_array(found, [len(found)])})
 
-        rows = texts.join(F.broadcast(sampled), ["doc_id", "offset"])
-        rows = rows.mapInArrow(extract, "records binary").collect()
-        sample = np.frombuffer(b"".join(row.records for row in rows), self._as_bytes)
+        parts = sampled.mapInArrow(extract, "records binary").collect()
+        sample = np.frombuffer(b"".join(part.records for part in parts), self._as_bytes)
         buckets = min(buckets, len(sample))
         splitters = np.sort(sample)[np.arange(1, buckets) * len(sample) // max(buckets, 1)]
         splitters = splitters.view(self._record)
