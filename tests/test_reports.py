@@ -158,3 +158,23 @@ def test_the_field_profile_equals_a_walk_of_every_body(spark, data_root, odd_dir
     own = write_tables(tmp_path, raw_payloads=drifting if tables == "drifting" else [])
     data_dir = given.get(tables, own)
     assert_same_rows(quality.payload_schema_drift(spark, data_dir), walked_profile(data_dir))
+
+
+def test_each_broken_rule_of_the_data_dictionary_is_one_row(spark, tmp_path):
+    totals = {"total_positive": 2**31 - 1, "total_negative": 1, "total_reviews": 5}
+    data_dir = write_tables(
+        tmp_path,
+        app_details=[{"appid": 1, "type": "game"}, {"appid": 2, "type": "Game"}, {}],
+        app_reviews=[{"appid": 1, "review_score": 10}, {"appid": 2, "review_score": 0, **totals}],
+        app_players=[{"appid": 1, "month": "2020-12"}, {"appid": 2, "month": "2020-13"}],
+    )
+    assert_same_rows(
+        quality.data_dictionary_check(spark, data_dir),
+        [
+            ("app_details", 2, "not_a_game", 2),
+            ("app_details", 3, "not_a_game", None),
+            ("app_reviews", 2, "score_range", 2),
+            ("app_reviews", 2, "review_sum", 2),
+            ("app_players", 2, "month_format", 2),
+        ],
+    )
