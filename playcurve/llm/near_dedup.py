@@ -4,14 +4,15 @@ No step lists the pairs of a bucket. Each bucket is named by its least document,
 the buckets of one pivot form a *neighbourhood*. A task takes a neighbourhood's texts, finds which
 of them are connected by the exact similarity, and reports one link per document.
 
-A neighbourhood too large for one task is dealt into blocks that each get the pivot, too. That
-settles a huge group of near copies in linear time. Only documents that did not reach the pivot, and
-that share enough of their shingles to resemble any other, then meet the other blocks.
+A neighbourhood too large for one task, a *crowd*, is dealt into blocks that each get the pivot,
+too. That settles a huge group of near copies in linear time. If members are left over, the same is
+done around the *hub*, the member that adds least to what the crowd has in common. Blocks then meet
+each other only if their members are not connected yet and their weights still allow a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,8 @@ from playcurve.sources.workspace import materialize
 BLOCK_BYTES = 2 << 20
 _INPUT_BYTES_PER_BUCKET = 8 << 20
 _ROUNDING = 1e-9
+# A shingle weighs less than 32, so in these units its weight fits 31 bits.
+_WEIGHT_UNITS = 1 << 26
 
 
 def connected_texts(sets: WeightedSets, threshold: float) -> np.ndarray:
@@ -65,7 +68,7 @@ def connected_texts(sets: WeightedSets, threshold: float) -> np.ndarray:
 
 
 def _dealt(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    return F.pmod(F.xxhash64("doc_id"), F.expr(blocks))
 
 
 @dataclass(frozen=True)
@@ -108,23 +111,31 @@ class NearDuplicates:
             banded = distinct.select("doc_id", F.explode("bands").alias("band"))
             neighbours = save(_later_rows(banded, "band", save).distinct())
 
-            links = self._links(neighbours, texts, save).union(copies)
+            totals = signed.select("doc_id", "total")
+            links = self._links(neighbours, texts, totals, save).union(copies)
             labels = connected_components(save(links.distinct().toDF("a", "b")), save)
             classes = _later_rows(labels.toDF("doc_id", "component"), "component", save)
             return materialize(classes.withColumnRenamed("pivot", "class_id"))
 
     def _signed(self, texts: DataFrame) -> DataFrame:
+        """Each text's ``digest``, the keys of its ``bands`` and its shingles' ``total`` weight."""
+
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
                 sets = shingle_sets(batch["text"], self.shingle_words)
                 keys = band_keys(dart_signatures(sets, self.bands * self.band_size), self.bands)
                 bands = list_array(keys.ravel(), np.full(len(batch), self.bands))
-                yield batch.drop_columns("text").append_column("bands", bands)
+                totals = pa.array(np.bincount(sets.owners, sets.weights))
+                batch = batch.drop_columns("text").append_column("bands", bands)
+                yield batch.append_column("total", totals)
 
         digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        return digested.mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
+        schema = "doc_id long, digest binary, bands array<long>, total double"
+        return digested.mapInArrow(sign, schema)
 
-    def _links(self, neighbours: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    def _links(
+        self, neighbours: DataFrame, texts: DataFrame, totals: DataFrame, save: Save
+    ) -> DataFrame:
         """Pairs that connect all documents which are similar and in one neighbourhood."""
         members = neighbours.union(neighbours.select("pivot", "pivot").distinct())
         load = F.greatest(F.lit(1 / self.block_size), F.octet_length("text") / BLOCK_BYTES)
@@ -134,56 +145,85 @@ class NearDuplicates:
 
         blocks = members.join(loads, "doc_id").groupBy("pivot").agg(F.ceil(F.sum("load")))
         large = save(blocks.toDF("pivot", "blocks").where("blocks > 1"))
-        own_blocks = F.when(F.expr("doc_id = pivot"), F.expr("sequence(0, blocks - 1)"))
-        seats = (
-            lookup_join(members, large, ["pivot"], "doc_id", "left")
-            .fillna(1, "blocks")
-            .withColumn("tiles", own_blocks.otherwise(F.array(_dealt("blocks"))))
-        )
-        rooted = save(self._roots(seats, texts))
-        links = rooted.select("doc_id", "root")
+        members = lookup_join(members, large, ["pivot"], "doc_id", "left").fillna(1, "blocks")
+        rooted = save(self._roots(_seats_around("pivot", members), texts))
 
         crowds = lookup_join(rooted, large, ["pivot"], "doc_id", "semi")
         if crowds.where("root <> pivot").count():
-            viable = self._mostly_shared(texts.join(crowds, "doc_id", "semi"))
-            crowds = save(crowds.distinct().join(viable, "doc_id").join(loads, "doc_id"))
-            links = links.union(self._roots(_cross_seats(crowds), texts).select("doc_id", "root"))
-        return links.where("doc_id <> root")
+            shared = self._shared_weights(texts.join(crowds, "doc_id", "semi"))
+            weights = shared.join(totals, "doc_id").join(loads, "doc_id")
+            # No partner could do better than one that has the shared shingles and nothing else.
+            viable = weights.where(self._could_link("shared"))
+            crowds = save(crowds.distinct().join(viable, "doc_id"))
+            rooted = rooted.union(self._crowd_roots(crowds, texts, save))
+        return rooted.select("doc_id", "root").where("doc_id <> root")
+
+    def _could_link(self, partner_total: str) -> Column:
+        """Whether a text's ``shared`` weight could link it to a partner of that total weight."""
+        union = F.col("total") + F.col(partner_total) - F.col("shared")
+        return F.col("shared") >= (self.threshold - 2 * _ROUNDING) * union
+
+    def _crowd_roots(self, crowds: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+        """The links within crowds that the blocks around their pivots may have missed."""
+        crowds = crowds.withColumn("with_pivot", F.expr("root = pivot")).drop("root")
+        hubs = crowds.groupBy("pivot").agg(
+            F.expr("min(struct(2 * total - shared AS bulk, doc_id, with_pivot)) AS hub"),
+            F.expr("min(total) AS lightest"),
+            F.expr("ceil(sum(load)) AS blocks"),
+            F.expr("every(with_pivot) AS settled"),
+        )
+        crowds = lookup_join(crowds, save(hubs.where("NOT settled")), ["pivot"], "doc_id")
+        crowds = crowds.where(self._could_link("lightest"))
+        asked = crowds.where("doc_id = hub.doc_id OR NOT (with_pivot AND hub.with_pivot)")
+        rooted = save(self._roots(_seats_around("hub.doc_id", asked), texts).distinct())
+
+        with_hub = F.expr("root <=> hub.doc_id")
+        with_pivot = F.col("with_pivot") | (with_hub & F.col("hub.with_pivot"))
+        # Of two linked texts, at least one could link to a partner as heavy as itself.
+        traits = [with_pivot, with_hub, ~self._could_link("total")]
+        crowds = save(crowds.join(rooted, ["doc_id", "pivot"], "left"))
+        return rooted.union(self._roots(_cross_seats(crowds, traits), texts))
 
     def _roots(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        """In each of a pivot's ``tiles``, the least document that each one is connected to."""
+        """In each of a pivot's ``tiles``, the first document that each one is connected to.
+
+        The one that ``leads`` comes first, then the others by id.
+        """
 
         def connect(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("doc_id")
+            tile = tile.sort_by([("leads", "descending"), ("doc_id", "ascending")])
             sets = shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
             roots = tile["doc_id"].take(connected_texts(sets, self.threshold))
             return tile.select(["doc_id", "pivot"]).append_column("root", roots)
 
         return (
             seats.join(texts.select("doc_id", "text"), "doc_id")
-            .select("doc_id", "pivot", F.explode("tiles").alias("tile"), "text")
+            .select("doc_id", "pivot", "leads", F.explode("tiles").alias("tile"), "text")
             .repartition(partition_count(texts.sparkSession), "pivot", "tile")
             .groupBy("pivot", "tile")
             .applyInArrow(connect, "doc_id long, pivot long, root long")
         )
 
-    def _mostly_shared(self, texts: DataFrame) -> DataFrame:
-        """The documents with ``threshold`` of their weight in shingles that others have.
+    def _shared_weights(self, texts: DataFrame) -> DataFrame:
+        """Per document, a close upper bound on the weight of the shingles ``shared`` with others.
 
-        No other document can reach the threshold with any partner. This clears the buckets that
-        form around boilerplate, which otherwise cost the square of their size.
+        It bounds the similarity to any partner. That clears the buckets that form around
+        boilerplate, which otherwise cost the square of their size.
         """
-        words, threshold = self.shingle_words, self.threshold
+        words = self.shingle_words
 
-        def shares(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             owners, elements, weights = shingle_sets(batch["text"], words)
-            share = np.ceil(weights / np.bincount(owners, weights)[owners] * 2**40)
-            return elements, batch["doc_id"].to_numpy()[owners], share.astype(np.int64)
+            units = np.ceil(weights * _WEIGHT_UNITS).astype(np.int64)
+            # The upper half numbers the shingles, so that one which is reported twice counts once.
+            values = np.arange(len(units)) << 32 | units
+            return elements, batch["doc_id"].to_numpy()[owners], values
 
         buckets = partition_count(texts.sparkSession, stored_bytes(texts), _INPUT_BYTES_PER_BUCKET)
-        shared = shared_occurrences(texts.select("doc_id", "text"), shares, buckets)
-        total = F.expr("aggregate(values, 0L, (total, share) -> total + share)")
-        return shared.where(total >= (threshold - _ROUNDING) * 2**40).select("doc_id")
+        shared = shared_occurrences(texts.select("doc_id", "text"), weigh, buckets)
+        add = f"(total, value) -> total + value % {1 << 32}"
+        units = F.expr(f"aggregate(array_distinct(values), 0L, {add})")
+        return shared.select("doc_id", (units / _WEIGHT_UNITS).alias("shared"))
 
 
 def _later_rows(rows: DataFrame, key: str, save: Save) -> DataFrame:
@@ -194,18 +234,29 @@ def _later_rows(rows: DataFrame, key: str, save: Save) -> DataFrame:
     return later.select("doc_id", "pivot")
 
 
-def _cross_seats(crowds: DataFrame) -> DataFrame:
-    """Tiles in which each block of a pivot's outsiders meets each of its other blocks once."""
-    counts = crowds.groupBy("pivot").agg(
-        F.expr("ceil(sum(if(root <> pivot, load, 0))) AS outer_blocks"),
-        F.expr("ceil(sum(if(root = pivot, load, 0))) AS inner_blocks"),
-    )
-    inside = F.expr("root = pivot")
-    block = F.when(inside, F.col("outer_blocks") + _dealt("inner_blocks"))
-    partners = "sequence(0, outer_blocks + if(root = pivot, 0, inner_blocks) - 1)"
+def _seats_around(leader: str, members: DataFrame) -> DataFrame:
+    """Deal a pivot's members into its ``blocks``, and seat the ``leader`` in all of them."""
+    leads = F.col("doc_id") == F.col(leader)
+    tiles = F.when(leads, F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_dealt("blocks")))
+    return members.withColumns({"leads": leads, "tiles": tiles})
+
+
+def _cross_seats(crowds: DataFrame, traits: Sequence[Column]) -> DataFrame:
+    """Tiles in which any two members of a crowd meet, unless both have one of the ``traits``.
+
+    A member's ``kind`` has a bit for each trait. A block holds members of one kind, which is its
+    number modulo the number of kinds.
+    """
+    kinds = 1 << len(traits)
+    bits = (trait.cast("int") * (1 << bit) for bit, trait in enumerate(traits))
+    crowds = crowds.select("doc_id", "pivot", "load", sum(bits).alias("kind"))
+    per_kind = (F.expr(f"ceil(sum(if(kind = {kind}, load, 0)))") for kind in range(kinds))
+    counts = crowds.groupBy("pivot").agg(F.array(*per_kind).alias("blocks"))
+    partners = f"""flatten(transform(blocks, (n, other) ->
+        if(n > 0 AND (kind & other) = 0, sequence(other, {kinds} * n - 1, {kinds}L), array())))"""
     tile = "other -> shiftleft(least(block, other), 32) + greatest(block, other)"
     return (
-        lookup_join(crowds, counts.where("outer_blocks > 0"), ["pivot"], "doc_id")
-        .withColumn("block", block.otherwise(_dealt("outer_blocks")))
-        .withColumn("tiles", F.expr(f"transform({partners}, {tile})"))
+        lookup_join(crowds, counts, ["pivot"], "doc_id")
+        .withColumn("block", F.col("kind") + kinds * _dealt("blocks[kind]"))
+        .withColumns({"leads": F.lit(False), "tiles": F.expr(f"transform({partners}, {tile})")})
     )

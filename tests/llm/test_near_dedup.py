@@ -96,6 +96,31 @@ def test_buckets_larger_than_a_block_lose_no_link(spark):
         assert classes(spark, numbered(texts), block_size=8) == expected
 
 
+@pytest.fixture
+def seated(monkeypatch):
+    """For each pass of comparisons, how many texts its tasks are sent."""
+    counts, roots = [], NearDuplicates._roots
+
+    def counting(finder, seats, texts):
+        counts.append(seats.selectExpr("explode(tiles)").count())
+        return roots(finder, seats, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_roots", counting)
+    return counts
+
+
+def test_a_crowd_around_a_template_is_not_compared_block_by_block(spark, seated):
+    template, endings = prose(2, 204), [44, 4, *(10 + n % 41 for n in range(600))]
+    texts = [
+        " ".join([template, *(f"own{number}x{word}" for word in range(words))])
+        for number, words in enumerate(endings)
+    ]
+    # The template has 200 shingles, so two texts link if their endings have 50 words between them.
+    expected = [(number, 0 if words + 4 <= 50 else number) for number, words in enumerate(endings)]
+    assert classes(spark, numbered(texts), block_size=8) == expected
+    assert sum(seated[1:]) < 1.5 * seated[0]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*ODD_ROWS, (10, edited(prose(4, 60_000), 1, 50).upper(), "a")]
     expected = brute_force(rows)
