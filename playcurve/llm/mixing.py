@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcurve.llm.corpus import WORD, one_row_per_id, partition_count
+from playcurve.llm.corpus import WORD, Save, one_row_per_id, partition_count, steps
 from playcurve.operators.balance import lookup_join
 from playcurve.operators.ranking import total_before
 from playcurve.sources.workspace import materialize
@@ -79,26 +79,57 @@ def _weight(weights: Weights) -> Column:
     return F.coalesce(*named, F.lit(0.0))
 
 
-def _source_targets(sizes: DataFrame, weights: Weights, max_epochs: int) -> DataFrame:
+def _numbered_sources(sizes: DataFrame, save: Save) -> DataFrame:
+    """Each source with its totals, and as ``source_id`` its place by code point, null last."""
+    totals = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("documents")
+    )
+    name = "struct(source IS NULL AS unnamed, source) AS name"
+    in_ranges = totals.selectExpr("*", name, "1L AS one").repartitionByRange("name")
+    pieces = save(in_ranges.withColumn("part", F.spark_partition_id()))
+    numbered = total_before(pieces, {"one": "source_id"}, [], ["part"], "name")
+    return numbered.select("source_id", *totals.columns)
+
+
+def _words_per_weight(sources: DataFrame) -> float:
+    """The level at which the sources that stay below their ``cap`` take all that the rest leave.
+
+    Each pass caps the sources that the level so far fills, which raises the level for the others.
+    This is Newton's method on a piecewise linear function, so it is exact after a few passes.
+    """
+    level, capped = 0.0, -1
+    while True:
+        is_full = F.col("cap") < F.col("weight") * level
+        full, words_left, weight_left = sources.agg(
+            F.count_if(is_full),
+            F.sum(F.col("source_size") - F.when(is_full, F.col("cap")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full <= capped or not weight_left:
+            return level
+        level, capped = words_left / weight_left, full
+
+
+def _source_shares(
+    sizes: DataFrame, weights: Weights, max_epochs: int, block_words: int
+) -> DataFrame:
     """Share all words by weight, and reshare what would take a source beyond ``max_epochs``.
 
-    Sources fill up in the order of their cap per weight. Capping each prefix of that order gives a
-    level of words per weight for the rest; the true level is the highest of these.
+    A source's ``target``, rounded to its ``quota``, fills ``blocks`` that own as many points from
+    ``first_point`` on. There may be as many sources as documents: no task sees all of them.
     """
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-        .withColumn("source_id", F.expr("row_number() OVER (ORDER BY source NULLS LAST) - 1"))
-        .withColumns({"weight": _weight(weights), "cap": F.col("source_size") * max_epochs})
-    )
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source_id")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(whole) - F.zeroifnull(F.sum("cap").over(earlier))
-    weight_left = F.sum("weight").over(whole) - F.zeroifnull(F.sum("weight").over(earlier))
-    level = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)).otherwise(0.0)
-    target = F.least(F.col("cap").cast("double"), F.col("weight") * F.max("level").over(whole))
-    return sources.withColumn("level", level).withColumn("target", target).drop("cap", "level")
+    limits = {"weight": _weight(weights), "cap": F.col("source_size") * max_epochs}
+    with steps(sizes.sparkSession) as save:
+        sources = save(_numbered_sources(sizes, save).withColumns(limits))
+        target = F.least(F.col("cap").cast("double"), F.col("weight") * _words_per_weight(sources))
+        shares = (
+            sources.withColumn("target", target)
+            .withColumn("quota", F.round("target").cast("long"))
+            .withColumn("blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
+            .withColumn("part", F.expr(f"source_id DIV {_ROWS_PER_WINDOW}"))
+        )
+        placed = total_before(shares, {"blocks": "first_point"}, [], ["part"], "source_id")
+        return materialize(placed.drop("part"))
 
 
 def _slots(sources: DataFrame, blocks: int, source_count: int) -> DataFrame:
@@ -183,13 +214,7 @@ def mix_sources(
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
     sizes = materialize(docs.select("doc_id", F.col("source").cast("string"), size))
 
-    through = F.sum("blocks").over(Window.orderBy("source_id"))
-    sources = materialize(
-        _source_targets(sizes, weights, max_epochs)
-        .withColumn("quota", F.round("target").cast("long"))
-        .withColumn("blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
-        .withColumn("first_point", through - F.col("blocks"))
-    )
+    sources = _source_shares(sizes, weights, max_epochs, block_words)
     blocks, source_count = sources.agg(F.zeroifnull(F.sum("blocks")), F.count("*")).first()
 
     contents = _block_contents(sizes, sources, block_words, seed)

@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from playcurve.llm import queries
+from playcurve.llm import mixing, queries
 from playcurve.llm.mixing import mix_sources
 from tests.llm.corpora import ODD_ROWS, documents, prose, table_rows, words_of
 from tests.support import assert_same_rows, settings
@@ -54,6 +54,21 @@ def test_odd_tables(spark, rows):
     check_report(mix_sources(documents(spark, rows), (5, 2, 1)).taken(), rows)
 
 
+def test_many_sources_are_ranked_and_filled_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_ROWS_PER_WINDOW", 16)
+    names = [None, "", "\uffff", "😀", *(f"host{number}" for number in range(300))]
+    rows = [(n, prose(n, int(1.25 ** (n % 29)) - 1), name) for n, name in enumerate(names)]
+    mix = mix_sources(documents(spark, rows), (5, 2, 1))
+    check_report(mix.taken(), rows)
+    slots = mix.schedule.select("slot", "source").distinct().collect()
+    assert len(slots) == len({row.slot for row in slots})
+
+
+def test_sources_that_cannot_fill_the_mix_all_stop_at_their_cap(spark):
+    weights = {"tiny": 1, "a": 2, "h": 0, "b": 0, "c": 0}
+    check_report(mix_sources(documents(spark, SKEWED), weights).taken(), SKEWED, weights)
+
+
 WEIGHTS = {"h": 1, "a": 2, "b": 1, "tiny": 4}
 
 
