@@ -103,19 +103,23 @@ class NearDuplicates:
         return docs.join(self._duplicates(id_and_text(docs)), "doc_id", "anti").select(docs["*"])
 
     def _duplicates(self, texts: DataFrame) -> DataFrame:
-        """The ``class_id`` of every document that is not the first of its class."""
+        """The ``class_id`` of every document that is not the first of its class.
+
+        Exact copies stay out of the search and the graph; they take the class of their first.
+        """
         with steps(texts.sparkSession) as save:
             signed = save(self._signed(spread(texts, "doc_id")))
             copies = save(_later_rows(signed.select("doc_id", "digest"), "digest", save))
             distinct = signed.join(copies.select("doc_id"), "doc_id", "anti")
             banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-            neighbours = save(_later_rows(banded, "band", save).distinct())
+            members = save(_with_pivots(banded, "band", save).distinct())
 
-            totals = signed.select("doc_id", "total")
-            links = self._links(neighbours, texts, totals, save).union(copies)
+            links = self._links(members, texts, signed.select("doc_id", "total"), save)
             labels = connected_components(save(links.distinct().toDF("a", "b")), save)
-            classes = _later_rows(labels.toDF("doc_id", "component"), "component", save)
-            return materialize(classes.withColumnRenamed("pivot", "class_id"))
+            near = save(_later_rows(labels.toDF("doc_id", "component"), "component", save))
+            copies = lookup_join(copies, near.toDF("pivot", "first"), ["pivot"], "doc_id", "left")
+            exact = copies.selectExpr("doc_id", "coalesce(first, pivot) AS class_id")
+            return materialize(exact.union(near))
 
     def _signed(self, texts: DataFrame) -> DataFrame:
         """Each text's ``digest``, the keys of its ``bands`` and its shingles' ``total`` weight."""
@@ -134,10 +138,9 @@ class NearDuplicates:
         return digested.mapInArrow(sign, schema)
 
     def _links(
-        self, neighbours: DataFrame, texts: DataFrame, totals: DataFrame, save: Save
+        self, members: DataFrame, texts: DataFrame, totals: DataFrame, save: Save
     ) -> DataFrame:
-        """Pairs that connect all documents which are similar and in one neighbourhood."""
-        members = neighbours.union(neighbours.select("pivot", "pivot").distinct())
+        """Pairs that connect all documents which are similar and members of one neighbourhood."""
         load = F.greatest(F.lit(1 / self.block_size), F.octet_length("text") / BLOCK_BYTES)
         texts = narrowed(texts, "doc_id", members).join(members, "doc_id", "semi")
         texts = save(texts.withColumn("load", F.least(load, F.lit(1.0))))
@@ -226,12 +229,16 @@ class NearDuplicates:
         return shared.select("doc_id", (units / _WEIGHT_UNITS).alias("shared"))
 
 
-def _later_rows(rows: DataFrame, key: str, save: Save) -> DataFrame:
-    """Each ``doc_id`` that is not the least with its ``key``, and that least one as ``pivot``."""
+def _with_pivots(rows: DataFrame, key: str, save: Save) -> DataFrame:
+    """Each ``doc_id`` that shares its ``key``, and the least one with that key as ``pivot``."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("pivot"), F.count("*").alias("rows"))
     pivots = save(groups.where("rows > 1").drop("rows"))
-    later = lookup_join(rows, pivots, [key], "doc_id").where("doc_id <> pivot")
-    return later.select("doc_id", "pivot")
+    return lookup_join(rows, pivots, [key], "doc_id").select("doc_id", "pivot")
+
+
+def _later_rows(rows: DataFrame, key: str, save: Save) -> DataFrame:
+    """``_with_pivots``, without the pivots' own rows."""
+    return _with_pivots(rows, key, save).where("doc_id <> pivot")
 
 
 def _seats_around(leader: str, members: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from playcurve.llm import queries
+from playcurve.llm import near_dedup, queries
 from playcurve.llm.darts import dart_signatures, shingle_sets
 from playcurve.llm.near_dedup import NearDuplicates
 from tests.llm.corpora import (
@@ -121,6 +121,19 @@ def test_a_crowd_around_a_template_is_not_compared_block_by_block(spark, seated)
     assert sum(seated[1:]) < 1.5 * seated[0]
 
 
+def test_exact_copies_take_the_class_of_their_first_without_entering_the_graph(spark, monkeypatch):
+    edges, components = [], near_dedup.connected_components
+
+    def recording(links, save):
+        edges.extend(tuples(links))
+        return components(links, save)
+
+    monkeypatch.setattr(near_dedup, "connected_components", recording)
+    texts = [prose(1, 200), *[edited(prose(1, 200), 1, 1)] * 40, *[prose(2, 200)] * 40]
+    assert [label for _, label in classes(spark, numbered(texts))] == [0] * 41 + [41] * 40
+    assert edges == [(1, 0)]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*ODD_ROWS, (10, edited(prose(4, 60_000), 1, 50).upper(), "a")]
     expected = brute_force(rows)
