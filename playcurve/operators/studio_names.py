@@ -4,6 +4,9 @@ Spellings with the same match key are one studio. A key used by very few apps ma
 error of an established key that is a single slip away. But short names are often a slip apart by
 chance, like EA Studios and EQ Studios, so that takes a long distinctive part or an app in common.
 Two established studios are never merged, since a wrong merge is harder to notice than a missed one.
+
+Spark's size estimates ignore the rows that ``explode`` adds, so it would broadcast millions of
+credits or blocks and run out of memory. They are therefore joined by merging, or stored first.
 """
 
 from __future__ import annotations
@@ -59,19 +62,20 @@ def match_key(name: Column) -> Column:
 
 
 def _blocks(keys: DataFrame, extra_letters: str) -> DataFrame:
-    """List each key under digests of what is left without each of a fixed number of segments.
+    """List each key's ``digest`` under hashes of what is left without each of its segments.
 
     The segments are those of a key that is ``extra_letters`` shorter, and overlap by one letter. So
     a slip lies within some segment, and the two keys share that block. Digits do not slip.
+    A short key has empty segments, which find nothing that the next one does not.
     """
-    start, stop = f"part * n DIV {_SEGMENTS}", f"(part + 1) * n DIV {_SEGMENTS} + 1"
-    rest = f"left(key, int({start})), right(key, int(n - ({stop})))"
+    start, stop = f"part * n DIV {_SEGMENTS}", f"(part + 1) * n DIV {_SEGMENTS}"
+    rest = f"left(key, int({start})), right(key, int(n - ({stop} + 1)))"
     return (
         keys.selectExpr("*", r"xxhash64(regexp_replace(key, r'\P{N}', '')) AS digits")
         .selectExpr("*", f"explode(transform({extra_letters}, e -> bigint(length(key)) - e)) AS n")
         .selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 1})) AS part")
-        .selectExpr("id", f"xxhash64(digits, n, {start}, {rest}) AS block")
-        .distinct()
+        .where(f"{start} < {stop}")
+        .selectExpr("digest", f"xxhash64(digits, n, {start}, {rest}) AS block")
     )
 
 
@@ -90,26 +94,41 @@ def is_one_slip(a: Column, b: Column) -> Column:
     return F.exists(F.array(F.array_position(differs, True).cast("int")), fits)
 
 
-def typo_corrections(
-    keys: DataFrame, apps: DataFrame, min_established_apps: int, min_distinctive_letters: int
+def find_slips(
+    keys: DataFrame, save: Callable[[DataFrame], DataFrame], min_established_apps: int
 ) -> DataFrame:
-    """Map the ``id`` of each rare key to that of the most used established key a slip away.
+    """Pair each rare ``id`` with every ``intended`` one a slip away, its ``key`` and ``apps``.
 
-    The established key must have ``min_distinctive_letters`` besides its generic words, or the two
-    must have an ``appid`` in common in ``apps``. Only keys that share a block are compared, and the
-    work for a name is linear in its length.
+    Only keys that share a block are compared, and the work for a name is linear in its length.
+    Blocks carry a short digest in place of the key; two keys with one digest are both compared.
     """
-    established = F.col("apps") >= min_established_apps
-    targets = _blocks(keys.where(established), "array(0)").groupBy("block")
-    targets = targets.agg(F.collect_list("id").alias("ids"))
-    slips = (
-        lookup_join(_blocks(keys.where(~established), "array(-1, 0, 1)"), targets, ["block"], "id")
-        .selectExpr("id", "explode(ids) AS intended")
+    keys = keys.selectExpr("id", "key", "apps", "xxhash64(key) AS digest")
+    rare = keys.where(F.col("apps") < min_established_apps)
+    established = keys.where(F.col("apps") >= min_established_apps)
+    suspects, targets = _blocks(rare, "array(-1, 0, 1)"), _blocks(established, "array(0)")
+    suspects = save(suspects.join(targets.hint("merge"), "block", "semi"))
+    targets = targets.join(suspects.hint("merge"), "block", "semi")
+    targets = save(targets.groupBy("block").agg(F.collect_list("digest").alias("digests")))
+    return (
+        lookup_join(suspects, targets, ["block"], "digest")
+        .selectExpr("digest", "explode(digests) AS target")
         .distinct()
-        .join(keys.selectExpr("id", "key AS typed"), "id")
-        .join(keys.withColumnRenamed("id", "intended"), "intended")
+        .join(rare.selectExpr("digest", "id", "key AS typed"), "digest")
+        .join(established.withColumnsRenamed({"digest": "target", "id": "intended"}), "target")
         .where(is_one_slip(F.col("typed"), F.col("key")))
+        .select("id", "intended", "key", "apps")
     )
+
+
+def typo_corrections(
+    slips: DataFrame, apps: DataFrame, min_established_apps: int, min_distinctive_letters: int
+) -> DataFrame:
+    """Map the ``id`` of each rare key to that of the most used established key among its slips.
+
+    The established key must have ``min_distinctive_letters`` besides its generic words, or the two
+    must have an ``appid`` in common in ``apps``.
+    """
+    established = F.col("apps") >= min_established_apps
     distinctive = F.length(F.regexp_replace("key", "|".join(GENERIC_WORDS), ""))
     attested = (
         slips.join(apps.where(~established).select("id", "appid"), "id")
@@ -147,8 +166,10 @@ def resolve_names(
         F.sum("apps").alias("apps"), F.expr(preferred).alias("canonical_name")
     )
     keys = save(keys)
-    apps = lookup_join(credits, spellings.drop("key"), ["studio"], "appid")
-    corrections = typo_corrections(keys, apps, min_established_apps, min_distinctive_letters)
+    slips = save(find_slips(keys, save, min_established_apps))
+    involved = spellings.join(slips.select("id").union(slips.select("intended")), "id", "semi")
+    apps = lookup_join(credits, save(involved.drop("key")), ["studio"], "appid")
+    corrections = typo_corrections(slips, apps, min_established_apps, min_distinctive_letters)
     matched_by = "if(is_typo, 'typo', if(studio = canonical_name, 'itself', 'key'))"
     resolved_keys = (
         keys.join(corrections, "id", "left")
@@ -161,6 +182,9 @@ def resolve_names(
 
 
 def resolved_credits(credits: DataFrame, names: DataFrame) -> DataFrame:
-    """The distinct ``appid``, ``studio_role`` and ``studio`` after applying ``resolve_names``."""
+    """The distinct ``appid``, ``studio_role`` and ``studio`` after applying ``resolve_names``.
+
+    ``credits`` should be stored, so that Spark knows their true size.
+    """
     renamed = lookup_join(credits, names.select("studio", "canonical_name"), ["studio"], "appid")
     return renamed.selectExpr("appid", "studio_role", "canonical_name AS studio").distinct()

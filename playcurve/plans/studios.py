@@ -10,7 +10,7 @@ from playcurve.plans.base import job, open_core
 from playcurve.schemas import APP_DETAILS, Table
 from playcurve.sources.store import Store
 from playcurve.sources.tables import read_table
-from playcurve.sources.workspace import scratch_tables
+from playcurve.sources.workspace import materialize, scratch_tables
 
 STUDIO_GROUPS = Table(
     "studio_groups",
@@ -46,6 +46,11 @@ def _credits_of_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return studios.studio_credits(read_table(spark, data_dir, APP_DETAILS).dropna(subset="appid"))
 
 
+def _store_credits(credits: DataFrame) -> DataFrame:
+    """Show Spark the true size of the credits, or it may broadcast far too many of them."""
+    return materialize(credits.select("appid", "studio_role", "studio"))
+
+
 def _store_names(store: Store, credits: DataFrame, *thresholds: int) -> DataFrame:
     with scratch_tables(store.spark) as save:
         return store.save(STUDIO_NAMES, studio_names.resolve_names(credits, save, *thresholds))
@@ -87,5 +92,6 @@ def resolved_studio_portfolio(
     core = open_core(spark, data_dir)
     store, credits = Store(spark, out_dir), _credits_of_all_runs(spark, data_dir)
     names = _store_names(store, credits, min_established_apps, min_distinctive_letters)
-    credits = studio_names.resolved_credits(studios.studio_credits(core.details), names)
+    latest = _store_credits(studios.studio_credits(core.details))
+    credits = studio_names.resolved_credits(latest, names)
     return studios.portfolios(credits.join(studios.app_performance(core), "appid"))

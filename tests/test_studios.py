@@ -2,6 +2,7 @@
 
 import random
 import time
+from itertools import takewhile
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,16 @@ from playcurve.operators.graph import connected_components
 from playcurve.operators.studio_names import match_key
 from playcurve.plans import studios
 from playcurve.sources.workspace import materialize
-from tests.support import assert_same_rows, evaluate, frame, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    evaluate,
+    frame,
+    physical_plan,
+    settings,
+    tuples,
+    write_tables,
+    written_plans,
+)
 
 
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
@@ -153,3 +163,32 @@ def test_planted_slips_are_all_found_and_nothing_else_is_merged(spark, tmp_path)
 
     assert found == {text: text for text in studio_names + others} | planted
     assert time.monotonic() - started < 120
+
+
+def broadcast_steps(plan):
+    """The lines of a physical plan whose rows end up in a broadcast."""
+    lines = plan.splitlines()
+    for number, line in enumerate(lines, 1):
+        if (depth := line.find("BroadcastExchange")) >= 0:
+            yield from takewhile(lambda below: not below[: depth + 1].strip(" :+-"), lines[number:])
+
+
+def run_without_exploded_broadcasts(spark, folder, job):
+    """Run a job on one small file that unfolds into 20,000 credits, one of them mistyped."""
+    team = ";".join(f"Marble Forge {n}" for n in range(100))
+    apps = [{"appid": n, "developers": team} for n in range(200)]
+    apps[0]["developers"] = team.replace("Marble", "Marbel", 1)
+    data_dir = write_tables(folder, app_details=apps)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), written_plans() as plans:
+        result = job(spark, data_dir)
+        plans.append(physical_plan(result))
+    steps = [step for plan in plans for step in broadcast_steps(plan)]
+    assert steps and not [step for step in steps if "Generate" in step]
+    return result
+
+
+def test_portfolios_broadcast_neither_exploded_credits_nor_blocks(spark, tmp_path):
+    assert_same_rows(
+        run_without_exploded_broadcasts(spark, tmp_path, studios.resolved_studio_portfolio),
+        [("developer", f"Marble Forge {n}", 200, 0, None, None, None) for n in range(100)],
+    )
