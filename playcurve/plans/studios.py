@@ -73,7 +73,7 @@ def studio_name_resolution(
     store, credits = Store(spark, out_dir), _credits_of_all_runs(spark, data_dir)
     names = _store_names(store, credits, min_established_apps, min_distinctive_letters)
     sizes = (
-        studio_names.resolved_credits(credits, names)
+        studio_names.resolved_credits(_store_credits(credits), names)
         .groupBy(F.col("studio").alias("canonical_name"))
         .agg(F.count_distinct("appid").alias("studio_apps"))
     )

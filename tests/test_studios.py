@@ -192,3 +192,15 @@ def test_portfolios_broadcast_neither_exploded_credits_nor_blocks(spark, tmp_pat
         run_without_exploded_broadcasts(spark, tmp_path, studios.resolved_studio_portfolio),
         [("developer", f"Marble Forge {n}", 200, 0, None, None, None) for n in range(100)],
     )
+
+
+def test_name_resolution_broadcasts_neither_exploded_credits_nor_blocks(spark, tmp_path):
+    names = [f"Marble Forge {n}" for n in range(100)]
+    assert_same_rows(
+        run_without_exploded_broadcasts(spark, tmp_path, studios.studio_name_resolution),
+        [
+            ("Marbel Forge 0", names[0], "typo", 1, 200),
+            (names[0], names[0], "itself", 199, 200),
+            *((name, name, "itself", 200, 200) for name in names[1:]),
+        ],
+    )
